@@ -24,6 +24,11 @@ def is_nonzero(vector: str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
+def at_decimals(score: Column, decimals: int) -> Column:
+    """A key that orders scores as if they were cut to some decimals, without decimal arithmetic."""
+    return F.rint(score * 10.0**decimals)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Stack a non-empty Arrow column of equally long lists as the rows of a matrix of doubles."""
     entries = pc.list_flatten(vectors).to_numpy()

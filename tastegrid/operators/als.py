@@ -64,6 +64,7 @@ class AlsTrainer:
         self.spark = ratings.sparkSession
         self._folder = folder
         self._block_ratings = limits.BLOCK_RATINGS.get(self.spark)
+        ratings = materialize(ratings, folder)
         self._saltings = {
             side: Salting(ratings, f"{side}_id", self._block_ratings) for side in _OTHER_KEY
         }
@@ -129,10 +130,10 @@ class AlsTrainer:
                 placed,
                 users.groupBy("user_id").agg(F.array(entries).alias("features")),
                 settings.rank,
+                lambda _, solved: materialize(solved, self._folder),
                 reg_param=settings.reg_param,
                 nonnegative=settings.nonnegative,
                 alpha=settings.alpha if settings.implicit else None,
-                folder=self._folder,
             )
         return swept.in_single_precision()
 

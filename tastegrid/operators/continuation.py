@@ -5,15 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.columns import squared_error
+from tastegrid.functions.columns import PAIR, squared_error
 from tastegrid.functions.vectors import dot
 from tastegrid.model import FactorModel
 from tastegrid.operators.least_squares import REG_PARAM
 from tastegrid.operators.skew import lookup
 from tastegrid.operators.sweeps import PinnedRatings, als_sweep, pinned
 from tastegrid.runtime import storage
-from tastegrid.runtime.staging import materialize, small_table
-from tastegrid.sources.models import ModelRegistry
+from tastegrid.runtime.staging import fingerprint, materialize, small_table
+from tastegrid.sources.versioned import VersionedTable
 
 
 def train_further(
@@ -26,29 +26,46 @@ def train_further(
 ) -> tuple[FactorModel, DataFrame]:
     """Run non-negative ALS sweeps from a model's vectors, on the usable ratings that it can score.
 
-    Every finished sweep is saved in `state_dir`, and a later call goes on from the last one there.
-    Returns the final model, in which vectors without such ratings are unchanged, and the progress:
-    `sweep` (0 for the start), `n_ratings`, the penalised `loss` and `rmse`.
+    Every finished sweep is saved in `state_dir`, and a later call with the same input goes on from
+    the last one. Returns the final model, in which vectors without such ratings are unchanged, and
+    the progress: `sweep` (0 for the start), `n_ratings`, the penalised `loss` and `rmse`.
     """
+    if sweeps < 1:
+        raise ValueError(f"at least one sweep is needed, not {sweeps}")
     spark = ratings.sparkSession
-    states = ModelRegistry(spark, state_dir)
-    if sweeps not in states.versions():
-        with storage.scratch_folder(spark) as folder:
-            with pinned(materialize(_known_ratings(model, ratings), folder)) as placed:
-                if not states.versions():
-                    states.save(model, _starting_loss(placed, model, reg_param))
-                for finished in range(states.versions()[-1], sweeps):
-                    users = states.load(finished).users
-                    swept = als_sweep(placed, users, model.rank, reg_param=reg_param, folder=folder)
-                    states.save(swept, _total_loss(swept.users))
+    start = fingerprint(model.users), fingerprint(model.movies), sweeps, reg_param
+    state = f"{state_dir}/{fingerprint(ratings, start)}"
+    tables = {key: VersionedTable(spark, f"{state}/{key}") for key in PAIR}
+    records = [f"{state}/loss/{sweep}.json" for sweep in range(sweeps + 1)]
 
-    last = states.load(sweeps).in_single_precision()
+    def run_sweep(sweep: int, placed: PinnedRatings) -> dict:
+        if sweep == 0:
+            return _starting_loss(placed, model, reg_param)
+        swept = als_sweep(
+            placed,
+            model.users if sweep == 1 else tables["user_id"].read(),
+            model.rank,
+            lambda key, solved: tables[key].replace(solved, sweep),
+            reg_param=reg_param,
+        )
+        return _total_loss(swept.users)
+
+    missing = [sweep for sweep, path in enumerate(records) if not storage.is_file(spark, path)]
+    if missing:
+        with (
+            storage.scratch_folder(spark) as folder,
+            pinned(materialize(_known_ratings(model, ratings), folder)) as placed,
+        ):
+            for sweep in missing:
+                storage.write_record(spark, records[sweep], run_sweep(sweep, placed))
+
+    last = FactorModel(*(tables[key].read() for key in PAIR), model.rank).in_single_precision()
     final = FactorModel(
         last.users.union(model.users.join(last.users, "user_id", "left_anti")),
         last.movies.union(model.movies.join(last.movies, "movie_id", "left_anti")),
         model.rank,
     )
-    progress = [(sweep, *states.details(sweep).values()) for sweep in range(sweeps + 1)]
+    progress = [(n, *storage.read_record(spark, path).values()) for n, path in enumerate(records)]
     schema = "sweep int, n_ratings bigint, loss double, rmse double"
     return final, small_table(spark, progress, schema)
 

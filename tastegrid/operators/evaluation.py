@@ -48,6 +48,21 @@ def holdout_error(model: FactorModel, train: DataFrame, test: DataFrame) -> dict
     return {"n_train": n_train} | errors.first().asDict()
 
 
+def compare_models(
+    current: FactorModel, challenger: FactorModel, ratings: DataFrame, *, history: DataFrame
+) -> tuple[int, float | None, float | None]:
+    """How many ratings both models can score, and the error of each on just those.
+
+    Pairs that occur in `history` are left out, because a model may have been trained on them.
+    """
+    counted = ratings.groupBy(*PAIR, "rating").count()
+    unseen = materialize(counted.join(history.select(PAIR).distinct(), PAIR, "left_anti"))
+    by_current = predict(current, unseen).withColumnRenamed("prediction", "current")
+    n = F.sum("count")
+    errors = [F.sqrt(F.sum(F.col("count") * squared_error(by)) / n) for by in ("current", "prediction")]
+    return tuple(predict(challenger, by_current).agg(F.coalesce(n, F.lit(0)), *errors).first())
+
+
 def error_by_genre(predictions: DataFrame, movies: DataFrame) -> DataFrame:
     """The error under each genre label; movies without any count under the empty label."""
     per_movie = predictions.groupBy("movie_id").agg(
@@ -94,32 +109,30 @@ def error_quantiles(predictions: DataFrame, *, accuracy: int = 1000) -> DataFram
     )
 
 
-def _with_training_means(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Test rows with `user_mean` and `movie_mean`, null if untrained; and the movie totals."""
-    users = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    movies = train.groupBy("movie_id").agg(
-        F.avg("rating").alias("movie_mean"), F.count("*").alias("n")
-    )
-    users, movies = materialize(users), materialize(movies)
-    with_users = lookup(test, users, "user_id", "left")
-    return lookup(with_users, movies, "movie_id", "left", skewed_like=test), movies
+def _with_training_means(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Add `global_mean`, `user_mean` and `movie_mean` to test rows; null where nothing trained."""
+    groupings = train.groupingSets([["user_id"], ["movie_id"], []], *PAIR)
+    means = materialize(groupings.agg(F.avg("rating").alias("mean")))
+    tested = test
+    for key, name in zip(PAIR, ("user_mean", "movie_mean")):
+        side = means.where(F.col(key).isNotNull()).select(key, F.col("mean").alias(name))
+        tested = lookup(tested, side, key, "left", skewed_like=test)
+    overall = means.where(F.coalesce(*PAIR).isNull()).select("mean")
+    return tested.withColumn("global_mean", overall.scalar())
 
 
 def mean_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test error of predicting the overall, the user's and the movie's training mean."""
-    tested, movies = _with_training_means(train, test)
-    overall = movies.agg(F.sum(F.col("movie_mean") * F.col("n")) / F.sum("n")).scalar()
-    scored = tested.dropna(subset=["user_mean", "movie_mean"]).withColumn("global_mean", overall)
-    rows = [
-        F.struct(F.lit(name).alias("baseline"), F.count("*").alias("n_scored"), rmse(name).alias("rmse"))
-        for name in ("global_mean", "user_mean", "movie_mean")
-    ]
-    return scored.agg(F.array(rows).alias("rows")).select(F.inline("rows"))
+    scored = _with_training_means(train, test).dropna(subset=["user_mean", "movie_mean"])
+    names = ["global_mean", "user_mean", "movie_mean"]
+    errors = scored.agg(F.count("*").alias("n_scored"), *(rmse(name).alias(name) for name in names))
+    report = errors.unpivot("n_scored", names, "baseline", "rmse")
+    return report.select("baseline", "n_scored", "rmse")
 
 
 def cold_starts(train: DataFrame, test: DataFrame) -> DataFrame:
     """How many test rows, users and movies are 'warm', 'cold_user', 'cold_movie' or 'cold_both'."""
-    tested, _ = _with_training_means(train, test)
+    tested = _with_training_means(train, test)
     has_user, has_movie = F.col("user_mean").isNotNull(), F.col("movie_mean").isNotNull()
     status = (
         F.when(has_user & has_movie, "warm")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import LIKED_RATING, PAIR, is_liked, is_usable
-from tastegrid.functions.vectors import dot, is_nonzero, norm
+from tastegrid.functions.vectors import at_decimals, dot, is_nonzero, norm
 from tastegrid.operators.catalog import movie_labels
 from tastegrid.model import FactorModel
 from tastegrid.operators.neighbours import SIMILARITY_DECIMALS
@@ -78,7 +78,7 @@ def with_reasons(listed: DataFrame, model: FactorModel, ratings: DataFrame) -> D
         .where(F.col("because_movie_id") != F.col("movie_id"))
         .select("user_id", "position", "because_movie_id", similarity.alias("similarity"))
     )
-    order = (-F.round("similarity", SIMILARITY_DECIMALS)).alias("order")
+    order = (-at_decimals(F.col("similarity"), SIMILARITY_DECIMALS)).alias("order")
     best = compared.groupBy("user_id", "position").agg(
         F.min(F.struct(order, "because_movie_id", "similarity")).alias("best")
     )

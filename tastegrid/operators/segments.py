@@ -50,8 +50,8 @@ def _k_means(users: DataFrame, n_users: int, k: int, seed: int) -> list[list[flo
 
 def _distances(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> str:
-        squares = (f"pow(features[{i}] - double('{x!r}'), 2)" for i, x in enumerate(centre))
-        return f"sqrt({' + '.join(squares)})"
+        gaps = (f"(features[{i}] - double('{x!r}'))" for i, x in enumerate(centre))
+        return "sqrt({})".format(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
     return F.expr(f"array({', '.join(map(distance, centres))})")
 

@@ -1,6 +1,6 @@
 """Alternating sweeps over the ratings: bias offsets, and further training of an existing model."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -43,14 +43,15 @@ def als_sweep(
     ratings: PinnedRatings,
     users: DataFrame,
     rank: int,
+    store: Callable[[str, DataFrame], DataFrame],
     *,
     reg_param: float = least_squares.REG_PARAM,
     nonnegative: bool = True,
     alpha: float | None = None,
-    folder: str | None = None,
 ) -> FactorModel:
     """Solve every rated movie against the given user vectors, then every user against those.
 
+    `store` writes the solved vectors of a side, named by its key, and returns the written copy.
     `alpha` selects implicit feedback. Both tables of the result also carry the parts of the loss.
     """
 
@@ -63,7 +64,7 @@ def als_sweep(
             nonnegative=nonnegative,
             shared_gram=None if alpha is None else least_squares.total_gram(held, rank),
         )
-        return materialize(solved, folder)
+        return store(key, solved)
 
     movies = solve_side("movie_id", users, "user_id")
     return FactorModel(solve_side("user_id", movies, "movie_id"), movies, rank)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastegrid.functions.selection import Ranking, best_matches
-from tastegrid.functions.vectors import to_lists, to_matrix
+from tastegrid.functions.vectors import at_decimals, to_lists, to_matrix
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime import limits
 from tastegrid.runtime.staging import materialize, spread
@@ -146,8 +146,9 @@ def _slice_of(keys: Sequence[str], n_slices: Column) -> Column:
 
 def _place_in_tiles(side: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side, and offer it to each slice of the other."""
+    # The aliases keep the two sides apart when both derive from the same table.
     return side.select(
-        *(name for name in side.columns if name not in (f"{own}s", f"{other}s")),
+        *(F.col(name).alias(name) for name in side.columns if name not in (f"{own}s", f"{other}s")),
         _slice_of(keys, F.col(f"{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     )
@@ -158,7 +159,7 @@ def _merge_lists(lists: DataFrame, keys: list[str], ranking: Ranking, n_lists: i
 
     def sort_key(match: Column) -> Column:
         score = match["score"]
-        compared = score if ranking.decimals is None else F.round(score, ranking.decimals)
+        compared = score if ranking.decimals is None else at_decimals(score, ranking.decimals)
         return F.struct((-compared).alias("key"), match["id"].alias("id"), score.alias("score"))
 
     pooled = F.transform(F.flatten(F.collect_list("matches")), sort_key)

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.columns import PAIR, rmse
 from tastegrid.model import FactorModel
 from tastegrid.operators import als, least_squares, tuning
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.continuation import train_further
-from tastegrid.operators.evaluation import holdout_error
+from tastegrid.operators.evaluation import compare_models, holdout_error
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import access_counts, ids_by_side, split
 from tastegrid.operators.sweeps import fit_biases
@@ -138,11 +137,10 @@ def retrain_and_promote(
     ratings, settings = usable_ratings(spark, data_dir), AlsSettings()
     version = registry.save(als.fit_als(ratings, settings), asdict(settings))
 
-    delivered = delivered_ratings(spark, data_dir).select(*PAIR, "rating")
-    unseen = materialize(delivered.join(ratings.select(PAIR).distinct(), PAIR, "left_anti"))
-    by_current = predict(registry.load(), unseen).withColumnRenamed("prediction", "current")
-    by_both = predict(registry.load(version), by_current)
-    n_compared, stored_rmse, new_rmse = by_both.agg(F.count("*"), rmse("current"), rmse()).first()
+    delivered = delivered_ratings(spark, data_dir)
+    n_compared, stored_rmse, new_rmse = compare_models(
+        registry.load(), registry.load(version), delivered, history=ratings
+    )
     promoted = n_compared > 0 and new_rmse < stored_rmse
     if promoted:
         registry.promote(version)

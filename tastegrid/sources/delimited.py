@@ -92,7 +92,9 @@ def _with_typed_fields(lines: DataFrame, schema: StructType, sep: str) -> DataFr
         elif isinstance(field.dataType, FractionalType):
             value = F.when(value.rlike(_DECIMAL), value)
         typed.append(value.try_cast(field.dataType).alias(field.name))
-    split = lines.withColumn("_fields", F.split("line_text", rf"\Q{sep}\E", len(schema) + 1))
+    # Splitting at a single character needs no regular expression, and no line holds a line feed.
+    marked = F.replace("line_text", F.lit(sep), F.lit("\n"))
+    split = lines.withColumn("_fields", F.split(marked, "\n", len(schema) + 1))
     # Filters cannot move below a generator, so each line is split and checked only once.
     return split.select("*", F.inline(F.array(F.struct(*typed))))
 

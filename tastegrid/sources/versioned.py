@@ -4,7 +4,7 @@ Every write goes to a new numbered Parquet folder, which counts once Spark has p
 marker there. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,9 @@ class _Version(NamedTuple):
 class VersionedTable:
     """The last full version of a table, plus the changes written after it.
 
-    Without a key, changes are further rows. With one, they replace earlier rows of the same key.
+    Without a key, changes are further rows. With one, they replace earlier rows of the same key,
+    unless `combine` says how to reduce a key's rows to one, for example by adding them up.
+
     A stream passes its batch id as `version`, which makes writing a batch twice harmless. Every
     write returns the rows as they were stored.
     """
@@ -38,11 +40,13 @@ class VersionedTable:
         path: str,
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema.toDDL() if isinstance(schema, StructType) else schema
         self.key = list(key)
+        self.combine = combine
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -57,11 +61,13 @@ class VersionedTable:
         if not self.key or len(live) == 1:
             return self._scan(live, self.schema)
         base, changes = self._scan(live[:1], self.schema), self._scan(live[1:], self.schema)
-        if len(live) > 2:
+        untouched = base.join(changes, self.key, "left_anti")
+        if self.combine:
+            changes = self.combine(changes.unionByName(base.join(changes, self.key, "left_semi")))
+        elif len(live) > 2:
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path")
             changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-        unchanged = base.join(changes, self.key, "left_anti")
-        return changes.select(base.columns).unionByName(unchanged)
+        return changes.select(base.columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         return self._write(rows, _FULL, version)
@@ -70,13 +76,14 @@ class VersionedTable:
         return self._write(rows, _CHANGES, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Insert or replace rows, given once per key, at a cost that follows their number.
+        """Merge rows by key, at a cost that follows their number and not the table's size.
 
-        The table is only rewritten when its changes have outgrown it.
+        Without `combine`, a key may be given only once. The table is only rewritten when its
+        changes have outgrown it.
         """
         if not self.key:
             raise ValueError("only a table with a key can take upserts")
-        written = self._write(rows, _CHANGES, version)
+        written = self._write(self.combine(rows) if self.combine else rows, _CHANGES, version)
         live = self._live_versions()
         base_bytes, *change_bytes = (storage.folder_bytes(self.spark, v.path) for v in live)
         if len(change_bytes) > 1 and sum(change_bytes) > base_bytes:

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions import columns
 from tastegrid.functions.columns import PAIR, has_both_ids, is_usable
-from tastegrid.operators.catalog import with_titles
 from tastegrid.operators.merge import current_ratings
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.operators.skew import lookup, top_per_group
-from tastegrid.runtime.staging import cached
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import SCHEMAS, read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import run_stream
+from tastegrid.streaming.runner import first_arrivals, run_stream
 
+_ACCESS_COUNTS = "user_id bigint, movie_id bigint, n_accesses bigint, first_day date, last_day date"
 _DAILY_ERRORS = "rating_day date, n_ratings bigint, n_scored bigint, squared_error double"
+_WEEKLY_USERS = "week_start date, movie_id bigint, n_users bigint"
 _WEEKLY_CHARTS = "week_start date, position int, movie_id bigint, n_users bigint, title string"
 
 
@@ -33,9 +33,10 @@ def stream_latest_ratings(
     The row with the greatest time wins, so one that arrives late never replaces a newer one.
     """
     output = output_folder(spark, output_dir)
-    table = VersionedTable(spark, f"{output}/latest_ratings", SCHEMAS["ratings"], key=PAIR)
-    latest = current_ratings(stream_table(spark, data_dir, "ratings").where(is_usable()))
-    run_stream(latest, table.upsert, f"{output}/checkpoint", interval)
+    path = f"{output}/latest_ratings"
+    table = VersionedTable(spark, path, SCHEMAS["ratings"], PAIR, combine=current_ratings)
+    ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
+    run_stream(ratings, table.upsert, f"{output}/checkpoint", interval)
     return table.read()
 
 
@@ -51,19 +52,18 @@ def stream_access_counts(
     A redelivered access counts once, however much later it comes.
     """
     output = output_folder(spark, output_dir)
-    day = F.to_date("accessed_at")
-    counts = (
-        stream_table(spark, data_dir, "movie_accesses")
-        .where(has_both_ids())
-        .dropDuplicates(["access_id"])
-        .groupBy(PAIR)
-        .agg(
-            F.count("*").alias("n_accesses"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(PAIR).agg(
+            F.sum("n_accesses").alias("n_accesses"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
-    )
-    table = VersionedTable(spark, f"{output}/access_counts", counts.schema, key=PAIR)
+
+    table = VersionedTable(spark, f"{output}/access_counts", _ACCESS_COUNTS, PAIR, combine=add_up)
+    accesses = stream_table(spark, data_dir, "movie_accesses").where(has_both_ids())
+    new = first_arrivals(accesses.select("access_id", *PAIR, F.to_date("accessed_at").alias("day")))
+    counts = new.selectExpr(*PAIR, "1 AS n_accesses", "day AS first_day", "day AS last_day")
     run_stream(counts, table.upsert, f"{output}/checkpoint", interval)
     return table.read()
 
@@ -80,17 +80,16 @@ def stream_daily_rmse(
     `daily_errors` holds each day's sums, so a late rating corrects the day it belongs to.
     """
     output, model = output_folder(spark, output_dir), stored_model(spark, data_dir)
-    table = VersionedTable(spark, f"{output}/daily_errors", _DAILY_ERRORS)
+    table = _running_totals(spark, f"{output}/daily_errors", _DAILY_ERRORS, ["rating_day"])
 
     def write(ratings: DataFrame, batch_id: int) -> None:
-        parts = predict(model, ratings, cold_start="null").select(
+        errors = predict(model, ratings, cold_start="null").select(
             columns.rating_day().alias("rating_day"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("int").alias("n_scored"),
             columns.squared_error().alias("squared_error"),
         )
-        sums = (F.sum(name).alias(name) for name in parts.columns[1:])
-        table.replace(parts.unionByName(table.read()).groupBy("rating_day").agg(*sums), batch_id)
+        table.upsert(errors, batch_id)
 
     dated = stream_table(spark, data_dir, "ratings").where(columns.has_plausible_time())
     run_stream(dated.where(is_usable()), write, f"{output}/checkpoint", interval)
@@ -114,28 +113,31 @@ def stream_trending_movies(
 ) -> DataFrame:
     """Keep in `weekly_charts` the catalogued movies that the most users opened in each week.
 
-    Counts only grow, so a week's new chart follows from its old one and the counts that changed.
+    `weekly_users` holds every movie's count, and a batch renews the charts of the weeks it touches.
     """
     output, movies = output_folder(spark, output_dir), read_table(spark, data_dir, "movies")
-    table = VersionedTable(spark, f"{output}/weekly_charts", _WEEKLY_CHARTS)
-    entry = ["week_start", "movie_id"]
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            listed = lookup(changed, movies.select("movie_id"), "movie_id", "left_semi")
-            contenders = listed.unionByName(table.read().select(changed.columns))
-            newest = contenders.groupBy(entry).agg(F.max("n_users").alias("n_users"))
-            charts = top_per_group(newest, ["week_start"], [F.desc("n_users"), "movie_id"], k)
-            ordered = charts.select("week_start", "position", "movie_id", "n_users")
-            table.replace(with_titles(ordered, movies).drop("genre"), batch_id)
-
-    counts = (
-        stream_table(spark, data_dir, "movie_accesses")
-        .select(F.trunc(F.to_date("accessed_at"), "week").alias("week_start"), *PAIR)
-        .dropna()
-        .dropDuplicates()
-        .groupBy(entry)
-        .agg(F.count("*").alias("n_users"))
-    )
-    run_stream(counts, write, f"{output}/checkpoint", interval)
-    return table.read()
+    week = "week_start"
+    counts = _running_totals(spark, f"{output}/weekly_users", _WEEKLY_USERS, [week, "movie_id"])
+    charts = VersionedTable(spark, f"{output}/weekly_charts", _WEEKLY_CHARTS, [week, "position"])
+
+    def write(visits: DataFrame, batch_id: int) -> None:
+        added = counts.upsert(visits.select(week, "movie_id", F.lit(1).alias("n_users")), batch_id)
+        listed = counts.read().join(movies.select("movie_id", "title"), "movie_id")
+        touched = lookup(listed, added.select(week).distinct(), week, "left_semi")
+        best = top_per_group(touched, [week], [F.desc("n_users"), "movie_id"], k)
+        charts.upsert(best.select(week, "position", "movie_id", "n_users", "title"), batch_id)
+
+    monday = F.trunc(F.to_date("accessed_at"), "week").alias(week)
+    visits = stream_table(spark, data_dir, "movie_accesses").select(monday, *PAIR).dropna()
+    run_stream(first_arrivals(visits), write, f"{output}/checkpoint", interval)
+    return charts.read()
+
+
+def _running_totals(spark: SparkSession, path: str, schema: str, key: list[str]) -> VersionedTable:
+    """A table in which upserted rows are added to those of the same key."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+        return rows.groupBy(key).agg(*sums)
+
+    return VersionedTable(spark, path, schema, key, combine=add_up)

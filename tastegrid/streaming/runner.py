@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Writes one micro-batch. After a stop it may be called again with the same rows and batch id.
@@ -19,6 +20,17 @@ _STATE_SETTINGS = {
 }
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them ahead
+    of the shuffle, and a row is new if the first batch that held it is also the last.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(rows.columns).agg(is_new)
+    return seen.where("_is_new").drop("_is_new")
+
+
 def start_stream(
     rows: DataFrame, write: BatchWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -20,7 +20,7 @@ from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import run_stream
+from tastegrid.streaming.runner import first_arrivals, run_stream
 
 ANSWERS = (
     "request_id bigint, position int, user_id bigint, movie_id bigint, score double, title string"
@@ -30,7 +30,7 @@ ANSWERS = (
 def first_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of requests that name a user, without retries."""
     requests = stream_table(spark, data_dir, "user_requests").select("request_id", "user_id")
-    return requests.dropna().dropDuplicates(["request_id"])
+    return first_arrivals(requests.dropna())
 
 
 def answer(

@@ -41,7 +41,7 @@ def zipped(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> byt
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "8GB"})
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
@@ -56,6 +56,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_rows(result.toArrow(), duck(data_dir).sql(sql).to_arrow_table())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Compare column names, types and rows, in any order and up to a tolerance on floats."""
     assert actual.column_names == expected.column_names
