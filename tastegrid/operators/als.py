@@ -22,7 +22,7 @@ from tastegrid.operators.sweeps import als_sweep, pinned
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import materialize, small_table
 
-_OTHER_KEY = {"user": "movie_id", "movie": "user_id"}
+_SIDES = ("user", "movie")
 
 # Inputs far below one full block are still cut into a few, down to this many ratings each.
 _MIN_BLOCK_RATINGS = 50_000
@@ -66,13 +66,14 @@ class AlsTrainer:
         self._block_ratings = limits.BLOCK_RATINGS.get(self.spark)
         ratings = materialize(ratings, folder)
         self._saltings = {
-            side: Salting(ratings, f"{side}_id", self._block_ratings) for side in _OTHER_KEY
+            side: Salting(ratings, f"{side}_id", self._block_ratings) for side in _SIDES
         }
-        user_shards, movie_shards = (self._shards(ratings, side) for side in _OTHER_KEY)
+        user_shards, movie_shards = (self._shards(ratings, side) for side in _SIDES)
         self._indexes = materialize(with_dense_ids(user_shards.union(movie_shards)), folder)
+        for salting in self._saltings.values():
+            ratings = salting.scatter(ratings, in_stored_order=True)
         for side, salting in self._saltings.items():
-            scattered = salting.scatter(ratings, _OTHER_KEY[side])
-            ratings = scattered.join(self._index_of(side), salting.columns)
+            ratings = ratings.join(self._index_of(side), salting.columns)
         self.ratings = materialize(ratings, folder)
 
     def fit(self, settings: AlsSettings, where: Column | None = None) -> FactorModel:
@@ -80,7 +81,7 @@ class AlsTrainer:
         rows = self.ratings if where is None else self.ratings.where(where)
         n_ratings = rows.count()
         if n_ratings == 0:
-            schemas = (f"{side}_id bigint, features array<float>" for side in _OTHER_KEY)
+            schemas = (f"{side}_id bigint, features array<float>" for side in _SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
         has_shards = any(salting.is_needed for salting in self._saltings.values())
         blocks = self._blocks(n_ratings)

@@ -1,11 +1,13 @@
 """Connected components of the graph in which each rating links a user and a movie."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 from tastegrid.operators.skew import lookup
-from tastegrid.runtime import storage
+from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import materialize
 
 
@@ -38,15 +40,19 @@ def rating_components(links: DataFrame) -> DataFrame:
 def _roots(edges: DataFrame, folder: str) -> DataFrame:
     """Map the nodes of edges (`a`, `b`) to one `target` per component.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node
-    takes the name of the neighbour, or itself, with the lowest hash. That shrinks the graph by a
-    constant factor on average, so even a long chain needs only logarithmically many passes.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020), sped up within tasks. Each
+    pass cuts the edges into blocks of bounded size, and renames every node after the node with
+    the lowest hash that any one block connects it to. That shrinks the graph by a constant factor
+    at least, so even a long chain needs only logarithmically many passes.
     """
+    block_edges = limits.BLOCK_EDGES.get(edges.sparkSession)
     mappings = []
-    while not mappings or not edges.isEmpty():
-        ends = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near")
-        draw = F.xxhash64(F.lit(len(mappings)), "near")
-        mapping = edges.select(ends).groupBy("node").agg(F.min_by("near", draw).alias("target"))
+    while (n_edges := edges.count()) or not mappings:
+        draws = {f"{end}_hash": F.xxhash64(F.lit(len(mappings)), end) for end in ("a", "b")}
+        block = F.pmod(F.xxhash64("a", "b"), F.lit(n_edges // block_edges + 1))
+        blocks = edges.withColumns(draws | {"block": block}).groupBy("block")
+        found = blocks.applyInArrow(_block_roots, "node bigint, root bigint, root_hash bigint")
+        mapping = found.groupBy("node").agg(F.min_by("root", "root_hash").alias("target"))
         mappings.append(materialize(mapping, folder))
         renamed = _follow(_follow(edges, "a", mappings[-1]), "b", mappings[-1]).where("a != b")
         edges = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -58,6 +64,21 @@ def _roots(edges: DataFrame, folder: str) -> DataFrame:
     return roots
 
 
+def _block_roots(edges: pa.Table) -> pa.Table:
+    """For each node of one block of edges, the connected node with the lowest hash."""
+    # The hash of a single 64-bit number is one-to-one, so it can stand in for the node.
+    hashes = np.concatenate([edges["a_hash"], edges["b_hash"]])
+    hashes, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
+    nodes = np.concatenate([edges["a"], edges["b"]])[first]
+    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    return pa.table({"node": nodes, "root": nodes[parent], "root_hash": hashes[parent]})
+
+
 def _follow(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their targets, where they have one."""
     targets = mapping.select(F.col("node").alias(column), F.col("target").alias("_target"))

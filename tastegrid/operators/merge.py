@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 
+# Aggregates that pick a pair's rating with the greatest time, null lowest, and then the highest.
+CURRENT_RATING = ("max(struct(ts, rating)).rating AS rating", "max(ts) AS ts")
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the `order` columns, with null lowest.
 
-    Also works on a stream, where Spark keeps each key's winner as state.
-    """
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the `order` columns, with null lowest."""
     rest = [name for name in rows.columns if name not in (*key, *order)]
     winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
     return winners.select(*key, "_winner.*").select(rows.columns)
@@ -24,7 +24,7 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each pair's rating with the greatest `ts`; on equal times, the highest."""
-    return latest(ratings, PAIR, ["ts", "rating"])
+    return ratings.groupBy(PAIR).agg(*map(F.expr, CURRENT_RATING))
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

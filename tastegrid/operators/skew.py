@@ -38,16 +38,17 @@ class Salting:
         """The columns that identify a shard."""
         return [self.key, self._salt] if self.is_needed else [self.key]
 
-    def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+    def scatter(self, rows: DataFrame, *, in_stored_order: bool = False) -> DataFrame:
         """Assign each row to one shard of its key.
 
         The shard follows from the row's input partition, which separates even identical rows and,
-        unlike a random number, comes out the same when a lost task is run again.
+        unlike a random number, comes out the same when a lost task is run again. Rows that come
+        straight from files also have a fixed order, and can be dealt out one by one.
         """
         if not self.is_needed:
             return rows
-        draw = F.spark_partition_id().cast("bigint") + (F.hash(*spread_by) if spread_by else 0)
-        return self._with_salt(rows, F.pmod(draw, F.col("_shards")).cast("int"))
+        draw = F.monotonically_increasing_id() if in_stored_order else F.spark_partition_id()
+        return self._with_salt(rows, (draw % F.col("_shards")).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every shard of its key."""
@@ -124,15 +125,16 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
         .repartitionByRange(group, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
+    part = F.struct(group, "_slice")
     running_total = F.sum("count").over(Window.partitionBy(group).orderBy("_slice"))
     # Only the first group of a slice can have begun earlier, so there is at most one row per slice.
     carried = (
         sliced.groupBy(group, "_slice")
         .count()
-        .select(group, "_slice", (running_total - F.col("count")).alias("_earlier"))
+        .select(part.alias("_part"), (running_total - F.col("count")).alias("_earlier"))
         .where(F.col("_earlier") > 0)
     )
     in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
     position = F.coalesce("_earlier", F.lit(0)) + in_slice
-    numbered = sliced.join(F.broadcast(carried), [group, "_slice"], "left")
+    numbered = sliced.join(F.broadcast(carried), part == F.col("_part"), "left")
     return numbered.select(*rows.columns, position.alias("position"))

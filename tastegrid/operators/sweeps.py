@@ -34,7 +34,8 @@ def pinned(ratings: DataFrame) -> Iterator[PinnedRatings]:
     """Shuffle stored ratings by user once, with hot users salted, for the length of a block."""
     rows = ratings.select(*PAIR, "rating")
     salting = Salting(rows, "user_id")
-    placed = salting.scatter(rows, "movie_id").repartition(scan_partitions(rows), *salting.columns)
+    scattered = salting.scatter(rows, in_stored_order=True)
+    placed = scattered.repartition(scan_partitions(rows), *salting.columns)
     with cached(placed.sortWithinPartitions(salting.columns)) as kept:
         yield PinnedRatings(kept, salting)
 

@@ -176,7 +176,8 @@ def _merge_lines(
     quarantine_path: str,
 ) -> DataFrame:
     stored = table.read()
-    quarantine = VersionedTable(table.spark, quarantine_path, lines.schema, ["file_id", "line_no"])
+    line_key = ["file_id", "line_no"]
+    quarantine = VersionedTable(table.spark, quarantine_path, lines.schema.toDDL(), line_key)
     with cached(parse_lines(spread(lines), table.schema)) as parsed:
         quarantine.upsert(bad_lines(parsed, table.schema))
         changes = table.upsert(find_changes(stored, good_rows(parsed)))

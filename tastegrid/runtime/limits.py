@@ -27,6 +27,9 @@ HOT_KEY_ROWS = Limit("spark.tastegrid.hotKeyRows", 500_000)
 # Ratings per training block. A user or movie with more is split over several blocks.
 BLOCK_RATINGS = Limit("spark.tastegrid.blockRatings", 4_000_000)
 
+# Edges that one task contracts in a pass of the search for connected components.
+BLOCK_EDGES = Limit("spark.tastegrid.blockEdges", 100_000)
+
 # How many models a search or a cross-validation trains at the same time.
 CONCURRENT_FITS = Limit("spark.tastegrid.concurrentFits", 8)
 

@@ -4,7 +4,7 @@ Every write goes to a new numbered Parquet folder, which counts once Spark has p
 marker there. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from tastegrid.runtime.staging import small_table
 
 _CHANGES = "changes"
 _FULL = "full"
+_DEFINITION = "_table.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Version(NamedTuple):
@@ -28,7 +30,7 @@ class VersionedTable:
     """The last full version of a table, plus the changes written after it.
 
     Without a key, changes are further rows. With one, they replace earlier rows of the same key,
-    unless `combine` says how to reduce a key's rows to one, for example by adding them up.
+    unless `combine` gives SQL aggregates, such as 'sum(n) AS n', that merge a key's rows into one.
 
     A stream passes its batch id as `version`, which makes writing a batch twice harmless. Every
     write returns the rows as they were stored.
@@ -38,15 +40,15 @@ class VersionedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
+        schema: str | None = None,
         key: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema.toDDL() if isinstance(schema, StructType) else schema
+        self.schema = schema
         self.key = list(key)
-        self.combine = combine
+        self.combine = list(combine)
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -63,7 +65,7 @@ class VersionedTable:
         base, changes = self._scan(live[:1], self.schema), self._scan(live[1:], self.schema)
         untouched = base.join(changes, self.key, "left_anti")
         if self.combine:
-            changes = self.combine(changes.unionByName(base.join(changes, self.key, "left_semi")))
+            changes = self._combined(changes.unionByName(base.join(changes, self.key, "left_semi")))
         elif len(live) > 2:
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path")
             changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
@@ -78,12 +80,16 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Merge rows by key, at a cost that follows their number and not the table's size.
 
-        Without `combine`, a key may be given only once. The table is only rewritten when its
-        changes have outgrown it.
+        Keys must not be null, and without `combine` each may be given only once. The table is
+        rewritten only when its changes have outgrown it.
         """
-        if not self.key:
-            raise ValueError("only a table with a key can take upserts")
-        written = self._write(self.combine(rows) if self.combine else rows, _CHANGES, version)
+        if not (self.key and self.schema):
+            raise ValueError("only a table with a schema and a key can take upserts")
+        if not storage.is_file(self.spark, f"{self.path}/{_DEFINITION}"):
+            definition = {"schema": self.schema, "key": self.key, "combine": self.combine}
+            storage.write_record(self.spark, f"{self.path}/{_DEFINITION}", definition)
+        written = self._write(self._combined(rows) if self.combine else rows, _CHANGES, version)
+
         live = self._live_versions()
         base_bytes, *change_bytes = (storage.folder_bytes(self.spark, v.path) for v in live)
         if len(change_bytes) > 1 and sum(change_bytes) > base_bytes:
@@ -95,6 +101,9 @@ class VersionedTable:
         live = self._live_versions()
         return [version.path for version in self._versions() if version not in live]
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*map(F.expr, self.combine))
+
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         versions = self._versions()
         latest = versions[-1].number if versions else -1
@@ -105,8 +114,7 @@ class VersionedTable:
         path = next((v.path for v in versions if (v.number, v.kind) == (number, kind)), None)
         if path is None:
             path = f"{self.path}/{number:010d}-{kind}-{storage.unique_name()}"
-            marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-            rows.write.option(marker, "true").parquet(path)
+            rows.write.option(_MARK_SUCCESS, "true").parquet(path)
         return self._scan([path], rows.schema)
 
     def _versions(self) -> list[_Version]:
@@ -130,3 +138,11 @@ class VersionedTable:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make rows the whole content of the table at `path`, and return the written copy."""
     return VersionedTable(rows.sparkSession, path).replace(rows)
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """Read any table that a job has written, with its changes merged in."""
+    definition = {}
+    if storage.is_file(spark, f"{path}/{_DEFINITION}"):
+        definition = storage.read_record(spark, f"{path}/{_DEFINITION}")
+    return VersionedTable(spark, path, **definition).read()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegrid.functions import columns
 from tastegrid.functions.columns import PAIR, has_both_ids, is_usable
-from tastegrid.operators.merge import current_ratings
+from tastegrid.operators.merge import CURRENT_RATING
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.operators.skew import lookup, top_per_group
@@ -13,9 +14,8 @@ from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import SCHEMAS, read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import first_arrivals, run_stream
+from tastegrid.streaming.runner import evaluated_once, first_arrivals, run_stream
 
-_ACCESS_COUNTS = "user_id bigint, movie_id bigint, n_accesses bigint, first_day date, last_day date"
 _DAILY_ERRORS = "rating_day date, n_ratings bigint, n_scored bigint, squared_error double"
 _WEEKLY_USERS = "week_start date, movie_id bigint, n_users bigint"
 _WEEKLY_CHARTS = "week_start date, position int, movie_id bigint, n_users bigint, title string"
@@ -34,7 +34,7 @@ def stream_latest_ratings(
     """
     output = output_folder(spark, output_dir)
     path = f"{output}/latest_ratings"
-    table = VersionedTable(spark, path, SCHEMAS["ratings"], PAIR, combine=current_ratings)
+    table = VersionedTable(spark, path, SCHEMAS["ratings"], PAIR, CURRENT_RATING)
     ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
     run_stream(ratings, table.upsert, f"{output}/checkpoint", interval)
     return table.read()
@@ -52,19 +52,21 @@ def stream_access_counts(
     A redelivered access counts once, however much later it comes.
     """
     output = output_folder(spark, output_dir)
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(PAIR).agg(
-            F.sum("n_accesses").alias("n_accesses"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-
-    table = VersionedTable(spark, f"{output}/access_counts", _ACCESS_COUNTS, PAIR, combine=add_up)
+    table = VersionedTable(
+        spark,
+        f"{output}/access_counts",
+        "user_id bigint, movie_id bigint, n_accesses bigint, first_day date, last_day date",
+        key=PAIR,
+        combine=[
+            "sum(n_accesses) AS n_accesses",
+            "min(first_day) AS first_day",
+            "max(last_day) AS last_day",
+        ],
+    )
     accesses = stream_table(spark, data_dir, "movie_accesses").where(has_both_ids())
     new = first_arrivals(accesses.select("access_id", *PAIR, F.to_date("accessed_at").alias("day")))
     counts = new.selectExpr(*PAIR, "1 AS n_accesses", "day AS first_day", "day AS last_day")
-    run_stream(counts, table.upsert, f"{output}/checkpoint", interval)
+    run_stream(counts, evaluated_once(table.upsert), f"{output}/checkpoint", interval)
     return table.read()
 
 
@@ -129,15 +131,11 @@ def stream_trending_movies(
 
     monday = F.trunc(F.to_date("accessed_at"), "week").alias(week)
     visits = stream_table(spark, data_dir, "movie_accesses").select(monday, *PAIR).dropna()
-    run_stream(first_arrivals(visits), write, f"{output}/checkpoint", interval)
+    run_stream(first_arrivals(visits), evaluated_once(write), f"{output}/checkpoint", interval)
     return charts.read()
 
 
 def _running_totals(spark: SparkSession, path: str, schema: str, key: list[str]) -> VersionedTable:
     """A table in which upserted rows are added to those of the same key."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-        return rows.groupBy(key).agg(*sums)
-
-    return VersionedTable(spark, path, schema, key, combine=add_up)
+    sums = [f"sum({name}) AS {name}" for name in StructType.fromDDL(schema).names if name not in key]
+    return VersionedTable(spark, path, schema, key, sums)

@@ -12,12 +12,11 @@ from tastegrid.model import FactorModel
 from tastegrid.operators.als import AlsSettings, fit_als
 from tastegrid.operators.recommend import LIST_LENGTH, movie_search
 from tastegrid.operators.vector_search import VectorSearch
-from tastegrid.runtime.staging import cached
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import SCHEMAS, read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import start_stream, wait_for
+from tastegrid.streaming.runner import evaluated_once, start_stream, wait_for
 from tastegrid.streaming.serving import ANSWERS, answer, first_requests
 
 
@@ -52,7 +51,8 @@ class LiveRecommender:
         if self.registry.current_version() is None:
             raise RuntimeError("requests cannot be served before a first model has been trained")
         requests = first_requests(self._spark, self._data_dir)
-        return start_stream(requests, self._serve, f"{self._output}/serving_checkpoint", interval)
+        checkpoint = f"{self._output}/serving_checkpoint"
+        return start_stream(requests, evaluated_once(self._serve), checkpoint, interval)
 
     def _retrain(self, ratings: DataFrame, batch_id: int) -> None:
         self.history.append(ratings, batch_id)
@@ -68,9 +68,8 @@ class LiveRecommender:
     def _serve(self, requests: DataFrame, batch_id: int) -> None:
         version = self.registry.current_version()
         movies = read_table(self._spark, self._data_dir, "movies")
-        with cached(requests):
-            answers = answer(requests, *self._loaded(version), movies)
-            self.answers.append(answers.withColumn("model_version", F.lit(version)), batch_id)
+        answers = answer(requests, *self._loaded(version), movies)
+        self.answers.append(answers.withColumn("model_version", F.lit(version)), batch_id)
 
 
 def stream_retrain_and_serve(

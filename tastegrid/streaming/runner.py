@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.runtime.staging import cached
+
 # Writes one micro-batch. After a stop it may be called again with the same rows and batch id.
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -31,6 +33,21 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def evaluated_once(write: BatchWriter) -> BatchWriter:
+    """Wrap the writer of a stream that has state, such as one of `first_arrivals`.
+
+    State advances only when a batch is computed. So that happens exactly once here, whether the
+    writer then reads the rows several times or, having written them before a stop, not at all.
+    """
+
+    def write_evaluated(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            batch.count()
+            write(batch, batch_id)
+
+    return write_evaluated
+
+
 def start_stream(
     rows: DataFrame, write: BatchWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -20,7 +20,7 @@ from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import first_arrivals, run_stream
+from tastegrid.streaming.runner import evaluated_once, first_arrivals, run_stream
 
 ANSWERS = (
     "request_id bigint, position int, user_id bigint, movie_id bigint, score double, title string"
@@ -57,10 +57,10 @@ def stream_serve_requests(
     search = movie_search(model, k)
 
     def write(requests: DataFrame, batch_id: int) -> None:
-        with cached(requests):
-            table.append(answer(requests, model, search, movies), batch_id)
+        table.append(answer(requests, model, search, movies), batch_id)
 
-    run_stream(first_requests(spark, data_dir), write, f"{output}/checkpoint", interval)
+    arriving = first_requests(spark, data_dir)
+    run_stream(arriving, evaluated_once(write), f"{output}/checkpoint", interval)
     return table.read()
 
 

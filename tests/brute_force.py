@@ -3,7 +3,7 @@
 import hashlib
 import itertools
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,6 +21,11 @@ def usable(data_dir: str) -> list[tuple]:
     return [row for row in rows if None not in row[:3] and math.isfinite(row[2])]
 
 
+def access_counts(data_dir: str) -> list[tuple]:
+    pairs = [row[1:3] for row in set(table_rows(data_dir, "movie_accesses"))]
+    return [(*pair, count) for pair, count in Counter(pairs).items() if None not in pair]
+
+
 def vectors(rows: Iterable[tuple]) -> Vectors:
     return {row[0]: np.array(row[1], dtype=float) for row in rows}
 
@@ -48,6 +53,10 @@ def is_training(row: tuple) -> bool:
     return pair_hash(row[0], row[1]) % 10_000 < 6_000
 
 
+def split(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    return list(filter(is_training, rows)), list(itertools.filterfalse(is_training, rows))
+
+
 def scorable(train: list[tuple], test: list[tuple]) -> list[tuple]:
     users, movies = {row[0] for row in train}, {row[1] for row in train}
     return [row for row in test if row[0] in users and row[1] in movies]
@@ -57,6 +66,11 @@ def rmse(errors: Iterable[float]) -> float:
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
+def baseline_rmse(train: list[tuple], test: list[tuple]) -> float:
+    mean = np.mean([row[2] for row in train])
+    return rmse(row[2] - mean for row in scorable(train, test))
+
+
 def top_k(query: np.ndarray, candidates: Vectors, k: int, banned=()) -> list[tuple[int, float]]:
     scored = [(key, float(query @ vector)) for key, vector in candidates.items() if key not in banned]
     return sorted(scored, key=lambda match: (-match[1], match[0]))[:k]

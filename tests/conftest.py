@@ -10,20 +10,26 @@ from tastegrid.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_TABLES
 from tests.support import deliver
 
+SESSION_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    "spark.driver.memory": "6g",
+    # Far from UTC, so that any dependence on the session's time zone shows.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    # The rest lowers the fixed cost of the many tiny Spark jobs.
+    "spark.sql.shuffle.partitions": 2,
+    "spark.default.parallelism": 2,
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.ui.retainedExecutions": 10,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # Far from UTC, so that any dependence on the session's time zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
-    )
+def spark() -> Iterator[SparkSession]:
+    session = SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -83,5 +89,6 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
             limits.TILE_ROWS.key: 16,
             limits.HOT_KEY_ROWS.key: 25,
             limits.BLOCK_RATINGS.key: 150,
+            limits.BLOCK_EDGES.key: 20,
         }
     )

@@ -9,15 +9,44 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import SCHEMAS
+from tastegrid.sources.versioned import read_result
+from tests import brute_force
 
 NAN = float("nan")
 WIDE = 1 << 32
 
+# A complete rating matrix of rank 3, for 120 users with ids beyond 32 bits and 80 movies.
+PLANTED_RATINGS = [
+    (WIDE + user, movie, 1 + (user % 5) * (movie % 5) / 8 + (user % 3) * (movie % 3) / 2, 1)
+    for user in range(120)
+    for movie in range(80)
+]
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job before it is done."""
+
+
+def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, number: int) -> list:
+    """Make one call of a function raise `Stop`. The list collects the arguments of all calls."""
+    original, calls = getattr(owner, name), []
+
+    def counted(*arguments, **options):
+        calls.append(arguments)
+        if len(calls) == number:
+            raise Stop
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, counted)
+    return calls
+
 
 def deliver(data_dir: Path | str, **tables: list[tuple]) -> str:
     """Add one Parquet file of rows to each named table of a data folder."""
@@ -50,6 +79,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def written(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
+    return read_result(spark, f"{output_dir}/{name}")
+
+
+def saved_vectors(spark: SparkSession, output_dir: Path) -> list[brute_force.Vectors]:
+    """The user and movie vectors of the model that a job has delivered."""
+    model = ModelRegistry(spark, f"{output_dir}/model").load()
+    return [brute_force.vectors(table.collect()) for table in (model.users, model.movies)]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as tuples, sorted with nulls first."""
     rows = [tuple(row) for row in result.collect()]
