@@ -34,8 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tastegrid", description="Movie recommendations on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input", help="the folder with the job's input")
         command.add_argument("--output", help="write the job's tables and its `result` here")
         for option, default in (job.__kwdefaults__ or {}).items():

@@ -12,7 +12,7 @@ from tastegrid.operators.least_squares import REG_PARAM
 from tastegrid.operators.skew import lookup
 from tastegrid.operators.sweeps import PinnedRatings, als_sweep, pinned
 from tastegrid.runtime import storage
-from tastegrid.runtime.staging import fingerprint, materialize, small_table
+from tastegrid.runtime.staging import fingerprint, small_table, temporary
 from tastegrid.sources.versioned import VersionedTable
 
 
@@ -52,10 +52,7 @@ def train_further(
 
     missing = [sweep for sweep, path in enumerate(records) if not storage.is_file(spark, path)]
     if missing:
-        with (
-            storage.scratch_folder(spark) as folder,
-            pinned(materialize(_known_ratings(model, ratings), folder)) as placed,
-        ):
+        with temporary(_known_ratings(model, ratings)) as known, pinned(known) as placed:
             for sweep in missing:
                 storage.write_record(spark, records[sweep], run_sweep(sweep, placed))
 
@@ -90,7 +87,8 @@ def _starting_loss(ratings: PinnedRatings, model: FactorModel, reg_param: float)
 
 def _total_loss(parts: DataFrame) -> dict:
     penalties = F.col("penalty") + F.col("held_penalty")
-    n, error, penalty = parts.agg(F.sum("n_ratings"), F.sum("squared_error"), F.sum(penalties)).first()
+    totals = parts.agg(F.sum("n_ratings"), F.sum("squared_error"), F.sum(penalties))
+    n, error, penalty = totals.first()
     if not n:
         return {"n_ratings": 0, "loss": 0.0, "rmse": None}
     return {"n_ratings": n, "loss": error + penalty, "rmse": math.sqrt(error / n)}

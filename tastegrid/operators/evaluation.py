@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR, is_liked, rmse, squared_error
-from tastegrid.operators.catalog import movie_labels
 from tastegrid.model import FactorModel
+from tastegrid.operators.catalog import movie_labels
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.recommend import LIST_LENGTH, top_movies
 from tastegrid.operators.skew import lookup
@@ -58,8 +58,8 @@ def compare_models(
     counted = ratings.groupBy(*PAIR, "rating").count()
     unseen = materialize(counted.join(history.select(PAIR).distinct(), PAIR, "left_anti"))
     by_current = predict(current, unseen).withColumnRenamed("prediction", "current")
-    n = F.sum("count")
-    errors = [F.sqrt(F.sum(F.col("count") * squared_error(by)) / n) for by in ("current", "prediction")]
+    copies, n = F.col("count"), F.sum("count")
+    errors = [F.sqrt(F.sum(copies * squared_error(by)) / n) for by in ("current", "prediction")]
     return tuple(predict(challenger, by_current).agg(F.coalesce(n, F.lit(0)), *errors).first())
 
 
@@ -170,7 +170,8 @@ def ranking_quality(
 ) -> DataFrame:
     """Precision, recall and NDCG at k for each known user who liked a movie in the test rows."""
     liked = materialize(test.where(is_liked()).select(PAIR).distinct())
-    per_user = list_positions(model, train, liked, k).groupBy("user_id").agg(
+    placed = list_positions(model, train, liked, k)
+    per_user = placed.groupBy("user_id").agg(
         F.count("*").alias("n_liked"),
         F.count("position").alias("n_hits"),
         F.sum(1 / F.log2(F.col("position") + 1)).alias("gain"),

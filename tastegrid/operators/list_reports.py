@@ -1,12 +1,12 @@
-"""Reports that set flat recommendation lists (`user_id`, `position`, `movie_id`) against ratings."""
+"""Reports that set flat lists (`user_id`, `position`, `movie_id`) against ratings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import LIKED_RATING, PAIR, is_liked, is_usable
 from tastegrid.functions.vectors import at_decimals, dot, is_nonzero, norm
-from tastegrid.operators.catalog import movie_labels
 from tastegrid.model import FactorModel
+from tastegrid.operators.catalog import movie_labels
 from tastegrid.operators.neighbours import SIMILARITY_DECIMALS
 from tastegrid.operators.preparation import ratings_of
 from tastegrid.operators.skew import lookup
@@ -29,7 +29,8 @@ def compare_with_history(listed: DataFrame, ratings: DataFrame, movies: DataFram
         .groupBy("user_id")
         .agg(F.count_distinct("movie_id").alias("n_genre_matches"))
     )
-    overlap = listed.join(rated, PAIR, "left").groupBy("user_id").agg(
+    entries = listed.join(rated, PAIR, "left")
+    overlap = entries.groupBy("user_id").agg(
         F.count("n").alias("n_listed_rated"),
         (F.sum("stars") / F.sum("n")).alias("mean_listed_rating"),
     )

@@ -20,7 +20,8 @@ def predict(model: FactorModel, pairs: DataFrame, *, cold_start: str = "drop") -
     how = "inner" if cold_start == "drop" else "left"
     users = model.users.select("user_id", F.col("features").alias("_user"))
     movies = model.movies.select("movie_id", F.col("features").alias("_movie"))
-    joined = lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how, skewed_like=pairs)
+    with_users = lookup(pairs, users, "user_id", how)
+    joined = lookup(with_users, movies, "movie_id", how, skewed_like=pairs)
     score = dot("_user", "_movie", model.rank)
     if cold_start != "nan":
         return joined.select(*pairs.columns, score.alias("prediction"))

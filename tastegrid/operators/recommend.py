@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR, is_liked
 from tastegrid.functions.selection import Ranking
-from tastegrid.operators.catalog import movie_labels, with_titles
 from tastegrid.model import FactorModel
+from tastegrid.operators.catalog import movie_labels, with_titles
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import distinct_users
 from tastegrid.operators.skew import top_per_group
@@ -107,7 +107,10 @@ def recommend_or_fall_back(
     unknown = distinct_users(users).join(model.users, "user_id", "left_anti")
     listed = F.posexplode(F.lit(fallback).cast("array<bigint>")).alias("place", "movie_id")
     popular = unknown.select("user_id", listed).select(
-        "user_id", (F.col("place") + 1).alias("position"), "movie_id", F.lit("popular").alias("source")
+        "user_id",
+        (F.col("place") + 1).alias("position"),
+        "movie_id",
+        F.lit("popular").alias("source"),
     )
     return personal.unionByName(popular, allowMissingColumns=True)
 

@@ -64,4 +64,5 @@ def _nearest_centre(centres: list[list[float]]) -> Column:
 def _segment_means(users: DataFrame, centres: list[list[float]], rank: int) -> dict[int, list]:
     """The mean vector of each segment that has members, in the order of the segments."""
     mean = F.array([F.avg(F.col("features")[i]) for i in range(rank)])
-    return dict(sorted(users.groupBy(_nearest_centre(centres).alias("segment")).agg(mean).collect()))
+    members = users.groupBy(_nearest_centre(centres).alias("segment"))
+    return dict(sorted(members.agg(mean).collect()))

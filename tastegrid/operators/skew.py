@@ -118,7 +118,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     """Number all rows of each group from 1 in `position`, without giving a group to one task.
 
     The rows are cut into sorted slices. Each slice numbers its own rows and adds the number that
-    the group has in earlier slices.
+    the group has in earlier slices. The slices stay in order, so the result is sorted too.
     """
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -136,5 +136,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     )
     in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
     position = F.coalesce("_earlier", F.lit(0)) + in_slice
-    numbered = sliced.join(F.broadcast(carried), part == F.col("_part"), "left")
+    n_slices = (sliced.agg(F.max("_slice")).first()[0] or 0) + 1
+    with_offsets = sliced.join(F.broadcast(carried), part == F.col("_part"), "left")
+    numbered = with_offsets.repartitionById(n_slices, "_slice")
     return numbered.select(*rows.columns, position.alias("position"))

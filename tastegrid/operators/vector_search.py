@@ -104,19 +104,21 @@ class VectorSearch:
         return _merge_lists(lists, [*keys, *self._shelf], ranking, n_slices)
 
     def _with_slice_counts(self, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """Tell both sides into how many slices each is cut; also give the most for candidates."""
-        tile_rows = limits.TILE_ROWS.get(self._spark)
-        sides = {"_query_slices": queries, "_candidate_slices": self._candidates}
-        if not self._cell:
-            counts = {name: math.ceil(side.count() / tile_rows) or 1 for name, side in sides.items()}
-            columns = {name: F.lit(count) for name, count in counts.items()}
-            sliced = [side.withColumns(columns) for side in sides.values()]
-            return *sliced, counts["_candidate_slices"]
-        slices = F.ceil(F.count("*") / tile_rows).cast("int")
-        left, right = (side.groupBy("cell").agg(slices.alias(name)) for name, side in sides.items())
-        grid = materialize(left.join(right, "cell"))
-        sliced = [lookup(side, grid, "cell") for side in sides.values()]
-        return *sliced, grid.agg(F.max("_candidate_slices")).first()[0] or 1
+        """Tell every row into how many slices both sides, or their rows in its cell, are cut.
+
+        Also gives the largest number of candidate slices.
+        """
+        candidates, tile_rows = self._candidates, limits.TILE_ROWS.get(self._spark)
+        slices = F.greatest(F.ceil(F.count("*") / tile_rows), F.lit(1)).cast("int")
+        of_queries = queries.groupBy(self._cell).agg(slices.alias("_query_slices"))
+        of_candidates = candidates.groupBy(self._cell).agg(slices.alias("_candidate_slices"))
+        if self._cell:
+            grid = materialize(of_queries.join(of_candidates, "cell"))
+            most = grid.agg(F.max("_candidate_slices")).first()[0] or 1
+            return lookup(queries, grid, "cell"), lookup(candidates, grid, "cell"), most
+        most = of_candidates.first()[0]
+        counts = {"_query_slices": F.lit(of_queries.first()[0]), "_candidate_slices": F.lit(most)}
+        return queries.withColumns(counts), candidates.withColumns(counts), most
 
     def _with_exclusions(self, queries: DataFrame, excluded: DataFrame, on: list[str]) -> DataFrame:
         """Add `_excluded`. It holds only ids of the broadcast or the tile, which bounds it."""

@@ -10,11 +10,11 @@ from tastegrid.functions.columns import PAIR, is_usable
 from tastegrid.operators import merge
 from tastegrid.operators.skew import number_rows
 from tastegrid.runtime import storage
-from tastegrid.runtime.staging import cached, materialize, spread
+from tastegrid.runtime.staging import materialize, spread, temporary
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources import archives
 from tastegrid.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
-from tastegrid.sources.delimited import bad_lines, good_rows, parse_lines, scan_delimited
+from tastegrid.sources.delimited import good_and_bad, parse_lines, scan_delimited
 from tastegrid.sources.tables import SCHEMAS, read_table, table_path
 from tastegrid.sources.versioned import VersionedTable, publish
 
@@ -59,9 +59,9 @@ def scan_movies(
 
 
 def _load_scanned(parsed: DataFrame, table: str, output: str) -> DataFrame:
-    with cached(parsed):
-        publish(bad_lines(parsed, SCHEMAS[table]), f"{output}/malformed_lines")
-        return publish(good_rows(parsed).drop("file"), f"{output}/{table}")
+    with good_and_bad(parsed, SCHEMAS[table]) as (good, bad):
+        publish(bad, f"{output}/malformed_lines")
+        return publish(good.drop("file"), f"{output}/{table}")
 
 
 def scan_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,23 +118,23 @@ def opened_archives(
     spark: SparkSession, path: str, members: list[str], output: str
 ) -> Iterator[DataFrame]:
     """Unpack the archives once for the length of a block, and write `damaged_archives`."""
-    with cached(archives.unpack(read_archives(spark, path), members)) as unpacked:
+    with temporary(archives.unpack(read_archives(spark, path), members)) as unpacked:
         publish(archives.damaged_archives(unpacked), f"{output}/damaged_archives")
         yield unpacked
 
 
 def load_archived_ratings(unpacked: DataFrame, output: str) -> DataFrame:
-    lines = archives.member_lines(unpacked, RATINGS_MEMBER)
-    with cached(parse_lines(lines, SCHEMAS["ratings"])) as parsed:
-        publish(bad_lines(parsed, SCHEMAS["ratings"]), f"{output}/bad_rating_lines")
-        return publish(good_rows(parsed).drop("member", "line_no"), f"{output}/ratings")
+    """Write `ratings` and `bad_rating_lines` from opened archives, and return the ratings."""
+    with archives.parsed_members(unpacked, RATINGS_MEMBER) as (good, bad):
+        publish(bad, f"{output}/bad_rating_lines")
+        return publish(good.drop("member", "line_no"), f"{output}/ratings")
 
 
 def load_archived_movies(unpacked: DataFrame, output: str) -> DataFrame:
-    lines = archives.member_lines(unpacked, MOVIES_MEMBER)
-    with cached(parse_lines(lines, SCHEMAS["movies"])) as parsed:
-        publish(bad_lines(parsed, SCHEMAS["movies"]), f"{output}/bad_movie_lines")
-        last = merge.latest(good_rows(parsed), ["movie_id"], ["archive_id", "member", "line_no"])
+    """Write `movies` and `bad_movie_lines` from opened archives, and return the catalog."""
+    with archives.parsed_members(unpacked, MOVIES_MEMBER) as (good, bad):
+        publish(bad, f"{output}/bad_movie_lines")
+        last = merge.latest(good, ["movie_id"], ["archive_id", "member", "line_no"])
         return publish(last.select("movie_id", "title", "genre", "archive_id"), f"{output}/movies")
 
 
@@ -178,7 +178,7 @@ def _merge_lines(
     stored = table.read()
     line_key = ["file_id", "line_no"]
     quarantine = VersionedTable(table.spark, quarantine_path, lines.schema.toDDL(), line_key)
-    with cached(parse_lines(spread(lines), table.schema)) as parsed:
-        quarantine.upsert(bad_lines(parsed, table.schema))
-        changes = table.upsert(find_changes(stored, good_rows(parsed)))
+    with good_and_bad(parse_lines(spread(lines), table.schema), table.schema) as (good, bad):
+        quarantine.upsert(bad)
+        changes = table.upsert(find_changes(stored, good))
     return merge.with_changes(stored, changes, table.key)

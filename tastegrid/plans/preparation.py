@@ -56,7 +56,8 @@ def split_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = output_folder(spark, output_dir)
     subsets = zip(("train", "test"), preparation.split(usable_ratings(spark, data_dir)))
     train, test = (
-        publish(rows, f"{output}/{name}").withColumn("subset", F.lit(name)) for name, rows in subsets
+        publish(rows, f"{output}/{name}").withColumn("subset", F.lit(name))
+        for name, rows in subsets
     )
     return train.union(test)
 

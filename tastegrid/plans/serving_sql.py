@@ -70,7 +70,8 @@ SELECT user_id, position, movie_id, NULL, 'popular' FROM strangers, popular
 GENRE_SHELVES = f"""
 WITH {LABELS}, {REQUESTED_SCORES}
 SELECT user_id, label,
-    (row_number() OVER (PARTITION BY user_id, label ORDER BY score DESC, movie_id))::INT AS position,
+    (row_number() OVER (PARTITION BY user_id, label ORDER BY score DESC, movie_id))::INT
+        AS position,
     movie_id, score
 FROM scores JOIN movie_labels USING (movie_id)
 QUALIFY position <= 5

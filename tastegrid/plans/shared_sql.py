@@ -36,20 +36,23 @@ REQUESTED_SCORES = f"""scores AS (
 POSITION = "(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id))::INT"
 
 REQUESTED_LISTS = f"""{REQUESTED_SCORES},
-lists AS (SELECT user_id, {POSITION} AS position, movie_id, score FROM scores QUALIFY position <= 20)"""
+lists AS (
+    SELECT user_id, {POSITION} AS position, movie_id, score FROM scores QUALIFY position <= 20
+)"""
 
 
-def _number(field: str, sql_type: str) -> str:
+def number(field: str, sql_type: str) -> str:
+    """The value of a text field that holds a plain ASCII number, else null."""
     pattern = r" *[+-]?[0-9]+(\.[0-9]+)? *" if sql_type == "DOUBLE" else " *[+-]?[0-9]+ *"
     return f"if(regexp_full_match({field}, '{pattern}'), TRY_CAST({field} AS {sql_type}), NULL)"
 
 
 RATING_LINES = f"""parsed AS (
     SELECT file_id, line_no,
-        {_number("f[1]", "BIGINT")} AS user_id,
-        {_number("f[2]", "BIGINT")} AS movie_id,
-        {_number("f[3]", "DOUBLE")} AS rating,
-        {_number("f[4]", "BIGINT")} AS ts,
+        {number("f[1]", "BIGINT")} AS user_id,
+        {number("f[2]", "BIGINT")} AS movie_id,
+        {number("f[3]", "DOUBLE")} AS rating,
+        {number("f[4]", "BIGINT")} AS ts,
         user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
             AS is_good
     FROM (SELECT *, string_split(line_text, '::') AS f FROM rating_lines)
@@ -57,7 +60,7 @@ RATING_LINES = f"""parsed AS (
 delivered AS (SELECT * EXCLUDE (is_good) FROM parsed WHERE is_good)"""
 
 MOVIE_LINES = f"""parsed AS (
-    SELECT file_id, line_no, {_number("f[1]", "BIGINT")} AS movie_id, f[2] AS title, f[3] AS genre,
+    SELECT file_id, line_no, {number("f[1]", "BIGINT")} AS movie_id, f[2] AS title, f[3] AS genre,
         movie_id IS NOT NULL AND genre IS NOT NULL AS is_good
     FROM (SELECT *, string_split(line_text, '::') AS f FROM movie_lines)
 )"""

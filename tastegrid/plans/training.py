@@ -78,7 +78,7 @@ def tune_and_test(ratings: DataFrame, output: str) -> tuple[FactorModel, DataFra
     """The steps of `train_and_evaluate` for any usable ratings; gives the model and summary."""
     spark = ratings.sparkSession
     train, test = split(ratings)
-    result = tuning.search(train, f"{output}/search")
+    result = tuning.search(train, f"{output}/search", tuning.STANDARD_GRID)
     publish(result.report, f"{output}/tuning_report")
     best = result.best.settings
     model = ModelRegistry(spark, f"{output}/model").release(result.model, asdict(best))

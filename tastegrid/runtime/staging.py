@@ -27,9 +27,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block."""
+    with storage.scratch_folder(rows.sparkSession) as folder:
+        yield materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several outputs are written from them."""
+    """Keep rows on the executors, partitioned as they are, for the length of a block."""
     try:
         yield rows.persist()
     finally:

@@ -11,6 +11,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.runtime.staging import spread
+from tastegrid.sources.delimited import good_and_bad, parse_lines
+from tastegrid.sources.tables import SCHEMAS
 
 # The members that hold ratings and the catalog, at any folder depth, and their encoding.
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 MEMBER_ENCODING = "ISO-8859-1"
 
-_BLOCK_BYTES = 256 << 10
+_BLOCK_BYTES = 16 << 10
 _BATCH_BYTES = 8 << 20
 _BLOCKS = pa.schema(
     [
@@ -91,6 +94,14 @@ def member_lines(unpacked: DataFrame, name: str | None = None) -> DataFrame:
     return lines.select("archive_id", "member", line_no.alias("line_no"), "line_text")
 
 
+def parsed_members(
+    unpacked: DataFrame, name: str
+) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    """Give a block the typed rows and the bad lines of all rating or all catalog members."""
+    schema = SCHEMAS[name.removesuffix(".dat")]
+    return good_and_bad(parse_lines(member_lines(unpacked, name), schema), schema)
+
+
 def checks(unpacked: DataFrame) -> DataFrame:
     """One row per archive: `archive_id`, `file_name`, and what is wrong with it as `damage`."""
     return unpacked.where(F.col("member").isNull()).select("archive_id", "file_name", "damage")

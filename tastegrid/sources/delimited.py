@@ -5,12 +5,16 @@ for numbers. Here a field is whatever stands between two separators, and numbers
 """
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
 
+from tastegrid.runtime.staging import temporary
+
 SEPARATOR = "::"
 ENCODINGS = ("UTF-8", "ISO-8859-1")
 
@@ -67,9 +71,13 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_good").drop("line_text", "is_good")
 
 
-def bad_lines(parsed: DataFrame, schema: str) -> DataFrame:
-    """The text of the other lines, with the columns that say where each came from."""
-    return parsed.where("NOT is_good").drop("is_good", *StructType.fromDDL(schema).names)
+@contextmanager
+def good_and_bad(parsed: DataFrame, schema: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse once, and give a block the `good_rows` and the text and origin of all other lines."""
+    lean = parsed.withColumn("line_text", F.when(~F.col("is_good"), F.col("line_text")))
+    with temporary(lean) as stored:
+        bad = stored.where("NOT is_good").drop("is_good", *StructType.fromDDL(schema).names)
+        yield good_rows(stored), bad
 
 
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:

@@ -137,5 +137,5 @@ def stream_trending_movies(
 
 def _running_totals(spark: SparkSession, path: str, schema: str, key: list[str]) -> VersionedTable:
     """A table in which upserted rows are added to those of the same key."""
-    sums = [f"sum({name}) AS {name}" for name in StructType.fromDDL(schema).names if name not in key]
-    return VersionedTable(spark, path, schema, key, sums)
+    totals = [name for name in StructType.fromDDL(schema).names if name not in key]
+    return VersionedTable(spark, path, schema, key, [f"sum({name}) AS {name}" for name in totals])

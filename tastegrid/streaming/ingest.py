@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.runtime.staging import cached, spread
+from tastegrid.runtime.staging import spread, temporary
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources import archives
 from tastegrid.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
-from tastegrid.sources.delimited import bad_lines, good_rows, parse_lines
+from tastegrid.sources.delimited import good_and_bad, parse_lines
 from tastegrid.sources.tables import SCHEMAS, stream_table
 from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming.runner import run_stream
@@ -31,9 +31,10 @@ def stream_ingest_rating_lines(
     quarantine = VersionedTable(spark, f"{output}/bad_rating_lines")
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(spread(lines), SCHEMAS["ratings"])) as parsed:
-            quarantine.append(bad_lines(parsed, SCHEMAS["ratings"]), batch_id)
-            ratings.append(good_rows(parsed), batch_id)
+        parsed = parse_lines(spread(lines), SCHEMAS["ratings"])
+        with good_and_bad(parsed, SCHEMAS["ratings"]) as (good, bad):
+            quarantine.append(bad, batch_id)
+            ratings.append(good, batch_id)
 
     lines = stream_table(spark, data_dir, "rating_lines")
     run_stream(lines, write, f"{output}/checkpoint", interval)
@@ -60,16 +61,15 @@ def stream_ingest_archives(
             return VersionedTable(spark, f"{output}/{name}").append(rows, batch_id)
 
         with (
-            cached(archives.unpack(batch, [RATINGS_MEMBER, MOVIES_MEMBER])) as unpacked,
-            cached(_parse_member(unpacked, RATINGS_MEMBER, "ratings")) as ratings,
-            cached(_parse_member(unpacked, MOVIES_MEMBER, "movies")) as movies,
+            temporary(archives.unpack(batch, [RATINGS_MEMBER, MOVIES_MEMBER])) as unpacked,
+            archives.parsed_members(unpacked, RATINGS_MEMBER) as (ratings, bad_ratings),
+            archives.parsed_members(unpacked, MOVIES_MEMBER) as (movies, bad_movies),
         ):
-            bad = bad_lines(ratings, SCHEMAS["ratings"]).union(bad_lines(movies, SCHEMAS["movies"]))
             append("damaged_archives", archives.damaged_archives(unpacked))
             written = {
-                "n_ratings": append("ratings", good_rows(ratings)),
-                "n_movies": append("movies", good_rows(movies)),
-                "n_bad_lines": append("bad_lines", bad),
+                "n_ratings": append("ratings", ratings),
+                "n_movies": append("movies", movies),
+                "n_bad_lines": append("bad_lines", bad_ratings.union(bad_movies)),
             }
             ledger.append(_ledger_rows(archives.checks(unpacked), written), batch_id)
 
@@ -78,10 +78,6 @@ def stream_ingest_archives(
     return ledger.read()
 
 
-def _parse_member(unpacked: DataFrame, member: str, table: str) -> DataFrame:
-    return parse_lines(archives.member_lines(unpacked, member), SCHEMAS[table])
-
-
 def _ledger_rows(checks: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
     """For each checked archive, how many of its rows each of the written tables took."""
     rows = checks.select("archive_id", F.col("damage").isNotNull().alias("is_damaged"))

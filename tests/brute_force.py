@@ -72,7 +72,7 @@ def baseline_rmse(train: list[tuple], test: list[tuple]) -> float:
 
 
 def top_k(query: np.ndarray, candidates: Vectors, k: int, banned=()) -> list[tuple[int, float]]:
-    scored = [(key, float(query @ vector)) for key, vector in candidates.items() if key not in banned]
+    scored = [(key, float(query @ x)) for key, x in candidates.items() if key not in banned]
     return sorted(scored, key=lambda match: (-match[1], match[0]))[:k]
 
 
@@ -98,7 +98,9 @@ def nnls_by_descent(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return x
 
 
-def solve_side(ratings: list[tuple], side: int, held: Vectors, alpha: float | None = None) -> Vectors:
+def solve_side(
+    ratings: list[tuple], side: int, held: Vectors, alpha: float | None = None
+) -> Vectors:
     """The best non-negative vectors of users (side 0) or movies (side 1), with penalty 0.1."""
     by_owner = defaultdict(list)
     for row in ratings:
@@ -118,8 +120,10 @@ def solve_side(ratings: list[tuple], side: int, held: Vectors, alpha: float | No
     return dict(zip(by_owner, nnls_by_descent(np.array(matrices), np.array(targets))))
 
 
-def loss(ratings: list[tuple], users: Vectors, movies: Vectors, alpha: float | None = None) -> float:
-    """The training loss with penalty 0.1: explicit, or implicit over all pairs if `alpha` is set."""
+def loss(
+    ratings: list[tuple], users: Vectors, movies: Vectors, alpha: float | None = None
+) -> float:
+    """The training loss with penalty 0.1: explicit, or with `alpha` implicit over all pairs."""
     u = np.array([users[row[0]] for row in ratings])
     m = np.array([movies[row[1]] for row in ratings])
     values, scores = np.array([row[2] for row in ratings]), (u * m).sum(axis=1)

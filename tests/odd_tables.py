@@ -74,7 +74,7 @@ def _rating_texts() -> list[str]:
 
 def _movie_texts() -> list[str]:
     texts = [f"{_random.choice(MOVIES)}::Cut {n}::Farce" for n in range(30)]
-    texts += [f"{movie}::{title}::{genre}" for movie, title, genre in _CATALOG[20:] if title and genre]
+    texts += ["::".join(map(str, row)) for row in _CATALOG[20:] if all(row)]
     texts += ["", "600", "601::short", "602::::", "603::a::b::c", "x::bad::id", "::no::id"]
     return [*texts, ' +604 :: "Café\\ ::NA', "605:::colon::Farce"]
 

@@ -49,7 +49,7 @@ def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, numb
 
 
 def deliver(data_dir: Path | str, **tables: list[tuple]) -> str:
-    """Add one Parquet file of rows to each named table of a data folder."""
+    """Add one Parquet file of rows to each named table. Missing last columns are null."""
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         folder = Path(data_dir, f"{name}.parquet")
@@ -83,9 +83,11 @@ def written(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
     return read_result(spark, f"{output_dir}/{name}")
 
 
-def saved_vectors(spark: SparkSession, output_dir: Path) -> list[brute_force.Vectors]:
+def saved_vectors(
+    spark: SparkSession, output_dir: Path, version: int | None = None
+) -> list[brute_force.Vectors]:
     """The user and movie vectors of the model that a job has delivered."""
-    model = ModelRegistry(spark, f"{output_dir}/model").load()
+    model = ModelRegistry(spark, f"{output_dir}/model").load(version)
     return [brute_force.vectors(table.collect()) for table in (model.users, model.movies)]
 
 

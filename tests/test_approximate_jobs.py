@@ -63,7 +63,7 @@ def test_few_users_get_their_exact_neighbours(spark, request, tables):
 
 
 def test_many_users_get_nearly_their_neighbours(spark):
-    users = random_vectors(20_000, seed=1)
+    users = random_vectors(25_000, seed=1)
     found = neighbours.approximate_neighbours(vector_table(spark, "user_factors", users), "user_id")
     assert neighbour_recall(found, users) > 0.95
 
@@ -73,7 +73,7 @@ def test_neighbours_through_several_levels_of_cells_and_a_crowd_of_copies(spark,
     users = random_vectors(2000, seed=2)
     users |= {-copy: users[0] * 2 ** (copy % 4) for copy in range(1, 1000)} | {5000: np.zeros(10)}
     table = vector_table(spark, "user_factors", users)
-    found = neighbours.approximate_neighbours(table, "user_id", cell_size=16)
+    found = neighbours.approximate_neighbours(table, "user_id", cell_size=16, probes=8)
     assert neighbour_recall(found, users) > 0.8
 
 
@@ -98,8 +98,10 @@ def test_shortlists_grow_until_they_suit_varied_tastes(spark, configure):
         key: (x / np.linalg.norm(x)).astype(np.float32).astype(float)
         for key, x in random_vectors(500, seed=5).items()
     }
-    tables = vector_table(spark, "user_factors", users), vector_table(spark, "movie_factors", movies)
-    lists = neighbours.approximate_recommendations(FactorModel(*tables, 10), cells=4, sample_per_cell=8)
+    model = FactorModel.from_tables(
+        vector_table(spark, "user_factors", users), vector_table(spark, "movie_factors", movies)
+    )
+    lists = neighbours.approximate_recommendations(model, cells=4, sample_per_cell=8)
     assert 0.95 < recall_of(lists, users, movies, 20) < 1
 
 
@@ -108,7 +110,7 @@ def check_segments(result, users: brute_force.Vectors, n_segments: int) -> float
     ids, labels, distances = map(np.array, zip(*rows_of(result)))
     assert ids.tolist() == sorted(users) and set(labels) == set(range(n_segments))
     points = np.array([users[key] for key in ids])
-    assert len({(*point, label) for point, label in zip(points, labels)}) == len(set(map(tuple, points)))
+    assert len(set(zip(map(tuple, points), labels))) == len(set(map(tuple, points)))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(n_segments)])
     to_centres = np.linalg.norm(points[:, None] - centres, axis=2)
     np.testing.assert_allclose(distances, to_centres[np.arange(len(ids)), labels], atol=1e-9)
@@ -153,7 +155,7 @@ def test_large_audiences_are_estimated_alike_in_any_order(spark, tmp_path):
 
 def check_quantiles(result, errors: dict[int, list[float]]) -> None:
     rows = rows_of(result)
-    assert [row[:2] for row in rows] == sorted((movie, len(found)) for movie, found in errors.items())
+    assert [row[:2] for row in rows] == sorted((movie, len(errors[movie])) for movie in errors)
     for movie, n, *estimates in rows:
         assert estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):

@@ -36,7 +36,8 @@ class Contents:
                 continue
             for name, data in members.items():
                 for number, raw in enumerate(io.BytesIO(data), start=1):
-                    self._add((archive_id, name, number, re.sub(r"\r?\n", "", raw.decode("latin-1"))))
+                    text = re.sub(r"\r?\n", "", raw.decode("latin-1"))
+                    self._add((archive_id, name, number, text))
 
     def _add(self, line: tuple) -> None:
         self.lines.append(line)
@@ -91,7 +92,8 @@ def test_the_ledger_counts_what_each_archive_brought(spark, contents):
 
 @pytest.mark.parametrize("block_bytes", [1, 3, 1000])
 def test_lines_end_only_at_line_feeds_wherever_blocks_are_cut(spark, tmp_path, block_bytes):
-    members = {"a": b"\n\r\nx\ry\x0b\x0c\x1c\x85\xe9\r\r\n\nlast\r", "b": b"\n", "c": b"", "d/": b""}
+    members = {"a": b"\n\r\nx\ry\x0b\x0c\x1c\x85\xe9\r\r\n\nlast\r"}
+    members |= {"b": b"\n", "c": b"", "d/": b""}
     data_dir = deliver(tmp_path, dataset_archives=[(1, "a.zip", zipped(members))])
     table = read_table(spark, data_dir, "dataset_archives")
     lines = archives.member_lines(archives.unpack(table, block_bytes=block_bytes))

@@ -1,4 +1,4 @@
-"""Parsing of delimited text. All lines are made up for the tests, many of them broken on purpose."""
+"""Parsing of delimited text. All lines are made up for the tests, many broken on purpose."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -44,7 +44,8 @@ def test_the_separator_is_taken_literally(spark):
 @pytest.mark.parametrize("job", [loading.parse_rating_lines, loading.parse_movie_lines])
 def test_strict_parsing_fails_even_when_only_counting(spark, tmp_path, job):
     good, bad = [(1, 1, "1::2::3::4")], [(1, 2, "header")]
-    assert job(spark, deliver(tmp_path, rating_lines=good, movie_lines=good), strict=True).count() == 1
+    data_dir = deliver(tmp_path, rating_lines=good, movie_lines=good)
+    assert job(spark, data_dir, strict=True).count() == 1
     with pytest.raises(SparkRuntimeException, match="malformed line: header"):
         job(spark, deliver(tmp_path, rating_lines=bad, movie_lines=bad), strict=True).count()
 

@@ -13,8 +13,7 @@ from tests.support import rows_of, written
 
 def test_the_split_job_writes_both_sets(spark, odd_dir, tmp_path):
     preparation.split_ratings(spark, odd_dir, tmp_path)
-    for name, is_train in (("train", True), ("test", False)):
-        rows = [row for row in brute_force.usable(odd_dir) if brute_force.is_training(row) == is_train]
+    for name, rows in zip(("train", "test"), brute_force.split(brute_force.usable(odd_dir))):
         assert Counter(rows_of(written(spark, tmp_path, name))) == Counter(rows)
 
 
@@ -42,7 +41,7 @@ def test_users_can_be_selected_by_id(spark, odd_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_histories_arrive_in_order(spark, odd_dir):
-    places = [(row.user_id, row.position) for row in preparation.user_history(spark, odd_dir).collect()]
+    places = [row[:2] for row in preparation.user_history(spark, odd_dir).collect()]
     assert places == sorted(places)
 
 

@@ -20,7 +20,7 @@ def tiny_dir(tmp_path):
         user_factors=[(1, [1, 0]), (2, [0.5, 2])],
         movie_factors=[(10, [4, 1]), (20, [2, 2]), (30, [4, 0])],
         movies=[(10, "Ten", "Farce"), (20, "Twenty", None)],
-        ratings=[(1, 10, 5, 1), (1, 20, 2, 1), (2, 20, 3, 1), (2, 30, 4, 1), (3, 10, 1, 1), (1, 40, 1, 1)],
+        ratings=[(1, 10, 5), (1, 20, 2), (2, 20, 3), (2, 30, 4), (3, 10, 1), (1, 40, 1)],
         user_requests=[(number, user, None) for number, user in enumerate([1, 1, 2, 3])],
     )
 
@@ -29,7 +29,7 @@ def tiny_dir(tmp_path):
 def test_cold_rows_never_enter_the_error(spark, tiny_dir, cold_start, n_ratings):
     ratings = read_table(spark, tiny_dir, "ratings")
     predictions = predict(stored_model(spark, tiny_dir), ratings, cold_start=cold_start)
-    assert rows_of(prediction_error(predictions)) == [(n_ratings, 4, math.sqrt((1 + 0 + 4 + 4) / 4))]
+    assert prediction_error(predictions).first() == (n_ratings, 4, math.sqrt((1 + 0 + 4 + 4) / 4))
 
 
 def test_the_report_is_ordered_by_score_and_leaves_gaps(spark, tiny_dir):
@@ -51,7 +51,8 @@ def test_a_rerun_replaces_the_serving_table(spark, tiny_dir, tmp_path):
 
 
 def test_a_refresh_writes_only_the_affected_users(spark, tiny_dir, tmp_path):
-    deliver(tiny_dir, user_factors=[(3, [0, 1])], rating_lines=[(1, 1, "3::20::1::1"), (1, 2, "1::30::1::1")])
+    lines = [(1, 1, "3::20::1::1"), (1, 2, "1::30::1::1")]
+    deliver(tiny_dir, user_factors=[(3, [0, 1])], rating_lines=lines)
     for old_position in (2, 1):
         renewed = serving.refresh_unseen_lists(spark, tiny_dir, tmp_path)
         assert rows_of(renewed) == [(3, 1, 30, 0.0, old_position)]

@@ -12,7 +12,16 @@ from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming import aggregates, ingest, results_sql, retraining, runner, serving
 from tests import brute_force
 from tests.odd_tables import ODD_TABLES
-from tests.support import PLANTED_RATINGS, WIDE, Stop, assert_matches_sql, deliver, rows_of, written
+from tests.support import (
+    PLANTED_RATINGS,
+    WIDE,
+    Stop,
+    assert_matches_sql,
+    deliver,
+    rows_of,
+    saved_vectors,
+    written,
+)
 
 
 @pytest.fixture
@@ -48,9 +57,10 @@ def run_with_stops(spark, tmp_path, configure, monkeypatch):
             (VersionedTable, "_write", write_once_and_stop),
             (runner, "start_stream", stop_after_third_batch),
         ):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+            with monkeypatch.context() as patch:
                 patch.setattr(*fault)
-                job(spark, data_dir, tmp_path)
+                with pytest.raises(StreamingQueryException, match="Stop"):
+                    job(spark, data_dir, tmp_path)
         deliver(data_dir, **{table: ODD_TABLES[table][3::4]})
         job(spark, data_dir, tmp_path)
         return job(spark, data_dir, tmp_path)
@@ -76,7 +86,8 @@ def test_the_final_table_equals_the_batch_result(run_with_stops, odd_dir, job, t
 def test_every_line_ends_up_in_exactly_one_table(spark, run_with_stops, odd_dir, tmp_path):
     good = run_with_stops(ingest.stream_ingest_rating_lines, "rating_lines")
     assert_matches_sql(good, results_sql.DELIVERED_RATINGS, odd_dir)
-    places = [row[:2] for row in rows_of(good) + rows_of(written(spark, tmp_path, "bad_rating_lines"))]
+    bad = written(spark, tmp_path, "bad_rating_lines")
+    places = [row[:2] for row in rows_of(good) + rows_of(bad)]
     assert sorted(places) == sorted(row[:2] for row in ODD_TABLES["rating_lines"])
 
 
@@ -111,7 +122,8 @@ def test_new_users_get_lists_from_all_their_ratings(run_with_stops, odd_dir):
 def live_dir(tmp_path):
     """Half of the users have rated so far."""
     movies = [(movie, f"Movie {movie}", "Farce") for movie in range(80)]
-    return deliver(tmp_path / "data", ratings=PLANTED_RATINGS[:4800], movies=movies, user_requests=[])
+    ratings = PLANTED_RATINGS[:4800]
+    return deliver(tmp_path / "data", ratings=ratings, movies=movies, user_requests=[])
 
 
 EARLY_USER, LATE_USER = WIDE + 14, WIDE + 119
@@ -131,7 +143,8 @@ def test_serving_goes_on_while_the_next_model_trains(spark, live_dir, tmp_path,
         return fit(*arguments)
 
     monkeypatch.setattr(retraining, "fit_als", held_fit)
-    trainer, server = live.start_training("100 milliseconds"), live.start_serving("100 milliseconds")
+    trainer = live.start_training("100 milliseconds")
+    server = live.start_serving("100 milliseconds")
     try:
         deliver(live_dir, ratings=PLANTED_RATINGS[4800:])
         assert is_training.wait(120)
@@ -148,8 +161,7 @@ def test_serving_goes_on_while_the_next_model_trains(spark, live_dir, tmp_path,
 
     expected = []
     for request, user, version in ((1, EARLY_USER, 0), (3, LATE_USER, 1)):
-        model = live.registry.load(version)
-        users, movies = (brute_force.vectors(table.collect()) for table in (model.users, model.movies))
+        users, movies = saved_vectors(spark, tmp_path, version)
         expected += [
             (request, position, user, movie, pytest.approx(score), f"Movie {movie}", version)
             for position, (movie, score) in enumerate(brute_force.top_k(users[user], movies, 3), 1)

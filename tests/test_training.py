@@ -96,7 +96,8 @@ def test_bias_baseline_equals_ten_plain_sweeps(spark, odd_dir, as_if_large):
         offsets |= {own: total / (counts[own] + 10) for own, total in residuals.items()}
     rows = rows_of(training.fit_bias_baseline(spark, odd_dir))
     assert [row[:3] for row in rows] == sorted((*own, n) for own, n in counts.items())
-    assert [row[3] for row in rows] == pytest.approx([mean + offsets[row[:2]] for row in rows], 1e-12)
+    expected = [mean + offsets[row[:2]] for row in rows]
+    assert [row[3] for row in rows] == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -136,9 +137,9 @@ def test_further_training_equals_plain_sweeps_across_a_stop(spark, odd_dir, tmp_
 
     final = ModelRegistry(spark, f"{tmp_path}/model").load()
     for table, vectors in ((final.users, users), (final.movies, movies)):
-        rows = rows_of(table)
-        assert [key for key, _ in rows] == sorted(vectors)
-        np.testing.assert_allclose([x for _, x in rows], [vectors[key] for key, _ in rows], atol=1e-5)
+        keys, features = zip(*rows_of(table))
+        assert list(keys) == sorted(vectors)
+        np.testing.assert_allclose(features, [vectors[key] for key in keys], atol=1e-5)
 
 
 def test_the_saved_model_predicts_the_test_set(spark, medium_dir, tmp_path):

@@ -110,10 +110,10 @@ def test_alpha_is_chosen_by_recall_on_held_out_accesses(spark, medium_dir, monke
     wanted = brute_force.scorable(train, held_out)
     (best,) = [row for row in report if row.is_best]
     users, movies = models[best.alpha]
-    lists = {
-        user: dict(brute_force.top_k(users[user], movies, 20, {m for u, m, _ in train if u == user}))
-        for user in {row[0] for row in wanted}
-    }
+    lists = {}
+    for user in {row[0] for row in wanted}:
+        seen = {movie for owner, movie, _ in train if owner == user}
+        lists[user] = dict(brute_force.top_k(users[user], movies, 20, seen))
     assert [(row.alpha, row.n_pairs) for row in report] == [(a, len(wanted)) for a in (1, 10, 100)]
     assert best.recall == max(row.recall for row in report) > 0.15
     assert best.recall == pytest.approx(sum(m in lists[u] for u, m, _ in wanted) / len(wanted))
