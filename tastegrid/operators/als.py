@@ -8,7 +8,7 @@ sweep is then computed from pre-aggregated sums, which gives that id one exact v
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,17 @@ from tastegrid.operators.skew import Salting
 from tastegrid.operators.sweeps import als_sweep, pinned
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import materialize, small_table
+from tastegrid.sources.models import ModelRegistry
 
 _SIDES = ("user", "movie")
 
-# Inputs far below one full block are still cut into a few, down to this many ratings each.
+# An input of less than a few full blocks is cut into smaller ones to keep the cores busy. Every
+# block adds shuffle traffic, so models that are fitted side by side share that number.
 _MIN_BLOCK_RATINGS = 50_000
 _BLOCKS_FOR_SMALL_INPUTS = 8
 
+_MAX_SWEEPS_PER_CHECKPOINT = 14
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -76,20 +80,26 @@ class AlsTrainer:
             ratings = ratings.join(self._index_of(side), salting.columns)
         self.ratings = materialize(ratings, folder)
 
-    def fit(self, settings: AlsSettings, where: Column | None = None) -> FactorModel:
-        """Fit the ratings that meet a condition. Materialize the model to outlive the trainer."""
+    def fit(
+        self, settings: AlsSettings, where: Column | None = None, *, one_of: int = 1
+    ) -> FactorModel:
+        """Fit the ratings that meet a condition, as `one_of` so many models fitted side by side.
+
+        The model reads from the trainer's working tables. Save or materialize it to keep it.
+        """
         rows = self.ratings if where is None else self.ratings.where(where)
         n_ratings = rows.count()
         if n_ratings == 0:
             schemas = (f"{side}_id bigint, features array<float>" for side in _SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
         has_shards = any(salting.is_needed for salting in self._saltings.values())
-        blocks = self._blocks(n_ratings)
+        sweeps = settings.max_iter - 1 if has_shards else settings.max_iter
+        blocks = self._blocks(n_ratings, one_of)
         fitted = ALS(
             userCol="user_index",
             itemCol="movie_index",
             ratingCol="rating",
-            maxIter=settings.max_iter - 1 if has_shards else settings.max_iter,
+            maxIter=sweeps,
             rank=settings.rank,
             regParam=settings.reg_param,
             nonnegative=settings.nonnegative,
@@ -97,6 +107,7 @@ class AlsTrainer:
             alpha=settings.alpha,
             numUserBlocks=settings.user_blocks or blocks,
             numItemBlocks=settings.movie_blocks or blocks,
+            checkpointInterval=_checkpoint_interval(sweeps),
             seed=settings.seed,
         ).fit(rows)
         users = self._with_ids(fitted.userFactors, "user")
@@ -120,8 +131,9 @@ class AlsTrainer:
         indexed = factors.withColumnRenamed("id", f"{side}_index")
         return indexed.join(self._index_of(side), f"{side}_index").select(f"{side}_id", "features")
 
-    def _blocks(self, n_ratings: int) -> int:
-        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), _BLOCKS_FOR_SMALL_INPUTS)
+    def _blocks(self, n_ratings: int, n_models: int) -> int:
+        share = max(math.ceil(_BLOCKS_FOR_SMALL_INPUTS / n_models), 2)
+        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), share)
         return max(few, math.ceil(n_ratings / self._block_ratings))
 
     def _last_sweep(self, rows: DataFrame, users: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -139,6 +151,11 @@ class AlsTrainer:
         return swept.in_single_precision()
 
 
+def _checkpoint_interval(sweeps: int) -> int:
+    """MLlib frees its shuffle files at a checkpoint, so short fits take one in their last sweep."""
+    return min(max(sweeps - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT)
+
+
 @contextmanager
 def als_trainer(ratings: DataFrame) -> Iterator[AlsTrainer]:
     """A trainer for usable ratings, whose working tables last as long as the block.
@@ -149,12 +166,35 @@ def als_trainer(ratings: DataFrame) -> Iterator[AlsTrainer]:
         yield AlsTrainer(ratings, folder)
 
 
-def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit one model to usable ratings (`user_id`, `movie_id`, `rating`). Repeats all count."""
-    with als_trainer(ratings.select("user_id", "movie_id", "rating")) as trainer:
+def fit_als(
+    ratings: DataFrame,
+    settings: AlsSettings = AlsSettings(),
+    *,
+    user_col: str = "user_id",
+    movie_col: str = "movie_id",
+    rating_col: str = "rating",
+) -> FactorModel:
+    """Fit one model to rows that have both ids and a finite rating. Repeats all count."""
+    rows = ratings.select(
+        F.col(user_col).cast("bigint").alias("user_id"),
+        F.col(movie_col).cast("bigint").alias("movie_id"),
+        F.col(rating_col).cast("double").alias("rating"),
+    )
+    with als_trainer(rows) as trainer:
         return trainer.fit(settings).materialized()
 
 
+def fit_and_save(
+    ratings: DataFrame,
+    registry: ModelRegistry,
+    settings: AlsSettings = AlsSettings(),
+    version: int | None = None,
+) -> int:
+    """Fit one model straight into a registry, with its settings, and return its version."""
+    with als_trainer(ratings.select("user_id", "movie_id", "rating")) as trainer:
+        return registry.save(trainer.fit(settings), asdict(settings), version)
+
+
 def as_feedback(counts: DataFrame) -> DataFrame:
     """Present `n_accesses` as the `rating` that an implicit model trains on."""
     return counts.withColumn("rating", F.col("n_accesses").cast("double")).drop("n_accesses")

@@ -104,7 +104,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Files are numbered in the order of their paths, so a later path counts as a later delivery.
     """
-    if storage.glob(spark, table_path(path, "dataset_archives")):
+    if storage.exists(spark, table_path(path, "dataset_archives")):
         return read_table(spark, path, "dataset_archives")
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     numbers = number_rows(files.select("path", F.lit(0).alias("all")), "all", ["path"])

@@ -63,6 +63,24 @@ def tuning_report(
     return publish(result.report, f"{output}/tuning_report").orderBy("candidate")
 
 
+def tune_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search the 45 standard settings on all usable ratings, and refit the best for service.
+
+    No test set is held out. Writes `tuning_report` and the registry `model`, and returns one row
+    per entry of the refitted vectors.
+    """
+    ratings = usable_ratings(spark, data_dir)
+    model, _ = _tune(ratings, output_folder(spark, output_dir))
+    return _model_entries(model, ratings, "n_ratings")
+
+
+def _tune(train: DataFrame, output: str) -> tuple[FactorModel, tuning.Trial]:
+    result = tuning.search(train, f"{output}/search", tuning.STANDARD_GRID)
+    publish(result.report, f"{output}/tuning_report")
+    registry = ModelRegistry(train.sparkSession, f"{output}/model")
+    return registry.release(result.model, asdict(result.best.settings)), result.best
+
+
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,15 +94,11 @@ def train_and_evaluate(
 
 def tune_and_test(ratings: DataFrame, output: str) -> tuple[FactorModel, DataFrame]:
     """The steps of `train_and_evaluate` for any usable ratings; gives the model and summary."""
-    spark = ratings.sparkSession
     train, test = split(ratings)
-    result = tuning.search(train, f"{output}/search", tuning.STANDARD_GRID)
-    publish(result.report, f"{output}/tuning_report")
-    best = result.best.settings
-    model = ModelRegistry(spark, f"{output}/model").release(result.model, asdict(best))
-    row = best.max_iter, best.rank, best.reg_param, result.best.rmse
+    model, best = _tune(train, output)
+    row = best.settings.max_iter, best.settings.rank, best.settings.reg_param, best.rmse
     summary = small_table(
-        spark,
+        ratings.sparkSession,
         [(*row, *holdout_error(model, train, test).values())],
         "max_iter int, rank int, reg_param double, validation_rmse double, n_train bigint, "
         "n_test bigint, n_scored bigint, test_rmse double, baseline_rmse double",
@@ -115,11 +129,10 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model, save it to the registry `model`, and predict the test set from that copy."""
-    path = f"{output_folder(spark, output_dir)}/model"
+    registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/model")
     train, test = split(usable_ratings(spark, data_dir))
-    settings = AlsSettings()
-    ModelRegistry(spark, path).release(als.fit_als(train, settings), asdict(settings))
-    return predict(ModelRegistry(spark, path).load(), test)
+    registry.promote(als.fit_and_save(train, registry))
+    return predict(registry.load(), test)
 
 
 def retrain_and_promote(
@@ -134,8 +147,8 @@ def retrain_and_promote(
     registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/model")
     if registry.current_version() is None:
         registry.release(stored_model(spark, data_dir), {"imported_from": data_dir})
-    ratings, settings = usable_ratings(spark, data_dir), AlsSettings()
-    version = registry.save(als.fit_als(ratings, settings), asdict(settings))
+    ratings = usable_ratings(spark, data_dir)
+    version = als.fit_and_save(ratings, registry)
 
     delivered = delivered_ratings(spark, data_dir)
     n_compared, stored_rmse, new_rmse = compare_models(

@@ -19,10 +19,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, in sorted order."""
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a Hadoop glob pattern, last first, each fetched when it is needed."""
     filesystem, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
+    for found in reversed(filesystem.globStatus(location) or []):
+        yield found.getPath().toString()
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

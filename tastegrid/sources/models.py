@@ -1,5 +1,7 @@
 """Saved models, and a registry that says which of several is in service."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from tastegrid.model import FactorModel
@@ -27,12 +29,12 @@ class ModelRegistry:
         self.path = path
 
     def versions(self) -> list[int]:
-        return self._numbers("versions")
+        return sorted(self._newest_first("versions"))
 
     def save(self, model: FactorModel, details: dict, version: int | None = None) -> int:
         """Write a model with details such as its settings, by default as the next version."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = next(self._newest_first("versions"), -1) + 1
         record = {"vectors": f"{version}-{storage.unique_name()}", "rank": model.rank}
         for name, vectors in (("users", model.users), ("movies", model.movies)):
             vectors.write.parquet(f"{self.path}/vectors/{record['vectors']}/{name}")
@@ -57,27 +59,26 @@ class ModelRegistry:
     def details(self, version: int) -> dict:
         return self._record("versions", version)["details"]
 
-    def promote(self, version: int) -> None:
-        """Make a saved version the current one. Promoting an older version rolls back."""
+    def promote(self, version: int) -> FactorModel:
+        """Make a saved version the current one, and return it. Promoting an old one rolls back."""
         if version not in self.versions():
             raise ValueError(f"{self.path} has no version {version}")
-        number = max(self._numbers("promotions"), default=-1) + 1
+        number = next(self._newest_first("promotions"), -1) + 1
         path = self._record_path("promotions", number)
         storage.write_record(self.spark, path, {"version": version})
+        return self.load(version)
 
     def release(self, model: FactorModel, details: dict) -> FactorModel:
         """Save a model, make it current, and return the saved copy."""
-        version = self.save(model, details)
-        self.promote(version)
-        return self.load(version)
+        return self.promote(self.save(model, details))
 
     def current_version(self) -> int | None:
-        promotions = self._numbers("promotions")
-        return self._record("promotions", promotions[-1])["version"] if promotions else None
+        latest = next(self._newest_first("promotions"), None)
+        return None if latest is None else self._record("promotions", latest)["version"]
 
-    def _numbers(self, kind: str) -> list[int]:
-        paths = storage.glob(self.spark, f"{self.path}/{kind}/*.json")
-        return [int(path.rpartition("/")[2].removesuffix(".json")) for path in paths]
+    def _newest_first(self, kind: str) -> Iterator[int]:
+        for path in storage.glob_descending(self.spark, f"{self.path}/{kind}/*.json"):
+            yield int(path.rpartition("/")[2].removesuffix(".json"))
 
     def _record_path(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/{number:010d}.json"

@@ -4,7 +4,8 @@ Every write goes to a new numbered Parquet folder, which counts once Spark has p
 marker there. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tastegrid.runtime.staging import small_table
 
 _CHANGES = "changes"
 _FULL = "full"
+_MAX_CHANGE_SETS = 200
 _DEFINITION = "_table.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -51,7 +53,7 @@ class VersionedTable:
         self.combine = list(combine)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return any(self._newest_first())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -81,7 +83,7 @@ class VersionedTable:
         """Merge rows by key, at a cost that follows their number and not the table's size.
 
         Keys must not be null, and without `combine` each may be given only once. The table is
-        rewritten only when its changes have outgrown it.
+        rewritten only when its changes have outgrown it, or have become too many to list.
         """
         if not (self.key and self.schema):
             raise ValueError("only a table with a schema and a key can take upserts")
@@ -91,44 +93,48 @@ class VersionedTable:
         written = self._write(self._combined(rows) if self.combine else rows, _CHANGES, version)
 
         live = self._live_versions()
-        base_bytes, *change_bytes = (storage.folder_bytes(self.spark, v.path) for v in live)
-        if len(change_bytes) > 1 and sum(change_bytes) > base_bytes:
+        base, *changes = (storage.folder_bytes(self.spark, version.path) for version in live)
+        if len(changes) > _MAX_CHANGE_SETS or (len(changes) > 1 and sum(changes) > base):
             self.replace(self.read(), live[-1].number)
         return written
 
     def superseded(self) -> list[str]:
         """Finished folders that are no longer part of the table, for a retention job to expire."""
         live = self._live_versions()
-        return [version.path for version in self._versions() if version not in live]
+        return [version.path for version in self._newest_first() if version not in live]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.key).agg(*map(F.expr, self.combine))
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        versions = self._versions()
-        latest = versions[-1].number if versions else -1
+        latest = next((version.number for version in self._newest_first()), -1)
         if number is None:
             number = latest + 1
         if number < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot take {number}")
-        path = next((v.path for v in versions if (v.number, v.kind) == (number, kind)), None)
-        if path is None:
-            path = f"{self.path}/{number:010d}-{kind}-{storage.unique_name()}"
-            rows.write.option(_MARK_SUCCESS, "true").parquet(path)
+        for version in takewhile(lambda version: version.number == number, self._newest_first()):
+            if version.kind == kind:
+                return self._scan([version.path], rows.schema)
+        path = f"{self.path}/{number:010d}-{kind}-{storage.unique_name()}"
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
         return self._scan([path], rows.schema)
 
-    def _versions(self) -> list[_Version]:
-        finished = {}
-        for marker in storage.glob(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+    def _newest_first(self) -> Iterator[_Version]:
+        """The finished versions. A full version is newer than the changes of the same number."""
+        previous = None
+        for path in storage.glob_descending(self.spark, f"{self.path}/[0-9]*-*-*"):
             number, kind, _ = path.rpartition("/")[2].split("-")
-            finished.setdefault((number, kind), _Version(int(number), kind, path))
-        return sorted(finished.values())
+            if (number, kind) != previous and storage.is_file(self.spark, f"{path}/_SUCCESS"):
+                previous = number, kind
+                yield _Version(int(number), kind, path)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        full = [place for place, version in enumerate(versions) if version.kind == _FULL]
-        return versions[max(full, default=0) :]
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.kind == _FULL:
+                break
+        return live[::-1]
 
     def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -1,6 +1,5 @@
 """Two streams side by side: one retrains as ratings arrive, the other serves the newest model."""
 
-from dataclasses import asdict
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.columns import is_usable
 from tastegrid.model import FactorModel
-from tastegrid.operators.als import AlsSettings, fit_als
+from tastegrid.operators.als import AlsSettings, fit_and_save
 from tastegrid.operators.recommend import LIST_LENGTH, movie_search
 from tastegrid.operators.vector_search import VectorSearch
 from tastegrid.runtime.storage import output_folder
@@ -57,8 +56,7 @@ class LiveRecommender:
     def _retrain(self, ratings: DataFrame, batch_id: int) -> None:
         self.history.append(ratings, batch_id)
         if batch_id not in self.registry.versions():
-            model = fit_als(self.history.read(), self._settings)
-            self.registry.save(model, asdict(self._settings), batch_id)
+            fit_and_save(self.history.read(), self.registry, self._settings, batch_id)
         self.registry.promote(batch_id)
 
     def _load(self, version: int) -> tuple[FactorModel, VectorSearch]:

@@ -135,14 +135,14 @@ def test_serving_goes_on_while_the_next_model_trains(spark, live_dir, tmp_path,
         live.start_serving()
     runner.wait_for(live.start_training())
 
-    is_training, may_finish, fit = threading.Event(), threading.Event(), retraining.fit_als
+    is_training, may_finish, fit = threading.Event(), threading.Event(), retraining.fit_and_save
 
     def held_fit(*arguments):
         is_training.set()
         assert may_finish.wait(120)
         return fit(*arguments)
 
-    monkeypatch.setattr(retraining, "fit_als", held_fit)
+    monkeypatch.setattr(retraining, "fit_and_save", held_fit)
     trainer = live.start_training("100 milliseconds")
     server = live.start_serving("100 milliseconds")
     try:

@@ -67,6 +67,16 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, tmp_path, configure,
     assert len(fits) == 7 and other.kept_models.versions() == []
 
 
+def test_the_winner_is_refitted_on_every_rating(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuning, "STANDARD_GRID", SMALL_GRID)
+    lone_raters = [(-user, 0, 1.0, None) for user in range(1, 40)]
+    data_dir = deliver(tmp_path, ratings=[*PLANTED_RATINGS, *lone_raters, (None, 1, 3.0, 1)])
+    tuned = rows_of(training.tune_als(spark, data_dir))
+    direct = rows_of(training.fit_als(spark, data_dir, max_iter=5, rank=4, reg_param=0.01))
+    assert len(tuned) == 4 * (120 + 39 + 80)
+    assert tuned == [pytest.approx(row, abs=1e-4) for row in direct]
+
+
 def assert_holdout(row, train: list[tuple], test: list[tuple], gain: float) -> None:
     assert (row.n_test, row.n_scored) == (len(test), len(brute_force.scorable(train, test)))
     assert row.baseline_rmse == pytest.approx(brute_force.baseline_rmse(train, test))
@@ -97,8 +107,8 @@ def test_each_quarter_is_tested_on_a_model_of_its_past(spark, medium_dir):
 def test_alpha_is_chosen_by_recall_on_held_out_accesses(spark, medium_dir, monkeypatch):
     models, fit = {}, AlsTrainer.fit
 
-    def remembering_fit(trainer, settings, where):
-        model = fit(trainer, settings, where)
+    def remembering_fit(trainer, settings, where, **options):
+        model = fit(trainer, settings, where, **options)
         tables = model.users.collect(), model.movies.collect()
         models[settings.alpha] = [brute_force.vectors(rows) for rows in tables]
         return model
