@@ -1,8 +1,10 @@
-"""Matrix factorization with MLlib's alternating least squares, for 64-bit ids and hot keys.
+"""Matrix factorization by alternating least squares, for 64-bit ids, hot keys and any size.
 
-MLlib takes 32-bit ids and keeps all ratings of one id in one task. So ids are replaced by dense
-indexes, and an id with more ratings than fit in a block trains under several indexes. The last
-sweep is then computed from pre-aggregated sums, which gives that id one exact vector.
+MLlib does the fitting wherever it can. It takes 32-bit ids and keeps all ratings of an id in one
+task, so ids are replaced by dense indexes, and an id with more ratings than fit in a block trains
+under several. The last sweep is then computed from pre-aggregated sums, which gives that id one
+exact vector. Such sweeps are slower but have no size limit, and so they also do all the work for
+inputs beyond MLlib's reach.
 """
 
 import math
@@ -15,16 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model import FactorModel
+from tastegrid.operators.indexing import SIDES, ShardedIndex
 from tastegrid.operators.least_squares import REG_PARAM
-from tastegrid.operators.preparation import with_dense_ids
-from tastegrid.operators.skew import Salting
-from tastegrid.operators.sweeps import als_sweep, pinned
+from tastegrid.operators.sweeps import PinnedRatings, als_sweep, pinned
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import materialize, small_table
 from tastegrid.sources.models import ModelRegistry
 
-_SIDES = ("user", "movie")
-
 # An input of less than a few full blocks is cut into smaller ones to keep the cores busy. Every
 # block adds shuffle traffic, so models that are fitted side by side share that number.
 _MIN_BLOCK_RATINGS = 50_000
@@ -62,23 +61,17 @@ class AlsSettings:
 
 
 class AlsTrainer:
-    """Ratings indexed once, so that many models can be fitted to them or to parts of them."""
+    """Ratings prepared once, so that many models can be fitted to them or to parts of them."""
 
     def __init__(self, ratings: DataFrame, folder: str):
         self.spark = ratings.sparkSession
+        self.ratings = materialize(ratings, folder)
         self._folder = folder
         self._block_ratings = limits.BLOCK_RATINGS.get(self.spark)
-        ratings = materialize(ratings, folder)
-        self._saltings = {
-            side: Salting(ratings, f"{side}_id", self._block_ratings) for side in _SIDES
-        }
-        user_shards, movie_shards = (self._shards(ratings, side) for side in _SIDES)
-        self._indexes = materialize(with_dense_ids(user_shards.union(movie_shards)), folder)
-        for salting in self._saltings.values():
-            ratings = salting.scatter(ratings, in_stored_order=True)
-        for side, salting in self._saltings.items():
-            ratings = ratings.join(self._index_of(side), salting.columns)
-        self.ratings = materialize(ratings, folder)
+        self._index = None
+        if self.ratings.count() <= limits.MLLIB_RATINGS.get(self.spark):
+            self._index = ShardedIndex(self.ratings, self._block_ratings, folder)
+            self.ratings = materialize(self._index.indexed_ratings(), folder)
 
     def fit(
         self, settings: AlsSettings, where: Column | None = None, *, one_of: int = 1
@@ -90,11 +83,27 @@ class AlsTrainer:
         rows = self.ratings if where is None else self.ratings.where(where)
         n_ratings = rows.count()
         if n_ratings == 0:
-            schemas = (f"{side}_id bigint, features array<float>" for side in _SIDES)
+            schemas = (f"{side}_id bigint, features array<float>" for side in SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
-        has_shards = any(salting.is_needed for salting in self._saltings.values())
-        sweeps = settings.max_iter - 1 if has_shards else settings.max_iter
         blocks = self._blocks(n_ratings, one_of)
+        if self._index is None:
+            users, sweeps_left = _random_users(rows, settings), settings.max_iter
+        elif self._index.has_shards:
+            sharded = self._fit_with_mllib(rows, settings, settings.max_iter - 1, blocks)
+            users, sweeps_left = _mean_of_shards(sharded.users, settings.rank), 1
+        else:
+            return self._fit_with_mllib(rows, settings, settings.max_iter, blocks)
+        with pinned(rows) as placed:
+            return _sweep(placed, users, settings, sweeps_left, self._folder).in_single_precision()
+
+    def _blocks(self, n_ratings: int, n_models: int) -> int:
+        share = max(math.ceil(_BLOCKS_FOR_SMALL_INPUTS / n_models), 2)
+        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), share)
+        return max(few, math.ceil(n_ratings / self._block_ratings))
+
+    def _fit_with_mllib(
+        self, rows: DataFrame, settings: AlsSettings, sweeps: int, blocks: int
+    ) -> FactorModel:
         fitted = ALS(
             userCol="user_index",
             itemCol="movie_index",
@@ -107,53 +116,42 @@ class AlsTrainer:
             alpha=settings.alpha,
             numUserBlocks=settings.user_blocks or blocks,
             numItemBlocks=settings.movie_blocks or blocks,
-            checkpointInterval=_checkpoint_interval(sweeps),
+            # A checkpoint frees the shuffle files before it, so a short fit takes one at its end.
+            checkpointInterval=min(max(sweeps - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT),
             seed=settings.seed,
         ).fit(rows)
-        users = self._with_ids(fitted.userFactors, "user")
-        if has_shards:
-            return self._last_sweep(rows, users, settings)
-        return FactorModel(users, self._with_ids(fitted.itemFactors, "movie"), settings.rank)
-
-    def _shards(self, ratings: DataFrame, side: str) -> DataFrame:
-        salting = self._saltings[side]
-        shards = salting.replicate(ratings.select(salting.key).distinct())
-        shard = F.col(salting.columns[1]) if salting.is_needed else F.lit(0)
-        return shards.select(F.lit(side), salting.key, shard).toDF("side", "id", "shard")
-
-    def _index_of(self, side: str) -> DataFrame:
-        columns = self._saltings[side].columns
-        shard = [F.col(stored).alias(name) for stored, name in zip(("id", "shard"), columns)]
-        index = F.col("dense_id").alias(f"{side}_index")
-        return self._indexes.where(F.col("side") == side).select(*shard, index)
-
-    def _with_ids(self, factors: DataFrame, side: str) -> DataFrame:
-        indexed = factors.withColumnRenamed("id", f"{side}_index")
-        return indexed.join(self._index_of(side), f"{side}_index").select(f"{side}_id", "features")
+        users = self._index.with_ids(fitted.userFactors, "user")
+        return FactorModel(users, self._index.with_ids(fitted.itemFactors, "movie"), settings.rank)
 
-    def _blocks(self, n_ratings: int, n_models: int) -> int:
-        share = max(math.ceil(_BLOCKS_FOR_SMALL_INPUTS / n_models), 2)
-        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), share)
-        return max(few, math.ceil(n_ratings / self._block_ratings))
 
-    def _last_sweep(self, rows: DataFrame, users: DataFrame, settings: AlsSettings) -> FactorModel:
-        entries = [F.avg(F.col("features")[i]) for i in range(settings.rank)]
-        with pinned(rows) as placed:
-            swept = als_sweep(
-                placed,
-                users.groupBy("user_id").agg(F.array(entries).alias("features")),
-                settings.rank,
-                lambda _, solved: materialize(solved, self._folder),
-                reg_param=settings.reg_param,
-                nonnegative=settings.nonnegative,
-                alpha=settings.alpha if settings.implicit else None,
-            )
-        return swept.in_single_precision()
-
-
-def _checkpoint_interval(sweeps: int) -> int:
-    """MLlib frees its shuffle files at a checkpoint, so short fits take one in their last sweep."""
-    return min(max(sweeps - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT)
+def _random_users(rows: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Vectors of about unit length that depend only on the seed and the user."""
+    scale = math.sqrt(3 / settings.rank) / 2**63
+    draws = [F.xxhash64(F.lit([settings.seed, i]), "user_id") * scale for i in range(settings.rank)]
+    return rows.select("user_id").distinct().withColumn("features", F.array(draws))
+
+
+def _mean_of_shards(users: DataFrame, rank: int) -> DataFrame:
+    entries = [F.avg(F.col("features")[i]) for i in range(rank)]
+    return users.groupBy("user_id").agg(F.array(entries).alias("features"))
+
+
+def _sweep(
+    ratings: PinnedRatings, users: DataFrame, settings: AlsSettings, times: int, folder: str
+) -> FactorModel:
+    """Sweep several times into a folder. Each earlier result is removed once it has been used."""
+    with storage.scratch_folder(users.sparkSession) as earlier:
+        if times > 1:
+            users = _sweep(ratings, users, settings, times - 1, earlier).users
+        return als_sweep(
+            ratings,
+            users,
+            settings.rank,
+            lambda _, solved: materialize(solved, folder),
+            reg_param=settings.reg_param,
+            nonnegative=settings.nonnegative,
+            alpha=settings.alpha if settings.implicit else None,
+        )
 
 
 @contextmanager

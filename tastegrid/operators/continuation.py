@@ -74,9 +74,9 @@ def _known_ratings(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def _starting_loss(ratings: PinnedRatings, model: FactorModel, reg_param: float) -> dict:
-    with_users = ratings.join(model.users.withColumnRenamed("features", "_user"), "user_id")
+    with_users = ratings.with_users(model.users.withColumnRenamed("features", "_user"))
     movies = model.movies.withColumnRenamed("features", "_movie")
-    parts = lookup(with_users, movies, "movie_id", skewed_like=ratings.rows).select(
+    parts = lookup(with_users, movies, "movie_id").select(
         F.lit(1).alias("n_ratings"),
         squared_error(dot("_user", "_movie", model.rank)).alias("squared_error"),
         (reg_param * dot("_user", "_user", model.rank)).alias("penalty"),

@@ -1,4 +1,4 @@
-"""From raw feedback to what a model trains on: usable rows, splits, target users and indexes."""
+"""From raw feedback to what a model trains on: splits, target users and access counts."""
 
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR, has_both_ids, pair_hash
-from tastegrid.operators.skew import lookup, number_rows
+from tastegrid.operators.skew import lookup
 
 # The standard hold-out: 60% of the user-movie pairs train and 40% test.
 SPLIT_SEED = 12345
@@ -67,20 +67,3 @@ def access_counts(accesses: DataFrame) -> DataFrame:
     """`n_accesses` for each user and movie. A redelivered access counts once."""
     counted = F.count_distinct("access_id").alias("n_accesses")
     return accesses.where(has_both_ids()).groupBy(PAIR).agg(counted)
-
-
-def ids_by_side(rows: DataFrame) -> DataFrame:
-    """Each row's non-null ids as two rows of `side` ('user' or 'movie') and `id`."""
-    sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id")
-    return rows.select(sides.alias("side", "id")).where(F.col("id").isNotNull())
-
-
-def with_dense_ids(ids: DataFrame) -> DataFrame:
-    """Add `dense_id`, which numbers the distinct rows of each `side` from 0 in ascending order.
-
-    The job fails if a side has more rows than 32 bits can number.
-    """
-    numbered = number_rows(ids, "side", [name for name in ids.columns if name != "side"])
-    overflow = F.raise_error(F.lit("there are more ids than 32-bit indexes"))
-    dense_id = F.coalesce((F.col("position") - 1).try_cast("int"), overflow)
-    return numbered.select(*ids.columns, dense_id.alias("dense_id"))

@@ -16,22 +16,40 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 _MAX_HOT_KEYS = 100_000
 
 
-class Salting:
-    """Splits each key with more than `max_rows` rows into shards of about that size.
+def hot_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> DataFrame | None:
+    """The keys with more than about `max_rows` rows, if any, and how many such `shards` each fills.
 
-    Hot keys are found in a sample. The sample decides only where rows go, never which rows count.
-    Without hot keys, all methods leave their input as it is.
+    The result is small enough to broadcast. It comes from a sample, so it may decide where rows
+    go, but never which rows count.
     """
+    if is_small(rows):
+        return None
+    max_rows = max_rows or limits.HOT_KEY_ROWS.get(rows.sparkSession)
+    fraction = min(_SAMPLED_ROWS_AT_LIMIT / max_rows, 1.0)
+    hot = (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (fraction * max_rows)).cast("int").alias("shards"))
+        .where(F.col("shards") > 1)
+        .orderBy(F.desc("shards"), key)
+        .limit(_MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+class Salting:
+    """Splits each hot key of some rows into shards. Without any, its methods change nothing."""
 
     def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
         self.key = key
         self._salt = f"_{key}_salt"
-        max_rows = max_rows or limits.HOT_KEY_ROWS.get(rows.sparkSession)
-        self._shards = None if is_small(rows) else _shard_counts(rows, key, max_rows)
+        self._hot = hot_keys(rows, key, max_rows)
 
     @property
     def is_needed(self) -> bool:
-        return self._shards is not None
+        return self._hot is not None
 
     @property
     def columns(self) -> list[str]:
@@ -56,31 +74,13 @@ class Salting:
             return rows
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
-    def join(self, scattered: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered rows to a table that has few rows per key."""
-        return scattered.join(self.replicate(dimension), self.columns, how).drop(self._salt)
-
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.col(self.key).eqNullSafe(F.col("_hot_key"))
-        counted = rows.join(F.broadcast(self._shards), is_hot, "left").fillna({"_shards": 1})
+        shards = F.broadcast(self._hot.toDF("_hot_key", "_shards"))
+        counted = rows.join(shards, is_hot, "left").fillna({"_shards": 1})
         return counted.select(*rows.columns, salt.alias(self._salt))
 
 
-def _shard_counts(rows: DataFrame, key: str, max_rows: int) -> DataFrame | None:
-    fraction = min(_SAMPLED_ROWS_AT_LIMIT / max_rows, 1.0)
-    hot = (
-        rows.select(F.col(key).alias("_hot_key"))
-        .sample(fraction, seed=0)
-        .groupBy("_hot_key")
-        .agg(F.ceil(F.count("*") / (fraction * max_rows)).cast("int").alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "_hot_key")
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -99,7 +99,8 @@ def lookup(
     if is_small(dimension):
         return facts.join(dimension, key, how)
     salting = Salting(facts if skewed_like is None else skewed_like, key)
-    return salting.join(salting.scatter(facts), dimension, how)
+    joined = salting.scatter(facts).join(salting.replicate(dimension), salting.columns, how)
+    return joined.drop(*salting.columns[1:])
 
 
 def top_per_group(

@@ -1,8 +1,9 @@
-"""Alternating sweeps over the ratings: bias offsets, and further training of an existing model."""
+"""Alternating sweeps over the ratings: one of ALS, and the fit of bias offsets."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +11,53 @@ from pyspark.sql import functions as F
 from tastegrid.functions.columns import PAIR
 from tastegrid.model import FactorModel
 from tastegrid.operators import least_squares
-from tastegrid.operators.skew import Salting, lookup
+from tastegrid.operators.skew import hot_keys, lookup
 from tastegrid.runtime import storage
 from tastegrid.runtime.staging import cached, materialize, scan_partitions
 
 
 @dataclass(frozen=True)
 class PinnedRatings:
-    """Ratings cached in user order, so that sweeps move per-user values and leave ratings put."""
+    """Ratings laid out once, so that a sweep moves per-user values but never the ratings.
 
-    rows: DataFrame
-    salting: Salting
+    The `ordinary` users' ratings are cached partitioned by user. Those of the few `hot_users`, if
+    there are any, stay spread over their files as `hot`, and those users' values are broadcast.
+    """
 
-    def join(self, values: DataFrame, key: str) -> DataFrame:
-        """Give each rating the values of its user or its movie."""
-        if key == "user_id":
-            return self.salting.join(self.rows, values)
-        return lookup(self.rows, values, key)
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_users: DataFrame | None = None
+
+    def with_users(self, values: DataFrame) -> DataFrame:
+        """Give each rating the values of its user."""
+        joined = self.ordinary.join(values, "user_id")
+        if self.hot is None:
+            return joined
+        of_hot_users = values.join(F.broadcast(self.hot_users), "user_id", "left_semi")
+        return joined.union(self.hot.join(F.broadcast(of_hot_users), "user_id"))
+
+    def aggregate(
+        self, key: str, held: DataFrame, summarise: Callable[[DataFrame, str], DataFrame]
+    ) -> DataFrame:
+        """Summarise the ratings of each user or movie, given the other side's `held` values."""
+        if key == "movie_id":
+            return summarise(self.with_users(held), key)
+        parts = [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
+        summaries = (summarise(lookup(part, held, "movie_id"), key) for part in parts)
+        return reduce(DataFrame.union, summaries)
 
 
 @contextmanager
 def pinned(ratings: DataFrame) -> Iterator[PinnedRatings]:
-    """Shuffle stored ratings by user once, with hot users salted, for the length of a block."""
+    """Lay stored ratings out for sweeps, for the length of a block."""
     rows = ratings.select(*PAIR, "rating")
-    salting = Salting(rows, "user_id")
-    scattered = salting.scatter(rows, in_stored_order=True)
-    placed = scattered.repartition(scan_partitions(rows), *salting.columns)
-    with cached(placed.sortWithinPartitions(salting.columns)) as kept:
-        yield PinnedRatings(kept, salting)
+    ordinary, hot, hot_users = rows, None, hot_keys(rows, "user_id")
+    if hot_users is not None:
+        ordinary = rows.join(F.broadcast(hot_users), "user_id", "left_anti")
+        hot = rows.join(F.broadcast(hot_users), "user_id", "left_semi")
+    by_user = ordinary.repartition(scan_partitions(rows), "user_id").sortWithinPartitions("user_id")
+    with cached(by_user):
+        yield PinnedRatings(by_user, hot, hot_users)
 
 
 def als_sweep(
@@ -56,10 +76,11 @@ def als_sweep(
     `alpha` selects implicit feedback. Both tables of the result also carry the parts of the loss.
     """
 
+    equations = partial(least_squares.normal_equations, rank=rank, alpha=alpha)
+
     def solve_side(key: str, held: DataFrame, held_key: str) -> DataFrame:
-        rated = ratings.join(held.select(held_key, "features"), held_key)
         solved = least_squares.solve(
-            least_squares.normal_equations(rated, key, rank, alpha=alpha),
+            ratings.aggregate(key, held.select(held_key, "features"), equations),
             key,
             reg_param=reg_param,
             nonnegative=nonnegative,
@@ -92,9 +113,9 @@ def fit_biases(ratings: DataFrame, *, sweeps: int = 10, damping: float = 10.0) -
         return solved.select(*identity, "n_ratings", expected)
 
     with pinned(ratings) as placed, storage.scratch_folder(ratings.sparkSession) as folder:
-        rated = placed.rows.withColumn("offset", F.lit(0.0))
+        rated = ratings.withColumn("offset", F.lit(0.0))
         for _ in range(sweeps):
             movies = materialize(offsets(rated, "movie_id"), folder)
-            users = offsets(placed.join(movies, "movie_id"), "user_id")
-            rated = placed.join(users, "user_id")
+            users = placed.aggregate("user_id", movies, offsets)
+            rated = placed.with_users(users)
         return materialize(report("user", users).union(report("movie", movies)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.operators import components, evaluation, preparation, profiles
+from tastegrid.operators import components, evaluation, indexing, preparation, profiles
 from tastegrid.runtime import staging
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.tables import read_table, usable_ratings
@@ -64,8 +64,8 @@ def split_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def dense_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map 64-bit user and movie ids to dense 32-bit indexes that keep their order."""
-    ids = preparation.ids_by_side(read_table(spark, data_dir, "ratings"))
-    return preparation.with_dense_ids(ids.distinct())
+    ids = indexing.ids_by_side(read_table(spark, data_dir, "ratings"))
+    return indexing.with_dense_ids(ids.distinct())
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

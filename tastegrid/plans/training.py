@@ -11,8 +11,9 @@ from tastegrid.operators import als, least_squares, tuning
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.continuation import train_further
 from tastegrid.operators.evaluation import compare_models, holdout_error
+from tastegrid.operators.indexing import ids_by_side
 from tastegrid.operators.prediction import predict
-from tastegrid.operators.preparation import access_counts, ids_by_side, split
+from tastegrid.operators.preparation import access_counts, split
 from tastegrid.operators.sweeps import fit_biases
 from tastegrid.runtime.staging import materialize, small_table
 from tastegrid.runtime.storage import output_folder

@@ -27,6 +27,9 @@ HOT_KEY_ROWS = Limit("spark.tastegrid.hotKeyRows", 500_000)
 # Ratings per training block. A user or movie with more is split over several blocks.
 BLOCK_RATINGS = Limit("spark.tastegrid.blockRatings", 4_000_000)
 
+# The most ratings that are given to MLlib. The default rules out more ids than it can index.
+MLLIB_RATINGS = Limit("spark.tastegrid.mllibRatings", 2_000_000_000)
+
 # Edges that one task contracts in a pass of the search for connected components.
 BLOCK_EDGES = Limit("spark.tastegrid.blockEdges", 100_000)
 

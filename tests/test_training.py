@@ -60,7 +60,9 @@ def test_implicit_fit_settles_and_beats_zero_vectors(spark, small_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("alpha", [None, 2.5], ids=["explicit", "implicit"])
-def test_ids_that_train_in_shards_end_with_one_exact_vector(spark, configure, odd_dir, alpha):
+@pytest.mark.parametrize("mllib_ratings", [10_000, 0], ids=["sharded", "beyond_mllib"])
+def test_hot_ids_end_with_one_exact_vector(spark, configure, odd_dir, alpha, mllib_ratings):
+    configure({limits.MLLIB_RATINGS.key: mllib_ratings})
     if alpha is None:
         entries, feedback = training.fit_als(spark, odd_dir).collect(), brute_force.usable(odd_dir)
     else:
