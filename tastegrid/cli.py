@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input", help="the folder with the job's input")
-        command.add_argument("--output", help="write the job's tables and its `result` here")
+        command.add_argument("--output", help="write the job's tables, or else its `result`, here")
         for option, default in (job.__kwdefaults__ or {}).items():
             kind = {"type": str if default is None else type(default)}
             if isinstance(default, bool):
@@ -48,17 +48,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, write its result if there is an output folder, and show the first rows."""
+    """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     name, data_dir, output = options.pop("job"), options.pop("input"), options.pop("output")
     job = jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
+    writes_tables = "output_dir" in inspect.signature(job).parameters
+    if writes_tables:
         options["output_dir"] = output
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tastegrid {name}").getOrCreate()
     result = job(spark, data_dir, **options)
-    if output:
+    if output and not writes_tables:
         result = publish(result, f"{output}/result")
     result.show(truncate=60)

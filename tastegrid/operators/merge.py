@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
+from tastegrid.operators.skew import narrowed
 
 # Aggregates that pick a pair's rating with the greatest time, null lowest, and then the highest.
 CURRENT_RATING = ("max(struct(ts, rating)).rating AS rating", "max(ts) AS ts")
@@ -36,7 +37,7 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     before = stored.select(*PAIR, F.col("ts").alias("stored_ts"), F.lit(True).alias("is_stored"))
     outcome = F.when(F.col("is_stored"), "updated").otherwise("inserted")
     return (
-        newest.join(before, PAIR, "left")
+        newest.join(narrowed(before, delivered, PAIR), PAIR, "left")
         .where(F.col("stored_ts").isNull() | (F.col("ts") >= F.col("stored_ts")))
         .select(*PAIR, "rating", "ts", outcome.alias("outcome"))
     )

@@ -81,6 +81,17 @@ class Salting:
         return counted.select(*rows.columns, salt.alias(self._salt))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str | list[str]) -> DataFrame:
+    """Prepare a table for a join with rows. If those are few, keep only their keys.
+
+    An outer or anti join cannot broadcast its left side, so without this a small batch of rows
+    would have all of a large table shuffled.
+    """
+    if is_small(rows) and not is_small(table):
+        return table.join(rows.select(key), key, "left_semi")
+    return table
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -96,8 +107,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of the dimension, as {how!r} would")
-    if is_small(dimension):
-        return facts.join(dimension, key, how)
+    if is_small(dimension) or is_small(facts):
+        return facts.join(narrowed(dimension, facts, key), key, how)
     salting = Salting(facts if skewed_like is None else skewed_like, key)
     joined = salting.scatter(facts).join(salting.replicate(dimension), salting.columns, how)
     return joined.drop(*salting.columns[1:])

@@ -1,5 +1,6 @@
 """Alternating sweeps over the ratings: one of ALS, and the fit of bias offsets."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +13,8 @@ from tastegrid.functions.columns import PAIR
 from tastegrid.model import FactorModel
 from tastegrid.operators import least_squares
 from tastegrid.operators.skew import hot_keys, lookup
-from tastegrid.runtime import storage
-from tastegrid.runtime.staging import cached, materialize, scan_partitions
+from tastegrid.runtime import limits, storage
+from tastegrid.runtime.staging import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,10 @@ def pinned(ratings: DataFrame) -> Iterator[PinnedRatings]:
     if hot_users is not None:
         ordinary = rows.join(F.broadcast(hot_users), "user_id", "left_anti")
         hot = rows.join(F.broadcast(hot_users), "user_id", "left_semi")
-    by_user = ordinary.repartition(scan_partitions(rows), "user_id").sortWithinPartitions("user_id")
+    spark = rows.sparkSession
+    blocks = math.ceil(rows.count() / limits.BLOCK_RATINGS.get(spark))
+    partitions = max(blocks, spark.sparkContext.defaultParallelism)
+    by_user = ordinary.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     with cached(by_user):
         yield PinnedRatings(by_user, hot, hot_users)
 

@@ -23,7 +23,6 @@ from tastegrid.runtime import limits
 from tastegrid.runtime.staging import materialize, spread
 
 _MATCHES = "array<struct<id: bigint, score: double>>"
-_TILE = ["_query_slice", "_candidate_slice"]
 
 # How many partial lists of one query are merged in one step.
 _MERGE_FAN_IN = 256
@@ -73,7 +72,7 @@ class VectorSearch:
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _search(pa.table(batch), shared.value, ranking, layout).to_batches()
+                yield from _search(pa.table(batch), shared.value, ranking, layout)
 
         if excluded is not None:
             queries = self._with_exclusions(queries, excluded, keys)
@@ -85,7 +84,8 @@ class VectorSearch:
         ranking, layout = self._ranking, to_arrow_schema(schema)
 
         def search_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-            return _search(tile_queries, _matrices(tile_candidates), ranking, layout)
+            batches = _search(tile_queries, _matrices(tile_candidates), ranking, layout)
+            return pa.Table.from_batches(batches, layout)
 
         queries, candidates, n_slices = self._with_slice_counts(queries)
         queries = _place_in_tiles(queries, keys, "_query_slice", "_candidate_slice")
@@ -95,9 +95,8 @@ class VectorSearch:
                 raise ValueError("a search by cells takes no exclusions")
             excluded = excluded.withColumn("_candidate_slice", _slice_of(["id"], F.lit(n_slices)))
             queries = self._with_exclusions(queries, excluded, [*keys, "_candidate_slice"])
-        tiles = queries.groupBy(*self._cell, *_TILE).cogroup(
-            candidates.groupBy(*self._cell, *_TILE)
-        )
+        tile = [*self._cell, "_query_slice", "_candidate_slice"]
+        tiles = queries.groupBy(tile).cogroup(candidates.groupBy(tile))
         lists = tiles.applyInArrow(search_tile, schema)
         if n_slices == 1 and not self._cell:
             return lists
@@ -195,16 +194,17 @@ def _matrices(candidates: pa.Table) -> dict:
     }
 
 
-def _search(queries: pa.Table, matrices: dict, ranking: Ranking, layout: pa.Schema) -> pa.Table:
+def _search(
+    queries: pa.Table, matrices: dict, ranking: Ranking, layout: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """The lists of some queries among some candidates."""
+    if not len(queries):
+        return
     askers = dict.fromkeys(matrices, queries)
     if "cell" in queries.column_names and None not in matrices:
         cells = _rows_by_value(queries, "cell")
         askers = {cell: queries.take(rows) for cell, rows in cells.items() if cell in matrices}
-    results = [layout.empty_table()]
     for value, asking in askers.items():
-        if not len(asking):
-            continue
         ids, vectors = matrices[value]
         excluded = _excluded_positions(asking, ids)
         rows, best, scores = best_matches(to_matrix(asking["features"]), vectors, ranking, excluded)
@@ -213,8 +213,7 @@ def _search(queries: pa.Table, matrices: dict, ranking: Ranking, layout: pa.Sche
         answered = asking.append_column("matches", to_lists(matches, lengths))
         if "shelf" in layout.names:
             answered = answered.append_column("shelf", pa.repeat(value, len(asking)))
-        results.append(answered.select(layout.names).filter(lengths > 0).cast(layout))
-    return pa.concat_tables(results)
+        yield from answered.select(layout.names).filter(lengths > 0).cast(layout).to_batches()
 
 
 def _excluded_positions(queries: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:

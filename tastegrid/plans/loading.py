@@ -67,12 +67,11 @@ def _load_scanned(parsed: DataFrame, table: str, output: str) -> DataFrame:
 def scan_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn every member of every sound ZIP archive into numbered text lines.
 
-    Writes `damaged_archives`.
+    Writes `lines` and `damaged_archives`.
     """
-    unpacked = materialize(archives.unpack(read_archives(spark, data_dir)))
-    damaged = archives.damaged_archives(unpacked)
-    publish(damaged, f"{output_folder(spark, output_dir)}/damaged_archives")
-    return archives.member_lines(unpacked)
+    output = output_folder(spark, output_dir)
+    with opened_archives(spark, data_dir, None, output) as unpacked:
+        return publish(archives.member_lines(unpacked), f"{output}/lines")
 
 
 def ingest_archive_ratings(
@@ -80,7 +79,8 @@ def ingest_archive_ratings(
 ) -> DataFrame:
     """Load the good lines of all `ratings.dat` members into one typed table.
 
-    Writes `ratings`, `bad_rating_lines` and `damaged_archives`. A rerun replaces all three.
+    Writes `ratings`, `bad_rating_lines` and `damaged_archives`. A rerun replaces all three. The
+    lines are rebalanced on the way, so the table's files are even however the archives differ.
     """
     output = output_folder(spark, output_dir)
     with opened_archives(spark, data_dir, [RATINGS_MEMBER], output) as unpacked:
@@ -115,7 +115,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 @contextmanager
 def opened_archives(
-    spark: SparkSession, path: str, members: list[str], output: str
+    spark: SparkSession, path: str, members: list[str] | None, output: str
 ) -> Iterator[DataFrame]:
     """Unpack the archives once for the length of a block, and write `damaged_archives`."""
     with temporary(archives.unpack(read_archives(spark, path), members)) as unpacked:

@@ -22,16 +22,18 @@ def _requested_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return stored_model(spark, data_dir).for_users(read_table(spark, data_dir, "user_requests"))
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Give each requested user one array of their best movies and scores, best first."""
-    return recommend(_requested_model(spark, data_dir), k)
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Build a serving table like that of `recommend_all_users`, for the requested users only."""
+    return _publish_lists(_requested_model(spark, data_dir), k, output_folder(spark, output_dir))
 
 
 def flatten_recommendations(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Give each requested user's best movies as numbered rows, uncatalogued movies included."""
-    return flatten(recommend_for_users(spark, data_dir, k=k))
+    return flatten(recommend(_requested_model(spark, data_dir), k))
 
 
 def recommendation_report(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -48,8 +50,11 @@ def recommend_all_users(
     Writes `recommendations`, which a rerun replaces. Returns each list's ids as text, with its
     first and last score.
     """
-    path = f"{output_folder(spark, output_dir)}/recommendations"
-    table = publish(recommend(stored_model(spark, data_dir), k), path)
+    return _publish_lists(stored_model(spark, data_dir), k, output_folder(spark, output_dir))
+
+
+def _publish_lists(model: FactorModel, k: int, output: str) -> DataFrame:
+    table = publish(recommend(model, k), f"{output}/recommendations")
     ids, scores = F.col("recommendations.movie_id"), F.col("recommendations.score")
     return table.select(
         "user_id",

@@ -19,9 +19,10 @@ _COSINE = "list_dot_product(a.v, b.v) / (a.length * b.length)"
 
 FLAT_LISTS = f"WITH {REQUESTED_LISTS} SELECT * FROM lists"
 
-NESTED_LISTS = f"""
+REQUESTED_USERS_LISTS = f"""
 WITH {REQUESTED_LISTS}
-SELECT user_id, list(struct_pack(movie_id, score) ORDER BY position) AS recommendations
+SELECT user_id, string_agg(movie_id, ',' ORDER BY position) AS movie_ids,
+    max(score) AS best_score, min(score) AS last_score
 FROM lists GROUP BY user_id
 """
 

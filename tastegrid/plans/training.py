@@ -129,11 +129,15 @@ def backtest_by_quarter(spark: SparkSession, data_dir: str, *, year: int = 2023)
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a model, save it to the registry `model`, and predict the test set from that copy."""
-    registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/model")
+    """Train a model, save it to the registry `model`, and predict the test set from that copy.
+
+    Writes `predictions`, for the test rows whose user and movie were trained.
+    """
+    output = output_folder(spark, output_dir)
+    registry = ModelRegistry(spark, f"{output}/model")
     train, test = split(usable_ratings(spark, data_dir))
     registry.promote(als.fit_and_save(train, registry))
-    return predict(registry.load(), test)
+    return publish(predict(registry.load(), test), f"{output}/predictions")
 
 
 def retrain_and_promote(
@@ -143,9 +147,10 @@ def retrain_and_promote(
 
     The registry `model` starts with the stored model as its current version. Both models are
     judged on the same delivered lines: those that both can score and whose pair is not in the
-    history. The new model is saved beside the old one either way.
+    history. The new model is saved beside the old one either way. Writes `comparison`.
     """
-    registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/model")
+    output = output_folder(spark, output_dir)
+    registry = ModelRegistry(spark, f"{output}/model")
     if registry.current_version() is None:
         registry.release(stored_model(spark, data_dir), {"imported_from": data_dir})
     ratings = usable_ratings(spark, data_dir)
@@ -159,7 +164,8 @@ def retrain_and_promote(
     if promoted:
         registry.promote(version)
     schema = "n_compared bigint, stored_rmse double, new_rmse double, promoted boolean"
-    return small_table(spark, [(n_compared, stored_rmse, new_rmse, promoted)], schema)
+    comparison = small_table(spark, [(n_compared, stored_rmse, new_rmse, promoted)], schema)
+    return publish(comparison, f"{output}/comparison")
 
 
 def continue_training(
@@ -167,15 +173,15 @@ def continue_training(
 ) -> DataFrame:
     """Train the stored model further on the ratings, and report the loss after each sweep.
 
-    Progress is kept in `sweeps`, so a rerun goes on from the last finished one. The final vectors
-    go to the registry `model`.
+    Each sweep is kept in `sweeps`, so a rerun goes on from the last finished one. Writes the report
+    as `progress`, and the final vectors to the registry `model`.
     """
     output = output_folder(spark, output_dir)
     model, ratings = stored_model(spark, data_dir), usable_ratings(spark, data_dir)
     final, progress = train_further(model, ratings, f"{output}/sweeps", sweeps=sweeps)
     details = {"continued_from": data_dir, "sweeps": sweeps}
     ModelRegistry(spark, f"{output}/model").release(final, details)
-    return progress
+    return publish(progress, f"{output}/progress").orderBy("sweep")
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:

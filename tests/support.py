@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +103,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Compare column names, types and rows, in any order and up to a tolerance on floats."""
     assert actual.column_names == expected.column_names
-    actual, expected = _flat_and_sorted(actual), _flat_and_sorted(expected)
+    actual, expected = _sorted(actual), _sorted(expected)
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name, left, right in zip(actual.column_names, actual.columns, expected.columns):
@@ -115,14 +114,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             assert left.equals(right), f"values differ in {name}"
 
 
-def _flat_and_sorted(table: pa.Table) -> pa.Table:
-    for field in table.schema:
-        if pa.types.is_list(field.type):
-            lists = table[field.name].combine_chunks()
-            parents = pc.list_parent_indices(lists).to_numpy()
-            places = np.arange(len(parents)) - np.searchsorted(parents, parents)
-            table = table.drop_columns(field.name).take(parents)
-            table = table.append_column(f"{field.name} place", pa.array(places))
-            table = table.append_column(field.name, pc.list_flatten(lists)).flatten()
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
