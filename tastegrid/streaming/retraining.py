@@ -49,7 +49,7 @@ class LiveRecommender:
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
         if self.registry.current_version() is None:
             raise RuntimeError("requests cannot be served before a first model has been trained")
-        requests = first_requests(self._spark, self._data_dir)
+        requests = first_requests(stream_table(self._spark, self._data_dir, "user_requests"))
         checkpoint = f"{self._output}/serving_checkpoint"
         return start_stream(requests, evaluated_once(self._serve), checkpoint, interval)
 

@@ -27,10 +27,9 @@ ANSWERS = (
 )
 
 
-def first_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of requests that name a user, without retries."""
-    requests = stream_table(spark, data_dir, "user_requests").select("request_id", "user_id")
-    return first_arrivals(requests.dropna())
+def first_requests(requests: DataFrame) -> DataFrame:
+    """A stream's requests that name a user, without retries."""
+    return first_arrivals(requests.select("request_id", "user_id").dropna())
 
 
 def answer(
@@ -59,7 +58,7 @@ def stream_serve_requests(
     def write(requests: DataFrame, batch_id: int) -> None:
         table.append(answer(requests, model, search, movies), batch_id)
 
-    arriving = first_requests(spark, data_dir)
+    arriving = first_requests(stream_table(spark, data_dir, "user_requests"))
     run_stream(arriving, evaluated_once(write), f"{output}/checkpoint", interval)
     return table.read()
 

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tastegrid.runtime import limits
 from tastegrid.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_TABLES
-from tests.support import deliver
+from tests.support import AS_IF_LARGE, deliver
 
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
@@ -80,15 +79,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Makes tiny tables take the paths of huge ones: no broadcasts, salted keys and many tiles."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            limits.BROADCAST_BYTES.key: 0,
-            limits.TILE_ROWS.key: 16,
-            limits.HOT_KEY_ROWS.key: 25,
-            limits.BLOCK_RATINGS.key: 150,
-            limits.BLOCK_EDGES.key: 20,
-        }
-    )
+    configure(AS_IF_LARGE)

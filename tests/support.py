@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.runtime import limits
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import SCHEMAS
 from tastegrid.sources.versioned import read_result
@@ -21,6 +22,17 @@ from tests import brute_force
 NAN = float("nan")
 WIDE = 1 << 32
 
+# Makes tiny tables take the paths of huge ones: no broadcasts, salted keys and many blocks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    limits.BROADCAST_BYTES.key: 0,
+    limits.TILE_ROWS.key: 16,
+    limits.HOT_KEY_ROWS.key: 25,
+    limits.BLOCK_RATINGS.key: 150,
+    limits.BLOCK_EDGES.key: 20,
+}
+
 # A complete rating matrix of rank 3, for 120 users with ids beyond 32 bits and 80 movies.
 PLANTED_RATINGS = [
     (WIDE + user, movie, 1 + (user % 5) * (movie % 5) / 8 + (user % 3) * (movie % 3) / 2, 1)
