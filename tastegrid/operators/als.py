@@ -8,9 +8,10 @@ inputs beyond MLlib's reach.
 """
 
 import math
+import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -59,19 +60,31 @@ class AlsSettings:
     movie_blocks: int | None = None
     seed: int = 12345
 
+    def __post_init__(self):
+        if self.max_iter < 1 or self.rank < 1 or self.reg_param <= 0 or self.alpha < 0:
+            raise ValueError(f"sweeps, rank and penalty must be positive, alpha at least 0: {self}")
+
 
 class AlsTrainer:
-    """Ratings prepared once, so that many models can be fitted to them or to parts of them."""
+    """Ratings prepared once, so that many models can be fitted to them or to parts of them.
+
+    Get one from `als_trainer`. Several threads may fit at the same time.
+    """
 
-    def __init__(self, ratings: DataFrame, folder: str):
+    def __init__(self, ratings: DataFrame, resources: ExitStack):
         self.spark = ratings.sparkSession
-        self.ratings = materialize(ratings, folder)
-        self._folder = folder
+        self._resources = resources
+        self._folder = resources.enter_context(storage.scratch_folder(self.spark))
         self._block_ratings = limits.BLOCK_RATINGS.get(self.spark)
+        self._lock = threading.Lock()
+        self._layouts: dict[str, PinnedRatings] = {}
+        self._runs: dict[tuple[AlsSettings, str], tuple[int, DataFrame]] = {}
+
+        self.ratings = materialize(ratings, self._folder)
         self._index = None
         if self.ratings.count() <= limits.MLLIB_RATINGS.get(self.spark):
-            self._index = ShardedIndex(self.ratings, self._block_ratings, folder)
-            self.ratings = materialize(self._index.indexed_ratings(), folder)
+            self._index = ShardedIndex(self.ratings, self._block_ratings, self._folder)
+            self.ratings = materialize(self._index.indexed_ratings(), self._folder)
 
     def fit(
         self, settings: AlsSettings, where: Column | None = None, *, one_of: int = 1
@@ -85,16 +98,33 @@ class AlsTrainer:
         if n_ratings == 0:
             schemas = (f"{side}_id bigint, features array<float>" for side in SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
-        blocks = self._blocks(n_ratings, one_of)
         if self._index is None:
-            users, sweeps_left = _random_users(rows, settings), settings.max_iter
-        elif self._index.has_shards:
-            sharded = self._fit_with_mllib(rows, settings, settings.max_iter - 1, blocks)
-            users, sweeps_left = _mean_of_shards(sharded.users, settings.rank), 1
-        else:
+            return self._fit_by_sweeps(rows, settings, str(where))
+        blocks = self._blocks(n_ratings, one_of)
+        if not self._index.has_shards:
             return self._fit_with_mllib(rows, settings, settings.max_iter, blocks)
-        with pinned(rows) as placed:
-            return _sweep(placed, users, settings, sweeps_left, self._folder).in_single_precision()
+        sharded = self._fit_with_mllib(rows, settings, settings.max_iter - 1, blocks)
+        users = _mean_of_shards(sharded.users, settings.rank)
+        last = _sweep(self._pinned(rows, str(where)), users, settings, 1, self._folder)
+        return last.in_single_precision()
+
+    def _fit_by_sweeps(self, rows: DataFrame, settings: AlsSettings, subset: str) -> FactorModel:
+        """Fit without MLlib, going on from an earlier fit that differs only in being shorter."""
+        run = replace(settings, max_iter=1), subset
+        finished, users = self._runs.get(run, (0, None))
+        if not 0 < finished < settings.max_iter:
+            finished, users = 0, _random_users(rows, settings)
+        placed = self._pinned(rows, subset)
+        model = _sweep(placed, users, settings, settings.max_iter - finished, self._folder)
+        self._runs[run] = settings.max_iter, model.users
+        return model.in_single_precision()
+
+    def _pinned(self, rows: DataFrame, subset: str) -> PinnedRatings:
+        """One layout for all fits on the same subset of the ratings."""
+        with self._lock:
+            if subset not in self._layouts:
+                self._layouts[subset] = self._resources.enter_context(pinned(rows))
+            return self._layouts[subset]
 
     def _blocks(self, n_ratings: int, n_models: int) -> int:
         share = max(math.ceil(_BLOCKS_FOR_SMALL_INPUTS / n_models), 2)
@@ -160,8 +190,8 @@ def als_trainer(ratings: DataFrame) -> Iterator[AlsTrainer]:
 
     Further columns are kept in `trainer.ratings`, for `fit` to select rows by.
     """
-    with storage.scratch_folder(ratings.sparkSession) as folder:
-        yield AlsTrainer(ratings, folder)
+    with ExitStack() as resources:
+        yield AlsTrainer(ratings, resources)
 
 
 def fit_als(

@@ -62,7 +62,8 @@ def train_further(
         last.movies.union(model.movies.join(last.movies, "movie_id", "left_anti")),
         model.rank,
     )
-    progress = [(n, *storage.read_record(spark, path).values()) for n, path in enumerate(records)]
+    totals = [storage.read_record(spark, path) for path in records]
+    progress = [(sweep, t["n_ratings"], t["loss"], t["rmse"]) for sweep, t in enumerate(totals)]
     schema = "sweep int, n_ratings bigint, loss double, rmse double"
     return final, small_table(spark, progress, schema)
 

@@ -5,6 +5,7 @@ All functions take usable ratings: rows with both ids and a finite rating.
 
 import math
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +33,28 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def holdout_error(model: FactorModel, train: DataFrame, test: DataFrame) -> dict:
+class HoldoutError(NamedTuple):
     """A model's `rmse` on test rows, beside the `baseline_rmse` of predicting the training mean.
 
     Both cover the `n_scored` of the `n_test` rows whose user and movie the model knows.
     """
+
+    n_train: int
+    n_test: int
+    n_scored: int
+    rmse: float | None
+    baseline_rmse: float | None
+
+
+HOLDOUT_SCHEMA = "n_train bigint, n_test bigint, n_scored bigint, rmse double, baseline_rmse double"
+
+
+def holdout_error(model: FactorModel, train: DataFrame, test: DataFrame) -> HoldoutError:
     n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
     baseline = F.when(F.col("prediction").isNotNull(), F.lit(mean).cast("double"))
-    errors = predict(model, test, cold_start="null").agg(
-        F.count("*").alias("n_test"),
-        F.count("prediction").alias("n_scored"),
-        rmse().alias("rmse"),
-        rmse(baseline).alias("baseline_rmse"),
-    )
-    return {"n_train": n_train} | errors.first().asDict()
+    predictions = predict(model, test, cold_start="null")
+    errors = predictions.agg(F.count("*"), F.count("prediction"), rmse(), rmse(baseline))
+    return HoldoutError(n_train, *errors.first())
 
 
 def compare_models(

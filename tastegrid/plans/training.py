@@ -10,7 +10,7 @@ from tastegrid.model import FactorModel
 from tastegrid.operators import als, least_squares, tuning
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.continuation import train_further
-from tastegrid.operators.evaluation import compare_models, holdout_error
+from tastegrid.operators.evaluation import HOLDOUT_SCHEMA, compare_models, holdout_error
 from tastegrid.operators.indexing import ids_by_side
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import access_counts, split
@@ -97,14 +97,13 @@ def tune_and_test(ratings: DataFrame, output: str) -> tuple[FactorModel, DataFra
     """The steps of `train_and_evaluate` for any usable ratings; gives the model and summary."""
     train, test = split(ratings)
     model, best = _tune(train, output)
-    row = best.settings.max_iter, best.settings.rank, best.settings.reg_param, best.rmse
+    winner = best.settings.max_iter, best.settings.rank, best.settings.reg_param, best.rmse
     summary = small_table(
         ratings.sparkSession,
-        [(*row, *holdout_error(model, train, test).values())],
-        "max_iter int, rank int, reg_param double, validation_rmse double, n_train bigint, "
-        "n_test bigint, n_scored bigint, test_rmse double, baseline_rmse double",
+        [(*winner, *holdout_error(model, train, test))],
+        f"max_iter int, rank int, reg_param double, validation_rmse double, {HOLDOUT_SCHEMA}",
     )
-    return model, publish(summary, f"{output}/summary")
+    return model, publish(summary.withColumnRenamed("rmse", "test_rmse"), f"{output}/summary")
 
 
 def tune_implicit_alpha(spark: SparkSession, data_dir: str) -> DataFrame:

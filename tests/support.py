@@ -45,8 +45,10 @@ class Stop(Exception):
     """Stands for whatever ends a job before it is done."""
 
 
-def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, number: int) -> list:
-    """Make one call of a function raise `Stop`. The list collects the arguments of all calls."""
+def stop_at_call(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, number: int | None
+) -> list:
+    """Make one call of a function, or none, raise `Stop`. The list collects all their arguments."""
     original, calls = getattr(owner, name), []
 
     def counted(*arguments, **options):

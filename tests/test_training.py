@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tastegrid.operators import continuation
+from tastegrid.operators import als, continuation
 from tastegrid.operators.als import AlsSettings, fit_als
 from tastegrid.operators.evaluation import prediction_error
 from tastegrid.operators.prediction import predict
@@ -75,11 +75,30 @@ def test_hot_ids_end_with_one_exact_vector(spark, configure, odd_dir, alpha, mll
         np.testing.assert_allclose(users[user], exact, atol=1e-5)
 
 
+def test_beyond_mllib_a_longer_fit_goes_on_from_a_shorter(spark, configure, odd_dir, monkeypatch):
+    configure({limits.MLLIB_RATINGS.key: 0})
+    sweeps = stop_at_call(monkeypatch, als, "als_sweep", None)
+    with als.als_trainer(usable_ratings(spark, odd_dir)) as trainer:
+        trainer.fit(AlsSettings(max_iter=1, rank=2))
+        continued = rows_of(trainer.fit(AlsSettings(max_iter=2, rank=2)).users)
+        assert len(sweeps) == 2
+        afresh = rows_of(trainer.fit(AlsSettings(max_iter=2, rank=2)).users)
+        assert len(sweeps) == 4
+    assert continued == [(user, pytest.approx(vector, abs=1e-6)) for user, vector in afresh]
+
+
+@pytest.mark.parametrize("wrong", [{"max_iter": 0}, {"rank": 0}, {"reg_param": 0}, {"alpha": -1}])
+def test_senseless_settings_are_rejected(wrong):
+    with pytest.raises(ValueError, match="must be positive"):
+        AlsSettings(**wrong)
+
+
 @pytest.mark.parametrize("nonnegative", [True, False])
 def test_a_planted_matrix_is_recovered_whatever_the_layout(spark, tmp_path, nonnegative):
     train, test = split(usable_ratings(spark, deliver(tmp_path, ratings=PLANTED_RATINGS)))
     settings = AlsSettings(rank=4, reg_param=0.01, nonnegative=nonnegative)
-    model, again = fit_als(train, settings), fit_als(train.repartition(7), settings)
+    model, renamed = fit_als(train, settings), train.repartition(7).toDF("who", "what", "n", "ts")
+    again = fit_als(renamed, settings, user_col="who", movie_col="what", rating_col="n")
     assert prediction_error(predict(model, test)).first().rmse < 0.1
     first, second = (np.array([row[1] for row in rows_of(fit.users)]) for fit in (model, again))
     assert first.shape == (120, 4) and (first.min() >= 0) == nonnegative
