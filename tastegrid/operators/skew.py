@@ -88,7 +88,7 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str | list[str]) -> DataFra
     would have all of a large table shuffled.
     """
     if is_small(rows) and not is_small(table):
-        return table.join(rows.select(key), key, "left_semi")
+        return table.join(rows.select(key).distinct(), key, "left_semi")
     return table
 
 
@@ -132,9 +132,14 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     The rows are cut into sorted slices. Each slice numbers its own rows and adds the number that
     the group has in earlier slices. The slices stay in order, so the result is sorted too.
     """
+    spark = rows.sparkSession
+    # A fixed count, because Spark would merge slices of copies, which compress to almost nothing.
+    n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_small(rows):
+        n_slices = min(n_slices, spark.sparkContext.defaultParallelism)
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(group, *order, "_origin")
+        .repartitionByRange(n_slices, group, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     part = F.struct(group, "_slice")
@@ -148,7 +153,6 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     )
     in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
     position = F.coalesce("_earlier", F.lit(0)) + in_slice
-    n_slices = (sliced.agg(F.max("_slice")).first()[0] or 0) + 1
     with_offsets = sliced.join(F.broadcast(carried), part == F.col("_part"), "left")
     numbered = with_offsets.repartitionById(n_slices, "_slice")
     return numbered.select(*rows.columns, position.alias("position"))
