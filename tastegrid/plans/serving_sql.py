@@ -109,12 +109,12 @@ QUALIFY position <= 20
 
 EXPLAINED_LISTS = f"""
 WITH {USABLE}, {REQUESTED_LISTS}, {_DIRECTED},
+listed AS MATERIALIZED (SELECT * FROM lists JOIN directed USING (movie_id)),
+liked AS MATERIALIZED (SELECT * FROM usable JOIN directed USING (movie_id) WHERE rating >= 4),
 reasons AS (
     SELECT user_id, position, b.movie_id AS because_movie_id, {_COSINE} AS similarity
-    FROM lists JOIN usable liked USING (user_id)
-    JOIN directed a ON a.movie_id = lists.movie_id
-    JOIN directed b ON b.movie_id = liked.movie_id
-    WHERE rating >= 4 AND a.movie_id <> b.movie_id
+    FROM listed a JOIN liked b USING (user_id)
+    WHERE a.movie_id <> b.movie_id
     QUALIFY row_number() OVER (
         PARTITION BY user_id, position ORDER BY round(similarity, 9) DESC, because_movie_id) = 1
 )
