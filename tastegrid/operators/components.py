@@ -22,7 +22,7 @@ def rating_components(links: DataFrame) -> DataFrame:
         anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("node")), folder)
         joined = lookup(links, anchors, "user_id").selectExpr("node AS a", "movie_id AS b")
         edges = materialize(joined.distinct(), folder)
-        roots = _roots(edges, folder)
+        roots = component_roots(edges, folder)
 
         movies = edges.selectExpr("'movie' AS side", "b AS id", "b AS node").distinct()
         users = anchors.selectExpr("'user' AS side", "user_id AS id", "node")
@@ -37,7 +37,7 @@ def rating_components(links: DataFrame) -> DataFrame:
     return lookup(members, materialize(components), "node").drop("node")
 
 
-def _roots(edges: DataFrame, folder: str) -> DataFrame:
+def component_roots(edges: DataFrame, folder: str) -> DataFrame:
     """Map the nodes of edges (`a`, `b`) to one `target` per component.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020), sped up within tasks. Each

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.runtime import limits
-from tastegrid.runtime.staging import is_small, materialize
+from tastegrid.runtime.staging import is_small, materialize, shuffle_partitions
 
 # A key at the limit shows up about this often in the sample that looks for hot keys.
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -26,7 +26,7 @@ def hot_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> DataFram
         return None
     max_rows = max_rows or limits.HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(_SAMPLED_ROWS_AT_LIMIT / max_rows, 1.0)
-    hot = (
+    hot = materialize(
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
@@ -34,9 +34,8 @@ def hot_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> DataFram
         .where(F.col("shards") > 1)
         .orderBy(F.desc("shards"), key)
         .limit(_MAX_HOT_KEYS)
-        .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    return None if hot.isEmpty() else hot
 
 
 class Salting:
@@ -132,11 +131,8 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     The rows are cut into sorted slices. Each slice numbers its own rows and adds the number that
     the group has in earlier slices. The slices stay in order, so the result is sorted too.
     """
-    spark = rows.sparkSession
     # A fixed count, because Spark would merge slices of copies, which compress to almost nothing.
-    n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if is_small(rows):
-        n_slices = min(n_slices, spark.sparkContext.defaultParallelism)
+    n_slices = shuffle_partitions(rows)
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(n_slices, group, *order, "_origin")

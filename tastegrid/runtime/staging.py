@@ -67,6 +67,13 @@ def scan_partitions(rows: DataFrame) -> int:
     return max(splits, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's shuffle width, or at most one partition per core for a small input."""
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_small(rows) else width
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work. Large inputs stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
