@@ -47,7 +47,8 @@ def write_shards(assigned: DataFrame, path: str, *, consecutive: bool = False) -
         assigned = assigned.repartitionByRange("shard", "slot")
     ordered = assigned.sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
-    return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
+    schema = assigned.schema.toNullable()
+    return assigned.sparkSession.read.schema(schema).parquet(path).to(schema)
 
 
 def permuted(number: Column, n: int, seed: int) -> Column:

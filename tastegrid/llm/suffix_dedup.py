@@ -46,8 +46,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, n_batches: int = 4) -
         in_part = members.where("copies = 1").join(found, "text_id")
         everything = F.array(F.struct(F.lit(0), "n_bytes")).cast(_SPANS)
         in_full = members.where((F.col("copies") > 1) & (F.col("n_bytes") >= min_length))
-        removals = in_part.select("doc_id", "digest", "spans")
-        removals = materialize(removals.union(in_full.select("doc_id", "digest", everything)))
+        in_full = in_full.select("doc_id", "digest", everything).distinct()
+        removals = materialize(in_part.select("doc_id", "digest", "spans").union(in_full))
 
     affected, untouched = split_by_facts(docs.select("doc_id", whole_text()), removals)
     content, nothing = F.col("row.text").cast("binary").alias("text"), F.array().cast(_SPANS)
