@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.vectors import from_matrix
 from tastegrid.llm.arrays import smaller_batches
 from tastegrid.llm.columns import unpacked, valid_text
 from tastegrid.llm.copies import distinct_texts
@@ -90,18 +91,17 @@ def _classified(docs: DataFrame, similarity: Similarity, block_texts: int) -> Da
 
 
 def _shared_bands(texts: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Each text's `weight` and `band` hashes that another text has too, with the `lowest` such id."""
+    """Each `band` that a text shares with others, the `lowest` id there, and its `weight`."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller_batches(batches, _BYTES_AT_ONCE):
             bands = similarity.bands(batch["text"].to_pylist())
-            bands = pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1])
-            yield batch.drop_columns("text").append_column("bands", bands.cast(pa.list_(pa.int64())))
+            yield batch.drop_columns("text").append_column("bands", from_matrix(bands))
 
     weight = (1 + F.floor(F.octet_length("text") / _BYTES_PER_TEXT)).alias("weight")
     signed = texts.select("text_id", weight, "text")
     signed = signed.mapInArrow(sign, "text_id bigint, weight bigint, bands array<bigint>")
-    bands = materialize(signed, folder).select("text_id", "weight", F.explode("bands").alias("band"))
+    bands = materialize(signed, folder).selectExpr("text_id", "weight", "explode(bands) AS band")
     buckets = bands.groupBy("band").agg(F.min("text_id").alias("lowest"), F.count("*").alias("n"))
     buckets = materialize(buckets.where("n > 1").drop("n"), folder)
     probable, _ = KeyFilter(buckets.select("band"), folder).split(bands, "band")
@@ -128,7 +128,9 @@ def _routes(shared: DataFrame, block_texts: int, folder: str) -> DataFrame:
     return materialize(lookup(seats, present, "band").groupBy("text_id", "own").agg(met), folder)
 
 
-def _verified(texts: DataFrame, routes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+def _verified(
+    texts: DataFrame, routes: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
     """Send each text to its tiles. A tile is two blocks, so two texts meet in one tile at most."""
 
     def block(group: Column, number: Column) -> Column:

@@ -87,7 +87,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every repeated passage of 200 bytes or more, and describe what each document keeps."""
     cut = remove_repeats(read_corpus(spark, data_dir))
-    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    n_removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
     return cut.select(
         "doc_id",
         (F.length("kept") + n_removed).alias("n_bytes"),

@@ -132,7 +132,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The runs of bytes with one label: `doc_id`, `start`, `end` and `lang`. Empty texts have none."""
+    """Each run of bytes with one label: `doc_id`, `start`, `end`, `lang`. A null text has none."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller_batches(batches, 1 << 22):

@@ -55,7 +55,7 @@ class LicenseScan:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
         if not (templates and phrases and all(lengths)) or sum(lengths) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"give templates and phrases of 1 to {MAX_TEMPLATE_WORDS} words in all")
+            raise ValueError(f"templates and phrases need 1 to {MAX_TEMPLATE_WORDS} words in all")
         self._stride = max(len(words) for _, words in self._templates)
         self._vocabulary = sorted({word for _, words in self._templates for word in words})
 

@@ -19,7 +19,7 @@ _BITS_PER_PASS = 10
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds `volume` times the corpus's words, and `max_epochs` times a source's at most."""
+    """The mix has `volume` times the corpus's words, and up to `max_epochs` times a source's."""
 
     volume: float = 1.5
     max_epochs: float = 2.0

@@ -75,13 +75,15 @@ class PassageIndex:
         sizes = np.minimum(lengths, rule.length)
         self.n_passages = np.where(sizes > 0, -(-(lengths - sizes) // rule.stride) + 1, 0)
         self._item = np.repeat(np.arange(len(items)), self.n_passages)
-        offsets = np.minimum(ranges(0, self.n_passages) * rule.stride, (lengths - sizes)[self._item])
-        self._first, self._size = starts[self._item] + offsets, sizes[self._item]
+        self._size = sizes[self._item]
+        offsets = ranges(0, self.n_passages) * rule.stride
+        self._first = starts[self._item] + np.minimum(offsets, lengths[self._item] - self._size)
 
         n_grams = np.maximum(lengths - rule.q + 1, 0)
         places = ranges(starts, n_grams)
+        surviving = sizes + 1 - rule.q * (rule.edit_budget(sizes) + 1)
         self._needed = np.zeros(len(self._chars), np.int32)
-        self._needed[places] = np.repeat(sizes + 1 - rule.q * (rule.edit_budget(sizes) + 1), n_grams)
+        self._needed[places] = np.repeat(surviving, n_grams)
         self._hash_bits = min(len(places).bit_length() + 4, 23)
         hashes = self._hashes(self._chars)[places]
         self._places = places[np.argsort(hashes)].astype(np.int32)

@@ -48,7 +48,7 @@ _WINDOWS_AT_ONCE = 1 << 16
 def new_runs(
     min_length: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of each batch of texts. Of equal ones, a single one goes on to be merged."""
+    """Sort the suffixes of each batch of texts. Of equal ones, only one goes on to be merged."""
     for batch in batches:
         suffixes = _sampled_suffixes(batch["text"], batch["text_id"].to_numpy(), min_length)
         firsts, repeated = _scan(suffixes["key"])

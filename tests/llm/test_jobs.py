@@ -39,7 +39,8 @@ def test_the_job_agrees_with_its_sql(spark, small_dir, job, sql):
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = {row[0]: row[2] for row in table_rows(medium_dir, "documents")}
     rows = jobs.document_languages(spark, medium_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     verdicts = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(verdicts) / len(verdicts) > 0.98
 

@@ -111,4 +111,5 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
 
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, [(1, "some words")])
-    assert bag(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == {("und", 0): 1}
+    guessed = identify_languages(docs, fit_languages(docs))
+    assert bag(guessed, "lang_pred", "score") == {("und", 0): 1}

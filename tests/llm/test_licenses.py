@@ -19,8 +19,9 @@ def plain_matches(rows: list[tuple], threshold: float) -> Counter:
     for doc_id, text, *_ in rows:
         words = words_of(text or "")
         for first in range(0, len(words), stride):
+            block = set(words[first : first + 2 * stride])
             for label, template in templates:
-                share = len(template.intersection(words[first : first + 2 * stride])) / len(template)
+                share = len(template & block) / len(template)
                 found[doc_id, first, label, share] += share >= threshold
     return +found
 

@@ -31,14 +31,15 @@ def test_the_order_is_well_mixed_and_follows_the_seed(spark):
 @pytest.mark.parametrize("n_shards", [1, 8, 500])
 def test_shards_are_even_and_gapless_in_any_layout(spark, configure, n_shards):
     docs = with_clashing_columns(documents(spark, ROWS))
-    assigned = assign_shards(docs.withColumn("shard", F.lit("old")), n_shards)
+    stale = docs.withColumn("shard", F.lit("old"))
+    assigned = assign_shards(stale, n_shards)
     assert assigned.columns == [*docs.columns, "shard", "slot"]
     rows = bag(assigned)
     assert Counter(row[:-2] for row in rows) == bag(docs)
     assert sorted(slot * n_shards + shard for *_, shard, slot in rows) == list(range(len(ROWS)))
 
     configure({"spark.sql.shuffle.partitions": 7, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert bag(assign_shards(docs.withColumn("shard", F.lit("old")).repartition(3), n_shards)) == rows
+    assert bag(assign_shards(stale.repartition(3), n_shards)) == rows
 
 
 @pytest.mark.parametrize("consecutive", [False, True])
@@ -48,4 +49,5 @@ def test_files_hold_their_shard_in_the_order_of_the_slots(spark, tmp_path, conse
     for shard in range(3):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
         runs = [pq.read_table(file)["slot"].to_pylist() for file in files]
-        assert runs and all(run == sorted(run) for run in ([sum(runs, [])] if consecutive else runs))
+        runs = [sum(runs, [])] if consecutive else runs
+        assert runs and all(run == sorted(run) for run in runs)

@@ -61,4 +61,5 @@ def test_likeness_follows_the_shared_share(spark):
     first, second, third = (prose(seed, 1500) for seed in range(3))
     pairs = [(first, first.upper().replace(" ", ",\n")), (None, ""), (first, second), (first, None)]
     pairs += [(f"{first} {second}", f"{first} {third}")]
-    assert [row[0] for row in compared(spark, pairs)] == [1, 1, 0, 0, pytest.approx(1 / 3, abs=0.03)]
+    found = [row[0] for row in compared(spark, pairs)]
+    assert found == [1, 1, 0, 0, pytest.approx(1 / 3, abs=0.03)]
