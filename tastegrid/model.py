@@ -46,3 +46,9 @@ class FactorModel:
         """The same model, read from written tables and so free of the lineage of its training."""
         users, movies = materialize(self.users, folder), materialize(self.movies, folder)
         return replace(self, users=users, movies=movies)
+
+
+def overlaid(vectors: DataFrame, renewed: DataFrame, key: str) -> DataFrame:
+    """One side's vectors, with stored `renewed` ones added or put in place of the old."""
+    new = renewed.select(key, F.col("features").cast("array<float>"))
+    return vectors.select(key, "features").join(new, key, "left_anti").union(new)

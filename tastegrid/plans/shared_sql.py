@@ -44,7 +44,8 @@ lists AS (
 def number(field: str, sql_type: str) -> str:
     """The value of a text field that holds a plain ASCII number, else null."""
     pattern = r" *[+-]?[0-9]+(\.[0-9]+)? *" if sql_type == "DOUBLE" else " *[+-]?[0-9]+ *"
-    return f"if(regexp_full_match({field}, '{pattern}'), TRY_CAST({field} AS {sql_type}), NULL)"
+    value = f"TRY_CAST({field} AS {sql_type})"
+    return f"if(regexp_full_match({field}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 RATING_LINES = f"""parsed AS (

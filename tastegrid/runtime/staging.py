@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from tastegrid.runtime import storage
 
+_MAX_PRUNING_KEYS = 2000
+
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared storage and continue from the written copy.
@@ -80,6 +82,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if scan_partitions(rows) == cores else rows
 
 
+def clustered(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Order rows for writing, so that Parquet's statistics let a filter on the key skip most."""
+    return rows if is_small(rows) else rows.repartitionByRange(*key).sortWithinPartitions(key)
+
+
+def pruned(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a `clustered` table whose key occurs in a batch of rows.
+
+    Few keys become a filter that reaches the scan. Many would touch most of its pages anyway.
+    """
+    if is_small(table):
+        return table
+    keys = [row[0] for row in rows.select(key).distinct().take(_MAX_PRUNING_KEYS + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= _MAX_PRUNING_KEYS else table
+
+
 def fingerprint(rows: DataFrame, settings: object = None) -> str:
     """A short name for a table's content, in any order, together with a job's settings.
 

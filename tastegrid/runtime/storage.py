@@ -36,6 +36,16 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that a write has just made its final name. If it made none, that is empty."""
+    filesystem, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    filesystem.mkdirs(origin)
+    filesystem.mkdirs(destination.getParent())
+    if not filesystem.rename(origin, destination):
+        raise OSError(f"could not create {target}")
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Create a small JSON file. It appears whole or not at all, and never replaces another."""
     filesystem, location = _locate(spark, path)
@@ -55,7 +65,7 @@ def read_record(spark: SparkSession, path: str) -> dict:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(stream.readAllBytes() or "{}")
     finally:
         stream.close()
 
@@ -65,11 +75,12 @@ def unique_name() -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session in a single JVM can do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
     return context.getCheckpointDir()
@@ -81,9 +92,9 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Create a new folder on shared storage, and remove that same folder afterwards."""
-    path = scratch_path(spark)
+def scratch_folder(spark: SparkSession, within: str | None = None) -> Iterator[str]:
+    """Create a new folder, by default on shared storage, and remove that same folder afterwards."""
+    path = f"{within}/scratch_{unique_name()}" if within else scratch_path(spark)
     filesystem, created = _locate(spark, path)
     filesystem.mkdirs(created)
     try:

@@ -4,8 +4,9 @@ Spark's CSV reader is not used, because it gives quotes a meaning and takes 'NaN
 for numbers. Here a field is whatever stands between two separators, and numbers are plain ASCII.
 """
 
+import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
 
 from tastegrid.runtime.staging import temporary
+from tastegrid.sources.versioned import Destination, VersionedTable, write_apart
 
 SEPARATOR = "::"
 ENCODINGS = ("UTF-8", "ISO-8859-1")
@@ -27,8 +29,8 @@ def parse_lines(
 ) -> DataFrame:
     """Add the fields of `line_text` as typed columns, and `is_good` if none of them is null.
 
-    A missing field or an invalid number is null. Text is kept verbatim, and fields beyond the
-    schema are ignored. With `strict`, a bad line fails the job.
+    A missing field, or a number that is invalid or too large, is null. Text is kept verbatim, and
+    fields beyond the schema are ignored. With `strict`, a bad line fails the job.
     """
     declared = StructType.fromDDL(schema)
     parsed = _with_typed_fields(lines, declared, sep).drop("_fields")
@@ -80,6 +82,22 @@ def good_and_bad(parsed: DataFrame, schema: str) -> Iterator[tuple[DataFrame, Da
         yield good_rows(stored), bad
 
 
+def write_good_and_bad(
+    parsed: DataFrame,
+    schema: str,
+    good: VersionedTable,
+    bad: VersionedTable,
+    *,
+    without: Sequence[str] = (),
+    batch_id: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write in one pass what `good_and_bad` gives. The good rows go `without` some columns."""
+    typed = good_rows(parsed).drop(*without).columns
+    raw = parsed.drop("is_good", *StructType.fromDDL(schema).names).columns
+    sides = Destination(good, typed), Destination(bad, raw)
+    return write_apart(parsed, F.col("is_good"), *sides, batch_id)
+
+
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
@@ -98,7 +116,8 @@ def _with_typed_fields(lines: DataFrame, schema: StructType, sep: str) -> DataFr
         if isinstance(field.dataType, IntegralType):
             value = F.when(value.rlike(_INTEGER), value)
         elif isinstance(field.dataType, FractionalType):
-            value = F.when(value.rlike(_DECIMAL), value)
+            is_finite = F.abs(value.try_cast(field.dataType)) < math.inf
+            value = F.when(value.rlike(_DECIMAL) & is_finite, value)
         typed.append(value.try_cast(field.dataType).alias(field.name))
     # Splitting at a single character needs no regular expression, and no line holds a line feed.
     marked = F.replace("line_text", F.lit(sep), F.lit("\n"))

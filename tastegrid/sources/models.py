@@ -9,8 +9,10 @@ from tastegrid.runtime import storage
 from tastegrid.sources.tables import read_table
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The model held in a data folder's `user_factors` and `movie_factors` tables."""
+def stored_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FactorModel:
+    """The current model of the registry `model_dir`, or else the data folder's factor tables."""
+    if model_dir:
+        return ModelRegistry(spark, str(model_dir)).load()
     return FactorModel.from_tables(
         read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "movie_factors")
     )

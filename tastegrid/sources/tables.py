@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.columns import is_usable
 from tastegrid.runtime import limits, storage
+from tastegrid.runtime.staging import small_table
 from tastegrid.sources.delimited import good_rows, parse_lines
 
 SCHEMAS = {
@@ -20,6 +21,9 @@ SCHEMAS = {
     "movie_factors": "movie_id bigint, features array<float>",
 }
 
+# By default a stream silently skips files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "10000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -34,6 +38,13 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").where(is_usable())
 
 
+def requested_users(spark: SparkSession, data_dir: str, user: int | None = None) -> DataFrame:
+    """The `user_id` of every request, or else of one named user."""
+    if user is None:
+        return read_table(spark, data_dir, "user_requests").select("user_id")
+    return small_table(spark, [(user,)], "user_id bigint")
+
+
 def delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings on the good lines of the newly delivered files."""
     return good_rows(parse_lines(read_table(spark, data_dir, "rating_lines"), SCHEMAS["ratings"]))
@@ -46,5 +57,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # The streaming reader takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
     batch_bytes = limits.BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(path)

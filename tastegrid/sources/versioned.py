@@ -1,31 +1,47 @@
 """Result tables that stay readable when a job stops midway, and that a rerun cannot double.
 
-Every write goes to a new numbered Parquet folder, which counts once Spark has put its `_SUCCESS`
-marker there. Nothing is overwritten or deleted. A table has one writer at a time.
+Every write goes to a new numbered Parquet folder, which counts once its `_SUCCESS` marker is
+there. The marker names the columns and their order. Nothing is overwritten or deleted. A table
+has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.runtime import storage
-from tastegrid.runtime.staging import small_table
+from tastegrid.runtime.staging import clustered, small_table
 
+# Of versions with the same number, the one whose kind is later in the alphabet is the newer.
 _CHANGES = "changes"
+_COMPACTED = "compacted"
 _FULL = "full"
+
 _MAX_CHANGE_SETS = 200
+_COMPACTED_AT_ONCE = 16
 _DEFINITION = "_table.json"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARKER = "_SUCCESS"
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class _Version(NamedTuple):
+    """A folder with the writes from number `since` to `number`, compacted `tier` times."""
+
     number: int
     kind: str
     path: str
+    tier: int
+    since: int
+
+    @classmethod
+    def at(cls, path: str) -> "_Version":
+        number, label, _ = path.rpartition("/")[2].split("-")
+        kind, *reach = label.split("_")
+        return cls(int(number), kind, path, *map(int, reach or (0, 0 if kind == _FULL else number)))
 
 
 class VersionedTable:
@@ -35,7 +51,8 @@ class VersionedTable:
     unless `combine` gives SQL aggregates, such as 'sum(n) AS n', that merge a key's rows into one.
 
     A stream passes its batch id as `version`, which makes writing a batch twice harmless. Every
-    write returns the rows as they were stored.
+    write returns the rows as they were stored. The folder is listed for an object's first write
+    only, so the cost of a write does not grow with the table's age.
     """
 
     def __init__(
@@ -51,103 +68,194 @@ class VersionedTable:
         self.schema = schema
         self.key = list(key)
         self.combine = list(combine)
+        self._live_since_writing: list[_Version] | None = None
 
     def exists(self) -> bool:
-        return any(self._newest_first())
+        return self.latest_version() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        live = [version.path for version in self._live_versions()]
-        if not live:
+    def latest_version(self) -> int | None:
+        return next((version.number for version in reversed(self._live_versions())), None)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at a version. Later writes do not change the result."""
+        live = self._live_versions() if version is None else self._list_live(version)
+        paths = [found.path for found in live]
+        if not paths:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return small_table(self.spark, [], self.schema)
-        if not self.key or len(live) == 1:
-            return self._scan(live, self.schema)
-        base, changes = self._scan(live[:1], self.schema), self._scan(live[1:], self.schema)
+        if self.schema is None:
+            return self._scan(paths, **storage.read_record(self.spark, f"{paths[-1]}/{_MARKER}"))
+        if not self.key or len(paths) == 1:
+            return self._scan(paths, self.schema)
+        base, changes = self._scan(paths[:1], self.schema), self._scan(paths[1:], self.schema)
         untouched = base.join(changes, self.key, "left_anti")
         if self.combine:
             changes = self._combined(changes.unionByName(base.join(changes, self.key, "left_semi")))
-        elif len(live) > 2:
+        elif len(paths) > 2:
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path")
             changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
         return changes.select(base.columns).unionByName(untouched)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        return self._write(rows, _FULL, version)
+    def replace(
+        self, rows: DataFrame, version: int | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make rows the whole content. It reads back by `order`, where '-name' is descending."""
+        return self._write(_FULL, version, rows.schema, _writer(rows), order)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        return self._write(rows, _CHANGES, version)
+        """Add rows. Appended folders are compacted in tiers, so only a few dozen are ever read."""
+        return self._append(version, rows.schema, _writer(rows))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Merge rows by key, at a cost that follows their number and not the table's size.
 
         Keys must not be null, and without `combine` each may be given only once. The table is
-        rewritten only when its changes have outgrown it, or have become too many to list.
+        rewritten, in the order of its key, only when its changes have outgrown it or have become
+        too many to list.
         """
         if not (self.key and self.schema):
             raise ValueError("only a table with a schema and a key can take upserts")
         if not storage.is_file(self.spark, f"{self.path}/{_DEFINITION}"):
             definition = {"schema": self.schema, "key": self.key, "combine": self.combine}
             storage.write_record(self.spark, f"{self.path}/{_DEFINITION}", definition)
-        written = self._write(self._combined(rows) if self.combine else rows, _CHANGES, version)
+        rows = self._combined(rows) if self.combine else rows
+        written = self._write(_CHANGES, version, rows.schema, _writer(rows))
 
         live = self._live_versions()
         base, *changes = (storage.folder_bytes(self.spark, version.path) for version in live)
         if len(changes) > _MAX_CHANGE_SETS or (len(changes) > 1 and sum(changes) > base):
-            self.replace(self.read(), live[-1].number)
+            self.replace(clustered(self.read(), self.key), live[-1].number)
         return written
 
     def superseded(self) -> list[str]:
         """Finished folders that are no longer part of the table, for a retention job to expire."""
-        live = self._live_versions()
-        return [version.path for version in self._newest_first() if version not in live]
+        finished = list(filter(self._is_finished, self._newest_first()))
+        live = self._list_live()
+        return [version.path for version in finished if version not in live]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.key).agg(*map(F.expr, self.combine))
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        latest = next((version.number for version in self._newest_first()), -1)
+    def _append(
+        self, number: int | None, schema: StructType, fill: Callable[[str], None]
+    ) -> DataFrame:
+        written = self._write(_CHANGES, number, schema, fill)
+        while True:
+            run = self._live_versions()[-_COMPACTED_AT_ONCE:]
+            peers = [found for found in run if found.tier == run[-1].tier and found.kind != _FULL]
+            if len(peers) < _COMPACTED_AT_ONCE:
+                return written
+            rows = self._scan([found.path for found in run], schema).hint("rebalance")
+            label = f"{_COMPACTED}_{run[-1].tier + 1}_{run[0].since}"
+            self._write(label, run[-1].number, schema, _writer(rows))
+
+    def _write(
+        self,
+        label: str,
+        number: int | None,
+        schema: StructType,
+        fill: Callable[[str], None],
+        order: Sequence[str] = (),
+    ) -> DataFrame:
+        """Have `fill` create a version's folder and mark it, unless that was done before."""
+        live = self._live_since_writing = self._live_versions()
+        latest = live[-1].number if live else -1
         if number is None:
             number = latest + 1
         if number < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot take {number}")
-        for version in takewhile(lambda version: version.number == number, self._newest_first()):
-            if version.kind == kind:
-                return self._scan([version.path], rows.schema)
-        path = f"{self.path}/{number:010d}-{kind}-{storage.unique_name()}"
-        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
-        return self._scan([path], rows.schema)
-
-    def _newest_first(self) -> Iterator[_Version]:
-        """The finished versions. A full version is newer than the changes of the same number."""
-        previous = None
-        for path in storage.glob_descending(self.spark, f"{self.path}/[0-9]*-*-*"):
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            if (number, kind) != previous and storage.is_file(self.spark, f"{path}/_SUCCESS"):
-                previous = number, kind
-                yield _Version(int(number), kind, path)
+        name = f"{number:010d}-{label}"
+        is_repeat = number == latest and label <= live[-1].kind
+        attempts = self._newest_first(f"{name}-*") if is_repeat else ()
+        if (version := next(filter(self._is_finished, attempts), None)) is None:
+            version = _Version.at(f"{self.path}/{name}-{storage.unique_name()}")
+            fill(version.path)
+            layout = {"schema": schema.toNullable().toDDL(), "order": list(order)}
+            storage.write_record(self.spark, f"{version.path}/{_MARKER}", layout)
+            live[:] = [*(found for found in live if found.number < version.since), version]
+        return self._scan([version.path], schema, order)
+
+    def _newest_first(self, pattern: str = "[0-9]*-*-*") -> Iterator[_Version]:
+        return map(_Version.at, storage.glob_descending(self.spark, f"{self.path}/{pattern}"))
+
+    def _is_finished(self, version: _Version) -> bool:
+        return storage.is_file(self.spark, f"{version.path}/{_MARKER}")
 
     def _live_versions(self) -> list[_Version]:
+        return self._list_live() if self._live_since_writing is None else self._live_since_writing
+
+    def _list_live(self, up_to: float = float("inf")) -> list[_Version]:
         live = []
         for version in self._newest_first():
-            live.append(version)
-            if version.kind == _FULL:
-                break
+            if version.number <= up_to and self._is_finished(version):
+                live.append(version)
+                if (up_to := version.since - 1) < 0:
+                    break
         return live[::-1]
 
-    def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+    def _scan(
+        self, paths: list[str], schema: StructType | str | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        return in_order(rows, order)
+
+
+def _writer(rows: DataFrame) -> Callable[[str], None]:
+    return rows.write.options(**_WITHOUT_MARKER).parquet
+
+
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by any named columns. A leading '-' makes one descending."""
+    keys = [F.desc(name[1:]) if name.startswith("-") else name for name in order]
+    return rows.orderBy(keys) if keys else rows
+
+
+class Destination(NamedTuple):
+    table: VersionedTable
+    columns: Sequence[str]
+
+
+def write_apart(
+    rows: DataFrame,
+    condition: Column,
+    meeting: Destination,
+    failing: Destination,
+    batch_id: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, write the rows that meet a condition to one table and the others to another.
+
+    They replace both tables, or with a stream's `batch_id` are appended. Returns them as stored.
+    """
+    sides = {True: meeting, False: failing}
+    flagged = rows.withColumn("meets", F.coalesce(condition, F.lit(False)))
+    needed = [
+        F.when(F.col("meets").isin(users), F.col(name)).alias(name)
+        for name in rows.columns
+        if (users := [meets for meets, side in sides.items() if name in side.columns])
+    ]
+    with storage.scratch_folder(rows.sparkSession, within=meeting.table.path) as folder:
+        flagged.select(*needed, "meets").write.partitionBy("meets").parquet(f"{folder}/rows")
+
+        def adopt(meets: bool) -> DataFrame:
+            table, schema = sides[meets].table, rows.select(*sides[meets].columns).schema
+            part = f"{folder}/rows/meets={str(meets).lower()}"
+            fill = partial(storage.move_folder, rows.sparkSession, part)
+            if batch_id is None:
+                return table._write(_FULL, None, schema, fill)
+            return table._append(batch_id, schema, fill)
+
+        others = adopt(False)
+        return adopt(True), others
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Make rows the whole content of the table at `path`, and return the written copy."""
-    return VersionedTable(rows.sparkSession, path).replace(rows)
+    return VersionedTable(rows.sparkSession, path).replace(rows, order=order)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table that a job has written, with its changes merged in."""
+    """Read any table that a job has written, with its changes merged in and in its order."""
     definition = {}
     if storage.is_file(spark, f"{path}/{_DEFINITION}"):
         definition = storage.read_record(spark, f"{path}/{_DEFINITION}")

@@ -17,6 +17,7 @@ RATING_LINES = {
     "١::２::4f::0x1": (None, None, None, None, False),
     '"1"::--2::Infinity::1_0': (None, None, None, None, False),
     "1:::2::3::4": (1, None, 3.0, 4, False),
+    f"1::2::{'9' * 400}::4": (1, 2, None, 4, False),
     "1::2": (1, 2, None, None, False),
     "": (None, None, None, None, False),
 }

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tastegrid.model import FactorModel
 from tastegrid.runtime import storage
 from tastegrid.runtime.staging import fingerprint, materialize, small_table, stage_table
+from tastegrid.sources import versioned
 from tastegrid.sources.models import ModelRegistry, stored_model
-from tastegrid.sources.versioned import VersionedTable, read_result
-from tests.support import rows_of
+from tastegrid.sources.versioned import Destination, VersionedTable, read_result, write_apart
+from tests.support import rows_of, stop_at_call
 
 SCHEMA = "key int, value bigint"
 
@@ -50,6 +51,40 @@ def test_a_batch_written_twice_counts_once(spark, rows, tmp_path):
         table.append(rows((1, 10)), 0)
 
 
+def test_appends_are_compacted_and_keep_every_row(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMPACTED_AT_ONCE", 2)
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        VersionedTable(spark, str(tmp_path), SCHEMA).append(rows((batch, 1)), batch)
+    table = read_result(spark, str(tmp_path))
+    assert rows_of(table) == [(batch, 1) for batch in range(5)]
+    assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
+    assert VersionedTable(spark, str(tmp_path)).read(version=2).count() == 3
+
+
+def test_an_append_costs_the_same_after_hundreds(spark, rows, tmp_path, monkeypatch):
+    # Only the bookkeeping matters here, so the folders stay empty.
+    monkeypatch.setattr(versioned, "_writer", lambda rows: os.makedirs)
+    table, batch, costs = VersionedTable(spark, str(tmp_path), SCHEMA), rows((1, 1)), []
+    calls = stop_at_call(monkeypatch, storage, "_locate", None)
+    listings = stop_at_call(monkeypatch, storage, "glob_descending", None)
+    for number in range(300):
+        calls.clear()
+        table.append(batch, number)
+        costs.append(len(calls))
+    assert len(listings) == 1 and max(costs) <= 3
+    calls.clear()
+    assert VersionedTable(spark, str(tmp_path)).latest_version() == 299 and len(calls) < 20
+
+
+def test_one_pass_fills_two_tables(spark, rows, tmp_path):
+    low, high = (VersionedTable(spark, f"{tmp_path}/{name}") for name in ("low", "high"))
+    sides = Destination(low, ["key", "value"]), Destination(high, ["key"])
+    for batch_id, given in ((0, [(1, 1), (2, 20), (3, None)]), (0, [(9, 9)]), (1, [(4, 40)])):
+        write_apart(rows(*given), F.col("value") < 10, *sides, batch_id)
+    assert rows_of(read_result(spark, low.path)) == [(1, 1)]
+    assert rows_of(read_result(spark, high.path)) == [(2,), (3,), (4,)]
+
+
 def test_upserts_replace_by_key_and_are_folded_in_when_they_pile_up(spark, rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {key: 0 for key in range(500)}
