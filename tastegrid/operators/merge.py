@@ -32,14 +32,17 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered ratings that win against one stored row per pair, with their `outcome`.
 
     The greatest `ts` wins. On equal times a delivery beats the table, and a later line an earlier.
+    `is_new` is false for a winner that the table holds already.
     """
     newest = latest(delivered, PAIR, ["ts", "file_id", "line_no"])
-    before = stored.select(*PAIR, F.col("ts").alias("stored_ts"), F.lit(True).alias("is_stored"))
-    outcome = F.when(F.col("is_stored"), "updated").otherwise("inserted")
+    entry = F.struct("rating", "ts")
+    outcome = F.when(F.col("before").isNull(), "inserted").otherwise("updated").alias("outcome")
+    is_new = (~entry.eqNullSafe(F.col("before"))).alias("is_new")
+    before = narrowed(stored.select(*PAIR, entry.alias("before")), delivered, PAIR)
     return (
-        newest.join(narrowed(before, delivered, PAIR), PAIR, "left")
-        .where(F.col("stored_ts").isNull() | (F.col("ts") >= F.col("stored_ts")))
-        .select(*PAIR, "rating", "ts", outcome.alias("outcome"))
+        newest.join(before, PAIR, "left")
+        .where(F.col("before.ts").isNull() | (F.col("ts") >= F.col("before.ts")))
+        .select(*PAIR, "rating", "ts", outcome, is_new)
     )
 
 
@@ -51,7 +54,7 @@ def catalog_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return (
         newest.join(stored.select("movie_id", entry.alias("before")), "movie_id", "left")
         .where(~entry.eqNullSafe(F.col("before")))
-        .select("movie_id", "title", "genre", outcome.alias("outcome"))
+        .select("movie_id", "title", "genre", outcome.alias("outcome"), F.lit(True).alias("is_new"))
     )
 
 

@@ -14,7 +14,12 @@ from tastegrid.runtime.staging import materialize, spread, temporary
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources import archives
 from tastegrid.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
-from tastegrid.sources.delimited import good_and_bad, parse_lines, scan_delimited
+from tastegrid.sources.delimited import (
+    good_and_bad,
+    parse_lines,
+    scan_delimited,
+    write_good_and_bad,
+)
 from tastegrid.sources.tables import SCHEMAS, read_table, table_path
 from tastegrid.sources.versioned import VersionedTable, publish
 
@@ -59,9 +64,12 @@ def scan_movies(
 
 
 def _load_scanned(parsed: DataFrame, table: str, output: str) -> DataFrame:
-    with good_and_bad(parsed, SCHEMAS[table]) as (good, bad):
-        publish(bad, f"{output}/malformed_lines")
-        return publish(good.drop("file"), f"{output}/{table}")
+    tables = _tables(parsed.sparkSession, output, table, "malformed_lines")
+    return write_good_and_bad(parsed, SCHEMAS[table], *tables, without=["file"])[0]
+
+
+def _tables(spark: SparkSession, output: str, *names: str) -> list[VersionedTable]:
+    return [VersionedTable(spark, f"{output}/{name}") for name in names]
 
 
 def scan_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +114,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     if storage.exists(spark, table_path(path, "dataset_archives")):
         return read_table(spark, path, "dataset_archives")
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
     numbers = number_rows(files.select("path", F.lit(0).alias("all")), "all", ["path"])
     return files.join(materialize(numbers), "path").selectExpr(
         "position AS archive_id", "path AS file_name", "content AS zip_bytes"
@@ -125,14 +134,15 @@ def opened_archives(
 
 def load_archived_ratings(unpacked: DataFrame, output: str) -> DataFrame:
     """Write `ratings` and `bad_rating_lines` from opened archives, and return the ratings."""
-    with archives.parsed_members(unpacked, RATINGS_MEMBER) as (good, bad):
-        publish(bad, f"{output}/bad_rating_lines")
-        return publish(good.drop("member", "line_no"), f"{output}/ratings")
+    parsed = archives.parsed_members(unpacked, RATINGS_MEMBER)
+    tables = _tables(parsed.sparkSession, output, "ratings", "bad_rating_lines")
+    return write_good_and_bad(parsed, SCHEMAS["ratings"], *tables, without=["member", "line_no"])[0]
 
 
 def load_archived_movies(unpacked: DataFrame, output: str) -> DataFrame:
     """Write `movies` and `bad_movie_lines` from opened archives, and return the catalog."""
-    with archives.parsed_members(unpacked, MOVIES_MEMBER) as (good, bad):
+    parsed = archives.parsed_members(unpacked, MOVIES_MEMBER)
+    with good_and_bad(parsed, SCHEMAS["movies"]) as (good, bad):
         publish(bad, f"{output}/bad_movie_lines")
         last = merge.latest(good, ["movie_id"], ["archive_id", "member", "line_no"])
         return publish(last.select("movie_id", "title", "genre", "archive_id"), f"{output}/movies")
@@ -180,5 +190,6 @@ def _merge_lines(
     quarantine = VersionedTable(table.spark, quarantine_path, lines.schema.toDDL(), line_key)
     with good_and_bad(parse_lines(spread(lines), table.schema), table.schema) as (good, bad):
         quarantine.upsert(bad)
-        changes = table.upsert(find_changes(stored, good))
-    return merge.with_changes(stored, changes, table.key)
+        winners = materialize(find_changes(stored, good))
+    table.upsert(winners.where("is_new").select(stored.columns))
+    return merge.with_changes(stored, winners.drop("is_new"), table.key)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tastegrid.operators import components, evaluation, indexing, preparation, profiles
 from tastegrid.runtime import staging
 from tastegrid.runtime.storage import output_folder
-from tastegrid.sources.tables import read_table, usable_ratings
-from tastegrid.sources.versioned import publish
+from tastegrid.sources.tables import read_table, requested_users, usable_ratings
+from tastegrid.sources.versioned import Destination, VersionedTable, write_apart
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def ratings_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.ratings_of(read_table(spark, data_dir, "ratings"), requests)
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each requested user's ratings with titles and genres, by user and best rated first."""
+def user_history(spark: SparkSession, data_dir: str, *, user: int | None = None) -> DataFrame:
+    """Show the requested users' ratings, or one user's, with titles and best rated first."""
     return profiles.rating_history(
         read_table(spark, data_dir, "ratings"),
-        read_table(spark, data_dir, "user_requests"),
+        requested_users(spark, data_dir, user),
         read_table(spark, data_dir, "movies"),
     )
 
@@ -53,12 +53,11 @@ def split_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes `train` and `test`, and returns both with their name as `subset`.
     """
-    output = output_folder(spark, output_dir)
-    subsets = zip(("train", "test"), preparation.split(usable_ratings(spark, data_dir)))
-    train, test = (
-        publish(rows, f"{output}/{name}").withColumn("subset", F.lit(name))
-        for name, rows in subsets
-    )
+    output, ratings = output_folder(spark, output_dir), usable_ratings(spark, data_dir)
+    names = "train", "test"
+    sides = (Destination(VersionedTable(spark, f"{output}/{n}"), ratings.columns) for n in names)
+    subsets = write_apart(ratings, preparation.is_training(), *sides)
+    train, test = (rows.withColumn("subset", F.lit(name)) for name, rows in zip(names, subsets))
     return train.union(test)
 
 

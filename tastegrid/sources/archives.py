@@ -11,15 +11,15 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastegrid.runtime.staging import spread
-from tastegrid.sources.delimited import good_and_bad, parse_lines
+from tastegrid.operators.skew import lookup
+from tastegrid.runtime.staging import materialize, spread
+from tastegrid.sources.delimited import parse_lines
 from tastegrid.sources.tables import SCHEMAS
 
 # The members that hold ratings and the catalog, at any folder depth, and their encoding.
@@ -89,17 +89,16 @@ def unpack(
 def member_lines(unpacked: DataFrame, name: str | None = None) -> DataFrame:
     """(`archive_id`, `member`, `line_no`, `line_text`) of all members, or those of one name."""
     blocks = unpacked if name is None else unpacked.where(_base_name() == name)
+    damaged = materialize(damaged_archives(unpacked).select("archive_id"))
+    blocks = lookup(blocks, damaged, "archive_id", "left_anti")
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
     line_no = F.col("first_line_no") + F.col("offset")
     return lines.select("archive_id", "member", line_no.alias("line_no"), "line_text")
 
 
-def parsed_members(
-    unpacked: DataFrame, name: str
-) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-    """Give a block the typed rows and the bad lines of all rating or all catalog members."""
-    schema = SCHEMAS[name.removesuffix(".dat")]
-    return good_and_bad(parse_lines(member_lines(unpacked, name), schema), schema)
+def parsed_members(unpacked: DataFrame, name: str) -> DataFrame:
+    """The parsed lines of all rating members, or of all catalog members."""
+    return parse_lines(member_lines(unpacked, name), SCHEMAS[name.removesuffix(".dat")])
 
 
 def checks(unpacked: DataFrame) -> DataFrame:
@@ -118,22 +117,23 @@ def _base_name() -> Column:
 def _read_archive(
     content: bytes, members: Collection[str] | None, encoding: str, block_bytes: int
 ) -> Iterator[dict]:
-    """Yield the verdict on an archive and then, if it is sound, the blocks of its members."""
+    """Yield the blocks of an archive's members, and then the verdict on it.
+
+    Every member is inflated once, and reading it to its end tests its checksum.
+    """
+    damage = None
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        failed = archive.testzip()
-        damage = None if failed is None else f"member {failed} fails its checksum"
+        for member in archive.infolist():
+            with archive.open(member) as stream:
+                line_no = 1
+                if members is None or member.filename.rpartition("/")[2] in members:
+                    while block := stream.read(block_bytes) + stream.readline():
+                        text = block.decode(encoding).replace("\r\n", "\n").removesuffix("\n")
+                        yield {"member": member.filename, "first_line_no": line_no, "text": text}
+                        line_no += block.count(b"\n")
+                while stream.read(_BATCH_BYTES):
+                    pass
     except _UNREADABLE as error:
         damage = f"{type(error).__name__}: {error}"
     yield {"damage": damage}
-    if damage:
-        return
-    for member in archive.infolist():
-        if members is not None and member.filename.rpartition("/")[2] not in members:
-            continue
-        line_no = 1
-        with archive.open(member) as stream:
-            while block := stream.read(block_bytes) + stream.readline():
-                text = block.decode(encoding).replace("\r\n", "\n").removesuffix("\n")
-                yield {"member": member.filename, "first_line_no": line_no, "text": text}
-                line_no += block.count(b"\n")

@@ -1,5 +1,7 @@
 """Streams that load arriving lines and archives into typed tables, exactly once."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tastegrid.runtime.staging import spread, temporary
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources import archives
 from tastegrid.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
-from tastegrid.sources.delimited import good_and_bad, parse_lines
+from tastegrid.sources.delimited import parse_lines, write_good_and_bad
 from tastegrid.sources.tables import SCHEMAS, stream_table
 from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming.runner import run_stream
@@ -32,9 +34,7 @@ def stream_ingest_rating_lines(
 
     def write(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(spread(lines), SCHEMAS["ratings"])
-        with good_and_bad(parsed, SCHEMAS["ratings"]) as (good, bad):
-            quarantine.append(bad, batch_id)
-            ratings.append(good, batch_id)
+        write_good_and_bad(parsed, SCHEMAS["ratings"], ratings, quarantine, batch_id=batch_id)
 
     lines = stream_table(spark, data_dir, "rating_lines")
     run_stream(lines, write, f"{output}/checkpoint", interval)
@@ -50,27 +50,27 @@ def stream_ingest_archives(
 ) -> DataFrame:
     """Load ZIP archives as they arrive, and keep a `ledger` of what each one brought.
 
-    Appends to `ratings`, `movies`, `bad_lines` and `damaged_archives`. The ledger is written
-    last, so an archive that it lists has been loaded in full.
+    Appends to `ratings`, `movies`, `bad_rating_lines`, `bad_movie_lines` and `damaged_archives`.
+    The ledger is written last, so an archive that it lists has been loaded in full.
     """
     output = output_folder(spark, output_dir)
     ledger = VersionedTable(spark, f"{output}/ledger", _LEDGER)
 
+    @cache
+    def table(name: str) -> VersionedTable:
+        return VersionedTable(spark, f"{output}/{name}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        def append(name: str, rows: DataFrame) -> DataFrame:
-            return VersionedTable(spark, f"{output}/{name}").append(rows, batch_id)
-
-        with (
-            temporary(archives.unpack(batch, [RATINGS_MEMBER, MOVIES_MEMBER])) as unpacked,
-            archives.parsed_members(unpacked, RATINGS_MEMBER) as (ratings, bad_ratings),
-            archives.parsed_members(unpacked, MOVIES_MEMBER) as (movies, bad_movies),
-        ):
-            append("damaged_archives", archives.damaged_archives(unpacked))
-            written = {
-                "n_ratings": append("ratings", ratings),
-                "n_movies": append("movies", movies),
-                "n_bad_lines": append("bad_lines", bad_ratings.union(bad_movies)),
-            }
+        def load(member: str, good: str, bad: str) -> tuple[DataFrame, DataFrame]:
+            parsed, tables = archives.parsed_members(unpacked, member), (table(good), table(bad))
+            return write_good_and_bad(parsed, SCHEMAS[good], *tables, batch_id=batch_id)
+
+        with temporary(archives.unpack(batch, [RATINGS_MEMBER, MOVIES_MEMBER])) as unpacked:
+            table("damaged_archives").append(archives.damaged_archives(unpacked), batch_id)
+            ratings, bad_ratings = load(RATINGS_MEMBER, "ratings", "bad_rating_lines")
+            movies, bad_movies = load(MOVIES_MEMBER, "movies", "bad_movie_lines")
+            bad_lines = bad_ratings.union(bad_movies)
+            written = {"n_ratings": ratings, "n_movies": movies, "n_bad_lines": bad_lines}
             ledger.append(_ledger_rows(archives.checks(unpacked), written), batch_id)
 
     arriving = stream_table(spark, data_dir, "dataset_archives")

@@ -12,7 +12,7 @@ from tastegrid.sources import archives
 from tastegrid.sources.tables import read_table
 from tastegrid.streaming.ingest import stream_ingest_archives
 from tests.brute_force import table_rows
-from tests.support import deliver, rows_of, written, zipped
+from tests.support import deliver, rows_of, stop_at_call, written, zipped
 
 INTEGER, DECIMAL = r"( *[+-]?\d+ *)", r"( *[+-]?\d+(?:\.\d+)? *)"
 RATING = re.compile(rf"{INTEGER}::{INTEGER}::{DECIMAL}::{INTEGER}(?:::.*)?", re.ASCII | re.DOTALL)
@@ -117,9 +117,17 @@ def test_no_corruption_stops_the_job_or_changes_a_line(spark, tmp_path):
     assert max(line.archive_id for line in lines) < len(flipped)
 
 
+def test_each_member_is_opened_once(monkeypatch):
+    content = zipped({"ratings.dat": b"1::2::3::4\n", "README": b"unwanted"})
+    opened = stop_at_call(monkeypatch, zipfile.ZipFile, "open", None)
+    *blocks, verdict = archives._read_archive(content, ["ratings.dat"], "latin-1", 100)
+    assert [member.filename for _, member in opened] == ["ratings.dat", "README"]
+    assert [block["text"] for block in blocks] == ["1::2::3::4"] and verdict == {"damage": None}
+
+
 def test_a_folder_of_zip_files_is_read_in_path_order(spark, tmp_path):
     (tmp_path / "b.zip").write_bytes(zipped({"set/movies.dat": b"1::Later::x\n"}))
-    (tmp_path / "a.zip").write_bytes(zipped({"movies.dat": b"1::Earlier::x\n2::Only::y\n"}))
+    (tmp_path / "A.ZIP").write_bytes(zipped({"movies.dat": b"1::Earlier::x\n2::Only::y\n"}))
     (tmp_path / "notes.txt").write_text("not an archive")
     catalog = loading.ingest_archive_movies(spark, str(tmp_path))
     assert rows_of(catalog) == [(1, "Later", "x", 2), (2, "Only", "y", 1)]
