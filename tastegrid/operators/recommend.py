@@ -10,11 +10,13 @@ from tastegrid.operators.catalog import movie_labels, with_titles
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import distinct_users
 from tastegrid.operators.skew import top_per_group
-from tastegrid.operators.vector_search import VectorSearch, flatten_matches
+from tastegrid.operators.vector_search import VectorSearch, flatten_matches, search_in_place
 from tastegrid.runtime.staging import materialize
+from tastegrid.sources.versioned import in_order
 
 LIST_LENGTH = 20
 SHELF_LENGTH = 5
+BEST_FIRST = ("-score", "user_id", "position")
 
 # A serving table: one row per user, with the movies best first.
 SERVING_SCHEMA = "user_id bigint, recommendations array<struct<movie_id: bigint, score: double>>"
@@ -65,7 +67,7 @@ def titled_recommendations(
 def best_first(recommendations: DataFrame) -> DataFrame:
     """Order flat recommendations by score across all users."""
     # A sort reads its input twice, once to sample it, and that should not repeat the search.
-    return materialize(recommendations).orderBy(F.desc("score"), "user_id", "position")
+    return in_order(materialize(recommendations), BEST_FIRST)
 
 
 def with_old_positions(renewed: DataFrame, before: DataFrame) -> DataFrame:
@@ -88,8 +90,9 @@ def genre_shelves(model: FactorModel, movies: DataFrame, k: int = SHELF_LENGTH)
 def audiences(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """Every movie's k best users."""
     users = model.users.select(F.col("user_id").alias("id"), "features")
-    lists = VectorSearch(users, Ranking(k), broadcast=False).top_k(model.movies)
-    return flatten_matches(lists, "user_id")
+    movies = model.movies.select(F.col("movie_id").alias("id"), "features")
+    lists = search_in_place(movies, users, k)
+    return flatten_matches(lists.withColumnRenamed("id", "movie_id"), "user_id")
 
 
 def most_liked(ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> list[int]:

@@ -7,6 +7,7 @@ Any other is cut into tiles of bounded size, whose partial lists are then merged
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tastegrid.functions.selection import Ranking, best_matches
 from tastegrid.functions.vectors import at_decimals, to_lists, to_matrix
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime import limits
-from tastegrid.runtime.staging import materialize, spread
+from tastegrid.runtime.staging import materialize, scan_partitions, spread
 
 _MATCHES = "array<struct<id: bigint, score: double>>"
 
@@ -38,6 +39,8 @@ class VectorSearch:
 
     `broadcast=False` skips the size check, for candidates that are known to grow with the data.
     Only then may a query be given once for each of several cells, to get one list from them all.
+
+    As a context manager, a search releases its broadcast. Its lists must be computed by then.
     """
 
     def __init__(self, candidates: DataFrame, ranking: Ranking, *, broadcast: bool = True):
@@ -52,6 +55,13 @@ class VectorSearch:
         if broadcast and _matrix_bytes(candidates) <= limits.BROADCAST_BYTES.get(self._spark):
             self._shared = self._spark.sparkContext.broadcast(_matrices(candidates.toArrow()))
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._shared is not None:
+            self._shared.destroy()
+
     def top_k(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Replace each query's `features` by `matches`, an array of (id, score), best first.
 
@@ -126,6 +136,37 @@ class VectorSearch:
         return queries.join(sets, on, "left")
 
 
+def search_in_place(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The k `matches` by dot product of each query (`id`, `features`) among many candidates.
+
+    If the queries and their lists pass the size check, they are broadcast and the candidates do
+    not move: each partition keeps its k best for every query, and only those lists are shuffled.
+    """
+    spark, ranking = queries.sparkSession, Ranking(k)
+    if k < 1 or _matrix_bytes(queries, extra=3 * k) > limits.BROADCAST_BYTES.get(spark):
+        return VectorSearch(candidates, ranking, broadcast=False).top_k(queries)
+    shared = spark.sparkContext.broadcast(_matrices(queries.toArrow()))
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for askers, vectors in shared.value.values():
+            rows, ids, scores = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
+            for batch in filter(len, batches):
+                new_ids, new_vectors = _matrices(pa.table(batch))[None]
+                new_rows, best, new_scores = best_matches(vectors, new_vectors, ranking)
+                pooled = zip((rows, ids, scores), (new_rows, new_ids[best], new_scores))
+                rows, ids, scores = map(np.concatenate, pooled)
+                order = np.lexsort((ids, -scores, rows))
+                kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+                rows, ids, scores = rows[kept], ids[kept], scores[kept]
+            if len(rows):
+                matches = pa.StructArray.from_arrays([ids, scores], ["id", "score"])
+                matches = to_lists(matches, np.bincount(rows))
+                yield pa.record_batch({"id": askers, "matches": matches})
+
+    lists = candidates.mapInArrow(search_partition, f"id bigint, matches {_MATCHES}")
+    return _merge_lists(lists, ["id"], ranking, min(scan_partitions(candidates), _MERGE_FAN_IN**3))
+
+
 def flatten_matches(lists: DataFrame, id_name: str, score_name: str = "score") -> DataFrame:
     """One row per match, numbered from 1 in `position`."""
     keys = [name for name in lists.columns if name != "matches"]
@@ -137,8 +178,9 @@ def flatten_matches(lists: DataFrame, id_name: str, score_name: str = "score") -
     )
 
 
-def _matrix_bytes(candidates: DataFrame) -> int:
-    return candidates.agg(F.sum(8 * (F.size("features") + 1))).first()[0] or 0
+def _matrix_bytes(vectors: DataFrame, extra: int = 0) -> int:
+    """The memory that ids and vectors take in a task, with `extra` further numbers for each."""
+    return vectors.agg(F.sum(8 * (F.size("features") + 1 + extra))).first()[0] or 0
 
 
 def _slice_of(keys: Sequence[str], n_slices: Column) -> Column:

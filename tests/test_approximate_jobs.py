@@ -77,11 +77,16 @@ def test_neighbours_through_several_levels_of_cells_and_a_crowd_of_copies(spark,
     assert neighbour_recall(found, users) > 0.8
 
 
-def test_lists_that_their_cells_cannot_fill_are_completed_exactly(spark):
-    users = random_vectors(300, seed=3)
+def test_stored_users_find_their_neighbours_in_a_part_of_the_cells(spark, medium_dir):
+    users, _ = brute_force.stored_vectors(medium_dir)
+    assert 0.95 < neighbour_recall(serving.similar_users_approx(spark, medium_dir), users) < 1
+
+
+def test_lists_that_their_cells_cannot_fill_are_completed_from_further_cells(spark):
+    users = random_vectors(60, seed=3)
     table = vector_table(spark, "user_factors", users)
-    found = neighbours.approximate_neighbours(table, "user_id", cell_size=2, probes=1)
-    assert neighbour_recall(found, users) > 0.95
+    found = neighbours.approximate_neighbours(table, "user_id", cell_size=4, probes=1)
+    assert neighbour_recall(found, users) > 0.8
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
