@@ -1,4 +1,7 @@
-"""Jobs that score the ratings with the stored model and judge its predictions and lists."""
+"""Jobs that score the ratings with the stored model and judge its predictions and lists.
+
+Given `model_dir`, they judge the current version of that registry instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,44 +10,54 @@ from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import split
 from tastegrid.operators.recommend import LIST_LENGTH, flatten, recommend
 from tastegrid.sources.models import stored_model
-from tastegrid.sources.tables import read_table, usable_ratings
+from tastegrid.sources.tables import read_table, requested_users, usable_ratings
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Add the stored model's prediction to every ratings row whose user and movie it knows."""
-    return predict(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    return predict(stored_model(spark, data_dir, model_dir), read_table(spark, data_dir, "ratings"))
 
 
-def predict_ratings_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings_keep_cold(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Add the stored model's prediction to every ratings row, as NaN where an id is unknown."""
     ratings = read_table(spark, data_dir, "ratings")
-    return predict(stored_model(spark, data_dir), ratings, cold_start="nan")
+    return predict(stored_model(spark, data_dir, model_dir), ratings, cold_start="nan")
 
 
-def _predictions(spark: SparkSession, data_dir: str, cold_start: str) -> DataFrame:
+def _predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None, cold_start: str
+) -> DataFrame:
     ratings = usable_ratings(spark, data_dir)
-    return predict(stored_model(spark, data_dir), ratings, cold_start=cold_start)
+    return predict(stored_model(spark, data_dir, model_dir), ratings, cold_start=cold_start)
 
 
-def evaluate_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_rmse(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure the stored model's root mean squared error, and how many ratings it can score."""
-    return evaluation.prediction_error(_predictions(spark, data_dir, "null"))
+    return evaluation.prediction_error(_predictions(spark, data_dir, model_dir, "null"))
 
 
-def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_genre(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Show for which genres the stored model predicts well or badly."""
     movies = read_table(spark, data_dir, "movies")
-    return evaluation.error_by_genre(_predictions(spark, data_dir, "drop"), movies)
+    return evaluation.error_by_genre(_predictions(spark, data_dir, model_dir, "drop"), movies)
 
 
-def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_user_activity(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Show how the stored model's reach and error differ between occasional and heavy raters."""
-    return evaluation.error_by_activity(_predictions(spark, data_dir, "null"))
+    return evaluation.error_by_activity(_predictions(spark, data_dir, model_dir, "null"))
 
 
-def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_quantiles_approx(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Estimate the stored model's typical and tail error for each movie."""
-    return evaluation.error_quantiles(_predictions(spark, data_dir, "drop"))
+    return evaluation.error_quantiles(_predictions(spark, data_dir, model_dir, "drop"))
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +65,27 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.mean_baselines(*split(usable_ratings(spark, data_dir)))
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def ranking_metrics(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Judge each user's list of movies not seen in training by what they liked in the test set."""
     train, test = split(usable_ratings(spark, data_dir))
-    return evaluation.ranking_quality(stored_model(spark, data_dir), train, test, k)
+    return evaluation.ranking_quality(stored_model(spark, data_dir, model_dir), train, test, k)
 
 
 def history_vs_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Count how many of a requested user's recommendations they rated or match a liked genre."""
-    model = stored_model(spark, data_dir).for_users(read_table(spark, data_dir, "user_requests"))
+    model = stored_model(spark, data_dir, model_dir).for_users(requested_users(spark, data_dir))
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
     return list_reports.compare_with_history(flatten(recommend(model, k)), ratings, movies)
 
 
-def movie_exposure(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def movie_exposure(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Count how often each movie is recommended, beside how many rated it, to show bias."""
-    model, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
+    model = stored_model(spark, data_dir, model_dir)
+    ratings = read_table(spark, data_dir, "ratings")
     return list_reports.exposure(flatten(recommend(model, k)), model, ratings)

@@ -1,4 +1,8 @@
-"""Jobs that turn the stored model into lists of movies and of users."""
+"""Jobs that turn the stored model into lists of movies and of users.
+
+That is the model in the data folder's factor tables or, given `model_dir`, the current version of
+the registry that a training job has written there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,49 +12,97 @@ from tastegrid.model import FactorModel
 from tastegrid.operators import list_reports, neighbours
 from tastegrid.operators import recommend as lists
 from tastegrid.operators.catalog import with_titles
+from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import access_counts, ratings_of
+from tastegrid.operators.profiles import rating_history
 from tastegrid.operators.recommend import LIST_LENGTH, SERVING_SCHEMA, flatten, recommend
 from tastegrid.operators.segments import segment_users
 from tastegrid.runtime.staging import materialize
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
-from tastegrid.sources.tables import delivered_ratings, read_table
+from tastegrid.sources.tables import delivered_ratings, read_table, requested_users, usable_ratings
 from tastegrid.sources.versioned import VersionedTable, publish
 
+REPORT_ORDER = ("user_id", "section", "position")
+
 
-def _requested_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return stored_model(spark, data_dir).for_users(read_table(spark, data_dir, "user_requests"))
+def _requested_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
+    return stored_model(spark, data_dir, model_dir).for_users(requested_users(spark, data_dir))
 
 
 def recommend_for_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Build a serving table like that of `recommend_all_users`, for the requested users only."""
-    return _publish_lists(_requested_model(spark, data_dir), k, output_folder(spark, output_dir))
+    model = _requested_model(spark, data_dir, model_dir)
+    return _publish_lists(model, k, output_folder(spark, output_dir))
 
 
 def flatten_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Give each requested user's best movies as numbered rows, uncatalogued movies included."""
-    return flatten(recommend(_requested_model(spark, data_dir), k))
+    return flatten(recommend(_requested_model(spark, data_dir, model_dir), k))
 
 
-def recommendation_report(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """List the requested users' best movies with titles and genres, highest scores first."""
-    listed = flatten_recommendations(spark, data_dir, k=k)
-    return lists.best_first(with_titles(listed, read_table(spark, data_dir, "movies")))
+def recommendation_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    user: int | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """List the best movies of the requested users, or of one, with titles and best first."""
+    model, movies = stored_model(spark, data_dir, model_dir), read_table(spark, data_dir, "movies")
+    users = requested_users(spark, data_dir, user)
+    return lists.best_first(lists.titled_recommendations(model, users, movies, k))
+
+
+def user_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    user: int | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Show what the requested users, or one user, rated beside what the model recommends to them.
+
+    The `section` 'history' has their usable ratings, best first and with the model's `score` where
+    it knows both ids. The section 'recommended' has their list.
+    """
+    model, movies = stored_model(spark, data_dir, model_dir), read_table(spark, data_dir, "movies")
+    users = requested_users(spark, data_dir, user)
+    history = rating_history(usable_ratings(spark, data_dir), users, movies)
+    scored = predict(model, history, cold_start="null").withColumnRenamed("prediction", "score")
+    listed = lists.titled_recommendations(model, users, movies, k)
+    sections = scored.withColumn("section", F.lit("history")).unionByName(
+        listed.withColumn("section", F.lit("recommended")), allowMissingColumns=True
+    )
+    return sections.select(*REPORT_ORDER, "movie_id", "rating", "score", "title", "genre")
 
 
 def recommend_all_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Build the serving table, with one array of best movies for every user of the model.
 
     Writes `recommendations`, which a rerun replaces. Returns each list's ids as text, with its
     first and last score.
     """
-    return _publish_lists(stored_model(spark, data_dir), k, output_folder(spark, output_dir))
+    model = stored_model(spark, data_dir, model_dir)
+    return _publish_lists(model, k, output_folder(spark, output_dir))
 
 
 def _publish_lists(model: FactorModel, k: int, output: str) -> DataFrame:
@@ -65,28 +117,30 @@ def _publish_lists(model: FactorModel, k: int, output: str) -> DataFrame:
 
 
 def recommend_all_users_approx(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Give every user nearly their best movies while scoring only a shortlist of the catalog."""
-    return neighbours.approximate_recommendations(stored_model(spark, data_dir), k)
+    return neighbours.approximate_recommendations(stored_model(spark, data_dir, model_dir), k)
 
 
-def recommend_unseen(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_unseen(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Give each requested user the best catalogued movies for which they have no ratings row."""
     movies = read_table(spark, data_dir, "movies")
     requests = read_table(spark, data_dir, "user_requests")
     seen = ratings_of(read_table(spark, data_dir, "ratings"), requests)
-    model = _requested_model(spark, data_dir).for_movies(movies)
+    model = _requested_model(spark, data_dir, model_dir).for_movies(movies)
     return with_titles(flatten(recommend(model, k, seen=seen)), movies).drop("genre")
 
 
 def recommend_with_fallback(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Serve every requested user: from the model if it knows them, else the most liked movies."""
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
     return lists.recommend_or_fall_back(
-        stored_model(spark, data_dir).for_movies(movies),
+        stored_model(spark, data_dir, model_dir).for_movies(movies),
         read_table(spark, data_dir, "user_requests"),
         lists.most_liked(ratings, movies, k),
         k,
@@ -94,30 +148,38 @@ def recommend_with_fallback(
 
 
 def recommend_by_genre(
-    spark: SparkSession, data_dir: str, *, k: int = lists.SHELF_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = lists.SHELF_LENGTH
 ) -> DataFrame:
     """Fill a shelf for each genre with each requested user's best movies of that genre."""
     movies = read_table(spark, data_dir, "movies")
-    return lists.genre_shelves(_requested_model(spark, data_dir), movies, k)
+    return lists.genre_shelves(_requested_model(spark, data_dir, model_dir), movies, k)
 
 
-def rank_accessed_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def rank_accessed_movies(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Remind users of the best movies that they opened but never rated."""
     opened = materialize(access_counts(read_table(spark, data_dir, "movie_accesses")))
     ratings = read_table(spark, data_dir, "ratings")
-    ranked = lists.rank_unrated(stored_model(spark, data_dir), opened, ratings, k)
+    ranked = lists.rank_unrated(stored_model(spark, data_dir, model_dir), opened, ratings, k)
     return ranked.select("user_id", "position", "movie_id", "score", "n_accesses")
 
 
 def refresh_unseen_lists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Renew the lists of unseen movies for only those users who have newly delivered ratings.
 
     The first run builds the serving table `unseen_lists` for all users from the rating history.
-    Returns the renewed lists, with each movie's `old_position` in the table before.
+    Returns the renewed lists, with each movie's `old_position` on the list from the history alone.
     """
-    model, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
+    model = stored_model(spark, data_dir, model_dir)
+    ratings = read_table(spark, data_dir, "ratings")
     path = f"{output_folder(spark, output_dir)}/unseen_lists"
     table = VersionedTable(spark, path, SERVING_SCHEMA, key=["user_id"])
     if not table.exists():
@@ -125,38 +187,47 @@ def refresh_unseen_lists(
 
     delivered = materialize(delivered_ratings(spark, data_dir).select(PAIR))
     affected = model.for_users(delivered)
-    seen = ratings_of(ratings.select(PAIR), delivered).union(delivered)
-    before = table.read().join(affected.users, "user_id", "left_semi")
+    rated = materialize(ratings_of(ratings.select(PAIR), delivered))
+    before, after = (recommend(affected, k, seen=seen) for seen in (rated, rated.union(delivered)))
     # A user who has now seen every movie gets a row without a list, which replaces the old one.
-    users = affected.users.select("user_id")
-    renewed = table.upsert(users.join(recommend(affected, k, seen=seen), "user_id", "left"))
+    renewed = table.upsert(affected.users.select("user_id").join(after, "user_id", "left"))
     return lists.with_old_positions(renewed, before)
 
 
 def explain_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Give each recommendation a reason: the most similar other movie that the user liked."""
-    model, ratings = _requested_model(spark, data_dir), read_table(spark, data_dir, "ratings")
+    model = _requested_model(spark, data_dir, model_dir)
+    ratings = read_table(spark, data_dir, "ratings")
     return list_reports.with_reasons(flatten(recommend(model, k)), model, ratings)
 
 
-def audience_for_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def audience_for_movies(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Find the users most likely to enjoy each movie."""
-    return lists.audiences(stored_model(spark, data_dir), k)
+    return lists.audiences(stored_model(spark, data_dir, model_dir), k)
 
 
-def similar_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def similar_movies(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """List for every movie the movies whose vectors point most nearly the same way."""
-    return neighbours.exact_neighbours(read_table(spark, data_dir, "movie_factors"), "movie_id", k)
+    movies = stored_model(spark, data_dir, model_dir).movies
+    return neighbours.exact_neighbours(movies, "movie_id", k)
 
 
-def similar_users_approx(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def similar_users_approx(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Find for every user others of nearly the closest taste, for lookalike audiences."""
-    users = read_table(spark, data_dir, "user_factors")
+    users = stored_model(spark, data_dir, model_dir).users
     return neighbours.approximate_neighbours(users, "user_id", k)
 
 
-def user_segments(spark: SparkSession, data_dir: str, *, segments: int = 8) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, segments: int = 8
+) -> DataFrame:
     """Group the stored model's users into segments of similar taste."""
-    return segment_users(read_table(spark, data_dir, "user_factors"), segments)
+    return segment_users(stored_model(spark, data_dir, model_dir).users, segments)

@@ -10,6 +10,7 @@ from tastegrid.operators.merge import CURRENT_RATING
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.operators.skew import lookup, top_per_group
+from tastegrid.runtime.staging import pruned
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import SCHEMAS, read_table, stream_table
@@ -75,13 +76,14 @@ def stream_daily_rmse(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Watch the stored model age: its error, and the share it cannot score, for each UTC day.
 
     `daily_errors` holds each day's sums, so a late rating corrects the day it belongs to.
     """
-    output, model = output_folder(spark, output_dir), stored_model(spark, data_dir)
+    output, model = output_folder(spark, output_dir), stored_model(spark, data_dir, model_dir)
     table = _running_totals(spark, f"{output}/daily_errors", _DAILY_ERRORS, ["rating_day"])
 
     def write(ratings: DataFrame, batch_id: int) -> None:
@@ -124,7 +126,7 @@ def stream_trending_movies(
 
     def write(visits: DataFrame, batch_id: int) -> None:
         added = counts.upsert(visits.select(week, "movie_id", F.lit(1).alias("n_users")), batch_id)
-        listed = counts.read().join(movies.select("movie_id", "title"), "movie_id")
+        listed = pruned(counts.read(), added, week).join(movies.drop("genre"), "movie_id")
         touched = lookup(listed, added.select(week).distinct(), week, "left_semi")
         best = top_per_group(touched, [week], [F.desc("n_users"), "movie_id"], k)
         charts.upsert(best.select(week, "position", "movie_id", "n_users", "title"), batch_id)

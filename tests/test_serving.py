@@ -53,9 +53,9 @@ def test_a_rerun_replaces_the_serving_table(spark, tiny_dir, tmp_path):
 def test_a_refresh_writes_only_the_affected_users(spark, tiny_dir, tmp_path):
     lines = [(1, 1, "3::20::1::1"), (1, 2, "1::30::1::1")]
     deliver(tiny_dir, user_factors=[(3, [0, 1])], rating_lines=lines)
-    for old_position in (2, 1):
+    for _ in range(2):
         renewed = serving.refresh_unseen_lists(spark, tiny_dir, tmp_path)
-        assert rows_of(renewed) == [(3, 1, 30, 0.0, old_position)]
+        assert rows_of(renewed) == [(3, 1, 30, 0.0, 2)]
         table = written(spark, tmp_path, "unseen_lists")
         assert rows_of(table) == [(1, None), (2, [(10, 4.0)]), (3, [(30, 0.0)])]
     changes = spark.read.parquet(f"{tmp_path}/unseen_lists/*-changes-*")
@@ -74,6 +74,7 @@ def test_merging_twice_changes_nothing(spark, odd_dir, tmp_path, job, table, qua
     assert rows_of(written(spark, tmp_path, table)) == merged
     again = job(spark, odd_dir, tmp_path)
     assert again.where("outcome = 'inserted'").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/{table}/0000000002-changes-*").count() == 0
     assert rows_of(written(spark, tmp_path, table)) == rows_of(again.drop("outcome")) == merged
     bad = parser(spark, odd_dir).where("NOT is_good").select("file_id", "line_no")
     assert rows_of(written(spark, tmp_path, quarantine).drop("line_text")) == rows_of(bad)
