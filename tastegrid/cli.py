@@ -4,17 +4,36 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.plans import end_to_end, evaluation, loading, preparation, serving, training
-from tastegrid.sources.versioned import publish
+from tastegrid.operators.profiles import HISTORY_ORDER
+from tastegrid.operators.recommend import BEST_FIRST
+from tastegrid.plans import (
+    end_to_end,
+    evaluation,
+    loading,
+    preparation,
+    serving,
+    training,
+    updating,
+)
+from tastegrid.sources.versioned import in_order, publish
 from tastegrid.streaming import aggregates, ingest, retraining
 from tastegrid.streaming import serving as live_serving
 
-_BATCH_MODULES = (end_to_end, loading, preparation, training, evaluation, serving)
+_BATCH_MODULES = (end_to_end, loading, preparation, training, updating, evaluation, serving)
 _STREAM_MODULES = (ingest, aggregates, live_serving, retraining)
 
+# The reports whose order is part of their result.
+_ORDERS = {
+    preparation.user_history: HISTORY_ORDER,
+    serving.recommendation_report: BEST_FIRST,
+    serving.user_report: serving.REPORT_ORDER,
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
@@ -38,28 +57,46 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input", help="the folder with the job's input")
         command.add_argument("--output", help="write the job's tables, or else its `result`, here")
-        for option, default in (job.__kwdefaults__ or {}).items():
-            kind = {"type": str if default is None else type(default)}
-            if isinstance(default, bool):
-                kind = {"action": argparse.BooleanOptionalAction}
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+        _add_options(command, job.__kwdefaults__ or {}, get_type_hints(job))
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, defaults: dict, hints: dict) -> None:
+    """Add a flag for each parameter, and for each field of one that is a group of options."""
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            _add_options(command, asdict(default), get_type_hints(hints[name]))
+            continue
+        kind = {"type": next(iter(get_args(hints[name])), hints[name])}
+        if isinstance(default, bool):
+            kind = {"action": argparse.BooleanOptionalAction}
+        elif isinstance(default, tuple):
+            kind["nargs"] = "+"
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+
+
+def _chosen(defaults: dict, given: dict) -> dict:
+    """The arguments that the flags of `_add_options` stand for."""
+    return {
+        name: replace(old, **_chosen(asdict(old), given)) if is_dataclass(old) else given[name]
+        for name, old in defaults.items()
+    }
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
-    name, data_dir, output = options.pop("job"), options.pop("input"), options.pop("output")
-    job = jobs()[name]
+    given = build_parser().parse_args(argv)
+    job = jobs()[given.job]
+    options = _chosen(job.__kwdefaults__ or {}, vars(given))
     writes_tables = "output_dir" in inspect.signature(job).parameters
     if writes_tables:
-        options["output_dir"] = output
+        options["output_dir"] = given.output
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tastegrid {name}").getOrCreate()
-    result = job(spark, data_dir, **options)
-    if output and not writes_tables:
-        result = publish(result, f"{output}/result")
-    result.show(truncate=60)
+    spark = SparkSession.builder.appName(f"tastegrid {given.job}").getOrCreate()
+    result, order = job(spark, given.input, **options), _ORDERS.get(job, ())
+    if given.output and not writes_tables:
+        result = publish(result, f"{given.output}/result", order)
+    in_order(result, order).show(truncate=60)

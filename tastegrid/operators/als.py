@@ -1,32 +1,31 @@
-"""Matrix factorization by alternating least squares, for 64-bit ids, hot keys and any size.
+"""Matrix factorization by alternating least squares, for 64-bit ids and hot keys.
 
-MLlib does the fitting wherever it can. It takes 32-bit ids and keeps all ratings of an id in one
-task, so ids are replaced by dense indexes, and an id with more ratings than fit in a block trains
-under several. The last sweep is then computed from pre-aggregated sums, which gives that id one
-exact vector. Such sweeps are slower but have no size limit, and so they also do all the work for
-inputs beyond MLlib's reach.
+MLlib runs every sweep, at any size. It takes 32-bit ids and keeps all ratings of an id in one
+task, so it is given dense indexes of shards, of which an id has one per `shard_ratings` ratings.
+Afterwards the shards of an id are replaced by the one vector that fits all its ratings best.
 """
 
 import math
 import threading
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.model import FactorModel
+from tastegrid.model import FactorModel, overlaid
+from tastegrid.operators import least_squares
 from tastegrid.operators.indexing import SIDES, ShardedIndex
-from tastegrid.operators.least_squares import REG_PARAM
-from tastegrid.operators.sweeps import PinnedRatings, als_sweep, pinned
+from tastegrid.operators.preparation import ratings_of
+from tastegrid.operators.skew import lookup
 from tastegrid.runtime import limits, storage
-from tastegrid.runtime.staging import materialize, small_table
+from tastegrid.runtime.staging import fingerprint, materialize, small_table
 from tastegrid.sources.models import ModelRegistry
 
-# An input of less than a few full blocks is cut into smaller ones to keep the cores busy. Every
-# block adds shuffle traffic, so models that are fitted side by side share that number.
+# An input of less than a few full blocks is cut into smaller ones to keep the cores busy.
 _MIN_BLOCK_RATINGS = 50_000
 _BLOCKS_FOR_SMALL_INPUTS = 8
 
@@ -35,7 +34,7 @@ _MAX_SWEEPS_PER_CHECKPOINT = 14
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """What to fit.
+    """What to fit. These settings and the ratings decide the vectors, and nothing else does.
 
     Attributes:
         max_iter: Number of sweeps.
@@ -48,150 +47,148 @@ class AlsSettings:
             ratings, and not from the cluster, because the random start depends on them.
         movie_blocks: The same for the movie vectors.
         seed: Seed of the random start.
+        shard_ratings: About the most ratings that one task holds for one id, and the default size
+            of a block. An id with more is swept as several shards, each a random part of its
+            ratings with a vector of its own, and is solved as one at the end.
     """
 
     max_iter: int = 10
     rank: int = 10
-    reg_param: float = REG_PARAM
+    reg_param: float = least_squares.REG_PARAM
     nonnegative: bool = True
     implicit: bool = False
     alpha: float = 1.0
     user_blocks: int | None = None
     movie_blocks: int | None = None
     seed: int = 12345
+    shard_ratings: int = 4_000_000
 
     def __post_init__(self):
-        if self.max_iter < 1 or self.rank < 1 or self.reg_param <= 0 or self.alpha < 0:
-            raise ValueError(f"sweeps, rank and penalty must be positive, alpha at least 0: {self}")
+        if min(self.max_iter, self.rank, self.reg_param, self.shard_ratings) <= 0 or self.alpha < 0:
+            raise ValueError(f"sizes and the penalty must be positive, alpha at least 0: {self}")
+
+    def blocks(self, n_ratings: int) -> tuple[int, int]:
+        """The user and movie blocks for so many ratings."""
+        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), _BLOCKS_FOR_SMALL_INPUTS)
+        default = max(few, math.ceil(n_ratings / self.shard_ratings), 1)
+        return self.user_blocks or default, self.movie_blocks or default
 
 
 class AlsTrainer:
-    """Ratings prepared once, so that many models can be fitted to them or to parts of them.
+    """Ratings indexed and written once, so that many models can be fitted to them or to parts.
 
-    Get one from `als_trainer`. Several threads may fit at the same time.
+    In `ratings` and in fitted models, dense indexes of the same order stand in for the ids. So a
+    model can be judged as it is, and only one that is kept needs `with_ids`. Get a trainer from
+    `als_trainer`. Several threads may fit at the same time.
     """
 
-    def __init__(self, ratings: DataFrame, resources: ExitStack):
+    def __init__(self, ratings: DataFrame, shard_ratings: int, folder: str):
         self.spark = ratings.sparkSession
-        self._resources = resources
-        self._folder = resources.enter_context(storage.scratch_folder(self.spark))
-        self._block_ratings = limits.BLOCK_RATINGS.get(self.spark)
+        self.folder = folder
+        self._shard_ratings = shard_ratings
+        self._index = ShardedIndex(ratings, shard_ratings, folder)
+        indexed = self._index.indexed_ratings()
+        self.ratings = materialize(indexed.withColumn("rating", _checked_rating()), folder)
         self._lock = threading.Lock()
-        self._layouts: dict[str, PinnedRatings] = {}
-        self._runs: dict[tuple[AlsSettings, str], tuple[int, DataFrame]] = {}
-
-        self.ratings = materialize(ratings, self._folder)
-        self._index = None
-        if self.ratings.count() <= limits.MLLIB_RATINGS.get(self.spark):
-            self._index = ShardedIndex(self.ratings, self._block_ratings, self._folder)
-            self.ratings = materialize(self._index.indexed_ratings(), self._folder)
-
-    def fit(
-        self, settings: AlsSettings, where: Column | None = None, *, one_of: int = 1
-    ) -> FactorModel:
-        """Fit the ratings that meet a condition, as `one_of` so many models fitted side by side.
-
-        The model reads from the trainer's working tables. Save or materialize it to keep it.
-        """
-        rows = self.ratings if where is None else self.ratings.where(where)
-        n_ratings = rows.count()
-        if n_ratings == 0:
+        self._counts: dict[str, int] = {}
+
+    def fit(self, settings: AlsSettings, where: str = "true") -> FactorModel:
+        """Fit the ratings that meet a SQL condition. The model lasts as long as the trainer."""
+        if settings.shard_ratings != self._shard_ratings:
+            raise ValueError(f"this trainer's shards hold {self._shard_ratings} ratings")
+        if not (n_ratings := self._count(where)):
             schemas = (f"{side}_id bigint, features array<float>" for side in SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
-        if self._index is None:
-            return self._fit_by_sweeps(rows, settings, str(where))
-        blocks = self._blocks(n_ratings, one_of)
-        if not self._index.has_shards:
-            return self._fit_with_mllib(rows, settings, settings.max_iter, blocks)
-        sharded = self._fit_with_mllib(rows, settings, settings.max_iter - 1, blocks)
-        users = _mean_of_shards(sharded.users, settings.rank)
-        last = _sweep(self._pinned(rows, str(where)), users, settings, 1, self._folder)
-        return last.in_single_precision()
-
-    def _fit_by_sweeps(self, rows: DataFrame, settings: AlsSettings, subset: str) -> FactorModel:
-        """Fit without MLlib, going on from an earlier fit that differs only in being shorter."""
-        run = replace(settings, max_iter=1), subset
-        finished, users = self._runs.get(run, (0, None))
-        if not 0 < finished < settings.max_iter:
-            finished, users = 0, _random_users(rows, settings)
-        placed = self._pinned(rows, subset)
-        model = _sweep(placed, users, settings, settings.max_iter - finished, self._folder)
-        self._runs[run] = settings.max_iter, model.users
-        return model.in_single_precision()
-
-    def _pinned(self, rows: DataFrame, subset: str) -> PinnedRatings:
-        """One layout for all fits on the same subset of the ratings."""
-        with self._lock:
-            if subset not in self._layouts:
-                self._layouts[subset] = self._resources.enter_context(pinned(rows))
-            return self._layouts[subset]
-
-    def _blocks(self, n_ratings: int, n_models: int) -> int:
-        share = max(math.ceil(_BLOCKS_FOR_SMALL_INPUTS / n_models), 2)
-        few = min(math.ceil(n_ratings / _MIN_BLOCK_RATINGS), share)
-        return max(few, math.ceil(n_ratings / self._block_ratings))
-
-    def _fit_with_mllib(
-        self, rows: DataFrame, settings: AlsSettings, sweeps: int, blocks: int
-    ) -> FactorModel:
+
+        rows, (user_blocks, movie_blocks) = self.ratings.where(where), settings.blocks(n_ratings)
         fitted = ALS(
-            userCol="user_index",
-            itemCol="movie_index",
+            userCol="user_shard",
+            itemCol="movie_shard",
             ratingCol="rating",
-            maxIter=sweeps,
+            maxIter=settings.max_iter,
             rank=settings.rank,
             regParam=settings.reg_param,
             nonnegative=settings.nonnegative,
             implicitPrefs=settings.implicit,
             alpha=settings.alpha,
-            numUserBlocks=settings.user_blocks or blocks,
-            numItemBlocks=settings.movie_blocks or blocks,
+            numUserBlocks=user_blocks,
+            numItemBlocks=movie_blocks,
             # A checkpoint frees the shuffle files before it, so a short fit takes one at its end.
-            checkpointInterval=min(max(sweeps - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT),
+            checkpointInterval=min(max(settings.max_iter - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT),
             seed=settings.seed,
         ).fit(rows)
-        users = self._index.with_ids(fitted.userFactors, "user")
-        return FactorModel(users, self._index.with_ids(fitted.itemFactors, "movie"), settings.rank)
-
-
-def _random_users(rows: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Vectors of about unit length that depend only on the seed and the user."""
-    scale = math.sqrt(3 / settings.rank) / 2**63
-    draws = [F.xxhash64(F.lit([settings.seed, i]), "user_id") * scale for i in range(settings.rank)]
-    return rows.select("user_id").distinct().withColumn("features", F.array(draws))
+        users = fitted.userFactors.selectExpr("bigint(id) AS user_id", "features")
+        movies = fitted.itemFactors.selectExpr("bigint(id) AS movie_id", "features")
+        return self._reunited(FactorModel(users, movies, settings.rank), rows, settings)
 
+    def with_ids(self, model: FactorModel) -> FactorModel:
+        """A fitted model under the original ids."""
+        users = self._index.with_ids(model.users, "user")
+        return FactorModel(users, self._index.with_ids(model.movies, "movie"), model.rank)
 
-def _mean_of_shards(users: DataFrame, rank: int) -> DataFrame:
-    entries = [F.avg(F.col("features")[i]) for i in range(rank)]
-    return users.groupBy("user_id").agg(F.array(entries).alias("features"))
+    def fits_at_once(self, settings: AlsSettings) -> int:
+        """How many fits it takes to keep the cores busy. One block is one task at a time."""
+        tasks = 4 * self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(tasks / min(settings.blocks(self._count("true"))))
+        return min(needed, limits.CONCURRENT_FITS.get(self.spark))
 
+    def fingerprint(self, settings: object) -> str:
+        return fingerprint(self.ratings, (self._index.fingerprint(), settings))
 
-def _sweep(
-    ratings: PinnedRatings, users: DataFrame, settings: AlsSettings, times: int, folder: str
-) -> FactorModel:
-    """Sweep several times into a folder. Each earlier result is removed once it has been used."""
-    with storage.scratch_folder(users.sparkSession) as earlier:
-        if times > 1:
-            users = _sweep(ratings, users, settings, times - 1, earlier).users
-        return als_sweep(
-            ratings,
-            users,
-            settings.rank,
-            lambda _, solved: materialize(solved, folder),
-            reg_param=settings.reg_param,
-            nonnegative=settings.nonnegative,
-            alpha=settings.alpha if settings.implicit else None,
-        )
+    def _count(self, where: str) -> int:
+        with self._lock:
+            if where not in self._counts:
+                self._counts[where] = self.ratings.where(where).count()
+            return self._counts[where]
+
+    def _reunited(self, shards: FactorModel, rows: DataFrame, settings: AlsSettings) -> FactorModel:
+        """Solve each split id as one, and anew the ids whose ratings that touches."""
+        if not self._index.n_split_ids:
+            return shards
+
+        def rated_by(ids: DataFrame) -> DataFrame:
+            return lookup(rows, materialize(ids.distinct(), self.folder), *ids.columns, "left_semi")
+
+        def solved(key: str, rated: DataFrame, held: DataFrame, before: DataFrame) -> DataFrame:
+            new = least_squares.solve_side(
+                rated,
+                key,
+                held,
+                settings.rank,
+                reg_param=settings.reg_param,
+                nonnegative=settings.nonnegative,
+                alpha=settings.alpha if settings.implicit else None,
+            )
+            of_ids = before.join(rows.select(key).distinct(), key, "left_semi")
+            return materialize(overlaid(of_ids, materialize(new, self.folder), key), self.folder)
+
+        split_users, split_movies = map(self._index.split_ids, SIDES)
+        touched = rated_by(split_users)
+        by_shard = touched.withColumn("movie_id", F.col("movie_shard").cast("bigint"))
+        users = solved("user_id", by_shard, shards.movies, shards.users)
+        touched = rated_by(split_movies.union(touched.select("movie_id")))
+        movies = solved("movie_id", touched, users, shards.movies)
+        touched = rated_by(split_users.union(touched.select("user_id")))
+        return FactorModel(solved("user_id", touched, movies, users), movies, settings.rank)
+
+
+def _checked_rating() -> Column:
+    """MLlib trains in 32-bit floats, where one infinite rating would ruin many vectors."""
+    complaint = F.format_string("the rating %s is beyond the range of 32-bit floats", "rating")
+    is_too_large = F.abs("rating") > float(np.finfo(np.float32).max)
+    return F.when(is_too_large, F.raise_error(complaint)).otherwise(F.col("rating"))
 
 
 @contextmanager
-def als_trainer(ratings: DataFrame) -> Iterator[AlsTrainer]:
-    """A trainer for usable ratings, whose working tables last as long as the block.
+def als_trainer(
+    ratings: DataFrame, settings: AlsSettings = AlsSettings()
+) -> Iterator[AlsTrainer]:
+    """A trainer for usable ratings, sharded as the settings say, for the length of a block.
 
     Further columns are kept in `trainer.ratings`, for `fit` to select rows by.
     """
-    with ExitStack() as resources:
-        yield AlsTrainer(ratings, resources)
+    with storage.scratch_folder(ratings.sparkSession) as folder:
+        yield AlsTrainer(ratings, settings.shard_ratings, folder)
 
 
 def fit_als(
@@ -208,19 +205,16 @@ def fit_als(
         F.col(movie_col).cast("bigint").alias("movie_id"),
         F.col(rating_col).cast("double").alias("rating"),
     )
-    with als_trainer(rows) as trainer:
-        return trainer.fit(settings).materialized()
+    with als_trainer(rows, settings) as trainer:
+        return trainer.with_ids(trainer.fit(settings)).materialized()
 
 
 def fit_and_save(
-    ratings: DataFrame,
-    registry: ModelRegistry,
-    settings: AlsSettings = AlsSettings(),
-    version: int | None = None,
+    ratings: DataFrame, registry: ModelRegistry, settings: AlsSettings = AlsSettings(), **details
 ) -> int:
     """Fit one model straight into a registry, with its settings, and return its version."""
-    with als_trainer(ratings.select("user_id", "movie_id", "rating")) as trainer:
-        return registry.save(trainer.fit(settings), asdict(settings), version)
+    with als_trainer(ratings.select("user_id", "movie_id", "rating"), settings) as trainer:
+        return registry.save(trainer.with_ids(trainer.fit(settings)), asdict(settings) | details)
 
 
 def as_feedback(counts: DataFrame) -> DataFrame:

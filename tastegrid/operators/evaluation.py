@@ -14,8 +14,10 @@ from tastegrid.functions.columns import PAIR, is_liked, rmse, squared_error
 from tastegrid.model import FactorModel
 from tastegrid.operators.catalog import movie_labels
 from tastegrid.operators.prediction import predict
-from tastegrid.operators.recommend import LIST_LENGTH, top_movies
+from tastegrid.operators.preparation import distinct_users, ratings_of
+from tastegrid.operators.recommend import LIST_LENGTH, movie_search, top_movies
 from tastegrid.operators.skew import lookup
+from tastegrid.operators.vector_search import flatten_matches
 from tastegrid.runtime.staging import materialize, small_table
 
 
@@ -174,6 +176,37 @@ def list_positions(
     return lookup(wanted, every_user, "user_id").select(*PAIR, position.alias("position"))
 
 
+class RecallTest:
+    """Held-out pairs that models should find, prepared once for any number of models.
+
+    Only the `n_pairs` pairs whose user and movie both occur in training count. A pair is found if
+    its movie is among the user's k best outside that user's training pairs.
+    """
+
+    def __init__(
+        self, train: DataFrame, held_out: DataFrame, folder: str | None = None, k: int = LIST_LENGTH
+    ):
+        wanted = held_out.select(PAIR)
+        for key in PAIR:
+            trained = train.select(key).distinct()
+            wanted = lookup(wanted, trained, key, "left_semi", skewed_like=held_out)
+        self._wanted = materialize(wanted, folder)
+        self._users = materialize(distinct_users(self._wanted), folder)
+        seen = ratings_of(train, self._users).select("user_id", F.col("movie_id").alias("id"))
+        self._seen = materialize(seen, folder)
+        self._k = k
+        self.n_pairs = self._wanted.count()
+
+    def of(self, model: FactorModel) -> tuple[int, float | None]:
+        """`n_pairs`, and the share of them that a model of the training pairs finds."""
+        if not self.n_pairs:
+            return 0, None
+        with movie_search(model, self._k) as search:
+            lists = search.top_k(model.users.join(self._users, "user_id", "left_semi"), self._seen)
+            found = flatten_matches(lists, "movie_id").join(self._wanted, PAIR).count()
+        return self.n_pairs, found / self.n_pairs
+
+
 def ranking_quality(
     model: FactorModel, train: DataFrame, test: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

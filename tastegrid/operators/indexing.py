@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.skew import Salting, number_rows
-from tastegrid.runtime.staging import materialize
+from tastegrid.operators.skew import lookup, number_rows
+from tastegrid.runtime.staging import cached, fingerprint, materialize, shuffle_partitions
 
 SIDES = ("user", "movie")
 
+_COPIES_PER_RUN = 10_000
+
 
 def ids_by_side(rows: DataFrame) -> DataFrame:
     """Each row's non-null ids as two rows of `side` ('user' or 'movie') and `id`."""
@@ -27,43 +29,66 @@ def with_dense_ids(ids: DataFrame) -> DataFrame:
 
 
 class ShardedIndex:
-    """Indexes for the ids of stored ratings, none of which stands for far more than `max_ratings`.
+    """Indexes for the ids of some ratings, and for their shards of about `shard_ratings` at most.
 
-    An id with more ratings gets several indexes, and its ratings are dealt out among them.
+    The indexes of ids keep their order. An id's first shard has the id's index, and further
+    shards are numbered after all ids. A rating's shard follows from exact counts and the row's
+    content, and copies of one row are dealt out in turn, so the layout of the input has no say.
     """
 
-    def __init__(self, ratings: DataFrame, max_ratings: int, folder: str):
+    def __init__(self, ratings: DataFrame, shard_ratings: int, folder: str):
         self._ratings = ratings
-        self._saltings = {side: Salting(ratings, f"{side}_id", max_ratings) for side in SIDES}
-        user_shards, movie_shards = map(self._shards, SIDES)
-        self._table = materialize(with_dense_ids(user_shards.union(movie_shards)), folder)
-
-    @property
-    def has_shards(self) -> bool:
-        return any(salting.is_needed for salting in self._saltings.values())
+        n_shards = F.ceil(F.count("*") / shard_ratings).alias("n_shards")
+        ids = ids_by_side(ratings).groupBy("side", "id").agg(n_shards)
+        shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+        with cached(ids.select("side", shard, "id", "n_shards")) as shards:
+            self._table = materialize(with_dense_ids(shards), folder)
+        self._split = materialize(self._table.where("shard = 0 AND n_shards > 1"), folder)
+        self.n_split_ids = self._split.count()
 
     def indexed_ratings(self) -> DataFrame:
-        """The ratings, with `user_index` and `movie_index` added."""
-        rows = self._ratings
-        for salting in self._saltings.values():
-            rows = salting.scatter(rows, in_stored_order=True)
-        for side, salting in self._saltings.items():
-            rows = rows.join(self._of_side(side), salting.columns)
-        return rows.select(*self._ratings.columns, "user_index", "movie_index")
-
-    def with_ids(self, factors: DataFrame, side: str) -> DataFrame:
+        """The ratings with indexes in place of ids, and with `user_shard` and `movie_shard`."""
+        columns, rows = self._ratings.columns, self._ratings
+        for side in SIDES:
+            split = _of(self._split, side).select("id", F.struct("n_shards", "dense_id"))
+            rows = lookup(rows, split.toDF(f"{side}_id", f"_{side}"), f"{side}_id", "left")
+        is_whole = F.isnull("_user") & F.isnull("_movie")
+        dealt = _copies(rows.where(~is_whole))
+        rows = rows.where(is_whole).withColumn("_copy", F.lit(0)).union(dealt)
+
+        indexes = {}
+        for side in SIDES:
+            turn = F.shiftrightunsigned(F.xxhash64(F.lit(side), *columns), 2) + F.col("_copy")
+            shard = F.coalesce(turn % F.col(f"_{side}.n_shards"), F.lit(0))
+            place = [f"{side}_id", f"_{side}_turn"]
+            shards = _of(self._table, side).select("id", "shard", "dense_id")
+            shards = shards.toDF(*place, f"{side}_shard")
+            rows = rows.withColumn(place[1], shard).join(shards, place)
+            indexes[f"{side}_id"] = F.coalesce(f"_{side}.dense_id", f"{side}_shard").cast("bigint")
+        return rows.withColumns(indexes).select(*columns, "user_shard", "movie_shard")
+
+    def split_ids(self, side: str) -> DataFrame:
+        """The indexes of one side's ids that have several shards."""
+        return _of(self._split, side).select(F.col("dense_id").cast("bigint").alias(f"{side}_id"))
+
+    def with_ids(self, vectors: DataFrame, side: str) -> DataFrame:
         """Turn one side's (index, `features`) back into rows under the original ids."""
-        indexed = factors.toDF(f"{side}_index", "features")
-        return indexed.join(self._of_side(side), f"{side}_index").select(f"{side}_id", "features")
-
-    def _shards(self, side: str) -> DataFrame:
-        salting = self._saltings[side]
-        shards = salting.replicate(self._ratings.select(salting.key).distinct())
-        shard = F.col(salting.columns[1]) if salting.is_needed else F.lit(0)
-        return shards.select(F.lit(side), salting.key, shard).toDF("side", "id", "shard")
-
-    def _of_side(self, side: str) -> DataFrame:
-        columns = self._saltings[side].columns
-        shard = [F.col(stored).alias(name) for stored, name in zip(("id", "shard"), columns)]
-        index = F.col("dense_id").alias(f"{side}_index")
-        return self._table.where(F.col("side") == side).select(*shard, index)
+        joined = vectors.toDF("dense_id", "features").join(_of(self._table, side), "dense_id")
+        return joined.select(F.col("id").alias(f"{side}_id"), "features")
+
+    def fingerprint(self) -> str:
+        return fingerprint(self._table)
+
+
+def _of(table: DataFrame, side: str) -> DataFrame:
+    return table.where(F.col("side") == side)
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """Number the copies of each row from 0 in `_copy`. Many copies are shared among tasks."""
+    last = F.col("_n_copies") - 1
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_n_copies"))
+    runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    run = F.sequence("_run", F.least(F.col("_run") + _COPIES_PER_RUN - 1, last))
+    spread_runs = runs.repartition(shuffle_partitions(rows), *runs.columns)
+    return spread_runs.select(*rows.columns, F.explode(run).alias("_copy"))

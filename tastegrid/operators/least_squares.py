@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.columns import PAIR
 from tastegrid.functions.nnls import solve_nonnegative
 from tastegrid.functions.vectors import from_matrix, to_matrix
 from tastegrid.model import FactorModel
@@ -127,6 +128,28 @@ def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:
     return triangles.take(place, axis=1)
 
 
+def solve_side(
+    ratings: DataFrame,
+    key: str,
+    held: DataFrame,
+    rank: int,
+    *,
+    reg_param: float = REG_PARAM,
+    nonnegative: bool = True,
+    alpha: float | None = None,
+) -> DataFrame:
+    """`solve` the users or movies, by `key`, from their ratings that have a `held` vector."""
+    (held_key,) = set(PAIR) - {key}
+    rated = lookup(ratings, held.select(held_key, "features"), held_key)
+    return solve(
+        normal_equations(rated, key, rank, alpha=alpha),
+        key,
+        reg_param=reg_param,
+        nonnegative=nonnegative,
+        shared_gram=None if alpha is None else total_gram(held, rank),
+    )
+
+
 def newcomer_equations(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
     """`EQUATIONS` of the users or movies, by `key`, that the model lacks, from known partners."""
     tables = {"user_id": model.users, "movie_id": model.movies}

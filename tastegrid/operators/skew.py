@@ -1,6 +1,7 @@
 """Joins and rankings that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +16,26 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # one part in this many of the rows, and is simply joined without salt.
 _MAX_HOT_KEYS = 100_000
 
+# A table that is joined again and again, like the validation rows of a search, is sampled once.
+_SAMPLED: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
-def hot_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> DataFrame | None:
-    """The keys with more than about `max_rows` rows, if any, and how many such `shards` each fills.
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys with more rows than the limit, if any, and how many such `shards` each fills.
 
     The result is small enough to broadcast. It comes from a sample, so it may decide where rows
     go, but never which rows count.
     """
     if is_small(rows):
         return None
-    max_rows = max_rows or limits.HOT_KEY_ROWS.get(rows.sparkSession)
+    question = key, limits.HOT_KEY_ROWS.get(rows.sparkSession)
+    answers = _SAMPLED.setdefault(rows, {})
+    if question not in answers:
+        answers[question] = _sample_hot_keys(rows, *question)
+    return answers[question]
+
+
+def _sample_hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame | None:
     fraction = min(_SAMPLED_ROWS_AT_LIMIT / max_rows, 1.0)
     hot = materialize(
         rows.select(key)
@@ -41,10 +52,10 @@ def hot_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> DataFram
 class Salting:
     """Splits each hot key of some rows into shards. Without any, its methods change nothing."""
 
-    def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
+    def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self._salt = f"_{key}_salt"
-        self._hot = hot_keys(rows, key, max_rows)
+        self._hot = hot_keys(rows, key)
 
     @property
     def is_needed(self) -> bool:
@@ -55,17 +66,15 @@ class Salting:
         """The columns that identify a shard."""
         return [self.key, self._salt] if self.is_needed else [self.key]
 
-    def scatter(self, rows: DataFrame, *, in_stored_order: bool = False) -> DataFrame:
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one shard of its key.
 
         The shard follows from the row's input partition, which separates even identical rows and,
-        unlike a random number, comes out the same when a lost task is run again. Rows that come
-        straight from files also have a fixed order, and can be dealt out one by one.
+        unlike a random number, comes out the same when a lost task is run again.
         """
         if not self.is_needed:
             return rows
-        draw = F.monotonically_increasing_id() if in_stored_order else F.spark_partition_id()
-        return self._with_salt(rows, (draw % F.col("_shards")).cast("int"))
+        return self._with_salt(rows, (F.spark_partition_id() % F.col("_shards")).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every shard of its key."""

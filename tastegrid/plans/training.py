@@ -10,13 +10,14 @@ from tastegrid.model import FactorModel
 from tastegrid.operators import als, least_squares, tuning
 from tastegrid.operators.als import AlsSettings
 from tastegrid.operators.continuation import train_further
-from tastegrid.operators.evaluation import HOLDOUT_SCHEMA, compare_models, holdout_error
+from tastegrid.operators.evaluation import HOLDOUT_SCHEMA, RecallTest, compare_models, holdout_error
 from tastegrid.operators.indexing import ids_by_side
 from tastegrid.operators.prediction import predict
-from tastegrid.operators.preparation import access_counts, split
+from tastegrid.operators.preparation import access_counts, is_training, split
 from tastegrid.operators.sweeps import fit_biases
+from tastegrid.operators.tuning import SearchOptions
 from tastegrid.runtime.staging import materialize, small_table
-from tastegrid.runtime.storage import output_folder
+from tastegrid.runtime.storage import output_folder, scratch_folder
 from tastegrid.sources.models import ModelRegistry, stored_model
 from tastegrid.sources.tables import delivered_ratings, read_table, usable_ratings
 from tastegrid.sources.versioned import publish
@@ -35,69 +36,97 @@ def fit_als(
     max_iter: int = AlsSettings.max_iter,
     reg_param: float = AlsSettings.reg_param,
     nonnegative: bool = AlsSettings.nonnegative,
+    shard_ratings: int = AlsSettings.shard_ratings,
 ) -> DataFrame:
     """Factorize all usable ratings into user and movie vectors, with one row per entry."""
     ratings = usable_ratings(spark, data_dir)
-    model = als.fit_als(ratings, AlsSettings(max_iter, rank, reg_param, nonnegative))
-    return _model_entries(model, ratings, "n_ratings")
+    settings = AlsSettings(max_iter, rank, reg_param, nonnegative, shard_ratings=shard_ratings)
+    return _model_entries(als.fit_als(ratings, settings), ratings, "n_ratings")
 
 
 def fit_als_implicit(
-    spark: SparkSession, data_dir: str, *, alpha: float = AlsSettings.alpha
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alpha: float = AlsSettings.alpha,
+    shard_ratings: int = AlsSettings.shard_ratings,
 ) -> DataFrame:
     """Factorize access counts, as implicit feedback, with one row per vector entry."""
-    counts = materialize(access_counts(read_table(spark, data_dir, "movie_accesses")))
-    model = als.fit_als(als.as_feedback(counts), AlsSettings(implicit=True, alpha=alpha))
-    return _model_entries(model, counts, "n_pairs")
+    feedback = _access_feedback(spark, data_dir)
+    settings = AlsSettings(implicit=True, alpha=alpha, shard_ratings=shard_ratings)
+    return _model_entries(als.fit_als(feedback, settings), feedback, "n_pairs")
 
 
 def tuning_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep_models: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    search: SearchOptions = SearchOptions(),
+    keep_models: bool = False,
 ) -> DataFrame:
-    """Search the 45 standard settings on the training ratings and list each validation error.
+    """Search a grid of settings on the training ratings and list each validation error.
 
     Writes `tuning_report`. Progress is kept in `search`, so a rerun fits only what is missing.
     """
     output = output_folder(spark, output_dir)
-    train, _ = split(usable_ratings(spark, data_dir))
-    result = tuning.search(train, f"{output}/search", keep_models=keep_models, refit=False)
-    return publish(result.report, f"{output}/tuning_report").orderBy("candidate")
+    train, _ = search.train_and_test(usable_ratings(spark, data_dir))
+    trials = f"{output}/search", search.grid(), search.is_fit()
+    result = tuning.search(train, *trials, keep_models=keep_models, refit=False)
+    return publish(result.report, f"{output}/tuning_report", ["candidate"])
 
 
-def tune_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search the 45 standard settings on all usable ratings, and refit the best for service.
+def tune_als(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    search: SearchOptions = SearchOptions(train_share=1.0),
+) -> DataFrame:
+    """Search a grid of settings on all usable ratings, and refit the best for service.
 
-    No test set is held out. Writes `tuning_report` and the registry `model`, and returns one row
-    per entry of the refitted vectors.
+    By default no test set is held out. Writes `tuning_report` and the registry `model`, and
+    returns one row per entry of the refitted vectors.
     """
-    ratings = usable_ratings(spark, data_dir)
-    model, _ = _tune(ratings, output_folder(spark, output_dir))
-    return _model_entries(model, ratings, "n_ratings")
-
-
-def _tune(train: DataFrame, output: str) -> tuple[FactorModel, tuning.Trial]:
-    result = tuning.search(train, f"{output}/search", tuning.STANDARD_GRID)
-    publish(result.report, f"{output}/tuning_report")
+    train, _ = search.train_and_test(usable_ratings(spark, data_dir))
+    model, _ = _tune(train, output_folder(spark, output_dir), search)
+    return _model_entries(model, train, "n_ratings")
+
+
+def _tune(
+    train: DataFrame, output: str, search: SearchOptions, *, implicit: bool = False
+) -> tuple[FactorModel, tuning.SearchResult]:
+    """Search, write the report, and give the refitted winner as it was saved and promoted."""
+    grid = search.grid(implicit=implicit)
+    result = tuning.search(train, f"{output}/search", grid, search.is_fit())
+    publish(result.report, f"{output}/tuning_report", ["candidate"])
     registry = ModelRegistry(train.sparkSession, f"{output}/model")
-    return registry.release(result.model, asdict(result.best.settings)), result.best
+    return registry.release(result.model, asdict(result.best.settings)), result
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    search: SearchOptions = SearchOptions(),
 ) -> DataFrame:
-    """Hold out a test set, search the 45 standard settings, refit the best and test it.
+    """Hold out a test set, search a grid of settings, refit the best and test it.
 
     Writes `tuning_report`, the refitted model to the registry `model`, and the one-row `summary`.
     """
-    _, summary = tune_and_test(usable_ratings(spark, data_dir), output_folder(spark, output_dir))
-    return summary
+    ratings = usable_ratings(spark, data_dir)
+    return tune_and_test(ratings, output_folder(spark, output_dir), search)[1]
 
 
-def tune_and_test(ratings: DataFrame, output: str) -> tuple[FactorModel, DataFrame]:
+def tune_and_test(
+    ratings: DataFrame, output: str, search: SearchOptions = SearchOptions()
+) -> tuple[FactorModel, DataFrame]:
     """The steps of `train_and_evaluate` for any usable ratings; gives the model and summary."""
-    train, test = split(ratings)
-    model, best = _tune(train, output)
-    winner = best.settings.max_iter, best.settings.rank, best.settings.reg_param, best.rmse
+    train, test = search.train_and_test(ratings)
+    model, result = _tune(train, output, search)
+    best = result.best
+    winner = best.settings.max_iter, best.settings.rank, best.settings.reg_param, best.measure
     summary = small_table(
         ratings.sparkSession,
         [(*winner, *holdout_error(model, train, test))],
@@ -106,11 +135,40 @@ def tune_and_test(ratings: DataFrame, output: str) -> tuple[FactorModel, DataFra
     return model, publish(summary.withColumnRenamed("rmse", "test_rmse"), f"{output}/summary")
 
 
+def tune_implicit_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    search: SearchOptions = SearchOptions(),
+) -> DataFrame:
+    """Search a grid of settings on access counts by recall, refit the best and test it.
+
+    With the confidence weights, the default grid has 135 settings. Recall is the share of held-out
+    pairs that reach their user's top 20 of unseen movies. Writes `tuning_report` and the registry
+    `model`, and returns the report with the winner's `n_test_pairs` and `test_recall`.
+    """
+    train, test = search.train_and_test(_access_feedback(spark, data_dir))
+    model, result = _tune(train, output_folder(spark, output_dir), search, implicit=True)
+    with scratch_folder(spark) as folder:
+        n_pairs, recall = RecallTest(train, test, folder).of(model)
+    return result.report.drop("candidate").withColumns(
+        {"n_test_pairs": F.lit(n_pairs).cast("bigint"), "test_recall": F.lit(recall).cast("double")}
+    )
+
+
 def tune_implicit_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the implicit model's confidence weight among 1, 10 and 100 by held-out recall."""
-    counts = materialize(access_counts(read_table(spark, data_dir, "movie_accesses")))
-    report = tuning.compare_alphas(als.as_feedback(counts))
-    return report.withColumn("alpha", F.col("alpha").cast("int"))
+    feedback = _access_feedback(spark, data_dir)
+    grid = tuning.settings_grid(AlsSettings(implicit=True), alpha=SearchOptions.alphas)
+    with scratch_folder(spark) as state:
+        report = tuning.search(feedback, state, grid, is_training(), refit=False).report
+    return report.select(F.col("alpha").cast("int"), "n_pairs", "recall", "is_best")
+
+
+def _access_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    accesses = read_table(spark, data_dir, "movie_accesses")
+    return als.as_feedback(materialize(access_counts(accesses)))
 
 
 def cross_validate_als(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
@@ -168,7 +226,12 @@ def retrain_and_promote(
 
 
 def continue_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sweeps: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    sweeps: int = 5,
 ) -> DataFrame:
     """Train the stored model further on the ratings, and report the loss after each sweep.
 
@@ -176,25 +239,27 @@ def continue_training(
     as `progress`, and the final vectors to the registry `model`.
     """
     output = output_folder(spark, output_dir)
-    model, ratings = stored_model(spark, data_dir), usable_ratings(spark, data_dir)
+    model, ratings = stored_model(spark, data_dir, model_dir), usable_ratings(spark, data_dir)
     final, progress = train_further(model, ratings, f"{output}/sweeps", sweeps=sweeps)
-    details = {"continued_from": data_dir, "sweeps": sweeps}
+    details = {"continued_from": str(model_dir or data_dir), "sweeps": sweeps}
     ModelRegistry(spark, f"{output}/model").release(final, details)
     return publish(progress, f"{output}/progress").orderBy("sweep")
 
 
-def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_users(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give vectors to users whom the stored model does not know, without retraining."""
-    return _fold_in(spark, data_dir, "user_id")
+    return _fold_in(spark, data_dir, model_dir, "user_id")
 
 
-def fold_in_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_movies(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Give vectors to new movies from their ratings by known users, without retraining."""
-    return _fold_in(spark, data_dir, "movie_id")
+    return _fold_in(spark, data_dir, model_dir, "movie_id")
 
 
-def _fold_in(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    model, ratings = stored_model(spark, data_dir), usable_ratings(spark, data_dir)
+def _fold_in(spark: SparkSession, data_dir: str, model_dir: str | None, key: str) -> DataFrame:
+    model, ratings = stored_model(spark, data_dir, model_dir), usable_ratings(spark, data_dir)
     return _entries(least_squares.fold_in(model, ratings, key), [key], ["n_ratings", "loss"])
 
 

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is spread. Each can be overridden in the Spark configuration."""
+"""Size limits, which decide how work is spread but never its result. Each is a Spark setting."""
 
 from typing import NamedTuple
 
@@ -24,16 +24,16 @@ TILE_ROWS = Limit("spark.tastegrid.tileRows", 32_768)
 # A join key with more rows than this is salted.
 HOT_KEY_ROWS = Limit("spark.tastegrid.hotKeyRows", 500_000)
 
-# Ratings per training block. A user or movie with more is split over several blocks.
+# Ratings that one task holds when a model is trained further, or when likes are paired.
 BLOCK_RATINGS = Limit("spark.tastegrid.blockRatings", 4_000_000)
 
-# The most ratings that are given to MLlib. The default rules out more ids than it can index.
-MLLIB_RATINGS = Limit("spark.tastegrid.mllibRatings", 2_000_000_000)
+# Movies on either side of the tile in which one task counts shared likes.
+BLOCK_MOVIES = Limit("spark.tastegrid.blockMovies", 1024)
 
 # Edges that one task contracts in a pass of the search for connected components.
 BLOCK_EDGES = Limit("spark.tastegrid.blockEdges", 100_000)
 
-# How many models a search or a cross-validation trains at the same time.
+# The most models that a search or a cross-validation trains at the same time.
 CONCURRENT_FITS = Limit("spark.tastegrid.concurrentFits", 8)
 
 # Input that one micro-batch takes for each core of the cluster.

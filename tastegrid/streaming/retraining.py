@@ -1,30 +1,31 @@
-"""Two streams side by side: one retrains as ratings arrive, the other serves the newest model."""
+"""Retraining as ratings arrive, beside a stream that serves requests from the newest model."""
 
-from functools import lru_cache
+import time
+from contextlib import ExitStack, closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.columns import is_usable
-from tastegrid.model import FactorModel
 from tastegrid.operators.als import AlsSettings, fit_and_save
-from tastegrid.operators.recommend import LIST_LENGTH, movie_search
-from tastegrid.operators.vector_search import VectorSearch
+from tastegrid.operators.recommend import LIST_LENGTH
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import SCHEMAS, read_table, stream_table
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.runner import evaluated_once, start_stream, wait_for
-from tastegrid.streaming.serving import ANSWERS, answer, first_requests
+from tastegrid.streaming.runner import evaluated_once, first_arrivals, run_stream, start_stream
+from tastegrid.streaming.serving import ANSWERS, Answerer, answering
+
+_UNSERVED = "request_id bigint, user_id bigint, model_version int"
 
 
 class LiveRecommender:
     """A trainer and a server that share nothing but a model registry.
 
-    The trainer adds each batch of ratings to `history`, fits a model to all of it, and promotes
-    that under the batch's number. The server looks up the current version for every batch of
-    requests, so it goes on answering from the old model while the next one trains.
+    The server looks up the current version for every batch of requests, so it goes on answering
+    from the old model while the next one trains. Each request ends up either in `answers` or, if
+    the model has no catalogued movie for its user, in `unserved`.
     """
 
     def __init__(
@@ -38,36 +39,51 @@ class LiveRecommender:
         self.registry = ModelRegistry(spark, f"{output}/model")
         self.history = VersionedTable(spark, f"{output}/history", SCHEMAS["ratings"])
         self.answers = VersionedTable(spark, f"{output}/answers", f"{ANSWERS}, model_version int")
+        self.unserved = VersionedTable(spark, f"{output}/unserved", _UNSERVED)
         self._spark, self._data_dir, self._output = spark, data_dir, output
         self._settings, self._k = settings, k
-        self._loaded = lru_cache(maxsize=1)(self._load)
+        self._in_use, self._loaded = ExitStack(), {}
+
+    def retrain(self) -> None:
+        """Add all waiting ratings to `history`, and then fit and promote one model if it grew.
 
-    def start_training(self, interval: str | None = None) -> StreamingQuery:
-        ratings = stream_table(self._spark, self._data_dir, "ratings").where(is_usable())
-        return start_stream(ratings, self._retrain, f"{self._output}/training_checkpoint", interval)
+        However many batches the backlog takes, there is one fit. Without ratings there is none.
+        """
+        arriving = stream_table(self._spark, self._data_dir, "ratings").where(is_usable())
+        run_stream(arriving, self.history.append, f"{self._output}/training_checkpoint", None)
+        ratings, version = self.history.read(), self.registry.current_version()
+        n_trained = 0 if version is None else self.registry.details(version).get("n_ratings", 0)
+        if (n_ratings := ratings.count()) > n_trained:
+            fitted = fit_and_save(ratings, self.registry, self._settings, n_ratings=n_ratings)
+            self.registry.promote(fitted)
 
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
         if self.registry.current_version() is None:
             raise RuntimeError("requests cannot be served before a first model has been trained")
-        requests = first_requests(stream_table(self._spark, self._data_dir, "user_requests"))
+        arriving = stream_table(self._spark, self._data_dir, "user_requests")
+        requests = first_arrivals(arriving.select("request_id", "user_id"))
         checkpoint = f"{self._output}/serving_checkpoint"
         return start_stream(requests, evaluated_once(self._serve), checkpoint, interval)
 
-    def _retrain(self, ratings: DataFrame, batch_id: int) -> None:
-        self.history.append(ratings, batch_id)
-        if batch_id not in self.registry.versions():
-            fit_and_save(self.history.read(), self.registry, self._settings, batch_id)
-        self.registry.promote(batch_id)
+    def close(self) -> None:
+        """Release what the server holds of its model."""
+        self._loaded.clear()
+        self._in_use.close()
 
-    def _load(self, version: int) -> tuple[FactorModel, VectorSearch]:
-        model = self.registry.load(version)
-        return model, movie_search(model, self._k)
+    def _answerer(self, version: int) -> Answerer:
+        if version not in self._loaded:
+            self.close()
+            model = self.registry.load(version)
+            self._loaded[version] = self._in_use.enter_context(answering(model, self._k))
+        return self._loaded[version]
 
     def _serve(self, requests: DataFrame, batch_id: int) -> None:
         version = self.registry.current_version()
         movies = read_table(self._spark, self._data_dir, "movies")
-        answers = answer(requests, *self._loaded(version), movies)
-        self.answers.append(answers.withColumn("model_version", F.lit(version)), batch_id)
+        answers = self._answerer(version)(requests, movies)
+        stored = self.answers.append(answers.withColumn("model_version", F.lit(version)), batch_id)
+        unserved = requests.join(stored, "request_id", "left_anti")
+        self.unserved.append(unserved.withColumn("model_version", F.lit(version)), batch_id)
 
 
 def stream_retrain_and_serve(
@@ -76,15 +92,28 @@ def stream_retrain_and_serve(
     output_dir: str | None = None,
     *,
     interval: str | None = None,
-    retrain_interval: str = "1 hour",
+    retrain_seconds: int = 3600,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Retrain as ratings arrive, and switch request serving to each new model without a pause.
 
-    Returns `answers`, in which every row names the `model_version` it came from.
+    Requests wait only until there is a first model. Returns `answers`, in which every row names
+    the `model_version` it came from. Requests that got none are recorded in `unserved`.
     """
-    live = LiveRecommender(spark, data_dir, output_folder(spark, output_dir), k=k)
-    if live.registry.current_version() is None:
-        wait_for(live.start_training())
-    wait_for(live.start_training(interval and retrain_interval), live.start_serving(interval))
-    return live.answers.read()
+    with closing(LiveRecommender(spark, data_dir, output_folder(spark, output_dir), k=k)) as live:
+        if live.registry.current_version() is None:
+            live.retrain()
+        while live.registry.current_version() is None:
+            if not interval:
+                return live.answers.read()
+            time.sleep(retrain_seconds)
+            live.retrain()
+
+        server = live.start_serving(interval)
+        try:
+            live.retrain()
+            while not server.awaitTermination(retrain_seconds):
+                live.retrain()
+        finally:
+            server.stop()
+        return live.answers.read()

@@ -1,5 +1,9 @@
 """Streams that serve recommendations from the stored model."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.columns import is_usable
@@ -14,8 +18,7 @@ from tastegrid.operators.recommend import (
     movie_search,
 )
 from tastegrid.operators.skew import lookup
-from tastegrid.operators.vector_search import VectorSearch
-from tastegrid.runtime.staging import cached
+from tastegrid.runtime.staging import cached, clustered, is_small, pruned, temporary
 from tastegrid.runtime.storage import output_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
@@ -26,19 +29,29 @@ ANSWERS = (
     "request_id bigint, position int, user_id bigint, movie_id bigint, score double, title string"
 )
 
+# Gives the `ANSWERS` to a batch of requests, titled from a catalog.
+Answerer = Callable[[DataFrame, DataFrame], DataFrame]
 
-def first_requests(requests: DataFrame) -> DataFrame:
-    """A stream's requests that name a user, without retries."""
-    return first_arrivals(requests.select("request_id", "user_id").dropna())
 
+@contextmanager
+def answering(model: FactorModel, k: int) -> Iterator[Answerer]:
+    """Prepare a model for many batches of requests, for the length of a block.
 
-def answer(
-    requests: DataFrame, model: FactorModel, search: VectorSearch, movies: DataFrame
-) -> DataFrame:
-    """`ANSWERS` for the requests of known users. A user who asks often is searched for once."""
-    lists = as_recommendations(search.top_k(model.for_users(requests).users))
-    titled = with_titles(flatten(lookup(requests, lists, "user_id")), movies)
-    return titled.select("request_id", "position", "user_id", "movie_id", "score", "title")
+    The user vectors are sorted once, so that a batch reads little more than its own. Requests of
+    unknown users get no rows, and a user who asks often is searched for once.
+    """
+    with ExitStack() as resources:
+        search, users = resources.enter_context(movie_search(model, k)), model.users
+        if not is_small(users):
+            users = resources.enter_context(temporary(clustered(users, ["user_id"])))
+
+        def answer(requests: DataFrame, movies: DataFrame) -> DataFrame:
+            asking = replace(model, users=pruned(users, requests, "user_id")).for_users(requests)
+            lists = as_recommendations(search.top_k(asking.users))
+            titled = with_titles(flatten(lookup(requests, lists, "user_id")), movies)
+            return titled.select("request_id", "position", "user_id", "movie_id", "score", "title")
+
+        yield answer
 
 
 def stream_serve_requests(
@@ -46,20 +59,21 @@ def stream_serve_requests(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     interval: str | None = None,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Answer each arriving request once, appending the user's best titled movies to `answers`."""
     output, movies = output_folder(spark, output_dir), read_table(spark, data_dir, "movies")
     table = VersionedTable(spark, f"{output}/answers", ANSWERS)
-    model = stored_model(spark, data_dir)
-    search = movie_search(model, k)
+    requests = stream_table(spark, data_dir, "user_requests").select("request_id", "user_id")
+    with answering(stored_model(spark, data_dir, model_dir), k) as answer:
 
-    def write(requests: DataFrame, batch_id: int) -> None:
-        table.append(answer(requests, model, search, movies), batch_id)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            table.append(answer(batch, movies), batch_id)
 
-    arriving = first_requests(stream_table(spark, data_dir, "user_requests"))
-    run_stream(arriving, evaluated_once(write), f"{output}/checkpoint", interval)
+        arriving = first_arrivals(requests.dropna())
+        run_stream(arriving, evaluated_once(write), f"{output}/checkpoint", interval)
     return table.read()
 
 
@@ -68,6 +82,7 @@ def stream_new_user_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     interval: str | None = None,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
@@ -76,7 +91,7 @@ def stream_new_user_recommendations(
     `equations` holds the sums that stand for all of a user's ratings so far. A batch adds to
     them, and renews `vectors` and `recommendations` for just the users that it touches.
     """
-    output, model = output_folder(spark, output_dir), stored_model(spark, data_dir)
+    output, model = output_folder(spark, output_dir), stored_model(spark, data_dir, model_dir)
     search = movie_search(model, k)
     schemas = {
         "equations": f"user_id bigint, {least_squares.EQUATIONS}",
@@ -90,12 +105,13 @@ def stream_new_user_recommendations(
 
     def write(ratings: DataFrame, batch_id: int) -> None:
         with cached(least_squares.newcomer_equations(model, ratings, "user_id")) as added:
-            earlier = equations.read().join(added, "user_id", "left_semi")
+            earlier = pruned(equations.read(), added, "user_id").join(added, "user_id", "left_semi")
             sums = least_squares.add_equations(added.unionByName(earlier), "user_id", model.rank)
             totals = equations.upsert(sums, batch_id)
         solved = least_squares.solve(totals, "user_id").select("user_id", "features", "n_ratings")
         lists.upsert(as_recommendations(search.top_k(vectors.upsert(solved, batch_id))), batch_id)
 
     ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
-    run_stream(ratings, write, f"{output}/checkpoint", interval)
+    with search:
+        run_stream(ratings, write, f"{output}/checkpoint", interval)
     return flatten(lists.read()).select("user_id", "position", "movie_id", "score", "n_ratings")

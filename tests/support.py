@@ -1,6 +1,7 @@
 """Helpers for building small data folders and for comparing results."""
 
 import io
+import os
 import zipfile
 from pathlib import Path
 
@@ -30,6 +31,7 @@ AS_IF_LARGE = {
     limits.TILE_ROWS.key: 16,
     limits.HOT_KEY_ROWS.key: 25,
     limits.BLOCK_RATINGS.key: 150,
+    limits.BLOCK_MOVIES.key: 12,
     limits.BLOCK_EDGES.key: 20,
 }
 
@@ -73,6 +75,13 @@ def deliver(data_dir: Path | str, **tables: list[tuple]) -> str:
     return str(data_dir)
 
 
+def backdate_last_delivery(data_dir: Path | str, table: str) -> None:
+    """Make a table's last file a year old, as a move or a copy that keeps times would."""
+    last = max(Path(data_dir, f"{table}.parquet").iterdir())
+    moment = last.stat().st_mtime - 366 * 86_400
+    os.utime(last, (moment, moment))
+
+
 def zipped(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:

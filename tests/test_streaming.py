@@ -1,9 +1,9 @@
 """The streams give the same tables whatever the batching, and wherever they are stopped."""
 
-import threading
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast
 from pyspark.errors import StreamingQueryException
 
 from tastegrid.operators.als import AlsSettings
@@ -17,9 +17,11 @@ from tests.support import (
     WIDE,
     Stop,
     assert_matches_sql,
+    backdate_last_delivery,
     deliver,
     rows_of,
     saved_vectors,
+    stop_at_call,
     written,
 )
 
@@ -29,13 +31,13 @@ def run_with_stops(spark, tmp_path, configure, monkeypatch):
     """Runs a job over four late and repeating deliveries of a table, stopping it twice.
 
     The second batch stops after its first write, and the third after its last, in both cases
-    before Spark has recorded the batch as done.
+    before Spark has recorded the batch as done. The fourth file is a year old when it arrives.
     """
     configure({limits.BATCH_BYTES_PER_CORE.key: 1})
     write_version, start_stream = VersionedTable._write, runner.start_stream
 
-    def write_once_and_stop(table, rows, kind, number):
-        result = write_version(table, rows, kind, number)
+    def write_once_and_stop(table, kind, number, *content):
+        result = write_version(table, kind, number, *content)
         if number == 1:
             raise Stop
         return result
@@ -62,6 +64,7 @@ def run_with_stops(spark, tmp_path, configure, monkeypatch):
                 with pytest.raises(StreamingQueryException, match="Stop"):
                     job(spark, data_dir, tmp_path)
         deliver(data_dir, **{table: ODD_TABLES[table][3::4]})
+        backdate_last_delivery(data_dir, table)
         job(spark, data_dir, tmp_path)
         return job(spark, data_dir, tmp_path)
 
@@ -94,13 +97,14 @@ def test_every_line_ends_up_in_exactly_one_table(spark, run_with_stops, odd_dir,
 def test_every_archive_is_loaded_exactly_once(spark, run_with_stops, odd_dir, tmp_path):
     ledger = run_with_stops(ingest.stream_ingest_archives, "dataset_archives")
     assert rows_of(ledger) == rows_of(ingest.stream_ingest_archives(spark, odd_dir))
-    for table, column in {
-        "ratings": "n_ratings",
-        "movies": "n_movies",
-        "bad_lines": "n_bad_lines",
-        "damaged_archives": "is_damaged",
+    for column, tables in {
+        "n_ratings": ["ratings"],
+        "n_movies": ["movies"],
+        "n_bad_lines": ["bad_rating_lines", "bad_movie_lines"],
+        "is_damaged": ["damaged_archives"],
     }.items():
-        loaded = Counter(row.archive_id for row in written(spark, tmp_path, table).collect())
+        rows = [row for name in tables for row in written(spark, tmp_path, name).collect()]
+        loaded = Counter(row.archive_id for row in rows)
         assert loaded == Counter({row.archive_id: row[column] for row in ledger.collect()})
 
 
@@ -133,31 +137,26 @@ def test_serving_goes_on_while_the_next_model_trains(spark, live_dir, tmp_path,
     live = retraining.LiveRecommender(spark, live_dir, str(tmp_path), AlsSettings(3, 4), k=3)
     with pytest.raises(RuntimeError, match="first model"):
         live.start_serving()
-    runner.wait_for(live.start_training())
+    live.retrain()
+    fit, released = retraining.fit_and_save, stop_at_call(monkeypatch, Broadcast, "destroy", None)
 
-    is_training, may_finish, fit = threading.Event(), threading.Event(), retraining.fit_and_save
-
-    def held_fit(*arguments):
-        is_training.set()
-        assert may_finish.wait(120)
-        return fit(*arguments)
+    def fit_during_requests(*arguments, **details):
+        requests = [(1, EARLY_USER, None), (2, LATE_USER, None), (4, None, None)]
+        deliver(live_dir, user_requests=requests)
+        server.processAllAvailable()
+        return fit(*arguments, **details)
 
-    monkeypatch.setattr(retraining, "fit_and_save", held_fit)
-    trainer = live.start_training("100 milliseconds")
+    monkeypatch.setattr(retraining, "fit_and_save", fit_during_requests)
     server = live.start_serving("100 milliseconds")
     try:
         deliver(live_dir, ratings=PLANTED_RATINGS[4800:])
-        assert is_training.wait(120)
-        deliver(live_dir, user_requests=[(1, EARLY_USER, None), (2, LATE_USER, None)])
-        server.processAllAvailable()
-        may_finish.set()
-        trainer.processAllAvailable()
+        live.retrain()
         deliver(live_dir, user_requests=[(1, EARLY_USER, None), (3, LATE_USER, None)])
         server.processAllAvailable()
     finally:
-        may_finish.set()
-        trainer.stop()
         server.stop()
+    assert len(released) == 1
+    assert rows_of(live.unserved.read()) == [(2, LATE_USER, 0), (4, None, 0)]
 
     expected = []
     for request, user, version in ((1, EARLY_USER, 0), (3, LATE_USER, 1)):
@@ -169,12 +168,23 @@ def test_serving_goes_on_while_the_next_model_trains(spark, live_dir, tmp_path,
     assert rows_of(live.answers.read()) == expected
 
 
-def test_the_live_job_resumes_with_its_history_and_answers(spark, live_dir, tmp_path):
+def test_the_live_job_resumes_and_fits_a_backlog_once(spark, live_dir, tmp_path, configure):
+    configure({limits.BATCH_BYTES_PER_CORE.key: 1})
     deliver(live_dir, user_requests=[(1, EARLY_USER, None)])
     retraining.stream_retrain_and_serve(spark, live_dir, tmp_path, k=1)
-    deliver(live_dir, ratings=PLANTED_RATINGS[4800:])
+    for part in range(3):
+        deliver(live_dir, ratings=PLANTED_RATINGS[4800 + part :: 3])
+    backdate_last_delivery(live_dir, "ratings")
     retraining.stream_retrain_and_serve(spark, live_dir, tmp_path, k=1)
     deliver(live_dir, user_requests=[(1, EARLY_USER, None), (2, LATE_USER, None)])
+    backdate_last_delivery(live_dir, "user_requests")
     answers = retraining.stream_retrain_and_serve(spark, live_dir, tmp_path, k=1)
     assert rows_of(answers.select("request_id", "model_version")) == [(1, 0), (2, 1)]
     assert rows_of(written(spark, tmp_path, "history")) == PLANTED_RATINGS
+
+
+def test_requests_wait_while_there_is_nothing_to_train_on(spark, tmp_path):
+    unusable, requests = [(None, 1, 3.0, 1)], [(1, 5, None)]
+    data_dir = deliver(tmp_path / "data", ratings=unusable, movies=[], user_requests=requests)
+    assert rows_of(retraining.stream_retrain_and_serve(spark, data_dir, tmp_path)) == []
+    assert not (tmp_path / "model").exists() and not (tmp_path / "serving_checkpoint").exists()

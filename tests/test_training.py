@@ -4,18 +4,27 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tastegrid.operators import als, continuation
+from tastegrid.operators import continuation
 from tastegrid.operators.als import AlsSettings, fit_als
 from tastegrid.operators.evaluation import prediction_error
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import split
 from tastegrid.plans import training
-from tastegrid.runtime import limits
 from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import usable_ratings
 from tests import brute_force
-from tests.support import PLANTED_RATINGS, Stop, deliver, rows_of, saved_vectors, stop_at_call
+from tests.support import (
+    AS_IF_LARGE,
+    PLANTED_RATINGS,
+    WIDE,
+    Stop,
+    deliver,
+    rows_of,
+    saved_vectors,
+    stop_at_call,
+)
 
 
 def fitted_vectors(entries: list) -> list[brute_force.Vectors]:
@@ -58,33 +67,47 @@ def test_implicit_fit_settles_and_beats_zero_vectors(spark, small_dir):
     assert brute_force.loss(counts, *fitted_vectors(entries), alpha=1.0) < 0.8 * zero_loss
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("alpha", [None, 2.5], ids=["explicit", "implicit"])
-@pytest.mark.parametrize("mllib_ratings", [10_000, 0], ids=["sharded", "beyond_mllib"])
-def test_hot_ids_end_with_one_exact_vector(spark, configure, odd_dir, alpha, mllib_ratings):
-    configure({limits.MLLIB_RATINGS.key: mllib_ratings})
+def test_split_ids_end_with_one_exact_vector(spark, odd_dir, alpha):
     if alpha is None:
-        entries, feedback = training.fit_als(spark, odd_dir).collect(), brute_force.usable(odd_dir)
+        shard_ratings, feedback = 150, brute_force.usable(odd_dir)
+        entries = training.fit_als(spark, odd_dir, shard_ratings=150).collect()
     else:
-        configure({limits.BLOCK_RATINGS.key: 30})
-        entries = training.fit_als_implicit(spark, odd_dir, alpha=alpha).collect()
-        feedback = brute_force.access_counts(odd_dir)
+        shard_ratings, feedback = 30, brute_force.access_counts(odd_dir)
+        entries = training.fit_als_implicit(spark, odd_dir, alpha=alpha, shard_ratings=30).collect()
     assert_settled(entries, feedback, alpha)
+
+    split_ids = {key for key, n in counts_by_side(feedback).items() if n > shard_ratings}
+    affected = {u for u, m, *_ in feedback if {("user", u), ("movie", m)} & split_ids}
     users, movies = fitted_vectors(entries)
-    for user, exact in brute_force.solve_side(feedback, 0, movies, alpha).items():
-        np.testing.assert_allclose(users[user], exact, atol=1e-5)
-
-
-def test_beyond_mllib_a_longer_fit_goes_on_from_a_shorter(spark, configure, odd_dir, monkeypatch):
-    configure({limits.MLLIB_RATINGS.key: 0})
-    sweeps = stop_at_call(monkeypatch, als, "als_sweep", None)
-    with als.als_trainer(usable_ratings(spark, odd_dir)) as trainer:
-        trainer.fit(AlsSettings(max_iter=1, rank=2))
-        continued = rows_of(trainer.fit(AlsSettings(max_iter=2, rank=2)).users)
-        assert len(sweeps) == 2
-        afresh = rows_of(trainer.fit(AlsSettings(max_iter=2, rank=2)).users)
-        assert len(sweeps) == 4
-    assert continued == [(user, pytest.approx(vector, abs=1e-6)) for user, vector in afresh]
+    exact = brute_force.solve_side(feedback, 0, movies, alpha)
+    assert affected
+    for user in affected:
+        np.testing.assert_allclose(users[user], exact[user], atol=1e-5)
+
+
+def test_split_ids_get_the_same_vectors_in_any_layout_and_under_any_limits(
+    spark, configure, tmp_path
+):
+    hot = [(WIDE + n % 120, 7, 4.0 + n % 2, 1) for n in range(1500)] + [(WIDE, 3, 2.0, 1)] * 1500
+    ratings, settings = PLANTED_RATINGS + hot, AlsSettings(5, 4, shard_ratings=500)
+    first = fit_als(usable_ratings(spark, deliver(tmp_path / "one", ratings=ratings)), settings)
+
+    configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": 3})
+    for part in range(5):
+        data_dir = deliver(tmp_path / "many", ratings=ratings[::-1][part::5])
+    second = fit_als(usable_ratings(spark, data_dir), settings)
+    for side, count in (("users", 120), ("movies", 80)):
+        expected = rows_of(getattr(first, side))
+        assert len(expected) == count
+        nearly = [(key, pytest.approx(vector, abs=1e-4)) for key, vector in expected]
+        assert rows_of(getattr(second, side)) == nearly
+
+
+def test_a_rating_beyond_single_precision_fails_the_fit(spark, tmp_path):
+    data_dir = deliver(tmp_path, ratings=[*PLANTED_RATINGS[:25], (1, 1, 1e39, 1)])
+    with pytest.raises(SparkRuntimeException, match="1.0E39 is beyond the range"):
+        training.fit_als(spark, data_dir)
 
 
 @pytest.mark.parametrize("wrong", [{"max_iter": 0}, {"rank": 0}, {"reg_param": 0}, {"alpha": -1}])

@@ -2,6 +2,7 @@
 
 import calendar
 import itertools
+from collections import defaultdict
 
 import pytest
 
@@ -9,6 +10,7 @@ from tastegrid.operators import tuning
 from tastegrid.operators.als import AlsSettings, AlsTrainer
 from tastegrid.plans import training
 from tastegrid.runtime import limits
+from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import usable_ratings
 from tests import brute_force
 from tests.support import (
@@ -67,11 +69,11 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, tmp_path, configure,
     assert len(fits) == 7 and other.kept_models.versions() == []
 
 
-def test_the_winner_is_refitted_on_every_rating(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tuning, "STANDARD_GRID", SMALL_GRID)
+def test_the_winner_is_refitted_on_every_rating(spark, tmp_path):
+    search = tuning.SearchOptions([5], [4], reg_params=(1.0, 0.01, 0.5), train_share=1)
     lone_raters = [(-user, 0, 1.0, None) for user in range(1, 40)]
     data_dir = deliver(tmp_path, ratings=[*PLANTED_RATINGS, *lone_raters, (None, 1, 3.0, 1)])
-    tuned = rows_of(training.tune_als(spark, data_dir))
+    tuned = rows_of(training.tune_als(spark, data_dir, search=search))
     direct = rows_of(training.fit_als(spark, data_dir, max_iter=5, rank=4, reg_param=0.01))
     assert len(tuned) == 4 * (120 + 39 + 80)
     assert tuned == [pytest.approx(row, abs=1e-4) for row in direct]
@@ -104,29 +106,57 @@ def test_each_quarter_is_tested_on_a_model_of_its_past(spark, medium_dir):
         assert_holdout(row, train, [rating for rating in ratings if start <= rating[3] < end], 0.95)
 
 
+def plain_recall(train: list[tuple], held_out: list[tuple], users: dict, movies: dict) -> tuple:
+    wanted, seen = brute_force.scorable(train, held_out), defaultdict(set)
+    for user, movie, _ in train:
+        seen[user].add(movie)
+    asked = {row[0] for row in wanted}
+    lists = {user: dict(brute_force.top_k(users[user], movies, 20, seen[user])) for user in asked}
+    return len(wanted), pytest.approx(sum(m in lists[u] for u, m, _ in wanted) / len(wanted))
+
+
 def test_alpha_is_chosen_by_recall_on_held_out_accesses(spark, medium_dir, monkeypatch):
     models, fit = {}, AlsTrainer.fit
 
-    def remembering_fit(trainer, settings, where, **options):
-        model = fit(trainer, settings, where, **options)
-        tables = model.users.collect(), model.movies.collect()
+    def remembering_fit(trainer, settings, where):
+        model = fit(trainer, settings, where)
+        named = trainer.with_ids(model)
+        tables = named.users.collect(), named.movies.collect()
         models[settings.alpha] = [brute_force.vectors(rows) for rows in tables]
         return model
 
     monkeypatch.setattr(AlsTrainer, "fit", remembering_fit)
     report = training.tune_implicit_alpha(spark, medium_dir).collect()
 
-    train, held_out = brute_force.split(brute_force.access_counts(medium_dir))
-    wanted = brute_force.scorable(train, held_out)
     (best,) = [row for row in report if row.is_best]
-    users, movies = models[best.alpha]
-    lists = {}
-    for user in {row[0] for row in wanted}:
-        seen = {movie for owner, movie, _ in train if owner == user}
-        lists[user] = dict(brute_force.top_k(users[user], movies, 20, seen))
-    assert [(row.alpha, row.n_pairs) for row in report] == [(a, len(wanted)) for a in (1, 10, 100)]
-    assert best.recall == max(row.recall for row in report) > 0.15
-    assert best.recall == pytest.approx(sum(m in lists[u] for u, m, _ in wanted) / len(wanted))
+    sides = brute_force.split(brute_force.access_counts(medium_dir))
+    n_pairs, recall = plain_recall(*sides, *models[best.alpha])
+    assert [(row.alpha, row.n_pairs) for row in report] == [(a, n_pairs) for a in (1, 10, 100)]
+    assert recall == best.recall == max(row.recall for row in report) > 0.15
+
+
+def test_the_implicit_search_refits_its_winner_and_tests_it(spark, medium_dir, tmp_path):
+    standard = itertools.product((5, 10, 15), (10, 15, 20), (1, 10, 100), (0.01, 0.05, 0.1, 0.5, 1))
+    grid = tuning.SearchOptions().grid(implicit=True)
+    assert [(s.max_iter, s.rank, s.alpha, s.reg_param) for s in grid] == list(standard)
+
+    search = tuning.SearchOptions([5], [10], (1, 10), (0.1, 1.0))
+    report = training.tune_implicit_model(spark, medium_dir, tmp_path, search=search).collect()
+    assert [row[:4] for row in report] == list(itertools.product([5], [10], (1, 10), (0.1, 1)))
+    assert [row[1:] for row in written(spark, tmp_path, "tuning_report").collect()] == [
+        row[:-2] for row in report
+    ]
+    train, test = brute_force.split(brute_force.access_counts(medium_dir))
+    fit = [row for row in train if brute_force.pair_hash(*row[:2]) % 10_000 < 4800]
+    validation = brute_force.scorable(fit, list(set(train) - set(fit)))
+    assert {row.n_pairs for row in report} == {len(validation)}
+
+    (best,) = [row for row in report if row.is_best]
+    assert best == max(report, key=lambda row: row.recall)
+    saved = ModelRegistry(spark, f"{tmp_path}/model").details(0)
+    assert (saved["implicit"], saved["alpha"], saved["reg_param"]) == (True, *best[2:4])
+    assert best[-2:] == plain_recall(train, test, *saved_vectors(spark, tmp_path))
+    assert best.test_recall > 0.25
 
 
 def test_without_ratings_every_error_is_null(spark, empty_dir):
