@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tastegrid.model import FactorModel, overlaid
 from tastegrid.operators import least_squares
 from tastegrid.operators.indexing import SIDES, ShardedIndex
-from tastegrid.operators.preparation import ratings_of
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import fingerprint, materialize, small_table
