@@ -2,22 +2,24 @@
 
 Pairs never become rows. Exact copies are collapsed first. Texts that share a band are brought
 together in tiles of bounded size, and a tile gives back one row for each of its linked texts.
+
+Counting the links within a crowd of near copies takes work in proportion to those links. Finding
+its class does not, so deduplication first connects crowds at a linear cost and then skips them.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import from_matrix
 from tastegrid.llm.arrays import smaller_batches
 from tastegrid.llm.columns import unpacked, valid_text
 from tastegrid.llm.copies import distinct_texts
+from tastegrid.llm.jaccard_tiles import TileVerifier, roots_of
 from tastegrid.llm.minhash import Similarity
-from tastegrid.llm.sparse_joins import KeyFilter, sparse_join, split_by_facts
-from tastegrid.operators.components import component_roots
+from tastegrid.llm.sparse_joins import KeyFilter, split_by_facts
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime import storage
 from tastegrid.runtime.staging import materialize
@@ -27,7 +29,6 @@ BLOCK_TEXTS = 256
 _BYTES_PER_TEXT = 16_384
 
 _BYTES_AT_ONCE = 1 << 19
-_LINKS = "text_id bigint, root bigint, n_links bigint, jaccard double"
 
 
 def similarity_classes(
@@ -39,7 +40,7 @@ def similarity_classes(
     counts the other rows that a row is linked to, copies and repeats of the row included, and
     `best_jaccard` is null without any. Null texts are empty, and so copies of each other.
     """
-    classes = _classified(docs, similarity, block_texts)
+    classes = _classified(docs, similarity, block_texts, every_link=True)
     return classes.select("doc_id", "class_id", "class_size", "n_links", "best_jaccard")
 
 
@@ -47,22 +48,22 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """One row of each class, with all its columns: that of the lowest `doc_id`, nulls last."""
-    grouped = _classified(docs, similarity, block_texts).where("class_size > 1")
+    grouped = _classified(docs, similarity, block_texts, every_link=False).where("class_size > 1")
     verdicts = materialize(grouped.select("doc_id", "digest", "is_first").distinct())
     suspects, alone = split_by_facts(docs, verdicts)
     firsts = suspects.where("is_first IS NOT FALSE").dropDuplicates(["key"])
     return unpacked(alone).union(unpacked(firsts))
 
 
-def _classified(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _classified(
+    docs: DataFrame, similarity: Similarity, block_texts: int, *, every_link: bool
+) -> DataFrame:
     with storage.scratch_folder(docs.sparkSession) as folder:
         texts, members = distinct_texts(docs, folder)
         texts = texts.withColumn("text", valid_text())
-        routes = _routes(_shared_bands(texts, similarity, folder), block_texts, folder)
-        links = materialize(_verified(texts, routes, similarity, folder), folder)
-
-        edges = materialize(links.selectExpr("text_id AS a", "root AS b").distinct(), folder)
-        roots = component_roots(edges, folder).selectExpr("node AS text_id", "target")
+        shared = _shared_bands(texts, similarity, folder)
+        links = TileVerifier(texts, similarity, block_texts, folder).links(shared, every_link)
+        roots = roots_of(links, folder)
         linked = links.groupBy("text_id").agg(
             F.sum("n_links").alias("n_links"), F.max("jaccard").alias("jaccard")
         )
@@ -106,64 +107,3 @@ def _shared_bands(texts: DataFrame, similarity: Similarity, folder: str) -> Data
     buckets = materialize(buckets.where("n > 1").drop("n"), folder)
     probable, _ = KeyFilter(buckets.select("band"), folder).split(bands, "band")
     return materialize(lookup(probable, buckets, "band", skewed_like=bands), folder)
-
-
-def _routes(shared: DataFrame, block_texts: int, folder: str) -> DataFrame:
-    """Per candidate text: its `own` group, and the groups that it shares a band with, `met`.
-
-    A text joins the group of the lowest id that it shares a band with. Similar texts mostly agree
-    on that, so a text travels to few tiles, however many bands it shares. A group is a `label`
-    and the number of `blocks` into which it is cut.
-    """
-    labels = shared.groupBy("text_id", "weight").agg(F.min("lowest").alias("label"))
-    labels = materialize(labels, folder)
-    blocks = F.ceil(F.sum("weight") / block_texts).alias("blocks")
-    large = materialize(labels.groupBy("label").agg(blocks).where("blocks > 1"), folder)
-    own = F.struct("label", F.coalesce("blocks", F.lit(1)).alias("blocks")).alias("own")
-    groups = lookup(labels, large, "label", "left").select("text_id", own)
-
-    seats = materialize(shared.select("text_id", "band").join(groups, "text_id"), folder)
-    present = materialize(seats.groupBy("band").agg(F.collect_set("own").alias("met")), folder)
-    met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
-    return materialize(lookup(seats, present, "band").groupBy("text_id", "own").agg(met), folder)
-
-
-def _verified(
-    texts: DataFrame, routes: DataFrame, similarity: Similarity, folder: str
-) -> DataFrame:
-    """Send each text to its tiles. A tile is two blocks, so two texts meet in one tile at most."""
-
-    def block(group: Column, number: Column) -> Column:
-        return F.struct(group["label"].alias("label"), number.alias("number"))
-
-    def blocks(group: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), group["blocks"] - 1), lambda n: block(group, n))
-
-    own = block(F.col("own"), F.pmod(F.xxhash64("text_id"), "own.blocks")).alias("own")
-    other = F.explode(F.flatten(F.transform("met", blocks))).alias("other")
-    sent = sparse_join(texts, routes, "text_id", folder).select(*texts.columns, own, other)
-    tiles = sent.select(
-        *texts.columns,
-        F.array_sort(F.array("own", "other")).alias("tile"),
-        (F.col("own") <= F.col("other")).alias("is_left"),
-        (F.col("own") >= F.col("other")).alias("is_right"),
-    )
-    return tiles.groupBy("tile").applyInArrow(lambda tile: _tile_links(similarity, tile), _LINKS)
-
-
-def _tile_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Per linked text of a tile: the lowest id connected to it there, its links and its best."""
-    tile = tile.sort_by("text_id")
-    ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    jaccard = np.zeros((len(ids), len(ids)))
-    jaccard[np.ix_(left, right)] = similarity.jaccard(tile["text"].to_pylist(), left, right)
-    jaccard = np.maximum(jaccard, jaccard.T)
-    np.fill_diagonal(jaccard, 0)
-    is_link = jaccard >= similarity.threshold
-
-    roots = np.arange(len(ids))
-    while ((lowest := np.where(is_link, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = lowest[lowest]
-    columns = [ids, ids[roots], is_link @ copies, jaccard.max(axis=1)]
-    return pa.table(columns, ["text_id", "root", "n_links", "jaccard"]).filter(is_link.any(axis=1))
