@@ -14,7 +14,7 @@ from tastegrid.llm.language_id import fit_languages, keep_identified
 from tastegrid.llm.mixing import SourceMix, cycled_weights
 from tastegrid.llm.token_files import token_checksums, write_token_files
 from tastegrid.runtime.staging import materialize
-from tastegrid.runtime.storage import output_folder
+from tastegrid.runtime.storage import output_folder, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents. Each reads the Parquet table that the last one wrote."""
     docs = read_corpus(spark, sf_dir)
     *selections, (_, encode) = STAGES
-    for _, stage in selections:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(encode(spark, docs, sf_dir, output_dir))
+    with scratch_folder(spark) as folder:
+        for _, stage in selections:
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        return materialize(encode(spark, docs, sf_dir, output_dir))
