@@ -29,7 +29,7 @@ _TURN_BYTES = 32
 
 
 class ChatFormatter:
-    """Turns rows of `conv_id`, `turn`, `role` and `text` into training examples.
+    """Turns one conversation into a training example.
 
     The template's markers become special tokens, so no token reaches across the edge of a text.
     The loss covers the texts of the `trained_roles`, and with `train_on_end` their end markers.
@@ -56,30 +56,8 @@ class ChatFormatter:
         tokenizer.add_special_tokens(list(self.template.markers))
         return tokenizer
 
-    def format(self, messages: DataFrame, part_bytes: int = 1 << 20) -> DataFrame:
-        """Per conversation: `conv_id`, `part`, the rendered `text`, `input_ids` and `loss_mask`.
-
-        Rows are ordered by turn, null last, and then by role and text. A null role or text is
-        empty, every repeat of a row is a turn, and the rows without a `conv_id` form one
-        conversation. One of over `part_bytes` is cut between turns into parts numbered from 0,
-        which different tasks format. End to end, the parts are exactly the whole.
-        """
-        schema = StructType.fromDDL(_FORMATTED)
-        arrow_schema = to_arrow_schema(schema)
-
-        def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = None
-            for batch in batches:
-                tokenizer = tokenizer or self.tokenizer()
-                for rows in portions(batch["size"].to_numpy(), _BYTES_AT_ONCE):
-                    found = [row | self._example(tokenizer, row) for row in batch[rows].to_pylist()]
-                    yield pa.RecordBatch.from_pylist(found, arrow_schema)
-
-        return _conversations(messages, part_bytes).mapInArrow(examples, schema)
-
-    def _example(self, tokenizer: Tokenizer, conversation: dict) -> dict:
-        roles = conversation["roles"]
-        text, spans = self.template.render(zip(roles, conversation["texts"]))
+    def example(self, tokenizer: Tokenizer, roles: list[str], texts: list[str]) -> dict:
+        text, spans = self.template.render(zip(roles, texts))
         encoding = tokenizer.encode(text, add_special_tokens=False)
         is_trained = [role in self._trained_roles for role in roles]
         trained = np.array(spans)[is_trained] + (0, self._overhang)
@@ -87,6 +65,33 @@ class ChatFormatter:
         return {"text": text, "input_ids": encoding.ids, "loss_mask": mask}
 
 
+def format_conversations(
+    messages: DataFrame, formatter: ChatFormatter, part_bytes: int = 1 << 20
+) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text` to one example per conversation.
+
+    That has `conv_id`, `part`, the rendered `text`, `input_ids` and `loss_mask`. Rows are ordered
+    by turn, null last, and then by role and text. A null role or text is empty, every repeat of a
+    row is a turn, and the rows without a `conv_id` form one conversation. One of over `part_bytes`
+    is cut between turns into parts numbered from 0, which different tasks format. End to end, the
+    parts are exactly the whole.
+    """
+    schema = StructType.fromDDL(_FORMATTED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = None
+        for batch in batches:
+            tokenizer = tokenizer or formatter.tokenizer()
+            for portion in portions(batch["size"].to_numpy(), _BYTES_AT_ONCE):
+                rows = batch[portion].to_pylist()
+                for row in rows:
+                    row |= formatter.example(tokenizer, row["roles"], row["texts"])
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return _conversations(messages, part_bytes).mapInArrow(examples, schema)
+
+
 def overlapping_tokens(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Which of the sorted (start, end) token spans share a character with any of the spans."""
     spans = spans[spans[:, 0] < spans[:, 1]]

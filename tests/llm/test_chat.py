@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.llm.chat import ChatFormatter, overlapping_tokens
+from tastegrid.llm.chat import ChatFormatter, format_conversations, overlapping_tokens
 from tastegrid.llm.chat_audit import audit_conversations
 from tastegrid.llm.chat_template import ESCAPE, ChatTemplate
 from tastegrid.runtime.staging import small_table
@@ -74,7 +74,7 @@ def test_examples_decode_to_their_conversations(spark, part_bytes):
     formatter, expected = ChatFormatter(), conversations()
     tokenizer = formatter.tokenizer()
     messages = with_clashing_columns(small_table(spark, MESSAGES[::-1], SCHEMA))
-    formatted = formatter.format(messages, part_bytes)
+    formatted = format_conversations(messages, formatter, part_bytes)
     parts = defaultdict(list)
     for row in sorted(formatted.collect(), key=lambda row: row.part):
         parts[row.conv_id].append(row)
@@ -99,11 +99,12 @@ def test_examples_decode_to_their_conversations(spark, part_bytes):
 def test_the_end_of_an_answer_can_be_trained_too(spark):
     formatter = ChatFormatter(train_on_end=True)
     messages = small_table(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], SCHEMA)
-    example = formatter.format(messages).first()
+    example = format_conversations(messages, formatter).first()
     trained = compress(example.input_ids, example.loss_mask)
     assert [formatter.tokenizer().id_to_token(token) for token in trained] == ["Hello", "</s>"]
 
 
 def test_no_messages_give_no_examples(spark):
     formatter = ChatFormatter()
-    assert not bag(audit_conversations(formatter.format(small_table(spark, [], SCHEMA)), formatter))
+    formatted = format_conversations(small_table(spark, [], SCHEMA), formatter)
+    assert not bag(audit_conversations(formatted, formatter))
