@@ -25,7 +25,7 @@ from tastegrid.runtime.staging import fingerprint, materialize, small_table
 from tastegrid.sources.models import ModelRegistry
 
 # An input of less than a few full blocks is cut into smaller ones to keep the cores busy.
-_MIN_BLOCK_RATINGS = 50_000
+_MIN_BLOCK_RATINGS = 75_000
 _BLOCKS_FOR_SMALL_INPUTS = 8
 
 _MAX_SWEEPS_PER_CHECKPOINT = 14

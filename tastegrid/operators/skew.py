@@ -116,7 +116,8 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of the dimension, as {how!r} would")
     if is_small(dimension) or is_small(facts):
-        return facts.join(narrowed(dimension, facts, key), key, how)
+        needed = dimension if how == "inner" else narrowed(dimension, facts, key)
+        return facts.join(needed, key, how)
     salting = Salting(facts if skewed_like is None else skewed_like, key)
     joined = salting.scatter(facts).join(salting.replicate(dimension), salting.columns, how)
     return joined.drop(*salting.columns[1:])

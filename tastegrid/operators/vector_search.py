@@ -75,6 +75,29 @@ class VectorSearch:
         search = self._search_tiles if self._shared is None else self._search_broadcast
         return search(queries, excluded, keys, schema.toNullable())
 
+    def with_cells(self, queries: DataFrame) -> DataFrame:
+        """Add to each query its best candidate as `cell`, for a search by cells."""
+        routed = self.top_k(queries.withColumn("_vector", F.col("features")))
+        cell = F.col("matches")[0]["id"].alias("cell")
+        return routed.withColumnRenamed("_vector", "features").select(*queries.columns, cell)
+
+    def top_k_via(self, router: Self, queries: DataFrame) -> DataFrame:
+        """Like `top_k(router.with_cells(queries))`, but in one pass if both are broadcast."""
+        if self._shared is None or router._shared is None:
+            return self.top_k(router.with_cells(queries))
+        schema = self.top_k(queries).schema
+        shared, ranking, layout = self._shared, self._ranking, to_arrow_schema(schema)
+        pivots, nearest = router._shared, router._ranking._replace(k=1)
+
+        def route_and_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                cells, vectors = pivots.value[None]
+                _, best, _ = best_matches(to_matrix(batch["features"]), vectors, nearest)
+                routed = pa.table(batch).append_column("cell", pa.array(cells[best]))
+                yield from _search(routed, shared.value, ranking, layout)
+
+        return spread(queries).mapInArrow(route_and_search, schema)
+
     def _search_broadcast(
         self, queries: DataFrame, excluded: DataFrame | None, keys: list[str], schema: StructType
     ) -> DataFrame:
