@@ -1,20 +1,30 @@
 """Loads a tokenizer file, and encodes batches of texts with one call for each distinct word."""
 
 import os
-import string
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tastegrid.llm.arrays import bounds_of, flat_bytes, portions, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BYTES_PER_CALL = 1 << 15
+# Latin, Greek and Cyrillic letters of up to two bytes, on which all Unicode versions in use agree.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ"
+_WORD = f" ?[{_LETTERS}]+"
+
+# In UTF-8, all white space beyond ASCII begins with one of these.
+_FIRST_BYTES_OF_WIDE_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
+
+_BEFORE, _BETWEEN = 1, 2
+_BYTES_PER_CALL = 1 << 13
 _BYTES_AT_ONCE = 1 << 20
 
 
@@ -39,11 +49,17 @@ class BatchEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
     Texts are cut where the tokenizer is sure to cut them too, and equal pieces are encoded once.
+    Such places are known for byte-level tokenizers. For others the texts stay whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._cuts = _safe_cuts(tokenizer)
+        self._is_byte_level = _is_byte_level(tokenizer)
+        # The model spells a printable byte as itself, and the others in turn from U+0100 on.
+        is_printable = np.isin(np.arange(256), [*map(ord, pre_tokenizers.ByteLevel.alphabet())])
+        self._byte_symbols = np.arange(256, dtype="<u2")
+        self._byte_symbols[~is_printable] = 256 + np.arange((~is_printable).sum())
+        self._cuts = _safe_cuts(tokenizer) * self._is_byte_level
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive runs of the texts: which they are, their ids end to end, and bounds."""
@@ -54,8 +70,8 @@ class BatchEncoder:
         pieces, first_piece = pieces.dictionary_encode(), edges.searchsorted(bounds)
         del edges, buffers
 
-        known_ids, counts = self._encode_each(pieces.dictionary)
-        starts, numbers = bounds_of(counts), pieces.indices.to_numpy()
+        known_ids, starts, counts = self._encode_each(pieces.dictionary)
+        numbers = pieces.indices.to_numpy()
         for rows in portions(np.diff(bounds), _BYTES_AT_ONCE):
             firsts = first_piece[rows.start : rows.stop + 1]
             used = numbers[firsts[0] : firsts[-1]].astype(np.intp)
@@ -67,40 +83,68 @@ class BatchEncoder:
         is_edge = np.zeros(len(data) + 1, bool)
         for start in range(0, len(data), _BYTES_AT_ONCE):
             chunk = data[start : start + _BYTES_AT_ONCE + 1].astype(np.uint16)
-            is_edge[start + 1 : start + len(chunk)] = self._cuts.take(chunk[:-1] << 8 | chunk[1:])
+            cuts = self._cuts.take(chunk[:-1] << 8 | chunk[1:])
+            is_edge[start:][: len(cuts)] |= cuts & _BEFORE > 0
+            is_edge[start + 1 :][: len(cuts)] |= cuts & _BETWEEN > 0
+        # The last byte of a text forms no pair with the first of the next.
+        is_edge[bounds - 1] = False
         is_edge[bounds] = True
         return np.flatnonzero(is_edge)
 
-    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for rows in portions(np.diff(flat_bytes(pieces)[1]), _BYTES_PER_CALL):
-            texts = pieces[rows].to_pylist()
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            found = [encoding.ids for encoding in found]
-            counts += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        return np.concatenate(ids), np.array(counts, np.int32)
-
-
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
-    """Which two bytes never belong to one token, as a table of 256 by 256.
-
-    The byte-level pattern always ends a word after an ASCII letter or digit that some other ASCII
-    character follows, and what it matches next does not depend on what came before. For other
-    kinds of tokenizer nothing is known, and so their texts stay whole.
-    """
-    cuts = np.zeros((256, 256), bool)
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of distinct pieces, and for each piece where its ids start and how many it has.
+
+        A piece that is plainly one word needs no further splitting, and goes straight to the model.
+        """
+        is_word = pc.match_substring_regex(pieces, f"^{_WORD}$").to_numpy(zero_copy_only=False)
+        is_word = is_word & self._is_byte_level
+        ids, counts = array("I"), array("I")
+        for chosen, encode in ((is_word, self._word_ids), (~is_word, self._text_ids)):
+            texts = pieces.filter(chosen)
+            for rows in portions(np.diff(flat_bytes(texts)[1]), _BYTES_PER_CALL):
+                found = encode(texts[rows])
+                counts.extend(map(len, found))
+                ids.extend(chain.from_iterable(found))
+        turn = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        return np.array(ids), bounds_of(counts)[turn], np.array(counts, np.int32)[turn]
+
+    def _word_ids(self, words: pa.Array) -> list[list[int]]:
+        data, bounds = flat_bytes(words)
+        symbols = np.insert(self._byte_symbols[data], bounds[1:-1], ord(" "))
+        spelled, tokenize = symbols.tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in spelled.split(" ")]
+
+    def _text_ids(self, texts: pa.Array) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether nothing but the usual byte-level pattern decides how plain words are split off."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    if (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-    ):
-        in_word = np.isin(np.arange(128), list((string.ascii_letters + string.digits).encode()))
-        cuts[:128, :128] = np.outer(in_word, ~in_word)
-        for token in added:
-            content = list(token.content.encode())
-            cuts[content[:-1], content[1:]] = False
+        and not any(re.search(rf"\s|^{_WORD}$", token.content) for token in added)
+    )
+
+
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For any two consecutive bytes, where the byte-level pattern cuts whatever surrounds them.
+
+    A word ends at an ASCII letter or digit that another kind of ASCII character follows. The last
+    white space ahead of a visible character begins a word, and a line feed there is a whole word.
+    """
+    codes = np.arange(256)
+    in_word = np.array([chr(code).isalnum() for code in codes]) & (codes < 0x80)
+    is_visible = (codes > 0x20) & ~np.isin(codes, _FIRST_BYTES_OF_WIDE_SPACES)
+    cuts = np.outer(in_word, ~in_word & (codes < 0x80)) * np.uint8(_BETWEEN)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        content = list(token.content.encode())
+        cuts[content[:-1], content[1:]] = is_visible[content[0]] = 0
+    cuts[ord(" "), is_visible] = _BEFORE
+    cuts[ord("\n"), is_visible] = _BEFORE | _BETWEEN
     return cuts

@@ -52,14 +52,19 @@ def tokenizer(request):
     return open_tokenizer(read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{request.param}"))
 
 
-fragments = st.sampled_from([*" \n\t\x1c\x85\xa0'.|1é", "a", "'s", "'re", "ll", "<|endoftext|>"])
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return BatchEncoder(tokenizer)
+
+
+fragments = st.sampled_from([*" \n\t\x1c\x85\xa0'.|1é×яa", "'s", "'re", "ll", "<|endoftext|>"])
 texts = st.lists(fragments | st.text(max_size=2), max_size=12).map("".join)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1500)
 @given(st.lists(texts, min_size=1, max_size=5))
-def test_encoding_by_distinct_pieces_equals_encoding_whole_texts(tokenizer, batch):
-    encoded = BatchEncoder(tokenizer).encode(pa.array(batch))
+def test_encoding_by_distinct_pieces_equals_encoding_whole_texts(tokenizer, encoder, batch):
+    encoded = encoder.encode(pa.array(batch))
     found = [ids[a:b].tolist() for _, ids, bounds in encoded for a, b in pairwise(bounds)]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 
