@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tastegrid.llm import gru
 from tastegrid.llm.arrays import changes, flat_bytes, ranges, smaller_batches
 from tastegrid.llm.columns import doc_id, packed_row, unpacked, whole_text
-from tastegrid.operators.skew import top_per_group
-from tastegrid.runtime.staging import spread
+from tastegrid.operators.skew import lookup
+from tastegrid.runtime.staging import materialize, spread
 
 UNDETERMINED = "und"
 
@@ -27,8 +27,8 @@ _CROP_BYTES = 64
 class TrainingSettings:
     """The size of the network, and the bounds of the sample on which it is fitted.
 
-    The sample has a 1 KiB excerpt from each of at most `samples_per_language` documents of a
-    language, and of at most `max_samples` in all.
+    The sample has a 1 KiB excerpt from each of about `samples_per_language` documents of a
+    language, or from all if there are fewer, and never more than `max_samples` excerpts.
     """
 
     units: int = 12
@@ -81,15 +81,7 @@ def fit_languages(
     Rows with a null `lang` or without a letter teach nothing. If there are no others, the model
     finds every text undetermined.
     """
-    content = whole_text().cast("binary")
-    draw = F.xxhash64(F.lit(settings.seed), doc_id(), content)
-    start = F.pmod(draw, F.greatest(F.length(content) - _EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
-    excerpt = F.substring(content, start + 1, _EXCERPT_BYTES).alias("excerpt")
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
-    excerpts = labelled.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt)
-    drawn = top_per_group(excerpts, ["lang"], ["draw"], settings.samples_per_language)
-    sample = drawn.orderBy("position", "lang").limit(settings.max_samples).collect()
-
+    sample = _sample(docs, settings).collect()
     random = np.random.default_rng(settings.seed)
     languages = sorted({row.lang for row in sample}) or [UNDETERMINED]
     network = gru.ByteGru.untrained(len(languages), settings.units, random)
@@ -156,6 +148,21 @@ def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
+def _sample(docs: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """A `lang` and an `excerpt` of the documents whose hash falls within their language's quota."""
+    labelled = docs.where("lang IS NOT NULL")
+    labelled = labelled.select(F.col("lang").cast("string"), doc_id(), whole_text())
+    counts = materialize(labelled.groupBy("lang").count())
+    content = F.col("text").cast("binary")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 1)
+    start = (draw % (F.greatest(F.length(content) - _EXCERPT_BYTES, F.lit(0)) + 1)).cast("int")
+    excerpt = F.substring(content, start + 1, _EXCERPT_BYTES).alias("excerpt")
+    turn = draw / 2.0**63 * F.col("count")
+    drawn = lookup(labelled, counts, "lang").where(turn < settings.samples_per_language)
+    excerpts = drawn.where(_has_letter()).select(turn.alias("turn"), "lang", excerpt)
+    return excerpts.orderBy("turn", "lang").limit(settings.max_samples)
+
+
 def _crops(
     examples: list[tuple[bytes, int]], size: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
