@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -10,15 +11,16 @@ from xxhash import xxh3_64_intdigest
 from tastegrid.llm.arrays import STIR, bounds_of, changes, ranges
 
 _COLUMNS_AT_ONCE = 4096
+_WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if their sets of `n`-word shingles reach a Jaccard `threshold`.
 
-    Words are split at ASCII white space and lower-cased. A text of fewer than n words, an empty
-    one too, is a single shingle. A pair right at the threshold shares a band with a probability
-    of `recall` at least, and closer pairs more surely.
+    Words are lower-cased, and split at ASCII white space and punctuation unless a text has
+    nothing else. A text of fewer than n words, an empty one too, is a single shingle. A pair right
+    at the threshold shares a band with a probability of `recall`, and closer pairs more surely.
     """
 
     n: int = 5
@@ -42,7 +44,8 @@ class Similarity:
 
     def shingles(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all shingles of the texts, end to end, and each text's count."""
-        words = [text.lower().encode().split() for text in texts]
+        lowered = (text.lower().encode() for text in texts)
+        words = [text.translate(_WITHOUT_PUNCTUATION).split() or text.split() for text in lowered]
         for own in words:
             own += [b""] * (self.n - len(own))
         bounds = bounds_of([len(own) for own in words])
