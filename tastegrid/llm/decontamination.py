@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.arrays import changes, smaller_batches
 from tastegrid.llm.columns import doc_id, unpacked, valid_text, whole_text
+from tastegrid.llm.memory import map_texts
 from tastegrid.llm.qgram_filter import MatchRule, PassageIndex
 from tastegrid.llm.sparse_joins import split_by_facts
 from tastegrid.runtime.staging import materialize, spread
@@ -49,7 +50,7 @@ def find_leaks(
         pickled = cloudpickle.dumps((table["item_id"].to_pylist(), index))
         shared = docs.sparkSession.sparkContext.broadcast(pickled)
         try:
-            leaks.append(materialize(texts.mapInArrow(partial(_leaks, shared), _LEAKS)))
+            leaks.append(materialize(map_texts(texts, partial(_leaks, shared), _LEAKS)))
         finally:
             shared.destroy()
     return reduce(DataFrame.union, leaks)

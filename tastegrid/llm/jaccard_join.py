@@ -18,6 +18,7 @@ from tastegrid.llm.arrays import smaller_batches
 from tastegrid.llm.columns import unpacked, valid_text
 from tastegrid.llm.copies import distinct_texts
 from tastegrid.llm.jaccard_tiles import TileVerifier, roots_of
+from tastegrid.llm.memory import map_texts
 from tastegrid.llm.minhash import Similarity
 from tastegrid.llm.sparse_joins import KeyFilter, split_by_facts
 from tastegrid.operators.skew import lookup
@@ -101,7 +102,7 @@ def _shared_bands(texts: DataFrame, similarity: Similarity, folder: str) -> Data
 
     weight = (1 + F.floor(F.octet_length("text") / _BYTES_PER_TEXT)).alias("weight")
     signed = texts.select("text_id", weight, "text")
-    signed = signed.mapInArrow(sign, "text_id bigint, weight bigint, bands array<bigint>")
+    signed = map_texts(signed, sign, "text_id bigint, weight bigint, bands array<bigint>")
     bands = materialize(signed, folder).selectExpr("text_id", "weight", "explode(bands) AS band")
     buckets = bands.groupBy("band").agg(F.min("text_id").alias("lowest"), F.count("*").alias("n"))
     buckets = materialize(buckets.where("n > 1").drop("n"), folder)

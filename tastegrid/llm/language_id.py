@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm import gru
 from tastegrid.llm.arrays import changes, flat_bytes, ranges, smaller_batches
 from tastegrid.llm.columns import doc_id, packed_row, unpacked, whole_text
+from tastegrid.llm.memory import map_texts, use_small_batches
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime.staging import materialize, spread
 
@@ -106,6 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = pa.array(pooled.max(axis=1).round(5))
         return pa.StructArray.from_arrays([names, scores], ["lang", "p"], mask=pa.array(~is_known))
 
+    use_small_batches(docs.sparkSession)
     # Spark would run a deterministic function a second time for a filter on its result.
     guess = F.arrow_udf(predict, "lang string, p double").asNondeterministic()
     readable = F.when(_has_letter(), whole_text().cast("binary"))
@@ -141,7 +143,7 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     texts = spread(docs).select(doc_id(), whole_text())
-    return texts.mapInArrow(spans, "doc_id bigint, start bigint, end bigint, lang string")
+    return map_texts(texts, spans, "doc_id bigint, start bigint, end bigint, lang string")
 
 
 def _has_letter() -> Column:

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from tastegrid.llm import simple8b
 from tastegrid.llm.arrays import bounds_of, smaller_batches
 from tastegrid.llm.columns import constant, doc_id, valid_text
+from tastegrid.llm.memory import map_texts
 from tastegrid.llm.ordering import KeySlices
 from tastegrid.llm.tokenization import BatchEncoder, open_tokenizer, read_tokenizer
 from tastegrid.runtime import storage
 
 _SEGMENTS = "part bigint, start bigint, doc_ids array<bigint>, lengths array<bigint>, frame binary"
 _MANIFEST = "_manifest.json"
-_BYTES_AT_ONCE = 24 << 20
+_BYTES_AT_ONCE = 12 << 20
 
 
 def write_token_files(
@@ -40,7 +41,7 @@ def write_token_files(
     slices = KeySlices(docs, "doc_id")
     parts = docs.select(doc_id(), valid_text(), slices.of(F.col("doc_id")).alias("part"))
     ordered = parts.repartitionById(slices.count, "part").sortWithinPartitions("doc_id", "text")
-    writer = ordered.mapInArrow(pack, _SEGMENTS).write.option("parquet.enable.dictionary", False)
+    writer = map_texts(ordered, pack, _SEGMENTS).write.option("parquet.enable.dictionary", False)
     writer.parquet(path, compression="none")
 
     spark = docs.sparkSession
@@ -117,6 +118,6 @@ def _decoded(
     part_starts = storage.read_record(spark, f"{path}/{_MANIFEST}")["part_starts"]
     start = constant(part_starts, "array<bigint>")[F.col("part")] + F.col("start")
     segments = spark.read.schema(_SEGMENTS).parquet(path)
-    return segments.select(start.alias("start"), "doc_ids", "lengths", "frame").mapInArrow(
-        unpack, f"doc_id bigint, start bigint, n_tokens bigint, {name} {data_type}"
-    )
+    segments = segments.select(start.alias("start"), "doc_ids", "lengths", "frame")
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, {name} {data_type}"
+    return map_texts(segments, unpack, schema)
