@@ -18,7 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tastegrid.llm.arrays import STIR, bounds_of, changes, flat_bytes, portions, ranges
+from tastegrid.llm.arrays import (
+    STIR,
+    bounds_of,
+    changes,
+    flat_bytes,
+    portions,
+    ranges,
+    smaller_batches,
+)
 
 # Suffixes sort by their first 16 bytes, and then by 4 bytes that hash their first half window.
 # One stands for `n_windows` consecutive windows, the first of which begins `lead` bytes before it.
@@ -42,6 +50,7 @@ MATCHES = "seed bigint, text_id bigint, start bigint, n_windows bigint"
 
 _BLOCK_SCHEMA = pa.schema({"bucket": pa.int32(), "suffixes": pa.binary(), "role": pa.string()})
 _BLOCK_SUFFIXES = 1 << 15
+_BYTES_AT_ONCE = 8 << 20
 _WINDOWS_AT_ONCE = 1 << 16
 
 
@@ -49,7 +58,7 @@ def new_runs(
     min_length: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of each batch of texts. Of equal ones, only one goes on to be merged."""
-    for batch in batches:
+    for batch in smaller_batches(batches, _BYTES_AT_ONCE):
         suffixes = _sampled_suffixes(batch["text"], batch["text_id"].to_numpy(), min_length)
         firsts, repeated = _scan(suffixes["key"])
         yield _blocks(suffixes.take(firsts), MERGED, n_buckets)
@@ -74,6 +83,11 @@ def merge_scan(n_buckets: int, bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.Table.from_batches(blocks), matched.cast(_BLOCK_SCHEMA)])
 
 
+def scan_for_matches(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scan a bucket in which nothing is to be merged, and list its matches."""
+    return list_matches(merge_scan(1, pa.Table.from_batches(bucket)).to_batches())
+
+
 def rebucket(
     role: str, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm.arrays import smaller_batches
 from tastegrid.llm.columns import whole_text
 from tastegrid.llm.copies import distinct_texts
+from tastegrid.llm.memory import map_texts
 from tastegrid.llm.ordering import KeySlices
 from tastegrid.llm.sparse_joins import split_by_facts
 from tastegrid.llm.suffix_index import SuffixIndex
@@ -52,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, n_batches: int = 4) -
     affected, untouched = split_by_facts(docs.select("doc_id", whole_text()), removals)
     content, nothing = F.col("row.text").cast("binary").alias("text"), F.array().cast(_SPANS)
     spans = F.sort_array(F.coalesce("spans", nothing)).alias("spans")
-    shortened = affected.select("doc_id", spans, content).mapInArrow(_cut, _RESULT)
+    shortened = map_texts(affected.select("doc_id", spans, content), _cut, _RESULT)
     return shortened.union(untouched.select("doc_id", nothing, content))
 
 

@@ -2,11 +2,12 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm import suffix_arrays as runs
 from tastegrid.llm.columns import let
+from tastegrid.llm.memory import map_texts
 from tastegrid.llm.sparse_joins import sparse_join
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime import storage
@@ -52,15 +53,16 @@ class SuffixIndex:
         merged, scanned = self._state["levels"][:rank], self._state["levels"][rank:]
         sort = partial(runs.new_runs, self._min_length, self._n_buckets)
         blocks = [
-            batch.select(F.col("text_id").cast("bigint"), "text").mapInArrow(sort, runs.BLOCKS),
+            map_texts(batch.select(F.col("text_id").cast("bigint"), "text"), sort, runs.BLOCKS),
             *(self._level(level, runs.MERGED) for level in merged),
             *(self._level(level, runs.SCANNED) for level in scanned),
         ]
-        folder = storage.unique_name()
-        result = _merge_scan(reduce(DataFrame.union, blocks), self._n_buckets)
+        folder, n_buckets = storage.unique_name(), self._n_buckets
+        buckets = _by_bucket(reduce(DataFrame.union, blocks), n_buckets)
+        result = buckets.applyInArrow(lambda rows: runs.merge_scan(n_buckets, rows), runs.BLOCKS)
         result.write.partitionBy("role").parquet(f"{self._path}/{folder}", compression="none")
 
-        level = {"rank": rank, "folder": folder, "n_buckets": self._n_buckets}
+        level = {"rank": rank, "folder": folder, "n_buckets": n_buckets}
         batches = [*self._state["batches"], folder]
         state = self._state | {"batches": batches, "levels": [level, *scanned]}
         storage.write_record(self._spark, f"{self._path}/records/{len(batches):010d}.json", state)
@@ -75,7 +77,7 @@ class SuffixIndex:
         if not batches:
             raise ValueError(f"no batch has been added to {self._path}")
         with storage.scratch_folder(self._spark) as folder:
-            seeds = reduce(DataFrame.union, batches).mapInArrow(runs.list_matches, runs.MATCHES)
+            seeds = map_texts(reduce(DataFrame.union, batches), runs.list_matches, runs.MATCHES)
             confirmed = self._confirmed(materialize(seeds.distinct(), folder), texts, folder)
             end = F.col("start") + F.col("n_windows") + self._min_length - 1
             return materialize(confirmed.select("text_id", "start", end.alias("end")))
@@ -108,21 +110,19 @@ class SuffixIndex:
         blocks = blocks.applyInArrow(
             lambda rows: runs.equal_windows(min_length, n_buckets, rows), runs.BLOCKS
         )
-        return _merge_scan(blocks, n_buckets).mapInArrow(runs.list_matches, runs.MATCHES)
+        return _by_bucket(blocks, n_buckets).applyInArrow(runs.scan_for_matches, runs.MATCHES)
 
     def _level(self, level: dict, role: str) -> DataFrame:
         blocks = self._read(level["folder"], runs.MERGED).withColumn("role", F.lit(role))
         if level["n_buckets"] == self._n_buckets:
             return blocks
-        return blocks.mapInArrow(partial(runs.rebucket, role, self._n_buckets), runs.BLOCKS)
+        return map_texts(blocks, partial(runs.rebucket, role, self._n_buckets), runs.BLOCKS)
 
     def _read(self, folder: str, role: str) -> DataFrame:
         blocks = self._spark.read.schema(runs.BLOCKS).parquet(f"{self._path}/{folder}")
         return blocks.where(F.col("role") == role)
 
 
-def _merge_scan(blocks: DataFrame, n_buckets: int) -> DataFrame:
-    buckets = blocks.repartitionById(min(n_buckets, shuffle_partitions(blocks)), "bucket")
-    return buckets.groupBy("bucket").applyInArrow(
-        lambda bucket: runs.merge_scan(n_buckets, bucket), runs.BLOCKS
-    )
+def _by_bucket(blocks: DataFrame, n_buckets: int) -> GroupedData:
+    width = min(n_buckets, shuffle_partitions(blocks))
+    return blocks.repartitionById(width, "bucket").groupBy("bucket")
