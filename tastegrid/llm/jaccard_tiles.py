@@ -16,7 +16,7 @@ from tastegrid.llm.minhash import Similarity
 from tastegrid.llm.sparse_joins import sparse_join
 from tastegrid.operators.components import component_roots
 from tastegrid.operators.skew import lookup
-from tastegrid.runtime.staging import materialize
+from tastegrid.runtime.staging import materialize, shuffle_partitions
 
 _LINKS = "text_id bigint, root bigint, n_links bigint, jaccard double"
 
@@ -90,7 +90,11 @@ class TileVerifier:
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
         )
-        by_tile = sent.groupBy("tile")
+        # The tiles of two groups are alike in size, and go to consecutive tasks.
+        first, second, width = F.col("tile")[0], F.col("tile")[1], shuffle_partitions(self.texts)
+        turn = F.hash("tile.group") + first["number"] * second["group"]["blocks"] + second["number"]
+        dealt = sent.withColumn("task", F.pmod(turn, F.lit(width)).cast("int"))
+        by_tile = dealt.repartitionById(width, "task").groupBy("task", "tile")
         links = by_tile.applyInArrow(lambda tile: _tile_links(similarity, tile), _LINKS)
         return materialize(links, self.folder)
 
