@@ -115,13 +115,16 @@ def _conversations(messages: DataFrame, part_bytes: int) -> DataFrame:
     part_turns = F.ceil(F.col("n_turns") * (part_bytes / F.col("size"))).alias("part_turns")
     oversized = materialize(sizes.where(F.col("size") > part_bytes).select("key", part_turns))
 
-    parts = rows.withColumn("part", F.lit(0).cast("bigint"))
+    def gathered(turns: DataFrame, *keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list("message")).alias("messages")
+        return turns.repartition(shuffle_partitions(rows), *keys).groupBy(*keys).agg(size, in_order)
+
+    parts = gathered(lookup(rows, oversized, "key", "left_anti"), "key")
+    parts = parts.withColumn("part", F.lit(0).cast("bigint"))
     if not oversized.isEmpty():
         numbered = number_rows(lookup(rows, oversized, "key"), "key", ["message"])
-        cut = numbered.select(*rows.columns, F.expr("(position - 1) DIV part_turns"))
-        parts = lookup(parts, oversized, "key", "left_anti").union(cut)
-    in_order = F.sort_array(F.collect_list("message")).alias("messages")
-    grouped = parts.repartition(shuffle_partitions(rows), "key", "part").groupBy("key", "part")
-    return grouped.agg(size, in_order).selectExpr(
+        cut = numbered.withColumn("part", F.expr("(position - 1) DIV part_turns"))
+        parts = parts.unionByName(gathered(cut, "key", "part"))
+    return parts.selectExpr(
         "key.conv_id", "part", "size", "messages.role AS roles", "messages.text AS texts"
     )
