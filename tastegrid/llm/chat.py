@@ -1,35 +1,38 @@
 """Chat formatting: renders conversations, encodes each once, and masks the loss by offsets."""
 
 import json
-from collections.abc import Iterator
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tastegrid.llm.arrays import portions, ranges
+from tastegrid.functions.vectors import to_lists
+from tastegrid.llm.arrays import bounds_of, portions, ranges
 from tastegrid.llm.chat_template import ChatTemplate
 from tastegrid.llm.columns import valid_text
+from tastegrid.llm.memory import Batches, map_texts
+from tastegrid.llm.token_offsets import Codec, codec_for
 from tastegrid.llm.tokenization import open_tokenizer, read_tokenizer
 from tastegrid.operators.skew import lookup, number_rows
 from tastegrid.runtime.staging import materialize, shuffle_partitions
 
 _FORMATTED = (
-    "conv_id bigint, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
+    "conv_id bigint, part bigint, is_whole boolean, "
+    "text string, input_ids array<int>, loss_mask array<boolean>"
 )
-_BYTES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 12 << 20
 
 # What the markers and the role add to the size of a turn, roughly.
 _TURN_BYTES = 32
 
 
 class ChatFormatter:
-    """Turns one conversation into a training example.
+    """Turns conversations into training examples.
 
     The template's markers become special tokens, so no token reaches across the edge of a text.
     The loss covers the texts of the `trained_roles`, and with `train_on_end` their end markers.
@@ -56,13 +59,25 @@ class ChatFormatter:
         tokenizer.add_special_tokens(list(self.template.markers))
         return tokenizer
 
-    def example(self, tokenizer: Tokenizer, roles: list[str], texts: list[str]) -> dict:
-        text, spans = self.template.render(zip(roles, texts))
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        is_trained = [role in self._trained_roles for role in roles]
-        trained = np.array(spans)[is_trained] + (0, self._overhang)
-        mask = overlapping_tokens(np.array(encoding.offsets), trained)
-        return {"text": text, "input_ids": encoding.ids, "loss_mask": mask}
+    def examples(self, codec: Codec, conversations: pa.RecordBatch) -> Batches:
+        """Replace the `roles` and `texts` of each row by `text`, `input_ids` and `loss_mask`."""
+        roles, texts = conversations["roles"], conversations["texts"]
+        turns = zip(roles.flatten().to_pylist(), texts.flatten().to_pylist())
+        # A turn is rendered alike wherever it stands, so conversations can be rendered end to end.
+        whole, spans = self.template.render(turns)
+        spans, first_turns = np.array(spans), bounds_of(roles.value_lengths().to_numpy())
+        edges = np.append(0, spans[:, 1] + len(self.template.turn_end))[first_turns]
+        rendered = pa.array([whole[start:end] for start, end in pairwise(edges.tolist())])
+        del whole, turns
+
+        is_trained = pc.is_in(roles.flatten(), pa.array(self._trained_roles, pa.string()))
+        trained = spans[is_trained.to_numpy(zero_copy_only=False)] + (0, self._overhang)
+        kept = conversations.drop_columns(["roles", "texts"]).append_column("text", rendered)
+        for rows, ids, bounds, offsets in codec.encode(rendered):
+            own = slice(*trained[:, 0].searchsorted(edges[[rows.start, rows.stop]]))
+            mask = overlapping_tokens(offsets, trained[own] - edges[rows.start])
+            ids, mask = (to_lists(pa.array(x), np.diff(bounds)) for x in (ids.astype("i4"), mask))
+            yield kept[rows].append_column("input_ids", ids).append_column("loss_mask", mask)
 
 
 def format_conversations(
@@ -74,22 +89,17 @@ def format_conversations(
     by turn, null last, and then by role and text. A null role or text is empty, every repeat of a
     row is a turn, and the rows without a `conv_id` form one conversation. One of over `part_bytes`
     is cut between turns into parts numbered from 0, which different tasks format. End to end, the
-    parts are exactly the whole.
+    parts are exactly the whole. Any other conversation has only part 0, marked `is_whole`.
     """
-    schema = StructType.fromDDL(_FORMATTED)
-    arrow_schema = to_arrow_schema(schema)
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+    def examples(batches: Batches) -> Batches:
+        codec = None
         for batch in batches:
-            tokenizer = tokenizer or formatter.tokenizer()
+            codec = codec or codec_for(formatter.tokenizer())
             for portion in portions(batch["size"].to_numpy(), _BYTES_AT_ONCE):
-                rows = batch[portion].to_pylist()
-                for row in rows:
-                    row |= formatter.example(tokenizer, row["roles"], row["texts"])
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                yield from formatter.examples(codec, batch[portion].drop_columns("size"))
 
-    return _conversations(messages, part_bytes).mapInArrow(examples, schema)
+    return map_texts(_conversations(messages, part_bytes), examples, _FORMATTED)
 
 
 def overlapping_tokens(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -120,11 +130,10 @@ def _conversations(messages: DataFrame, part_bytes: int) -> DataFrame:
         return turns.repartition(shuffle_partitions(rows), *keys).groupBy(*keys).agg(size, in_order)
 
     parts = gathered(lookup(rows, oversized, "key", "left_anti"), "key")
-    parts = parts.withColumn("part", F.lit(0).cast("bigint"))
+    parts = parts.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
     if not oversized.isEmpty():
         numbered = number_rows(lookup(rows, oversized, "key"), "key", ["message"])
         cut = numbered.withColumn("part", F.expr("(position - 1) DIV part_turns"))
-        parts = parts.unionByName(gathered(cut, "key", "part"))
-    return parts.selectExpr(
-        "key.conv_id", "part", "size", "messages.role AS roles", "messages.text AS texts"
-    )
+        parts = parts.unionByName(gathered(cut, "key", "part").withColumn("is_whole", F.lit(False)))
+    turns = "messages.role AS roles", "messages.text AS texts"
+    return parts.selectExpr("key.conv_id", "part", "is_whole", "size", *turns)

@@ -1,7 +1,7 @@
 """Reads formatted conversations back from their token ids, to prove that nothing was lost."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.llm.arrays import smaller_batches
+from tastegrid.llm.arrays import bounds_of, smaller_batches
 from tastegrid.llm.chat import ChatFormatter
+from tastegrid.llm.chat_template import ChatTemplate
+from tastegrid.llm.memory import Batches, map_texts
+from tastegrid.llm.token_offsets import Codec, codec_for
+from tastegrid.runtime.staging import materialize
 
-_READ_BACK = "conv_id bigint, part bigint, n_turns bigint, text string, loss string, chars bigint"
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint"
 )
+# A whole conversation has its digests at once. A part of one keeps its texts instead.
+_READ_BACK = f"{_DIGESTS}, part bigint, text string, loss string"
 _BYTES_AT_ONCE = 1 << 20
 
 
@@ -26,46 +31,50 @@ def audit_conversations(formatted: DataFrame, formatter: ChatFormatter) -> DataF
 
     `turns_sha256` digests role, line feed, text and line feed of each of its `n_turns` turns.
     `loss_chars` and `loss_sha256` describe the unescaped text of the tokens under the loss mask,
-    and `formatted_chars` is the length of the rendered text. Parts are decoded side by side, and
-    then streamed through the digests in order.
+    and `formatted_chars` is the length of the rendered text. Only conversations in several parts
+    are shuffled: their parts are decoded side by side, and streamed through the digests in order.
     """
-    read_back, digests = StructType.fromDDL(_READ_BACK), StructType.fromDDL(_DIGESTS)
-    template = formatter.template
+    read_back, digests = (to_arrow_schema(StructType.fromDDL(s)) for s in (_READ_BACK, _DIGESTS))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+    def decode(batches: Batches) -> Batches:
+        codec = None
         for batch in smaller_batches(batches, _BYTES_AT_ONCE):
-            tokenizer = tokenizer or formatter.tokenizer()
-            rows = batch.select(["conv_id", "part"]).to_pylist()
-            for row, ids, mask in zip(rows, batch["input_ids"], batch["loss_mask"]):
-                whole, loss = (
-                    tokenizer.decode(chosen.to_numpy().tolist(), skip_special_tokens=False)
-                    for chosen in (ids.values, ids.values.filter(mask.values))
-                )
-                turns = [f"{role}\n{text}\n" for role, text in template.parse(whole)]
-                row.update(n_turns=len(turns), text="".join(turns))
-                row.update(loss=template.unescape(loss), chars=len(whole))
-            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(read_back))
+            codec = codec or codec_for(formatter.tokenizer())
+            parts = _decoded_parts(batch, codec, formatter.template)
+            rows = [_digest(p["conv_id"], [p]) if p["is_whole"] else p for p in parts]
+            yield pa.RecordBatch.from_pylist(rows, read_back)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Batches) -> Batches:
         small = smaller_batches(batches, _BYTES_AT_ONCE)
         parts = chain.from_iterable(batch.to_pylist() for batch in small)
         found = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
         for rows in batched(found, 1024):
-            yield pa.RecordBatch.from_pylist(list(rows), to_arrow_schema(digests))
+            yield pa.RecordBatch.from_pylist(list(rows), digests)
 
-    decoded = formatted.mapInArrow(decode, read_back)
-    in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, digests)
+    decoded = materialize(map_texts(formatted, decode, _READ_BACK))
+    parts = decoded.where("part IS NOT NULL").repartition("conv_id")
+    joined = map_texts(parts.sortWithinPartitions("conv_id", "part"), digest, _DIGESTS)
+    return decoded.where("part IS NULL").select(digests.names).union(joined)
 
 
-def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+def _decoded_parts(batch: pa.RecordBatch, codec: Codec, template: ChatTemplate) -> Iterator[dict]:
+    ids = batch["input_ids"].flatten().to_numpy()
+    mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+    bounds = bounds_of(batch["input_ids"].value_lengths().to_numpy())
+    wholes, losses = codec.decode(ids, bounds), codec.decode(ids[mask], bounds_of(mask)[bounds])
+    rows = batch.select(["conv_id", "part", "is_whole"]).to_pylist()
+    for row, whole, loss in zip(rows, wholes, map(template.unescape, losses)):
+        turns = [f"{role}\n{text}\n" for role, text in template.parse(whole)]
+        sizes = {"n_turns": len(turns), "loss_chars": len(loss), "formatted_chars": len(whole)}
+        yield row | sizes | {"text": "".join(turns), "loss": loss}
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
         turns.update(part["text"].encode())
         loss.update(part["loss"].encode())
-        row["n_turns"] += part["n_turns"]
-        row["loss_chars"] += len(part["loss"])
-        row["formatted_chars"] += part["chars"]
-    return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        sizes = {name: size + part[name] for name, size in sizes.items()}
+    hashes = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id, **sizes, **hashes}

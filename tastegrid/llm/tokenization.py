@@ -54,11 +54,8 @@ class BatchEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._is_byte_level = _is_byte_level(tokenizer)
-        # The model spells a printable byte as itself, and the others in turn from U+0100 on.
-        is_printable = np.isin(np.arange(256), [*map(ord, pre_tokenizers.ByteLevel.alphabet())])
-        self._byte_symbols = np.arange(256, dtype="<u2")
-        self._byte_symbols[~is_printable] = 256 + np.arange((~is_printable).sum())
+        self._is_byte_level = is_byte_level(tokenizer)
+        self._byte_symbols = byte_symbols()
         self._cuts = _safe_cuts(tokenizer) * self._is_byte_level
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -119,7 +116,15 @@ class BatchEncoder:
         return [encoding.ids for encoding in encodings]
 
 
-def _is_byte_level(tokenizer: Tokenizer) -> bool:
+def byte_symbols() -> np.ndarray:
+    """How a byte-level model spells bytes: printable ones as themselves, others from U+0100 on."""
+    is_printable = np.isin(np.arange(256), [*map(ord, pre_tokenizers.ByteLevel.alphabet())])
+    symbols = np.arange(256, dtype="<u2")
+    symbols[~is_printable] = 256 + np.arange((~is_printable).sum())
+    return symbols
+
+
+def is_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether nothing but the usual byte-level pattern decides how plain words are split off."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (

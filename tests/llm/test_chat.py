@@ -1,10 +1,12 @@
 """Chat formatting, by exact round trips. All conversations are made up for the tests."""
 
 import hashlib
+import os
 from collections import defaultdict
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from tastegrid.llm.chat import ChatFormatter, format_conversations, overlapping_tokens
 from tastegrid.llm.chat_audit import audit_conversations
 from tastegrid.llm.chat_template import ESCAPE, ChatTemplate
+from tastegrid.llm.token_offsets import ByteLevelCodec, TokenizerCodec, codec_for
 from tastegrid.runtime.staging import small_table
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
@@ -69,6 +72,37 @@ def test_binary_search_finds_the_tokens_that_a_scan_finds():
             assert overlapping_tokens(tokens, np.array([(start, end)])).tolist() == expected
 
 
+@pytest.fixture(scope="module")
+def codecs() -> tuple[ByteLevelCodec, TokenizerCodec]:
+    tokenizer = ChatFormatter().tokenizer()
+    return codec_for(tokenizer), TokenizerCodec(tokenizer)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(texts | st.text() | st.text("ab1 \n'sé日🙂"), min_size=1, max_size=4))
+def test_summed_offsets_are_those_that_the_tokenizer_reports(codecs, batch):
+    assert isinstance(codecs[0], ByteLevelCodec)
+    (summed,), (reported,) = (codec.encode(pa.array(batch)) for codec in codecs)
+    for ours, theirs in zip(summed[1:], reported[1:]):
+        assert ours.tolist() == theirs.tolist()
+    assert all(codec.decode(summed.ids, summed.bounds) == batch for codec in codecs)
+
+
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_large_batch_is_masked_like_each_conversation_alone(vocabulary):
+    formatter = ChatFormatter(tokenizer_path=f"{os.environ['TOKENIZER_DIR']}/{vocabulary}")
+    tokenizer, roles = formatter.tokenizer(), ["user", "assistant", "assistant"]
+    said = [[f"{prose(n, 900)} 日本", f"🙂 {prose(-n, 900)}", ""] for n in range(120)]
+    batch = pa.record_batch({"roles": [roles] * len(said), "texts": said})
+    examples = list(formatter.examples(codec_for(tokenizer), batch))
+    assert len(examples) > 1
+    for row, own in zip(pa.Table.from_batches(examples).to_pylist(), said, strict=True):
+        text, (_, (start, end), _) = formatter.template.render(zip(roles, own))
+        alone = tokenizer.encode(text, add_special_tokens=False)
+        mask = [max(a, start) < min(b, end) for a, b in alone.offsets]
+        assert row == {"text": text, "input_ids": alone.ids, "loss_mask": mask}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 1000])
 def test_examples_decode_to_their_conversations(spark, part_bytes):
     formatter, expected = ChatFormatter(), conversations()
@@ -85,6 +119,7 @@ def test_examples_decode_to_their_conversations(spark, part_bytes):
         text, turns = "".join(row.text for row in rows), expected[conv_id]
         ids, mask = (sum((row[name] for row in rows), []) for name in ("input_ids", "loss_mask"))
         assert formatter.template.parse(text) == turns
+        assert len(rows) == 1 or not any(row.is_whole for row in rows)
         assert ids == tokenizer.encode(text).ids
         assert sum(token >= 50_256 for token in ids) == 3 * len(turns)
         loss = tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
