@@ -1,88 +1,32 @@
 """Exact least-squares vectors for one side of the model while the other side is held.
 
-A vector depends on its ratings only through a few sums. Spark adds them up ahead of the shuffle,
-so a user or movie with any number of ratings costs one row per partition, and sums from different
-batches can be added later.
+A vector depends on its ratings only through a few sums. Those of a frequent key are added up ahead
+of the shuffle, so no task receives all its ratings, and sums from different batches can be added
+later.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 from tastegrid.functions.nnls import solve_nonnegative
 from tastegrid.functions.vectors import from_matrix, to_matrix
 from tastegrid.model import FactorModel
+from tastegrid.operators.equations import Batches, Step, normal_equations, total_gram
 from tastegrid.operators.skew import lookup
 
 REG_PARAM = 0.1
 
-# The sums of one user or movie. `gram` is the upper triangle of a symmetric matrix, row by row.
-EQUATIONS = "n_ratings bigint, rating_squares double, gram array<double>, moment array<double>"
-
-
-def _gram(rank: int, weight: str = "") -> Column:
-    pairs = ((i, j) for i in range(rank) for j in range(i, rank))
-    return _sums(f"{weight}_x{i} * _x{j}" for i, j in pairs)
-
-
-def _sums(terms: Iterator[str]) -> Column:
-    return F.expr("array({})".format(", ".join(f"sum({term})" for term in terms)))
-
-
-def _with_entries(rows: DataFrame, rank: int) -> DataFrame:
-    return rows.selectExpr("*", *(f"nvl(double(features[{i}]), 0) AS _x{i}" for i in range(rank)))
 
-
-def normal_equations(
-    rated: DataFrame, key: str, rank: int, *, alpha: float | None = None
-) -> DataFrame:
-    """Sum rows of `rating` and the held side's `features` into `EQUATIONS` for each key.
-
-    With `alpha`, ratings are counts of implicit feedback. Each then stands for a preference of 1,
-    held with a confidence of 1 + alpha x count.
-    """
-    weight, target = "", "rating"
-    if alpha is not None:
-        weight, target = f"double({alpha!r}) * rating * ", f"(1 + double({alpha!r}) * rating)"
-    return (
-        _with_entries(rated, rank)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.sum(F.col("rating") * F.col("rating")).alias("rating_squares"),
-            _gram(rank, weight).alias("gram"),
-            _sums(f"{target} * _x{i}" for i in range(rank)).alias("moment"),
-        )
-    )
-
-
-def add_equations(equations: DataFrame, key: str, rank: int) -> DataFrame:
-    """Add up the `EQUATIONS` that a key has from several batches of ratings."""
-    return equations.groupBy(key).agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        F.sum("rating_squares").alias("rating_squares"),
-        _sums(f"gram[{i}]" for i in range(rank * (rank + 1) // 2)).alias("gram"),
-        _sums(f"moment[{i}]" for i in range(rank)).alias("moment"),
-    )
-
-
-def total_gram(vectors: DataFrame, rank: int) -> list[float]:
-    """The `gram` of all vectors: what the pairs without feedback add to every implicit system."""
-    return _with_entries(vectors, rank).agg(_gram(rank)).first()[0]
-
-
-def solve(
-    equations: DataFrame,
+def solver(
     key: str,
     *,
     reg_param: float = REG_PARAM,
     nonnegative: bool = True,
     shared_gram: list[float] | None = None,
-) -> DataFrame:
+) -> Step:
     """For each key, the x that minimises the sum of (rating - x.held)^2 + reg_param |x|^2.
 
     Gives the key, `features`, `n_ratings` and the parts of the loss on explicit ratings:
@@ -91,7 +35,7 @@ def solve(
     if reg_param <= 0:
         raise ValueError("reg_param must be positive for the solution to be unique")
 
-    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_batches(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             moment = to_matrix(batch["moment"])
             rank = moment.shape[1]
@@ -114,11 +58,14 @@ def solve(
                 }
             )
 
-    return equations.mapInArrow(
-        solve_batches,
-        f"{key} bigint, features array<double>, n_ratings bigint, "
-        "squared_error double, penalty double, held_penalty double",
-    )
+    loss = "squared_error double, penalty double, held_penalty double"
+    return Step(solve_batches, f"features array<double>, n_ratings bigint, {loss}")
+
+
+def solve(equations: DataFrame, key: str) -> DataFrame:
+    """Apply the default `solver` to stored `EQUATIONS`."""
+    work, columns = solver(key)
+    return equations.mapInArrow(work, f"{key} bigint, {columns}")
 
 
 def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:
@@ -138,31 +85,28 @@ def solve_side(
     nonnegative: bool = True,
     alpha: float | None = None,
 ) -> DataFrame:
-    """`solve` the users or movies, by `key`, from their ratings that have a `held` vector."""
+    """Solve the users or movies, by `key`, from their ratings that have a `held` vector."""
     (held_key,) = set(PAIR) - {key}
     rated = lookup(ratings, held.select(held_key, "features"), held_key)
-    return solve(
-        normal_equations(rated, key, rank, alpha=alpha),
-        key,
-        reg_param=reg_param,
-        nonnegative=nonnegative,
-        shared_gram=None if alpha is None else total_gram(held, rank),
-    )
+    shared_gram = None if alpha is None else total_gram(held, rank)
+    solving = solver(key, reg_param=reg_param, nonnegative=nonnegative, shared_gram=shared_gram)
+    return normal_equations(rated, key, rank, alpha=alpha, then=solving)
 
 
-def newcomer_equations(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
-    """`EQUATIONS` of the users or movies, by `key`, that the model lacks, from known partners."""
+def newcomer_ratings(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
+    """Ratings of the users or movies, by `key`, that the model lacks, with a known `features`."""
     tables = {"user_id": model.users, "movie_id": model.movies}
     known = tables.pop(key).select(key)
     held_key, held = tables.popitem()
     unknown = lookup(ratings, known, key, "left_anti")
-    return normal_equations(lookup(unknown, held, held_key, skewed_like=ratings), key, model.rank)
+    return lookup(unknown, held, held_key, skewed_like=ratings)
 
 
 def fold_in(
     model: FactorModel, ratings: DataFrame, key: str, *, reg_param: float = REG_PARAM
 ) -> DataFrame:
     """Non-negative `features` for new users or movies, with `n_ratings` and the minimal `loss`."""
-    solved = solve(newcomer_equations(model, ratings, key), key, reg_param=reg_param)
+    rated = newcomer_ratings(model, ratings, key)
+    solved = normal_equations(rated, key, model.rank, then=solver(key, reg_param=reg_param))
     loss = F.col("squared_error") + F.col("penalty")
     return solved.select(key, "features", "n_ratings", loss.alias("loss"))

@@ -4,18 +4,21 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 from tastegrid.model import FactorModel
-from tastegrid.operators import least_squares
+from tastegrid.operators.equations import normal_equations, total_gram
+from tastegrid.operators.least_squares import REG_PARAM, solver
 from tastegrid.operators.skew import hot_keys, lookup
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import cached, materialize
 
+Summary = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class PinnedRatings:
@@ -26,6 +29,7 @@ class PinnedRatings:
     """
 
     ordinary: DataFrame
+    partitions: int
     hot: DataFrame | None = None
     hot_users: DataFrame | None = None
 
@@ -38,14 +42,18 @@ class PinnedRatings:
         return joined.union(self.hot.join(F.broadcast(of_hot_users), "user_id"))
 
     def aggregate(
-        self, key: str, held: DataFrame, summarise: Callable[[DataFrame, str], DataFrame]
+        self, key: str, held: DataFrame, summarise: Summary, in_place: Summary | None = None
     ) -> DataFrame:
-        """Summarise the ratings of each user or movie, given the other side's `held` values."""
+        """Summarise the ratings of each user or movie, given the other side's `held` values.
+
+        `in_place` stands in for `summarise` where the ratings are partitioned by the key already.
+        """
         if key == "movie_id":
             return summarise(self.with_users(held), key)
-        parts = [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
-        summaries = (summarise(lookup(part, held, "movie_id"), key) for part in parts)
-        return reduce(DataFrame.union, summaries)
+        summaries = (in_place or summarise)(lookup(self.ordinary, held, "movie_id"), key)
+        if self.hot is None:
+            return summaries
+        return summaries.union(summarise(lookup(self.hot, held, "movie_id"), key))
 
 
 @contextmanager
@@ -61,7 +69,7 @@ def pinned(ratings: DataFrame) -> Iterator[PinnedRatings]:
     partitions = max(blocks, spark.sparkContext.defaultParallelism)
     by_user = ordinary.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     with cached(by_user):
-        yield PinnedRatings(by_user, hot, hot_users)
+        yield PinnedRatings(by_user, partitions, hot, hot_users)
 
 
 def als_sweep(
@@ -70,7 +78,7 @@ def als_sweep(
     rank: int,
     store: Callable[[str, DataFrame], DataFrame],
     *,
-    reg_param: float = least_squares.REG_PARAM,
+    reg_param: float = REG_PARAM,
     nonnegative: bool = True,
     alpha: float | None = None,
 ) -> FactorModel:
@@ -80,17 +88,13 @@ def als_sweep(
     `alpha` selects implicit feedback. Both tables of the result also carry the parts of the loss.
     """
 
-    equations = partial(least_squares.normal_equations, rank=rank, alpha=alpha)
-
     def solve_side(key: str, held: DataFrame, held_key: str) -> DataFrame:
-        solved = least_squares.solve(
-            ratings.aggregate(key, held.select(held_key, "features"), equations),
-            key,
-            reg_param=reg_param,
-            nonnegative=nonnegative,
-            shared_gram=None if alpha is None else least_squares.total_gram(held, rank),
-        )
-        return store(key, solved)
+        shared_gram = None if alpha is None else total_gram(held, rank)
+        solving = solver(key, reg_param=reg_param, nonnegative=nonnegative, shared_gram=shared_gram)
+        solved = partial(normal_equations, rank=rank, alpha=alpha, then=solving)
+        in_place = partial(solved, partitions=ratings.partitions)
+        vectors = held.select(held_key, "features")
+        return store(key, ratings.aggregate(key, vectors, solved, in_place))
 
     movies = solve_side("movie_id", users, "user_id")
     return FactorModel(solve_side("user_id", movies, "movie_id"), movies, rank)

@@ -10,6 +10,7 @@ from tastegrid.functions.columns import is_usable
 from tastegrid.model import FactorModel
 from tastegrid.operators import least_squares
 from tastegrid.operators.catalog import with_titles
+from tastegrid.operators.equations import EQUATIONS, add_equations, normal_equations
 from tastegrid.operators.recommend import (
     LIST_LENGTH,
     SERVING_SCHEMA,
@@ -94,7 +95,7 @@ def stream_new_user_recommendations(
     output, model = output_folder(spark, output_dir), stored_model(spark, data_dir, model_dir)
     search = movie_search(model, k)
     schemas = {
-        "equations": f"user_id bigint, {least_squares.EQUATIONS}",
+        "equations": f"user_id bigint, {EQUATIONS}",
         "vectors": "user_id bigint, features array<double>, n_ratings bigint",
         "recommendations": f"{SERVING_SCHEMA}, n_ratings bigint",
     }
@@ -104,9 +105,10 @@ def stream_new_user_recommendations(
     )
 
     def write(ratings: DataFrame, batch_id: int) -> None:
-        with cached(least_squares.newcomer_equations(model, ratings, "user_id")) as added:
+        rated = least_squares.newcomer_ratings(model, ratings, "user_id")
+        with cached(normal_equations(rated, "user_id", model.rank)) as added:
             earlier = pruned(equations.read(), added, "user_id").join(added, "user_id", "left_semi")
-            sums = least_squares.add_equations(added.unionByName(earlier), "user_id", model.rank)
+            sums = add_equations(added.unionByName(earlier), "user_id", model.rank)
             totals = equations.upsert(sums, batch_id)
         solved = least_squares.solve(totals, "user_id").select("user_id", "features", "n_ratings")
         lists.upsert(as_recommendations(search.top_k(vectors.upsert(solved, batch_id))), batch_id)
