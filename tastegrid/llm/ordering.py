@@ -1,11 +1,14 @@
 """A global order without a global sort: ranges of a key, which each sort themselves."""
 
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.columns import constant
+from tastegrid.operators.skew import number_rows
+from tastegrid.runtime import limits
 from tastegrid.runtime.staging import shuffle_partitions
 
 
@@ -33,7 +36,38 @@ class KeySlices:
 
         return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
-    def offsets(self, totals: DataFrame) -> list[int]:
-        """From rows of (slice, amount): the amount before each slice, and last the sum of all."""
-        amounts = dict(totals.collect())
-        return list(accumulate((amounts.get(i, 0) for i in range(self.count)), initial=0))
+
+class OrderedSlices(NamedTuple):
+    """`rows` with a partition for each `slice`, and the `slice_offsets` of their counts."""
+
+    rows: DataFrame
+    offsets: list[int]
+
+
+def ordered_slices(rows: DataFrame, key: Column, tie: Column) -> OrderedSlices:
+    """Cut rows into ascending slices by an integer key, nulls first, and then by `tie`.
+
+    A range of keys that a hot key overfills is cut again, so not even copies of one row pile up
+    in a task. The rows within a slice are not sorted yet.
+    """
+    ranges = KeySlices(rows.withColumn("key", key), "key")
+    sliced = rows.withColumn("slice", ranges.of(key))
+    offsets = slice_offsets(sliced.groupBy("slice").count(), ranges.count)
+    fair_share = offsets[-1] // shuffle_partitions(rows)
+    most = max(2 * fair_share, limits.HOT_KEY_ROWS.get(rows.sparkSession))
+    starts = [range(start, end, most) or [start] for start, end in pairwise(offsets)]
+
+    if overfull := [number for number, own in enumerate(starts) if len(own) > 1]:
+        firsts = constant(list(accumulate(map(len, starts), initial=0)), "array<int>")
+        first, is_overfull = firsts[F.col("slice")], F.col("slice").isin(overfull)
+        crowd = number_rows(sliced.where(is_overfull), "slice", [key, tie])
+        crowd = crowd.withColumn("slice", first + F.expr(f"int((position - 1) DIV {most})"))
+        sliced = sliced.where(~is_overfull).withColumn("slice", first).union(crowd.drop("position"))
+    offsets = [*chain.from_iterable(starts), offsets[-1]]
+    return OrderedSlices(sliced.repartitionById(len(offsets) - 1, "slice"), offsets)
+
+
+def slice_offsets(totals: DataFrame, n_slices: int) -> list[int]:
+    """From rows of (slice, amount): the amount before each slice, and last the sum of all."""
+    amounts = dict(totals.collect())
+    return list(accumulate((amounts.get(i, 0) for i in range(n_slices)), initial=0))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.columns import constant, let, packed_row, unpacked
-from tastegrid.llm.ordering import KeySlices
+from tastegrid.llm.ordering import ordered_slices
 
 _ROUNDS = 8
 
@@ -23,14 +23,11 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    slices = KeySlices(rows, key)
-    sliced = rows.select(packed_row(), slices.of(F.col(key)).alias("slice"))
-    offsets = slices.offsets(sliced.groupBy("slice").count())
-
     order = F.col("row")[key], F.xxhash64(F.col("row").cast("string"))
+    sliced, offsets = ordered_slices(rows.select(packed_row()), *order)
     in_slice = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
     number = constant(offsets, "array<bigint>")[F.col("slice")] + in_slice - 1
-    numbered = sliced.repartitionById(slices.count, "slice").select("row", number.alias("number"))
+    numbered = sliced.select("row", number.alias("number"))
     placed = numbered.select("row", permuted(F.col("number"), offsets[-1], seed).alias("place"))
     place = F.col("place")
     return unpacked(placed, shard=(place % n_shards).cast("int"), slot=_quotient(place, n_shards))

@@ -20,7 +20,7 @@ from tastegrid.llm import simple8b
 from tastegrid.llm.arrays import bounds_of, smaller_batches
 from tastegrid.llm.columns import constant, doc_id, valid_text
 from tastegrid.llm.memory import map_texts
-from tastegrid.llm.ordering import KeySlices
+from tastegrid.llm.ordering import ordered_slices, slice_offsets
 from tastegrid.llm.tokenization import BatchEncoder, open_tokenizer, read_tokenizer
 from tastegrid.runtime import storage
 
@@ -38,16 +38,16 @@ def write_token_files(
     id are ordered by text. Every repeat of a row is written. Other columns are left out.
     """
     pack = partial(_segments, read_tokenizer(tokenizer_path), end_id)
-    slices = KeySlices(docs, "doc_id")
-    parts = docs.select(doc_id(), valid_text(), slices.of(F.col("doc_id")).alias("part"))
-    ordered = parts.repartitionById(slices.count, "part").sortWithinPartitions("doc_id", "text")
+    order = F.col("doc_id"), F.col("text")
+    parts, first_rows = ordered_slices(docs.select(doc_id(), valid_text()), *order)
+    ordered = parts.withColumnRenamed("slice", "part").sortWithinPartitions(*order)
     writer = map_texts(ordered, pack, _SEGMENTS).write.option("parquet.enable.dictionary", False)
     writer.parquet(path, compression="none")
 
     spark = docs.sparkSession
     segments = spark.read.schema(_SEGMENTS).parquet(path)
     lengths = segments.select("part", F.explode("lengths").alias("length"))
-    *part_starts, n_ids = slices.offsets(lengths.groupBy("part").sum("length"))
+    *part_starts, n_ids = slice_offsets(lengths.groupBy("part").sum("length"), len(first_rows) - 1)
     manifest = {"coding": "simple-8b", "end_id": end_id, "n_ids": n_ids, "part_starts": part_starts}
     storage.write_record(spark, f"{path}/{_MANIFEST}", manifest)
 
