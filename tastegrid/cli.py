@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tastegrid.streaming import serving as live_serving
 
 _BATCH_MODULES = (end_to_end, loading, preparation, training, updating, evaluation, serving)
 _STREAM_MODULES = (ingest, aggregates, live_serving, retraining)
+_MODULES = (*_BATCH_MODULES, *_STREAM_MODULES)
 
 # The reports whose order is part of their result.
 _ORDERS = {
@@ -35,11 +37,11 @@ _ORDERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -48,13 +50,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = _MODULES,
+    program: str = "tastegrid",
+    description: str = "Movie recommendations on Spark.",
+) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword-only parameters."""
-    parser = argparse.ArgumentParser("tastegrid", description="Movie recommendations on Spark.")
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(function=job)
         command.add_argument("input", help="the folder with the job's input")
         command.add_argument("--output", help="write the job's tables, or else its `result`, here")
         _add_options(command, job.__kwdefaults__ or {}, get_type_hints(job))
@@ -84,10 +91,10 @@ def _chosen(defaults: dict, given: dict) -> dict:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    given = build_parser().parse_args(argv)
-    job = jobs()[given.job]
+    given = (parser or build_parser()).parse_args(argv)
+    job = given.function
     options = _chosen(job.__kwdefaults__ or {}, vars(given))
     writes_tables = "output_dir" in inspect.signature(job).parameters
     if writes_tables:
