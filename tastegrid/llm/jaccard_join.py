@@ -3,11 +3,12 @@
 Pairs never become rows. Exact copies are collapsed first. Texts that share a band are brought
 together in tiles of bounded size, and a tile gives back one row for each of its linked texts.
 
-Counting the links within a crowd of near copies takes work in proportion to those links. Finding
-its class does not, so deduplication first connects crowds at a linear cost and then skips them.
+Measuring every link within a crowd of near copies takes work in proportion to those links.
+Counting them does not, where the texts lie near one centre, and nor does finding their class. So
+`link_counts` and `drop_near_duplicates` first settle crowds at a linear cost, and tile the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,15 +42,28 @@ def similarity_classes(
     counts the other rows that a row is linked to, copies and repeats of the row included, and
     `best_jaccard` is null without any. Null texts are empty, and so copies of each other.
     """
-    classes = _classified(docs, similarity, block_texts, every_link=True)
+    classes = _classified(docs, similarity, block_texts, TileVerifier.measured_links)
     return classes.select("doc_id", "class_id", "class_size", "n_links", "best_jaccard")
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """`similarity_classes` without `best_jaccard`, for corpora with large crowds of near copies.
+
+    Texts whose full sets are near enough to the centre of their crowd are all linked to each
+    other, so their links are counted without a comparison of each pair.
+    """
+    classes = _classified(docs, similarity, block_texts, TileVerifier.counted_links)
+    return classes.select("doc_id", "class_id", "class_size", "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """One row of each class, with all its columns: that of the lowest `doc_id`, nulls last."""
-    grouped = _classified(docs, similarity, block_texts, every_link=False).where("class_size > 1")
+    classes = _classified(docs, similarity, block_texts, TileVerifier.connecting_links)
+    grouped = classes.where("class_size > 1")
     verdicts = materialize(grouped.select("doc_id", "digest", "is_first").distinct())
     suspects, alone = split_by_facts(docs, verdicts)
     firsts = suspects.where("is_first IS NOT FALSE").dropDuplicates(["key"])
@@ -57,13 +71,16 @@ def drop_near_duplicates(
 
 
 def _classified(
-    docs: DataFrame, similarity: Similarity, block_texts: int, *, every_link: bool
+    docs: DataFrame,
+    similarity: Similarity,
+    block_texts: int,
+    find_links: Callable[[TileVerifier, DataFrame], DataFrame],
 ) -> DataFrame:
     with storage.scratch_folder(docs.sparkSession) as folder:
         texts, members = distinct_texts(docs, folder)
         texts = texts.withColumn("text", valid_text())
         shared = _shared_bands(texts, similarity, folder)
-        links = TileVerifier(texts, similarity, block_texts, folder).links(shared, every_link)
+        links = find_links(TileVerifier(texts, similarity, block_texts, folder), shared)
         roots = roots_of(links, folder)
         linked = links.groupBy("text_id").agg(
             F.sum("n_links").alias("n_links"), F.max("jaccard").alias("jaccard")

@@ -19,27 +19,41 @@ from tastegrid.operators.skew import lookup
 from tastegrid.runtime.staging import materialize, shuffle_partitions
 
 _LINKS = "text_id bigint, root bigint, n_links bigint, jaccard double"
+_CENTRES = "crowd bigint, blocks bigint, centre binary"
+_CORES = "crowd bigint, text_id bigint, copies bigint"
 
 
 @dataclass(frozen=True)
 class TileVerifier:
-    """Compares `texts` (`text_id`, `copies`, `text`) in blocks of about `block_texts` in weight."""
+    """Compares `texts` (`text_id`, `copies`, `text`) in blocks of about `block_texts` in weight.
+
+    Each method takes the `shared` bands: `text_id`, `weight`, `band` and the `lowest` id there.
+    Per tile and linked text, it gives a `root` connected to it, `n_links` and the best `jaccard`.
+    """
 
     texts: DataFrame
     similarity: Similarity
     block_texts: int
     folder: str
 
-    def links(self, shared: DataFrame, every_link: bool) -> DataFrame:
-        """Per tile and linked text: a `root` connected to it, `n_links` and the best `jaccard`.
+    def measured_links(self, shared: DataFrame) -> DataFrame:
+        """All links, each with its similarity. A crowd costs the square of its size."""
+        return self._links_between_groups(shared, self._groups(shared))
 
-        `shared` has `text_id`, `weight`, `band` and the `lowest` id in that band. Without
-        `every_link`, links may be left out where their texts are connected anyway.
-        """
-        label = F.struct(F.min("lowest").alias("id"), F.lit(False).alias("is_connected"))
-        groups = self._sized(shared.groupBy("text_id", "weight").agg(label.alias("label")))
-        crowded = groups.where("own.blocks > 1")
-        if every_link or crowded.isEmpty():
+    def counted_links(self, shared: DataFrame) -> DataFrame:
+        """All links. Those in a crowd's core are proved at a linear cost, without `jaccard`."""
+        groups = self._groups(shared)
+        if (crowded := groups.where("own.blocks > 1")).isEmpty():
+            return self._links_between_groups(shared, groups)
+
+        within = self._links_within_cores(crowded)
+        rooted = groups.join(within.select("text_id", "root"), "text_id", "left")
+        return within.union(self._remaining_links(shared, rooted, F.col("root")))
+
+    def connecting_links(self, shared: DataFrame) -> DataFrame:
+        """Enough links to give the same classes. Texts that are connected anyway need not meet."""
+        groups = self._groups(shared)
+        if (crowded := groups.where("own.blocks > 1")).isEmpty():
             return self._links_between_groups(shared, groups)
 
         # Two different cuts of a crowd into blocks connect all of it that is densely linked.
@@ -49,10 +63,49 @@ class TileVerifier:
         rooted = materialize(groups.join(roots, "text_id", "left"), self.folder)
         crowds = rooted.groupBy("target").agg(F.sum("weight").alias("crowd_weight"))
         crowds = materialize(crowds.where(F.col("crowd_weight") > self.block_texts), self.folder)
-        crowd = F.struct(F.col("target").alias("id"), F.lit(True).alias("is_connected"))
-        label = F.when(F.isnull("crowd_weight"), F.col("own.label")).otherwise(crowd).alias("label")
-        labelled = lookup(rooted, crowds, "target", "left").select("text_id", "weight", label)
-        return within.union(self._links_between_groups(shared, self._sized(labelled)))
+        rooted = lookup(rooted, crowds, "target", "left")
+        root = F.when(F.isnotnull("crowd_weight"), F.col("target"))
+        return within.union(self._remaining_links(shared, rooted, root))
+
+    def _groups(self, shared: DataFrame) -> DataFrame:
+        label = F.struct(F.min("lowest").alias("id"), F.lit(False).alias("is_connected"))
+        return self._sized(shared.groupBy("text_id", "weight").agg(label.alias("label")))
+
+    def _remaining_links(self, shared: DataFrame, groups: DataFrame, root: Column) -> DataFrame:
+        """The links of all pairs but those that have the same `root`, which may be null."""
+        connected = F.struct(root.alias("id"), F.lit(True).alias("is_connected"))
+        label = F.when(F.isnull(root), F.col("own.label")).otherwise(connected).alias("label")
+        regrouped = self._sized(groups.select("text_id", "weight", label))
+        return self._links_between_groups(shared, regrouped)
+
+    def _links_within_cores(self, crowded: DataFrame) -> DataFrame:
+        """Compare every text of a crowd with its centre, which the crowd's first block suggests.
+
+        The choice of the centre only decides how many pairs are left to the tiles.
+        """
+        similarity, width = self.similarity, shuffle_partitions(self.texts)
+        crowd, number = F.col("own.label.id").alias("crowd"), _own_block()["number"].alias("number")
+        seats = crowded.select("text_id", crowd, number, "own.blocks")
+        firsts = sparse_join(self.texts, seats.where("number = 0"), "text_id", self.folder)
+        firsts = firsts.repartition(width, "crowd").groupBy("crowd")
+        centres = firsts.applyInArrow(lambda texts: _centre(similarity, texts), _CENTRES)
+        every_number = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        centres = materialize(centres, self.folder).withColumn("number", every_number)
+
+        block = "crowd", "number"
+        sides = sparse_join(self.texts, seats, "text_id", self.folder), centres
+        blocks, centres = (side.repartition(width, *block).groupBy(*block) for side in sides)
+        core = blocks.cogroup(centres).applyInArrow(
+            lambda texts, centre: _core(similarity, texts, centre), _CORES
+        )
+        core = materialize(core, self.folder)
+        totals = core.groupBy("crowd").agg(
+            F.min("text_id").alias("root"), F.sum("copies").alias("total")
+        )
+        links = lookup(core, materialize(totals, self.folder), "crowd").selectExpr(
+            "text_id", "root", "total - copies AS n_links", "double(NULL) AS jaccard"
+        )
+        return materialize(links.where("n_links > 0"), self.folder)
 
     def _sized(self, labelled: DataFrame) -> DataFrame:
         """Turn each text's `label` into its `own` group, which also has a number of `blocks`."""
@@ -114,6 +167,19 @@ def _own_block(cut: int = 0) -> Column:
     return _block(F.col("own"), F.pmod(F.xxhash64("text_id", F.lit(cut)), blocks) + cut * blocks)
 
 
+def _centre(similarity: Similarity, block: pa.Table) -> pa.Table:
+    shingles = similarity.centre(block["text"].to_pylist())
+    return block[:1].select(["crowd", "blocks"]).append_column("centre", [[shingles.tobytes()]])
+
+
+def _core(similarity: Similarity, block: pa.Table, centre: pa.Table) -> pa.Table:
+    members = block.select(["crowd", "text_id", "copies"])
+    if not (len(block) and len(centre)):
+        return members[:0]
+    shingles = np.frombuffer(centre["centre"][0].as_py(), np.uint64)
+    return members.filter(similarity.in_core(block["text"].to_pylist(), shingles))
+
+
 def _tile_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("text_id")
     ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.columns import whole_text
 from tastegrid.llm.decontamination import contamination
-from tastegrid.llm.jaccard_join import similarity_classes
+from tastegrid.llm.jaccard_join import link_counts
 from tastegrid.llm.language_id import fit_languages, identify_languages
 from tastegrid.llm.licenses import LicenseScan
 from tastegrid.llm.mixing import SourceMix, cycled_weights
@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies and its number of links."""
-    return similarity_classes(read_corpus(spark, data_dir))
+    return link_counts(read_corpus(spark, data_dir))
 
 
 def shuffled_shards(

@@ -74,12 +74,8 @@ class Similarity:
         Overlaps are products of incidence matrices over the shingles that occur more than once,
         so the entry of a text with itself means nothing.
         """
-        shingles, counts = self.shingles(texts)
-        order = np.argsort(shingles, kind="stable")
-        shingles, owners = shingles[order], np.repeat(np.arange(len(texts)), counts)[order]
-        is_new = changes(shingles, owners)
-        is_first, owners = changes(shingles[is_new]), owners[is_new]
-        sizes = np.bincount(owners)
+        shingles, owners = self._sets(texts)
+        is_first, sizes = changes(shingles), np.bincount(owners)
 
         is_shared = ~(is_first & np.append(is_first[1:], True))
         columns, owners = np.cumsum(is_first[is_shared]) - 1, owners[is_shared]
@@ -91,3 +87,28 @@ class Similarity:
             holds[owners[cells], columns[cells] - first] = 1
             overlaps += holds[left] @ holds[right].T
         return overlaps / (sizes[left, None] + sizes[right] - overlaps)
+
+    def centre(self, texts: list[str]) -> np.ndarray:
+        """The shingles that more than half of the texts hold."""
+        shingles, holders = np.unique(self._sets(texts)[0], return_counts=True)
+        return shingles[2 * holders > len(texts)]
+
+    def in_core(self, texts: list[str], centre: np.ndarray) -> np.ndarray:
+        """Which texts lie so near a set of shingles that any two such texts are linked.
+
+        If two texts lack m and n of its c shingles and have e and f others, their similarity is
+        at least (c - m - n) / (c + e + f). That lies between (c - 2m) / (c + 2e) and
+        (c - 2n) / (c + 2f), so each text can be held to the threshold by itself.
+        """
+        shingles, owners = self._sets(texts)
+        held = np.bincount(owners, np.isin(shingles, centre))
+        lacking, others = len(centre) - held, np.bincount(owners) - held
+        return (len(centre) - 2 * lacking) / (len(centre) + 2 * others) >= self.threshold
+
+    def _sets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of every text, all in ascending order, and the text of each."""
+        shingles, counts = self.shingles(texts)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], np.repeat(np.arange(len(texts)), counts)[order]
+        is_new = changes(shingles, owners)
+        return shingles[is_new], owners[is_new]
