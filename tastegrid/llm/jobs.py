@@ -1,14 +1,18 @@
 """Jobs that apply one text operator to a whole data folder, and report on every document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.columns import whole_text
 from tastegrid.llm.decontamination import contamination
 from tastegrid.llm.jaccard_join import link_counts
-from tastegrid.llm.language_id import fit_languages, identify_languages
+from tastegrid.llm.language_id import TrainingSettings, fit_languages, identify_languages
 from tastegrid.llm.licenses import LicenseScan
-from tastegrid.llm.mixing import SourceMix, cycled_weights
+from tastegrid.llm.minhash import Similarity
+from tastegrid.llm.mixing import MixSettings, SourceMix, cycled_weights
+from tastegrid.llm.qgram_filter import MatchRule
 from tastegrid.llm.sharding import assign_shards, write_shards
 from tastegrid.llm.suffix_dedup import remove_repeats
 from tastegrid.llm.token_files import token_checksums, write_token_files
@@ -19,34 +23,51 @@ from tastegrid.sources.tables import table_path
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(table_path(folder, name))
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(
+    spark: SparkSession, data_dir: str, *, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """Tell of every document whether it holds a passage of the benchmark, and of which item."""
-    return contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return contamination(read_corpus(spark, data_dir), benchmark, rule)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """Predict every document's language. A quarter is `held_out` of training, to judge it by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_corpus(spark, data_dir).withColumn("held_out", held_out)
-    guessed = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    guessed = identify_languages(docs, fit_languages(docs.where("NOT held_out"), settings))
     return guessed.select("doc_id", "held_out", "lang_pred", "score")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to 150% of the corpus in two epochs at most, and give the words `taken`."""
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Sequence[float] = SOURCE_WEIGHTS,
+    settings: MixSettings = MixSettings(),
+) -> DataFrame:
+    """Mix the sources by weight, and give the words `taken` from every document.
+
+    The sources get the weights in turn, in the order of their names. By default the mix has 150%
+    of the corpus's words, and two epochs of a source at most.
+    """
     docs = read_corpus(spark, data_dir)
-    counts = SourceMix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).counts()
+    counts = SourceMix(docs, cycled_weights(docs, weights), settings).counts()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return counts.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Give every document its class of near copies and its number of links."""
-    return link_counts(read_corpus(spark, data_dir))
+    return link_counts(read_corpus(spark, data_dir), similarity)
 
 
 def shuffled_shards(
@@ -84,9 +105,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every repeated passage of 200 bytes or more, and describe what each document keeps."""
-    cut = remove_repeats(read_corpus(spark, data_dir))
+def repeated_passages(spark: SparkSession, data_dir: str, *, min_length: int = 200) -> DataFrame:
+    """Cut every repeated passage of at least `min_length` bytes, and describe what is kept."""
+    cut = remove_repeats(read_corpus(spark, data_dir), min_length)
     n_removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
     return cut.select(
         "doc_id",
@@ -97,8 +118,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def packed_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
     """Write all documents as packed token ids to `tokens`, and list what the files hold."""
     path = f"{output_folder(spark, output_dir)}/tokens"
-    write_token_files(read_corpus(spark, data_dir), path)
+    write_token_files(read_corpus(spark, data_dir), path, tokenizer_path=tokenizer_path)
     return token_checksums(spark, path)
