@@ -32,9 +32,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item (`item_id`, `text`) of which it holds a passage.
 
-    Beside `doc_id`, the text's `digest` and `item_id`, a row has the `share` of the item's passages
-    that were found, the fewest `edits` of any, and the character at whose `end` that one stops.
-    Null and empty texts match nothing, and repeated documents or items give repeated rows.
+    Beside `doc_id`, the text's `digest` and `item_id`, a row has the `share` of the item's passage
+    starts from which one was found, the fewest `edits` of any, and the character at whose `end`
+    that one stops. Null and empty texts match nothing, and repeated documents or items give
+    repeated rows.
 
     The corpus is never shuffled. It is read once for each block of the benchmark.
     """

@@ -2,7 +2,9 @@
 
 By the q-gram lemma, a passage of n characters that matches with k edits keeps n + 1 - q (k + 1)
 of its q-grams, on k + 1 neighbouring diagonals at most. Counting shared q-grams in overlapping
-bands of diagonals therefore loses no match (Rasmussen, Stoye and Myers, 2006).
+bands of diagonals therefore loses no match (Rasmussen, Stoye and Myers, 2006). Each dense band is
+aligned once with free ends, which tells at which offsets of the item a match can begin. Only those
+offsets get an alignment of their own.
 """
 
 from collections.abc import Iterator
@@ -19,23 +21,32 @@ _CHARS_AT_ONCE = 1 << 17
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
 
+# Dense runs of q-grams that begin in one block of this many item characters are aligned together.
+_BLOCK = 16
+
+# With free ends, an edit takes back the gain of this many characters, so unrelated text loses.
+_EDIT_PRICE = 3
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of characters other than letters
-    and digits. An item is cut into passages of `length` characters, one every `stride` and one at
-    its end. A shorter item is one passage, and one under `min_length` is ignored, since it would
-    match by chance. A passage of n characters may match with `error_rate` times n edits, but with
-    fewer than n / q, so that at least one q-gram survives.
+    and digits. A passage is any stretch of an item with at least `length` characters. A shorter
+    item is one passage, and one under `min_length` is ignored, since it would match by chance. A
+    passage of n characters may match with `error_rate` times n edits, but with fewer than n / q,
+    so that at least one q-gram survives.
+
+    Passages begin at every character. With a `stride` above 1 they begin only that far apart and
+    `length` before the item's end, which loses quotes that begin in between.
     """
 
-    length: int = 80
-    stride: int = 20
+    length: int = 48
+    stride: int = 1
     min_length: int = 24
     error_rate: float = 0.1
-    q: int = 8
+    q: int = 7
 
     def __post_init__(self):
         if not (1 <= self.q <= self.min_length <= self.length and 1 <= self.stride <= self.length):
@@ -46,9 +57,29 @@ class MatchRule:
     def edit_budget(self, n: np.ndarray | int) -> np.ndarray:
         return np.minimum(np.floor(self.error_rate * n + 1e-9).astype(np.int64), n // self.q - 1)
 
+    @property
+    def longest(self) -> int:
+        """The longest passage that needs aligning.
+
+        A match of twice `length` has a half within the error rate, and a passage that is allowed
+        no more edits than a shorter one matches only if that one does.
+        """
+        budgets = self.edit_budget(np.arange(self.length, 2 * self.length))
+        return self.length + int(budgets.argmax())
+
+    def least_gain(self, item_lengths: np.ndarray, price: int) -> np.ndarray:
+        """Per item, the least that a match has of its length minus `price` for each edit."""
+        sizes = np.arange(self.longest + 1)
+        gains = sizes - price * self.edit_budget(sizes)
+        gains[self.length :] = np.minimum.accumulate(gains[self.length :])
+        return gains.take(item_lengths, mode="clip")
+
 
 class Matches(NamedTuple):
-    """Per matching text and passage: its item, its fewest edits, and where it ends in the text."""
+    """Per matching text and passage: its item, its fewest edits, and where it ends in the text.
+
+    Of the matching passages that begin at one offset, only the shortest is listed.
+    """
 
     text: np.ndarray
     item: np.ndarray
@@ -62,7 +93,8 @@ class PassageIndex:
     def __init__(self, items: list[str], rule: MatchRule):
         self._rule = rule
         # A band is two steps wide and one begins at every step, so any k + 1 diagonals share one.
-        self._step = 1 << int(rule.edit_budget(rule.length)).bit_length()
+        self._step = max(int(rule.edit_budget(rule.longest)), 1)
+        self._cost_type = np.min_scalar_type(-_EDIT_PRICE * (2 * rule.longest + _BLOCK))
         self._folding = np.array(
             [ord(c.lower()[0]) if c.isalnum() else _SPACE for c in map(chr, range(1 << 16))],
             np.uint32,
@@ -78,10 +110,13 @@ class PassageIndex:
         self._size = sizes[self._item]
         offsets = ranges(0, self.n_passages) * rule.stride
         self._first = starts[self._item] + np.minimum(offsets, lengths[self._item] - self._size)
+        self._room = (starts + lengths)[self._item] - self._first
+        self._most_cost = np.full(len(self._chars), np.iinfo(self._cost_type).min, self._cost_type)
+        self._most_cost[self._first] = -rule.least_gain(lengths, _EDIT_PRICE)[self._item]
 
         n_grams = np.maximum(lengths - rule.q + 1, 0)
         places = ranges(starts, n_grams)
-        surviving = sizes + 1 - rule.q * (rule.edit_budget(sizes) + 1)
+        surviving = rule.least_gain(lengths, rule.q) + 1 - rule.q
         self._needed = np.zeros(len(self._chars), np.int32)
         self._needed[places] = np.repeat(surviving, n_grams)
         self._hash_bits = min(len(places).bit_length() + 4, 23)
@@ -94,10 +129,9 @@ class PassageIndex:
         """Every passage that some text holds within its edit budget, sorted by text and item."""
         chars, kept, starts = self._normalise(texts)
         found = [np.empty((3, 0), np.int64)]
-        for text_at, item_at in self._shared_qgrams(chars):
-            regions = self._dense_regions(text_at, item_at)
-            for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
-                found.append(self._align(chars, *regions[:, first : first + _ALIGNMENTS_AT_ONCE]))
+        for regions in self._dense_batches(chars):
+            for candidates in _batches(self._possible_starts(chars, *_unpacked(regions))):
+                found.append(self._align(chars, *_unpacked(candidates)))
         passage, edits, last = np.hstack(found)
         text = np.searchsorted(starts, last, "right") - 1
         order = np.lexsort((last, edits, passage, text))
@@ -138,7 +172,7 @@ class PassageIndex:
 
     def _shared_qgrams(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of equal q-grams in texts and items, in portions that overlap by a match."""
-        overlap = self._rule.length + self._step
+        overlap = self._rule.longest + self._step
         for start in range(0, len(chars), _CHARS_AT_ONCE):
             hashes = self._hashes(chars[start : start + _CHARS_AT_ONCE + overlap])
             firsts = self._directory.take(hashes)
@@ -150,36 +184,81 @@ class PassageIndex:
                 item_at = self._places.take(ranges(firsts[at], counts[at]))
                 yield np.repeat(at + start, counts[at]), item_at
 
-    def _dense_regions(self, text_at: np.ndarray, item_at: np.ndarray) -> np.ndarray:
-        """The passages, and the lowest diagonals of bands, that share enough q-grams."""
-        regions = []
+    def _dense_batches(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """All dense regions, pooled over portions so that few are aligned in a small batch."""
+        waiting = np.empty(0, np.int64)
+        for text_at, item_at in self._shared_qgrams(chars):
+            waiting = np.concatenate([waiting, *self._dense_regions(text_at, item_at)])
+            ready, waiting = np.split(waiting, [len(waiting) - len(waiting) % _ALIGNMENTS_AT_ONCE])
+            yield from _batches(ready)
+        yield from _batches(waiting)
+
+    def _dense_regions(self, text_at: np.ndarray, item_at: np.ndarray) -> Iterator[np.ndarray]:
+        """The blocks in which a run of enough shared q-grams begins, packed with their bands."""
+        width, diagonal = 2 * self._step, text_at - item_at
         for phase in (0, self._step):
-            band = (text_at - item_at - phase & -2 * self._step) + phase
+            band = (diagonal - phase) // width * width + phase
             hits = np.sort(band << 32 | item_at)
-            place = hits & 0xFFFFFFFF
-            closing = np.arange(len(hits)) + self._needed.take(place) - 1
-            reach = hits.take(closing, mode="clip") - hits
-            dense = np.flatnonzero((reach < self._rule.length) & (closing < len(hits)))
-            # A run of enough hits counts for each passage that holds its first and last q-gram.
-            ends = place[dense] + reach[dense] + self._rule.q
-            lowest = np.searchsorted(self._first + self._size, ends)
-            counts = np.maximum(np.searchsorted(self._first, place[dense], "right") - lowest, 0)
-            bands = np.repeat(hits[dense] - place[dense], counts)
-            regions.append(np.unique(bands | ranges(lowest, counts)))
-        regions = np.concatenate(regions)
-        return np.stack([regions & 0xFFFFFFFF, regions >> 32])
+            closing = np.arange(len(hits)) + self._needed.take(hits & 0xFFFFFFFF) - 1
+            reach = hits.take(closing, mode="clip") - hits + self._rule.q
+            dense = (reach <= self._rule.longest) & (closing < len(hits))
+            yield np.unique(hits[dense] & -_BLOCK)
+
+    def _possible_starts(
+        self, chars: np.ndarray, block: np.ndarray, band: np.ndarray
+    ) -> np.ndarray:
+        """The passages around each block that may match in its band, packed with that band.
+
+        The alignment runs backwards and may set out from any character. So it gives each offset
+        a cost that is at most that of any passage that begins there.
+        """
+        width, last = 2 * self._step, block + _BLOCK + self._rule.longest - 1
+        back = np.arange(_BLOCK + 2 * self._rule.longest + width)[:, None]
+        text = chars.take(last + band + width - 1 - back, mode="clip")
+        places = last - back[:-width]
+        costs = np.zeros((width, len(block)), self._cost_type)
+        lowest, fresh = np.empty(places.shape, self._cost_type), costs.copy()
+        for row, wanted in enumerate(self._chars.take(places, mode="clip")):
+            costs = _next_row(costs, text[row : row + width] != wanted, _EDIT_PRICE)
+            np.minimum(costs - 1, fresh, out=costs)
+            lowest[row] = costs.min(axis=0)
+        rows, regions = np.nonzero(lowest <= self._most_cost.take(places, mode="clip"))
+        return np.unique(band[regions] << 32 | np.searchsorted(self._first, places[rows, regions]))
 
     def _align(self, chars: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
-        """Align whole passages within their bands. Gives passage, edits and last text place."""
-        first, size = self._first[passage], self._size[passage]
-        width = 2 * self._step
-        slope = np.arange(width, dtype=np.int32)[:, None]
-        text = chars.take(first + band + np.arange(size.max() + width)[:, None], mode="clip")
-        costs = np.zeros((width, len(passage)), np.int32)
-        for row in range(size.max()):
+        """Extend passages in their bands until they match. Gives passage, edits and last place."""
+        first, size, room = self._first[passage], self._size[passage], self._room[passage]
+        width, longest = 2 * self._step, self._rule.longest
+        text = chars.take(first + band + np.arange(longest + width)[:, None], mode="clip")
+        costs = np.zeros((width, len(passage)), self._cost_type)
+        found, unmatched = [], np.ones(len(passage), bool)
+        for row, budget in enumerate(self._rule.edit_budget(np.arange(longest) + 1).tolist()):
             wanted = self._chars.take(first + row, mode="clip")
-            step = costs + (text[row : row + width] != wanted)
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.where(row < size, np.minimum.accumulate(step - slope) + slope, costs)
-        edits, last = costs.min(axis=0), first + band + size - 1 + costs.argmin(axis=0)
-        return np.stack([passage, edits, last])[:, edits <= self._rule.edit_budget(size)]
+            costs = _next_row(costs, text[row : row + width] != wanted, 1)
+            edits = costs.min(axis=0)
+            done = np.flatnonzero(unmatched & (edits <= budget) & (size <= row + 1) & (row < room))
+            last = first[done] + band[done] + row + costs[:, done].argmin(axis=0)
+            found.append(np.stack([passage[done], edits[done], last]))
+            unmatched[done] = False
+        return np.hstack(found)
+
+
+def _next_row(costs: np.ndarray, differs: np.ndarray, price: int) -> np.ndarray:
+    """The costs on the diagonals of bands after one more item character, at `price` an edit."""
+    step = costs + differs * costs.dtype.type(price)
+    np.minimum(step[:-1], costs[1:] + price, out=step[:-1])
+    # Doubling covers every run of insertions up to half a band, which is all that a match may have.
+    for power in range((len(costs) // 2).bit_length()):
+        run = 1 << power
+        np.minimum(step[run:], step[:-run] + run * price, out=step[run:])
+    return step
+
+
+def _batches(packed: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(packed), _ALIGNMENTS_AT_ONCE):
+        yield packed[first : first + _ALIGNMENTS_AT_ONCE]
+
+
+def _unpacked(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block or passage from the low 32 bits, and its band's lowest diagonal from the others."""
+    return packed & 0xFFFFFFFF, packed >> 32
