@@ -27,11 +27,12 @@ class Winnowing:
     """Keeps the lowest hash of each `window` consecutive k-grams of tokens, the rightmost of ties.
 
     Texts that share `k + window - 1` consecutive tokens share a mark, and a shared mark stands
-    for `k` shared tokens. Case, spacing and punctuation do not count.
+    for `k` shared tokens. Case, spacing and punctuation do not count. The defaults guarantee a
+    match from four shared tokens, so that texts of one sentence can be compared too.
     """
 
-    k: int = 5
-    window: int = 8
+    k: int = 3
+    window: int = 2
 
     def __post_init__(self):
         if self.k < 1 or self.window < 1:

@@ -20,7 +20,9 @@ def plain_positions(digits: list[int], method: Winnowing) -> list[int]:
     return sorted({min(reversed(window), key=hashes.__getitem__) for window in windows})
 
 
-@pytest.mark.parametrize("method", [Winnowing(), Winnowing(1, 1), Winnowing(20, 3)])
+@pytest.mark.parametrize(
+    "method", [Winnowing(), Winnowing(5, 8), Winnowing(1, 1), Winnowing(20, 3)]
+)
 def test_rolled_hashes_choose_what_direct_ones_choose(spark, method):
     rows = [*ODD_ROWS, *((n, prose(n, n)) for n in range(60)), (99, "la " * 40 + "di da " * 20)]
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(winnowing.TOKEN), 0)
@@ -57,6 +59,18 @@ def test_a_shared_stretch_of_the_guaranteed_length_is_always_located(spark):
         assert {mark.left_position - mark.right_position for mark in marks} == {n - 9}
 
 
+def test_short_texts_that_share_one_half_are_partly_alike(spark):
+    def words(prefix: str, count: int) -> str:
+        return " ".join(f"{prefix}x{n}" for n in range(count))
+
+    pairs = [
+        tuple(f"{words(f's{n}', half)} {words(f'{side}{n}', half)}" for side in "ab")
+        for half in range(4, 12)
+        for n in range(20)
+    ]
+    assert all(0 < alike < 1 for alike, _ in compared(spark, pairs))
+
+
 def test_likeness_follows_the_shared_share(spark):
     first, second, third = (prose(seed, 1500) for seed in range(3))
     pairs = [(first, first.upper().replace(" ", ",\n")), (None, ""), (first, second), (first, None)]
