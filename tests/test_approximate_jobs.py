@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -77,6 +78,14 @@ def test_neighbours_through_several_levels_of_cells_and_a_crowd_of_copies(spark,
     assert neighbour_recall(found, users) > 0.8
 
 
+def test_probes_grow_until_the_recall_is_met(spark):
+    users = random_vectors(1500, seed=4)
+    table = vector_table(spark, "user_factors", users)
+    search = partial(neighbours.approximate_neighbours, table, "user_id", cell_size=16, probes=4)
+    assert neighbour_recall(search(), users) > 0.96
+    assert neighbour_recall(search(recall=0), users) < 0.9
+
+
 def test_stored_users_find_their_neighbours_in_a_part_of_the_cells(spark, medium_dir):
     users, _ = brute_force.stored_vectors(medium_dir)
     assert 0.95 < neighbour_recall(serving.similar_users_approx(spark, medium_dir), users) < 1
