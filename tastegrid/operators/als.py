@@ -1,25 +1,33 @@
 """Matrix factorization by alternating least squares, for 64-bit ids and hot keys.
 
-MLlib runs every sweep, at any size. It takes 32-bit ids and keeps all ratings of an id in one
-task, so it is given dense indexes of shards, of which an id has one per `shard_ratings` ratings.
-Afterwards the shards of an id are replaced by the one vector that fits all its ratings best.
+A sweep takes 32-bit ids and keeps all ratings of an id in one task, so it is given dense indexes
+of shards, of which an id has one per `shard_ratings` ratings. Afterwards the shards of an id are
+replaced by the one vector that fits all its ratings best.
+
+MLlib draws the start and runs the sweeps, in each of which it shuffles every user vector several
+times. Where those outweigh the sums of the whole catalog, the same sweeps run on `UserBlocks`.
+Both ways give the same vectors, up to rounding.
 """
 
 import math
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.vectors import from_matrix
 from tastegrid.model import FactorModel, overlaid
 from tastegrid.operators import least_squares
+from tastegrid.operators.equations import add_equations
 from tastegrid.operators.indexing import SIDES, ShardedIndex
 from tastegrid.operators.skew import lookup
+from tastegrid.operators.user_blocks import Loss, UserBlocks, solve_movies
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import fingerprint, materialize, small_table
 from tastegrid.sources.models import ModelRegistry
@@ -88,34 +96,26 @@ class AlsTrainer:
         self._index = ShardedIndex(ratings, shard_ratings, folder)
         indexed = self._index.indexed_ratings()
         self.ratings = materialize(indexed.withColumn("rating", _checked_rating()), folder)
-        self._lock = threading.Lock()
-        self._counts: dict[str, int] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
+        self._prepared: dict[tuple, object] = {}
+        self._swept: dict[tuple, tuple[int, np.ndarray]] = {}
+        self._cached = ExitStack()
+
+    def close(self) -> None:
+        self._cached.close()
 
     def fit(self, settings: AlsSettings, where: str = "true") -> FactorModel:
         """Fit the ratings that meet a SQL condition. The model lasts as long as the trainer."""
         if settings.shard_ratings != self._shard_ratings:
             raise ValueError(f"this trainer's shards hold {self._shard_ratings} ratings")
-        if not (n_ratings := self._count(where)):
+        if not self._count(where):
             schemas = (f"{side}_id bigint, features array<float>" for side in SIDES)
             return FactorModel(*(small_table(self.spark, [], s) for s in schemas), settings.rank)
 
-        rows, (user_blocks, movie_blocks) = self.ratings.where(where), settings.blocks(n_ratings)
-        fitted = ALS(
-            userCol="user_shard",
-            itemCol="movie_shard",
-            ratingCol="rating",
-            maxIter=settings.max_iter,
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            nonnegative=settings.nonnegative,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            numUserBlocks=user_blocks,
-            numItemBlocks=movie_blocks,
-            # A checkpoint frees the shuffle files before it, so a short fit takes one at its end.
-            checkpointInterval=min(max(settings.max_iter - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT),
-            seed=settings.seed,
-        ).fit(rows)
+        if UserBlocks.suit(*(self._index.n_shards[side] for side in SIDES), settings.rank):
+            return self._fit_in_place(settings, where)
+        rows = self.ratings.where(where)
+        fitted = self._estimator(settings, where).fit(rows)
         users = fitted.userFactors.selectExpr("bigint(id) AS user_id", "features")
         movies = fitted.itemFactors.selectExpr("bigint(id) AS movie_id", "features")
         return self._reunited(FactorModel(users, movies, settings.rank), rows, settings)
@@ -134,11 +134,87 @@ class AlsTrainer:
     def fingerprint(self, settings: object) -> str:
         return fingerprint(self.ratings, (self._index.fingerprint(), settings))
 
+    def _once(self, key: tuple, prepare: Callable):
+        """What several fits share, prepared by the first that asks for it."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._prepared:
+                self._prepared[key] = prepare()
+            return self._prepared[key]
+
     def _count(self, where: str) -> int:
-        with self._lock:
-            if where not in self._counts:
-                self._counts[where] = self.ratings.where(where).count()
-            return self._counts[where]
+        return self._once(("count", where), self.ratings.where(where).count)
+
+    def _estimator(self, settings: AlsSettings, where: str) -> ALS:
+        user_blocks, movie_blocks = settings.blocks(self._count(where))
+        return ALS(
+            userCol="user_shard",
+            itemCol="movie_shard",
+            ratingCol="rating",
+            maxIter=settings.max_iter,
+            rank=settings.rank,
+            regParam=settings.reg_param,
+            nonnegative=settings.nonnegative,
+            implicitPrefs=settings.implicit,
+            alpha=settings.alpha,
+            numUserBlocks=user_blocks,
+            numItemBlocks=movie_blocks,
+            # A checkpoint frees the shuffle files before it, so a short fit takes one at its end.
+            checkpointInterval=min(max(settings.max_iter - 1, 1), _MAX_SWEEPS_PER_CHECKPOINT),
+            seed=settings.seed,
+        )
+
+    def _fit_in_place(self, settings: AlsSettings, where: str) -> FactorModel:
+        rows, rank = self.ratings.where(where), settings.rank
+        alpha = settings.alpha if settings.implicit else None
+        loss = Loss(settings.reg_param, settings.nonnegative, alpha)
+
+        def lay_out() -> UserBlocks:
+            shards = rows.select("user_shard", "movie_shard", F.col("rating").cast("float"))
+            blocks = UserBlocks(shards.toDF("user_id", "movie_id", "rating"), self._count(where))
+            return self._cached.enter_context(closing(blocks))
+
+        blocks = self._once(("blocks", where), lay_out)
+        held, ids = self._swept_movies(blocks, settings, where, loss), blocks.movies
+        has_split_users = self._index.n_split_ids and not self._index.split_ids("user").isEmpty()
+        if self._index.n_split_ids and not has_split_users:
+            # The sums of a split movie's shards add up to its own, so no rating has to move.
+            owners = self._index.owners("movie")
+            ids = np.array([owners.get(shard, shard) for shard in ids.tolist()])
+            whole = solve_movies(blocks.equations_after(held, loss, ids), rank, loss)
+            is_split = np.isin(blocks.movies, list(owners))[:, None]
+            held = np.where(is_split, whole[np.unique(ids, return_inverse=True)[1]], held)
+
+        ids, places = np.unique(ids.astype(np.int64), return_index=True)
+        vectors = {"movie_id": ids, "features": from_matrix(held[places].astype(np.float32))}
+        movies = self.spark.createDataFrame(pa.table(vectors))
+        model = FactorModel(blocks.users(held, loss), movies, rank)
+        return self._reunited(model, rows, settings) if has_split_users else model
+
+    def _swept_movies(
+        self, blocks: UserBlocks, settings: AlsSettings, where: str, loss: Loss
+    ) -> np.ndarray:
+        """The movie vectors of the last sweep. A fit goes on from a shorter one, if it can."""
+        rank, run = settings.rank, (where, replace(settings, max_iter=1))
+        done, held = self._swept.get(run, (math.inf, None))
+        if done > settings.max_iter:
+            key = "start", where, rank, loss.alpha, settings.seed, settings.user_blocks
+            first = self._once(key, lambda: self._first_sums(blocks, settings, where, loss.alpha))
+            done, held = 1, solve_movies(first, rank, loss)
+        for _ in range(done, settings.max_iter):
+            held = solve_movies(blocks.equations_after(held, loss, blocks.movies), rank, loss)
+        self._swept[run] = settings.max_iter, held
+        return held
+
+    def _first_sums(
+        self, blocks: UserBlocks, settings: AlsSettings, where: str, alpha: float | None
+    ) -> DataFrame:
+        """The movies' equations under MLlib's random start, which depends on the user ids alone."""
+        estimator = self._estimator(settings, where).setMaxIter(0).setFinalStorageLevel("NONE")
+        user = F.col("user_id").cast("int")
+        stand_ins = {"user_shard": user, "movie_shard": user, "rating": F.lit(1.0)}
+        start = estimator.fit(blocks.user_ids().withColumns(stand_ins)).userFactors
+        parts = blocks.equations_from(start.toDF("user_id", "features"), settings.rank, alpha)
+        return materialize(add_equations(parts, "movie_id", settings.rank), self.folder)
 
     def _reunited(self, shards: FactorModel, rows: DataFrame, settings: AlsSettings) -> FactorModel:
         """Solve each split id as one, and anew the ids whose ratings that touches."""
@@ -187,7 +263,8 @@ def als_trainer(
     Further columns are kept in `trainer.ratings`, for `fit` to select rows by.
     """
     with storage.scratch_folder(ratings.sparkSession) as folder:
-        yield AlsTrainer(ratings, settings.shard_ratings, folder)
+        with closing(AlsTrainer(ratings, settings.shard_ratings, folder)) as trainer:
+            yield trainer
 
 
 def fit_als(

@@ -85,7 +85,9 @@ def normal_equations(
     return placed.sortWithinPartitions(key).mapInArrow(finish, f"{key} bigint, {then.columns}")
 
 
-def add_equations(equations: DataFrame, key: str, rank: int) -> DataFrame:
+def add_equations(
+    equations: DataFrame, key: str, rank: int, *, then: Step = Step(iter, EQUATIONS)
+) -> DataFrame:
     """Add up the `EQUATIONS` that a key has from several batches of ratings."""
 
     def as_terms(batch: pa.RecordBatch) -> Terms:
@@ -94,10 +96,10 @@ def add_equations(equations: DataFrame, key: str, rank: int) -> DataFrame:
         return batch[key].to_numpy(), np.column_stack([*numbers, *arrays])
 
     def add(batches: Batches) -> Batches:
-        return _totals(map(as_terms, _portions(batches, rank)), key, rank)
+        return then.work(_totals(map(as_terms, _portions(batches, rank)), key, rank))
 
     in_order = equations.repartition(key).sortWithinPartitions(key)
-    return in_order.mapInArrow(add, f"{key} bigint, {EQUATIONS}")
+    return in_order.mapInArrow(add, f"{key} bigint, {then.columns}")
 
 
 def total_gram(vectors: DataFrame, rank: int) -> list[float]:

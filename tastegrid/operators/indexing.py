@@ -45,6 +45,10 @@ class ShardedIndex:
             self._table = materialize(with_dense_ids(shards), folder)
         self._split = materialize(self._table.where("shard = 0 AND n_shards > 1"), folder)
         self.n_split_ids = self._split.count()
+        # Stored apart, so that the planner sees when the catalog is small enough to broadcast.
+        movies = materialize(_of(self._table, "movie"), folder)
+        self._shards = {"user": _of(self._table, "user"), "movie": movies}
+        self.n_shards = {side: shards.count() for side, shards in self._shards.items()}
 
     def indexed_ratings(self) -> DataFrame:
         """The ratings with indexes in place of ids, and with `user_shard` and `movie_shard`."""
@@ -61,7 +65,7 @@ class ShardedIndex:
             turn = F.shiftrightunsigned(F.xxhash64(F.lit(side), *columns), 2) + F.col("_copy")
             shard = F.coalesce(turn % F.col(f"_{side}.n_shards"), F.lit(0))
             place = [f"{side}_id", f"_{side}_turn"]
-            shards = _of(self._table, side).select("id", "shard", "dense_id")
+            shards = self._shards[side].select("id", "shard", "dense_id")
             shards = shards.toDF(*place, f"{side}_shard")
             rows = rows.withColumn(place[1], shard).join(shards, place)
             indexes[f"{side}_id"] = F.coalesce(f"_{side}.dense_id", f"{side}_shard").cast("bigint")
@@ -71,9 +75,14 @@ class ShardedIndex:
         """The indexes of one side's ids that have several shards."""
         return _of(self._split, side).select(F.col("dense_id").cast("bigint").alias(f"{side}_id"))
 
+    def owners(self, side: str) -> dict[int, int]:
+        """For each shard of one side's few split ids, the index of its id."""
+        firsts = _of(self._split, side).select("id", F.col("dense_id").alias("owner"))
+        return dict(self._shards[side].join(firsts, "id").select("dense_id", "owner").collect())
+
     def with_ids(self, vectors: DataFrame, side: str) -> DataFrame:
         """Turn one side's (index, `features`) back into rows under the original ids."""
-        joined = vectors.toDF("dense_id", "features").join(_of(self._table, side), "dense_id")
+        joined = vectors.toDF("dense_id", "features").join(self._shards[side], "dense_id")
         return joined.select(F.col("id").alias(f"{side}_id"), "features")
 
     def fingerprint(self) -> str:

@@ -19,6 +19,11 @@ from tastegrid.operators.skew import lookup
 
 REG_PARAM = 0.1
 
+SOLVED = (
+    "features array<double>, n_ratings bigint, "
+    "squared_error double, penalty double, held_penalty double"
+)
+
 
 def solver(
     key: str,
@@ -58,8 +63,7 @@ def solver(
                 }
             )
 
-    loss = "squared_error double, penalty double, held_penalty double"
-    return Step(solve_batches, f"features array<double>, n_ratings bigint, {loss}")
+    return Step(solve_batches, SOLVED)
 
 
 def solve(equations: DataFrame, key: str) -> DataFrame:

@@ -42,6 +42,13 @@ PLANTED_RATINGS = [
     for movie in range(80)
 ]
 
+# 400 users with 1 to 11 ratings each, of 13 movies. All of them have rated movie 0.
+LARGE_AUDIENCE = [
+    (WIDE + user, n and (user + 5 * n) % 12 + 1, 1 + (user * (n + 2)) % 13 * 0.3, n)
+    for user in range(400)
+    for n in range(user % 11 + 1)
+]
+
 
 class Stop(Exception):
     """Stands for whatever ends a job before it is done."""
