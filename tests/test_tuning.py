@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tastegrid.operators import tuning
+from tastegrid.operators import als, tuning
 from tastegrid.operators.als import AlsSettings, AlsTrainer
 from tastegrid.plans import training
 from tastegrid.runtime import limits
@@ -14,6 +14,7 @@ from tastegrid.sources.models import ModelRegistry
 from tastegrid.sources.tables import usable_ratings
 from tests import brute_force
 from tests.support import (
+    LARGE_AUDIENCE,
     PLANTED_RATINGS,
     Stop,
     deliver,
@@ -166,3 +167,15 @@ def test_without_ratings_every_error_is_null(spark, empty_dir):
     assert alphas == [(1, 0, None, True), (10, 0, None, False), (100, 0, None, False)]
     summary = rows_of(training.train_and_evaluate(spark, empty_dir))
     assert summary == [(5, 10, 0.01, None, 0, 0, 0, None, None)]
+
+
+def test_longer_fits_of_a_search_go_on_from_shorter_ones(spark, tmp_path, monkeypatch):
+    ratings = usable_ratings(spark, deliver(tmp_path, ratings=LARGE_AUDIENCE))
+    grid = tuning.settings_grid(AlsSettings(rank=4), max_iter=(4, 2), reg_param=(0.1, 0.5))
+    sweeps = stop_at_call(monkeypatch, als, "solve_movies", None)
+    shared = tuning.search(ratings, f"{tmp_path}/shared", grid, refit=False).report
+    assert len(sweeps) == 2 * 4
+
+    monkeypatch.setattr(als.UserBlocks, "suit", lambda *_: False)
+    apart = tuning.search(ratings, f"{tmp_path}/apart", grid, refit=False).report
+    assert rows_of(shared) == [pytest.approx(row, abs=1e-5) for row in rows_of(apart)]
