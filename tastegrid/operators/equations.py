@@ -19,6 +19,10 @@ EQUATIONS = "n_ratings bigint, rating_squares double, gram array<double>, moment
 
 _TERMS_AT_ONCE = 1 << 18
 
+# Ratings that are put in order together ahead of the shuffle. With their vectors they are many
+# times the size of the file split that they came from, so a whole partition could be any size.
+_SORTED_BYTES = 32 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 # Sorted keys, and for each a row with all numbers of `EQUATIONS`.
@@ -46,14 +50,14 @@ def normal_equations(
     With `alpha`, ratings are counts of implicit feedback. Each then stands for a preference of 1,
     held with a confidence of 1 + alpha x count.
 
-    A key's ratings in a partition are summed ahead of the shuffle, unless they are so few that the
-    sums would be larger. Rows that have no hot key can be sent as they are to a number of
+    A key's ratings in a run of rows are summed ahead of the shuffle, unless they are so few that
+    the sums would be larger. Rows that have no hot key can be sent as they are to a number of
     `partitions` instead, which moves nothing if they are partitioned like that already.
     `then` takes the finished sums in the same worker, so that they need not pass through the JVM.
     """
 
     def condense(batches: Batches) -> Batches:
-        for batch in _portions(batches, rank):
+        for batch in _portions(_sorted_runs(batches, key), rank):
             keys = batch[key].to_numpy()
             lengths = np.diff(_run_starts(keys), append=len(keys))
             is_frequent = np.repeat(lengths > rank, lengths)
@@ -80,7 +84,7 @@ def normal_equations(
     # A row has `features` or `sums`. The other is empty, as Spark is slow to hand over null arrays.
     rows = rated.select(key, "rating", "features", F.array().cast("array<double>").alias("sums"))
     if partitions is None:
-        rows = rows.sortWithinPartitions(key).mapInArrow(condense, rows.schema.toNullable())
+        rows = rows.mapInArrow(condense, rows.schema.toNullable())
     placed = rows.repartition(key) if partitions is None else rows.repartition(partitions, key)
     return placed.sortWithinPartitions(key).mapInArrow(finish, f"{key} bigint, {then.columns}")
 
@@ -118,6 +122,16 @@ def _width(rank: int) -> int:
     return 2 + rank * (rank + 1) // 2 + rank
 
 
+def _sorted_runs(batches: Batches, key: str) -> Batches:
+    batches = iter(batches)
+    for first in batches:
+        run, size = [first], first.nbytes
+        while size < _SORTED_BYTES and (batch := next(batches, None)) is not None:
+            run.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(run).combine_chunks().sort_by(key).to_batches()
+
+
 def _portions(batches: Batches, rank: int) -> Batches:
     size = max(_TERMS_AT_ONCE // _width(rank), 4 * rank)
     return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))

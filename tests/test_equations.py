@@ -72,3 +72,9 @@ def test_a_sweep_solves_the_users_where_their_ratings_are(spark, configure):
         als_sweep(placed, users, 2, store)
     above_the_cache, _ = plans["user_id"].split("InMemoryTableScan")
     assert "Exchange" not in above_the_cache
+
+
+def test_no_task_sorts_its_whole_input_ahead_of_the_shuffle(spark):
+    equations = normal_equations(small_table(spark, ROWS, SCHEMA), "user_id", RANK)
+    _, ahead = equations._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "MapInArrow" in ahead and "Sort" not in ahead
