@@ -2,18 +2,19 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 from tastegrid.model import FactorModel
-from tastegrid.operators.equations import normal_equations, total_gram
+from tastegrid.operators.equations import add_equations, normal_equations, total_gram
 from tastegrid.operators.least_squares import REG_PARAM, solver
 from tastegrid.operators.skew import hot_keys, lookup
+from tastegrid.operators.user_blocks import UserBlocks
 from tastegrid.runtime import limits, storage
 from tastegrid.runtime.staging import cached, materialize
 
@@ -26,20 +27,23 @@ class PinnedRatings:
 
     The `ordinary` users' ratings are cached partitioned by user. Those of the few `hot_users`, if
     there are any, stay spread over their files as `hot`, and those users' values are broadcast.
+    `blocks` gives the ordinary ratings as `UserBlocks`, if those suit vectors of the given rank.
     """
 
     ordinary: DataFrame
     partitions: int
+    blocks: Callable[[int], UserBlocks | None]
     hot: DataFrame | None = None
     hot_users: DataFrame | None = None
 
     def with_users(self, values: DataFrame) -> DataFrame:
         """Give each rating the values of its user."""
         joined = self.ordinary.join(values, "user_id")
-        if self.hot is None:
-            return joined
+        return joined if self.hot is None else joined.union(self.hot_with_users(values))
+
+    def hot_with_users(self, values: DataFrame) -> DataFrame:
         of_hot_users = values.join(F.broadcast(self.hot_users), "user_id", "left_semi")
-        return joined.union(self.hot.join(F.broadcast(of_hot_users), "user_id"))
+        return self.hot.join(F.broadcast(of_hot_users), "user_id")
 
     def aggregate(
         self, key: str, held: DataFrame, summarise: Summary, in_place: Summary | None = None
@@ -64,12 +68,19 @@ def pinned(ratings: DataFrame) -> Iterator[PinnedRatings]:
     if hot_users is not None:
         ordinary = rows.join(F.broadcast(hot_users), "user_id", "left_anti")
         hot = rows.join(F.broadcast(hot_users), "user_id", "left_semi")
-    spark = rows.sparkSession
-    blocks = math.ceil(rows.count() / limits.BLOCK_RATINGS.get(spark))
-    partitions = max(blocks, spark.sparkContext.defaultParallelism)
+    spark, n_ratings = rows.sparkSession, rows.count()
+    tasks = math.ceil(n_ratings / limits.BLOCK_RATINGS.get(spark))
+    partitions = max(tasks, spark.sparkContext.defaultParallelism)
     by_user = ordinary.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    with cached(by_user):
-        yield PinnedRatings(by_user, partitions, hot, hot_users)
+    with cached(by_user), ExitStack() as layouts:
+
+        @cache
+        def blocks(rank: int) -> UserBlocks | None:
+            if not UserBlocks.suit(*rows.agg(*map(F.approx_count_distinct, PAIR)).first(), rank):
+                return None
+            return layouts.enter_context(closing(UserBlocks(ordinary, n_ratings)))
+
+        yield PinnedRatings(by_user, partitions, blocks, hot, hot_users)
 
 
 def als_sweep(
@@ -87,6 +98,8 @@ def als_sweep(
     `store` writes the solved vectors of a side, named by its key, and returns the written copy.
     `alpha` selects implicit feedback. Both tables of the result also carry the parts of the loss.
     """
+    if alpha is None and ratings.blocks(rank):
+        return _sweep_blocks(ratings, users, rank, store, reg_param, nonnegative)
 
     def solve_side(key: str, held: DataFrame, held_key: str) -> DataFrame:
         shared_gram = None if alpha is None else total_gram(held, rank)
@@ -100,6 +113,29 @@ def als_sweep(
     return FactorModel(solve_side("user_id", movies, "movie_id"), movies, rank)
 
 
+def _sweep_blocks(
+    ratings: PinnedRatings,
+    users: DataFrame,
+    rank: int,
+    store: Callable[[str, DataFrame], DataFrame],
+    reg_param: float,
+    nonnegative: bool,
+) -> FactorModel:
+    """`als_sweep` without copying a vector to each rating, except to those of the hot users."""
+    blocks, users = ratings.blocks(rank), users.select("user_id", "features")
+    solving = partial(solver, reg_param=reg_param, nonnegative=nonnegative)
+    sums = blocks.equations_from(users, rank).where("n_ratings > 0")
+    if ratings.hot is not None:
+        sums = sums.union(normal_equations(ratings.hot_with_users(users), "movie_id", rank))
+    movies = store("movie_id", add_equations(sums, "movie_id", rank, then=solving("movie_id")))
+
+    solved = blocks.users_with_loss(movies, reg_param, nonnegative)
+    if ratings.hot is not None:
+        rated = lookup(ratings.hot, movies.select("movie_id", "features"), "movie_id")
+        solved = solved.union(normal_equations(rated, "user_id", rank, then=solving("user_id")))
+    return FactorModel(store("user_id", solved), movies, rank)
+
+
 def fit_biases(ratings: DataFrame, *, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
     """Fit rating = mean + movie offset + user offset, by setting each side's offsets in turn.
 

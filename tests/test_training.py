@@ -6,17 +6,19 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tastegrid.operators import continuation
+from tastegrid.operators import continuation, sweeps
 from tastegrid.operators.als import AlsSettings, fit_als
 from tastegrid.operators.evaluation import prediction_error
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import split
 from tastegrid.plans import training
+from tastegrid.runtime.staging import materialize
 from tastegrid.sources.models import ModelRegistry
-from tastegrid.sources.tables import usable_ratings
+from tastegrid.sources.tables import read_table, usable_ratings
 from tests import brute_force
 from tests.support import (
     AS_IF_LARGE,
+    LARGE_AUDIENCE,
     PLANTED_RATINGS,
     WIDE,
     Stop,
@@ -233,3 +235,23 @@ def test_the_better_model_becomes_current(spark, tmp_path, monkeypatch, stored_s
 )
 def test_empty_tables_train_nothing(spark, empty_dir, job, expected):
     assert rows_of(job(spark, empty_dir)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_audience_is_swept_without_a_vector_on_each_rating(spark, tmp_path, monkeypatch):
+    rows = LARGE_AUDIENCE + [(WIDE, n % 7, 4.1, 1) for n in range(60)] + [(-1, 99, 2.0, 1)]
+    users = {WIDE + n: np.array([1.0, n % 3, n % 5]) for n in range(390)}
+    data_dir = deliver(tmp_path, ratings=rows, user_factors=[(u, [*x]) for u, x in users.items()])
+    movies = brute_force.solve_side([row for row in rows if row[0] in users], 1, users)
+    used = [row for row in rows if row[1] in movies]
+    users = brute_force.solve_side(used, 0, movies)
+
+    stop_at_call(monkeypatch, sweeps.PinnedRatings, "aggregate", 1)
+    with sweeps.pinned(usable_ratings(spark, data_dir)) as placed:
+        start = read_table(spark, data_dir, "user_factors")
+        swept = sweeps.als_sweep(placed, start, 3, lambda _, solved: materialize(solved))
+    for table, vectors in ((swept.users, users), (swept.movies, movies)):
+        expected = [(key, pytest.approx(x, abs=1e-8)) for key, x in sorted(vectors.items())]
+        assert [row[:2] for row in rows_of(table)] == expected
+    loss = brute_force.loss(used, users, movies)
+    assert continuation._total_loss(swept.users)["loss"] == pytest.approx(loss)
