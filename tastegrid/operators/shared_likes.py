@@ -1,6 +1,7 @@
 """Recommendations without a model: movies are similar if the same people like them."""
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -75,23 +76,33 @@ def _shared_likes(likes: DataFrame, n_movies: int) -> DataFrame:
     return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _count_tile(tile: pa.Table) -> pa.Table:
-    (a_ids, a), (b_ids, b) = (
-        np.unique(pc.list_flatten(tile[end]), return_inverse=True) for end in ("a", "b")
-    )
-    b_lengths = pc.list_value_length(tile["b"]).to_numpy().astype(np.int64)
-    users = pc.list_parent_indices(tile["a"].combine_chunks()).to_numpy()
-    n_partners, partners_end = b_lengths[users], np.cumsum(b_lengths)[users]
+def _count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a tile's pairs batch by batch, so that memory follows its movies and not its users."""
+    a_ids = b_ids = np.empty(0, np.int64)
+    counts = np.zeros((0, 0), np.int64)
+    for batch in filter(len, batches):
+        blocks, known = batch["tile"][0].as_py(), (a_ids, b_ids)
+        a, b = (pc.list_flatten(batch[end]).dictionary_encode() for end in ("a", "b"))
+        a_ids, b_ids = np.union1d(a_ids, a.dictionary), np.union1d(b_ids, b.dictionary)
+        if counts.shape != (len(a_ids), len(b_ids)):
+            earlier, counts = counts, np.zeros((len(a_ids), len(b_ids)), np.int64)
+            counts[np.ix_(*map(np.searchsorted, (a_ids, b_ids), known))] = earlier
+        rows = np.searchsorted(a_ids, a.dictionary)[a.indices.to_numpy()]
+        _add_pairs(counts, batch, rows, np.searchsorted(b_ids, b.dictionary)[b.indices.to_numpy()])
+
+    if blocks["a_block"] == blocks["b_block"]:
+        counts = np.triu(counts, 1)
+    rows, columns = np.nonzero(counts)
+    yield pa.record_batch({"a": a_ids[rows], "b": b_ids[columns], "shared": counts[rows, columns]})
 
-    counts = np.zeros((len(a_ids), len(b_ids)), np.int64)
+
+def _add_pairs(counts: np.ndarray, batch: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> None:
+    """Count each user's pairs, given the row of every like in `a` and the column of each in `b`."""
+    b_lengths = pc.list_value_length(batch["b"]).to_numpy().astype(np.int64)
+    users = pc.list_parent_indices(batch["a"]).to_numpy()
+    n_partners, partners_end = b_lengths[users], np.cumsum(b_lengths)[users]
     _, firsts = np.unique(np.cumsum(n_partners) // _PAIRS_AT_ONCE, return_index=True)
     for first, end in pairwise([*firsts, len(a)]):
         n = n_partners[first:end]
         partners = b[np.repeat(partners_end[first:end] - np.cumsum(n), n) + np.arange(n.sum())]
-        np.add.at(counts.ravel(), np.repeat(a[first:end] * len(b_ids), n) + partners, 1)
-
-    blocks = tile["tile"][0].as_py()
-    if blocks["a_block"] == blocks["b_block"]:
-        counts = np.triu(counts, 1)
-    rows, columns = np.nonzero(counts)
-    return pa.table({"a": a_ids[rows], "b": b_ids[columns], "shared": counts[rows, columns]})
+        np.add.at(counts.ravel(), np.repeat(a[first:end] * counts.shape[1], n) + partners, 1)
