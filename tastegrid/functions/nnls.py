@@ -37,6 +37,11 @@ def solve_few_rows(rows: np.ndarray, values: np.ndarray, ridges: np.ndarray) ->
 
     This solves for one unknown per row of Y, which pays if there are fewer rows than columns.
     """
+    if rows.shape[1] == 1:
+        # Just the entries that have the sign of the value are used, so there is nothing to guess.
+        pull = np.maximum(rows[:, 0] * values, 0.0)
+        used = rows[:, 0] * (pull > 0)
+        return pull / (np.einsum("nk,nk->n", used, used) + ridges)[:, None]
 
     def attempt(positive: np.ndarray, y: np.ndarray, r: np.ndarray, ridge: np.ndarray) -> tuple:
         def column(j: int) -> np.ndarray:

@@ -30,7 +30,9 @@ _RATINGS_AT_ONCE = 1_000_000
 # The most that a task holds of the movies' normal equations.
 _MAX_CATALOG_SUM_BYTES = 128 << 20
 
+# Numbers that are solved together, and that are gathered together: few enough to stay in cache.
 _ENTRIES_AT_ONCE = 1 << 19
+_GATHERED_AT_ONCE = 1 << 16
 
 
 class Loss(NamedTuple):
@@ -208,41 +210,73 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _solve_users(block: _Block, held: np.ndarray, loss: Loss) -> np.ndarray:
-    """Solve users with about equally many ratings together, padding them with a zero vector."""
+    """Solve each user for one unknown per rating if those are few, and else per vector entry."""
     rank, counts = held.shape[1], block.counts
-    held, firsts = np.vstack([held, np.zeros(rank)]), counts.cumsum() - counts
-    bands = np.where(counts < rank, counts, rank + np.log2(counts / rank) // 0.5)
-    x, shared_gram = np.empty((len(counts), rank)), held.T @ held
-    for start, end in pairwise([*np.unique(bands, return_index=True)[1], len(counts)]):
-        slots = np.arange(counts[end - 1])
-        is_few = len(slots) < rank and loss.nonnegative and loss.alpha is None
-        step = max(_ENTRIES_AT_ONCE // (rank * max(len(slots), 4 if is_few else rank)), 1)
-        for first in range(start, end, step):
-            some = slice(first, min(first + step, end))
-            places, ridges = firsts[some, None] + slots, loss.reg_param * counts[some]
-            rated = block.movies.take(places, mode="clip").astype(np.intp)
-            rated[slots >= counts[some, None]] = len(held) - 1
-            y, r = held.take(rated, axis=0), block.ratings.take(places, mode="clip")
-            if is_few:
-                x[some] = solve_few_rows(y, r, ridges)
-                continue
-            system, moment = _products(y, r, loss.alpha)
-            np.einsum("nii->ni", system)[:] += ridges[:, None]
-            if loss.alpha is not None:
-                system += shared_gram
-            if loss.nonnegative:
-                x[some] = solve_nonnegative(system, moment, sparse=loss.alpha is not None)
-            else:
-                x[some] = np.linalg.solve(system, moment[:, :, None])[:, :, 0]
+    x, firsts = np.empty((len(counts), rank)), counts.cumsum() - counts
+    is_plain = loss.nonnegative and loss.alpha is None
+    n_few = np.searchsorted(counts, 0.7 * rank) if is_plain else 0
+    for some in _portions(counts[:n_few], counts.clip(min=4) * rank, _ENTRIES_AT_ONCE // 2):
+        places = firsts[some, None] + np.arange(counts[some.start])
+        y, r = held.take(block.movies[places], axis=0), block.ratings[places]
+        x[some] = solve_few_rows(y, r, loss.reg_param * counts[some])
+
+    padded, shared_gram = _padded(held), held.T @ held
+    step = max(_ENTRIES_AT_ONCE // (rank * rank), 1)
+    for some in (slice(first, first + step) for first in range(n_few, len(counts), step)):
+        sums = _sums(firsts[some], counts[some], block.movies, block.ratings, padded, loss.alpha)
+        system, moment = sums[:, :, :rank], sums[:, :, rank]
+        np.einsum("nii->ni", system)[:] += loss.reg_param * counts[some, None]
+        if loss.alpha is not None:
+            system += shared_gram
+        if loss.nonnegative:
+            x[some] = solve_nonnegative(system, moment, sparse=loss.alpha is not None)
+        else:
+            x[some] = np.linalg.solve(system, moment[:, :, None])[:, :, 0]
     return x
 
 
-def _products(held: np.ndarray, ratings: np.ndarray, alpha: float | None) -> tuple:
-    """The square `gram` and the `moment` of one key's ratings, or of a stack of keys."""
-    if alpha is None:
-        return held.mT @ held, (ratings[..., None, :] @ held)[..., 0, :]
-    weights = alpha * ratings[..., None, :]
-    return (held.mT * weights) @ held, ((1 + weights) @ held)[..., 0, :]
+def _portions(bands: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut keys of ascending `sizes` into slices of one band, each up to `most` or a single key."""
+    for start, end in pairwise([*np.flatnonzero(np.diff(bands, prepend=-1)), len(bands)]):
+        step = max(most // sizes[end - 1], 1)
+        yield from (slice(first, min(first + step, end)) for first in range(start, end, step))
+
+
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    """Add a zero vector that stands for no rating, and a column in which to put a rating."""
+    return np.pad(vectors, (0, 1))
+
+
+def _sums(
+    firsts: np.ndarray,
+    counts: np.ndarray,
+    others: np.ndarray,
+    ratings: np.ndarray,
+    padded: np.ndarray,
+    alpha: float | None,
+) -> np.ndarray:
+    """The square `gram` of some keys, each with its `moment` as a last column.
+
+    A key's `ratings`, and the `others` whose `padded` vectors they meet, lie in a run from its
+    place in `firsts`. The `counts` ascend, so that keys of about one size share a product.
+    """
+    rank = padded.shape[1] - 1
+    sums, most = np.empty((len(counts), rank, rank + 1)), _GATHERED_AT_ONCE // rank + 1
+    for some in _portions(np.floor(4 * np.log2(counts)), counts, most):
+        longest = counts[some.stop - 1]
+        for done in range(0, longest, most):
+            slots = np.arange(done, min(done + most, longest))
+            places = firsts[some, None] + slots
+            met = others.take(places, mode="clip").astype(np.intp)
+            met[slots >= counts[some, None]] = len(padded) - 1
+            y, r = padded.take(met, axis=0), ratings.take(places, mode="clip")
+            weighted = y if alpha is None else y * (alpha * r[:, :, None])
+            weighted[:, :, rank] = r if alpha is None else 1 + alpha * r
+            if done:
+                sums[some] += y[:, :, :rank].mT @ weighted
+            else:
+                np.matmul(y[:, :, :rank].mT, weighted, out=sums[some])
+    return sums
 
 
 def _movie_sums(
@@ -250,21 +284,19 @@ def _movie_sums(
 ) -> pa.RecordBatch:
     """Every movie's `EQUATIONS` from some blocks and the vectors of their users."""
     counts, squares = np.zeros(len(keys), np.int64), np.zeros(len(keys))
-    grams, moments = np.zeros((len(keys), rank, rank)), np.zeros((len(keys), rank))
+    sums = np.zeros((len(keys), rank, rank + 1))
     for block, x in solved:
         order = np.argsort(block.movies, kind="stable")
-        raters, received = np.arange(len(x)).repeat(block.counts)[order], block.ratings[order]
-        lengths = np.bincount(block.movies, minlength=len(keys))
+        raters = np.arange(len(x), dtype=np.int32).repeat(block.counts).take(order)
+        received, lengths = block.ratings.take(order), np.bincount(block.movies, None, len(keys))
+        firsts, rated = lengths.cumsum() - lengths, np.flatnonzero(lengths)
         counts += lengths
-        squares += np.bincount(block.movies, np.square(block.ratings), len(keys))
-        rated = np.flatnonzero(lengths)
-        spans = pairwise([0, *lengths[rated].cumsum().tolist()])
-        for movie, (start, end) in zip(rated.tolist(), spans):
-            gram, moment = _products(x.take(raters[start:end], axis=0), received[start:end], alpha)
-            grams[movie] += gram
-            moments[movie] += moment
+        squares[rated] += np.add.reduceat(np.square(received), firsts[rated])
+        rated = rated[np.argsort(lengths[rated])]
+        sums[rated] += _sums(firsts[rated], lengths[rated], raters, received, _padded(x), alpha)
         if alpha is not None:
-            grams += x.T @ x
+            sums[:, :, :rank] += x.T @ x
     numbers = {"movie_id": keys.astype(np.int64), "n_ratings": counts, "rating_squares": squares}
-    triangles = from_matrix(grams[:, *np.triu_indices(rank)])
-    return pa.record_batch(numbers | {"gram": triangles, "moment": from_matrix(moments)})
+    triangles, moments = sums[:, *np.triu_indices(rank)], sums[:, :, rank]
+    arrays = {"gram": from_matrix(triangles), "moment": from_matrix(moments)}
+    return pa.record_batch(numbers | arrays)

@@ -1,5 +1,6 @@
 """Training on far more users than movies gives the same vectors without shuffling them."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -72,3 +73,32 @@ def test_every_way_of_solving_finds_the_best_feasible_vector(n_rows):
         solve_nonnegative(matrices, targets, sparse=True),
     ):
         np.testing.assert_allclose(solved, expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("alpha", [None, 2.5], ids=["explicit", "implicit"])
+def test_a_sweep_gathers_the_vectors_of_busy_ids_in_small_portions(alpha):
+    random, rank, n = np.random.default_rng(0), 20, 200_000
+    user = np.append(np.zeros(n, int), random.integers(1, 50, n))
+    movie = np.append(random.integers(1, 30, n), np.zeros(n, int))
+    rating, held = random.uniform(1, 5, 2 * n), random.random((30, rank))
+    block = user_blocks._packed(user, movie, rating)
+
+    tracemalloc.start()
+    x = user_blocks._solve_users(block, held, user_blocks.Loss(0.1, False, alpha))
+    sums = user_blocks._movie_sums([(block, x)], np.arange(30), rank, alpha).to_pylist()[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * n * rank / 2
+
+    def plain_sums(vectors, met, r):
+        y = vectors[met]
+        if alpha is None:
+            return y.T @ y, r @ y
+        return vectors.T @ vectors + (y.T * alpha * r) @ y, (1 + alpha * r) @ y
+
+    users = x[np.argsort(block.users)]
+    gram, moment = plain_sums(held, movie[:n], rating[:n])
+    np.testing.assert_allclose(users[0], np.linalg.solve(gram + 0.1 * n * np.eye(rank), moment))
+    gram, moment = plain_sums(users, user[n:], rating[n:])
+    np.testing.assert_allclose(sums["gram"], gram[np.triu_indices(rank)])
+    np.testing.assert_allclose(sums["moment"], moment)
