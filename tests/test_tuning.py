@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tastegrid.operators import als, tuning
+from tastegrid.operators import als, prediction, tuning
 from tastegrid.operators.als import AlsSettings, AlsTrainer
 from tastegrid.plans import training
 from tastegrid.runtime import limits
@@ -16,6 +16,7 @@ from tests import brute_force
 from tests.support import (
     LARGE_AUDIENCE,
     PLANTED_RATINGS,
+    WIDE,
     Stop,
     deliver,
     rows_of,
@@ -179,3 +180,22 @@ def test_longer_fits_of_a_search_go_on_from_shorter_ones(spark, tmp_path, monkey
     monkeypatch.setattr(als.UserBlocks, "suit", lambda *_: False)
     apart = tuning.search(ratings, f"{tmp_path}/apart", grid, refit=False).report
     assert rows_of(shared) == [pytest.approx(row, abs=1e-5) for row in rows_of(apart)]
+
+
+@pytest.mark.parametrize("shard_ratings", [300, 4_000_000], ids=["split movie", "whole ids"])
+def test_a_search_judges_a_large_audience_without_joining_vectors(
+    spark, tmp_path, monkeypatch, shard_ratings
+):
+    cold = [(-1, 3, 2.0, 1), (WIDE + 5, 99, 2.0, 1)]
+    ratings = usable_ratings(spark, deliver(tmp_path, ratings=LARGE_AUDIENCE + cold))
+    grid = [AlsSettings(2, 3, shard_ratings=shard_ratings)]
+    joins = stop_at_call(monkeypatch, prediction, "lookup", None)
+    state, is_fit = f"{tmp_path}/state", (ratings.ts + ratings.user_id % 2) % 3 > 0
+    is_fit &= (ratings.user_id > 0) & (ratings.movie_id < 99)
+    result = tuning.search(ratings, state, grid, is_fit, keep_models=True, refit=False)
+    assert not joins
+
+    scored = prediction.predict(result.kept_models.load(1), ratings.where(~is_fit)).collect()
+    error = brute_force.rmse(row.prediction - row.rating for row in scored)
+    assert 0 < len(scored) < ratings.where(~is_fit).count()
+    assert (result.best.n_scored, result.best.measure) == (len(scored), pytest.approx(error, 1e-9))
