@@ -2,11 +2,13 @@
 
 import calendar
 import itertools
+import threading
 from collections import defaultdict
 
 import pytest
+from pyspark import SparkContext
 
-from tastegrid.operators import als, prediction, tuning
+from tastegrid.operators import als, prediction, tuning, user_blocks
 from tastegrid.operators.als import AlsSettings, AlsTrainer
 from tastegrid.plans import training
 from tastegrid.runtime import limits
@@ -199,3 +201,21 @@ def test_a_search_judges_a_large_audience_without_joining_vectors(
     error = brute_force.rmse(row.prediction - row.rating for row in scored)
     assert 0 < len(scored) < ratings.where(~is_fit).count()
     assert (result.best.n_scored, result.best.measure) == (len(scored), pytest.approx(error, 1e-9))
+
+
+def test_fits_that_run_together_shuffle_fewer_sums(spark, tmp_path, configure, monkeypatch):
+    ratings = usable_ratings(spark, deliver(tmp_path, ratings=LARGE_AUDIENCE))
+    grid = tuning.settings_grid(AlsSettings(2, 3), reg_param=(0.1, 0.2, 0.3, 0.4))
+    configure({"spark.sql.files.minPartitionNum": 8})
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(user_blocks, "_RATINGS_AT_ONCE", 200)
+    solve, in_step, sent = als.solve_movies, threading.Barrier(len(grid), timeout=120), []
+
+    def solve_in_step(equations, *arguments):
+        in_step.wait()
+        sent.append(equations.where("movie_id = 0").count())
+        return solve(equations, *arguments)
+
+    monkeypatch.setattr(als, "solve_movies", solve_in_step)
+    tuning.search(ratings, f"{tmp_path}/state", grid, refit=False)
+    assert sent == [1] * len(grid) + [3] * len(grid)
