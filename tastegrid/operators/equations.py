@@ -57,7 +57,7 @@ def normal_equations(
     """
 
     def condense(batches: Batches) -> Batches:
-        for batch in _portions(_sorted_runs(batches, key), rank):
+        for batch in _portions(sorted_runs(batches, key), rank):
             keys = batch[key].to_numpy()
             lengths = np.diff(_run_starts(keys), append=len(keys))
             is_frequent = np.repeat(lengths > rank, lengths)
@@ -122,7 +122,8 @@ def _width(rank: int) -> int:
     return 2 + rank * (rank + 1) // 2 + rank
 
 
-def _sorted_runs(batches: Batches, key: str) -> Batches:
+def sorted_runs(batches: Batches, key: str) -> Batches:
+    """The same rows in batches of a bounded size, each in the order of the key."""
     batches = iter(batches)
     for first in batches:
         run, size = [first], first.nbytes

@@ -10,19 +10,19 @@ import copy
 import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.columns import PAIR
 from tastegrid.functions.nnls import solve_few_rows, solve_nonnegative
 from tastegrid.functions.vectors import from_matrix, to_matrix
-from tastegrid.operators.equations import EQUATIONS, Batches, add_equations
+from tastegrid.operators.equations import EQUATIONS, Batches, add_equations, sorted_runs
 from tastegrid.operators.least_squares import SOLVED, solver
 from tastegrid.runtime import limits
 from tastegrid.runtime.staging import materialize, small_table
@@ -43,6 +43,8 @@ _MAX_CATALOG_SUM_BYTES = 128 << 20
 _ENTRIES_AT_ONCE = 1 << 19
 _GATHERED_AT_ONCE = 1 << 16
 
+_BLOCKS = "block int, content binary"
+
 
 class Loss(NamedTuple):
     """What a vector minimises. `alpha` selects implicit feedback."""
@@ -101,17 +103,19 @@ class UserBlocks:
         self._n_blocks = self._tasks * math.ceil(n_ratings / (self._tasks * _RATINGS_AT_ONCE))
         movies = self.movies = np.sort(ratings.select("movie_id").distinct().toArrow()[0])
 
-        def pack(rated: pa.Table) -> pa.Table:
+        def pack(bundles: pa.Table) -> pa.Table:
+            rated = _unbundled(bundles)
             user, movie, rating = (rated[name].to_numpy() for name in (*PAIR, "rating"))
             bits = rated["parts"].to_numpy() if parts else None
             content = _encoded(_packed(user, np.searchsorted(movies, movie), rating, bits))
-            return pa.table({"block": rated["block"][:1], "content": [content]})
+            return pa.table({"block": bundles["block"][:1], "content": [content]})
 
         marks = [F.when(F.col(name), 1 << n).otherwise(0) for n, name in enumerate(parts)]
         marked = [sum(marks).alias("parts")] if parts else []
-        grouped = self._by_block(ratings.select(*PAIR, "rating", *marked))
-        packed = grouped.applyInArrow(pack, "block int, content binary")
-        self._blocks = packed.repartitionById(self._tasks, "block").persist()
+        bundles = self._bundled(ratings.select(*PAIR, "rating", *marked))
+        grouped = bundles.repartitionById(self._tasks, "block").groupBy("block")
+        packed = self._with_task(grouped.applyInArrow(pack, _BLOCKS))
+        self._blocks = self._blocks_by_task = packed.repartitionById(self._tasks, "task").persist()
         self._blocks.count()
 
     @staticmethod
@@ -142,12 +146,15 @@ class UserBlocks:
                 for row, whole in enumerate(_decoded([batch])):
                     block = whole.for_fitting(part)
                     if len(block.users):
-                        content = [_encoded(block._replace(movies=places[block.movies]))]
-                        yield pa.record_batch([batch["block"].slice(row, 1), content], batch.schema)
+                        number = batch["block"].slice(row, 1)
+                        content = _encoded(block._replace(movies=places[block.movies]))
+                        yield pa.record_batch({"block": number, "content": [content]})
 
         cut_out = copy.copy(self)
         cut_out.movies = movies
-        cut_out._blocks = materialize(self._blocks.mapInArrow(cut, self._blocks.schema), folder)
+        cut_out._blocks = materialize(self._blocks.mapInArrow(cut, _BLOCKS), folder)
+        by_task = self._with_task(cut_out._blocks).repartitionById(self._tasks, "task")
+        cut_out._blocks_by_task = by_task
         return cut_out
 
     def errors(
@@ -191,18 +198,22 @@ class UserBlocks:
         """Each block's part of the `EQUATIONS` of every movie, given the users' `features`."""
         movies = self.movies
 
-        def sum_block(packed: pa.Table, vectors: pa.Table) -> pa.Table:
-            vectors, solved = vectors.sort_by("user_id"), []
-            ids = vectors["user_id"].to_numpy()
+        def with_vectors(packed: pa.Table, bundles: pa.Table) -> Iterator[tuple]:
+            vectors = _unbundled(bundles)
+            ids = vectors["user_id"].combine_chunks().cast(pa.int64())
             for block in _decoded(packed.to_batches()):
-                known = block.only(np.isin(block.users, ids).repeat(block.counts))
+                known = block.only(np.asarray(pc.is_in(block.users, ids)).repeat(block.counts))
                 if len(known.users):
-                    places = np.searchsorted(ids, known.users)
-                    solved.append((known, to_matrix(vectors["features"])[places]))
-            return pa.table(_movie_sums(solved, movies, rank, alpha))
+                    yield known, to_matrix(vectors["features"])[pc.index_in(known.users, ids)]
+
+        def sum_blocks(packed: pa.Table, bundles: pa.Table) -> pa.Table:
+            blocks = (pc.field("block") == number for number in bundles["block"].unique())
+            solved = (with_vectors(packed.filter(one), bundles.filter(one)) for one in blocks)
+            return pa.table(_movie_sums(chain.from_iterable(solved), movies, rank, alpha))
 
-        met = self._blocks.groupBy("block").cogroup(self._by_block(users))
-        return met.applyInArrow(sum_block, f"movie_id bigint, {EQUATIONS}")
+        bundles = self._bundled(users).repartitionById(self._tasks, "task")
+        met = self._blocks_by_task.groupBy("task").cogroup(bundles.groupBy("task"))
+        return met.applyInArrow(sum_blocks, f"movie_id bigint, {EQUATIONS}")
 
     def equations_after(
         self, held: np.ndarray, loss: Loss, keys: np.ndarray, fits_running: int = 1
@@ -264,10 +275,21 @@ class UserBlocks:
 
         return self._blocks.mapInArrow(solve_blocks, f"user_id bigint, {SOLVED}")
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
+    def _bundled(self, rows: DataFrame) -> DataFrame:
+        """Rows in compressed bundles for the block of their user, so that few have to be sorted."""
+
+        def bundle(batches: Batches) -> Batches:
+            for run in sorted_runs(batches, "block"):
+                numbers, firsts = np.unique(run["block"], return_index=True)
+                content, spans = run.drop_columns("block"), pairwise([*firsts, len(run)])
+                bundles = pa.array([_bundle(content[a:b]) for a, b in spans], pa.binary())
+                yield pa.record_batch({"block": numbers, "content": bundles})
+
         block = F.pmod(F.hash(F.col("user_id").cast("bigint")), F.lit(self._n_blocks))
-        placed = rows.withColumn("block", block).repartitionById(self._tasks, "block")
-        return placed.groupBy("block")
+        return self._with_task(rows.withColumn("block", block).mapInArrow(bundle, _BLOCKS))
+
+    def _with_task(self, blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("task", F.col("block") % self._tasks)
 
 
 def solve_movies(equations: DataFrame, rank: int, loss: Loss) -> np.ndarray:
@@ -277,6 +299,19 @@ def solve_movies(equations: DataFrame, rank: int, loss: Loss) -> np.ndarray:
     return to_matrix(solved.select("movie_id", "features").toArrow().sort_by("movie_id")[1])
 
 
+def _bundle(rows: pa.RecordBatch) -> bytes:
+    content, options = io.BytesIO(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(content, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return content.getvalue()
+
+
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    streams = (pa.ipc.open_stream(one.as_py(), options=options) for one in bundles["content"])
+    return pa.concat_tables(stream.read_all() for stream in streams)
+
+
 def _packed(
     user: np.ndarray, movie: np.ndarray, rating: np.ndarray, parts: np.ndarray | None = None
 ) -> _Block:

@@ -1,6 +1,7 @@
 """Training on far more users than movies gives the same vectors without shuffling them."""
 
 import tracemalloc
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -102,3 +103,14 @@ def test_a_sweep_gathers_the_vectors_of_busy_ids_in_small_portions(alpha):
     gram, moment = plain_sums(users, user[n:], rating[n:])
     np.testing.assert_allclose(sums["gram"], gram[np.triu_indices(rank)])
     np.testing.assert_allclose(sums["moment"], moment)
+
+
+def test_vectors_reach_their_blocks_in_bundles_and_leave_one_sum_per_task(spark, ratings):
+    users = spark.range(WIDE + 10, WIDE + 500, 1, 2).selectExpr("id user_id", "array(2F) features")
+    with closing(UserBlocks(ratings, len(LARGE_AUDIENCE))) as blocks:
+        sums = blocks.equations_from(users, 1).where("movie_id = 0").collect()
+        assert len(sums) == 2 < blocks._n_blocks
+        assert blocks._bundled(users).count() == 2 * blocks._n_blocks
+    rated = [row[2] for row in LARGE_AUDIENCE if row[0] >= WIDE + 10 and row[1] == 0]
+    totals = np.sum([(row.n_ratings, *row.gram, *row.moment) for row in sums], axis=0)
+    assert totals == pytest.approx([len(rated), 4 * len(rated), 2 * sum(rated)])
