@@ -219,3 +219,15 @@ def test_fits_that_run_together_shuffle_fewer_sums(spark, tmp_path, configure, m
     monkeypatch.setattr(als, "solve_movies", solve_in_step)
     tuning.search(ratings, f"{tmp_path}/state", grid, refit=False)
     assert sent == [1] * len(grid) + [3] * len(grid)
+
+
+def test_all_folds_share_one_layout_of_the_ratings(spark, tmp_path, monkeypatch):
+    ratings = usable_ratings(spark, deliver(tmp_path, ratings=LARGE_AUDIENCE))
+    layouts = stop_at_call(monkeypatch, als.UserBlocks, "__init__", None)
+    joins = stop_at_call(monkeypatch, prediction, "lookup", None)
+    shared = tuning.cross_validate(ratings, AlsSettings(2, 3), folds=3)
+    assert len(layouts) == 1 and not joins
+
+    monkeypatch.setattr(als.UserBlocks, "suit", lambda *_: False)
+    apart = tuning.cross_validate(ratings, AlsSettings(2, 3), folds=3)
+    assert rows_of(shared) == [pytest.approx(row, abs=1e-5) for row in rows_of(apart)]
