@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.skew import lookup, number_rows
+from tastegrid.operators.skew import hash_join, lookup, number_rows
 from tastegrid.runtime.staging import cached, fingerprint, materialize, shuffle_partitions
 
 SIDES = ("user", "movie")
@@ -53,6 +53,14 @@ class ShardedIndex:
     def indexed_ratings(self) -> DataFrame:
         """The ratings with indexes in place of ids, and with `user_shard` and `movie_shard`."""
         columns, rows = self._ratings.columns, self._ratings
+        if not self.n_split_ids:
+            for side in SIDES:
+                shards = self._shards[side].select("id", "dense_id")
+                shards = shards.toDF(f"{side}_id", f"{side}_shard")
+                rows = hash_join(rows, shards, self.n_shards[side], [f"{side}_id"])
+            indexes = {f"{side}_id": F.col(f"{side}_shard").cast("bigint") for side in SIDES}
+            return rows.withColumns(indexes).select(*columns, "user_shard", "movie_shard")
+
         for side in SIDES:
             split = _of(self._split, side).select("id", F.struct("n_shards", "dense_id"))
             rows = lookup(rows, split.toDF(f"{side}_id", f"_{side}"), f"{side}_id", "left")
@@ -67,7 +75,7 @@ class ShardedIndex:
             place = [f"{side}_id", f"_{side}_turn"]
             shards = self._shards[side].select("id", "shard", "dense_id")
             shards = shards.toDF(*place, f"{side}_shard")
-            rows = rows.withColumn(place[1], shard).join(shards, place)
+            rows = hash_join(rows.withColumn(place[1], shard), shards, self.n_shards[side], place)
             indexes[f"{side}_id"] = F.coalesce(f"_{side}.dense_id", f"{side}_shard").cast("bigint")
         return rows.withColumns(indexes).select(*columns, "user_shard", "movie_shard")
 

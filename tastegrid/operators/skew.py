@@ -1,5 +1,6 @@
 """Joins and rankings that stay parallel when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,9 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # one part in this many of the rows, and is simply joined without salt.
 _MAX_HOT_KEYS = 100_000
 
+# Rows of the narrow table that one task of a `hash_join` keeps in memory.
+_HASHED_ROWS = 500_000
+
 # A table that is joined again and again, like the validation rows of a search, is sampled once.
 _SAMPLED: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -123,6 +127,22 @@ def lookup(
     return joined.drop(*salting.columns[1:])
 
 
+def hash_join(
+    facts: DataFrame, dimension: DataFrame, n_rows: int, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts without hot keys to a narrow table of `n_rows`, without sorting the facts.
+
+    They stream past a hash table, so they never spill. The number of tasks follows from `n_rows`,
+    which keeps each task's table small whatever the session's shuffle width.
+    """
+    if is_small(dimension):
+        return facts.join(dimension, key, how)
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(n_rows / (cores * _HASHED_ROWS)), 1)
+    hashed = dimension.repartition(tasks, *key).hint("shuffle_hash")
+    return facts.repartition(tasks, *key).join(hashed, key, how)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
