@@ -16,8 +16,8 @@ from tastegrid.operators.catalog import movie_labels
 from tastegrid.operators.prediction import predict
 from tastegrid.operators.preparation import distinct_users, ratings_of
 from tastegrid.operators.recommend import LIST_LENGTH, movie_search, top_movies
-from tastegrid.operators.skew import lookup
-from tastegrid.runtime.staging import materialize, small_table
+from tastegrid.operators.skew import Salting, hash_join, lookup
+from tastegrid.runtime.staging import materialize, small_table, temporary
 
 
 def _scored() -> Column:
@@ -74,14 +74,23 @@ def compare_models(
 
     Pairs that occur in `history` are left out, because a model may have been trained on them.
     """
-    counted = ratings.groupBy(*PAIR, "rating").count()
-    unseen = materialize(counted.join(history.select(PAIR).distinct(), PAIR, "left_anti"))
+    with temporary(ratings.groupBy(*PAIR, "rating").count()) as counted:
+        unseen = materialize(_without_pairs_of(history, counted))
     by_current = predict(current, unseen).withColumnRenamed("prediction", "current")
     copies, n = F.col("count"), F.sum("count")
     errors = [F.sqrt(F.sum(copies * squared_error(by)) / n) for by in ("current", "prediction")]
     return tuple(predict(challenger, by_current).agg(F.coalesce(n, F.lit(0)), *errors).first())
 
 
+def _without_pairs_of(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows whose pair is not in a far longer history, which is only streamed past."""
+    history, n_rows = history.select(PAIR), rows.count()
+    salting = Salting(history, "user_id")
+    asked, key = salting.replicate(rows.select(PAIR).distinct()), [*salting.columns, "movie_id"]
+    seen = hash_join(salting.scatter(history), asked, n_rows, key, "left_semi")
+    return rows.join(seen.select(PAIR).distinct(), PAIR, "left_anti")
+
+
 def error_by_genre(predictions: DataFrame, movies: DataFrame) -> DataFrame:
     """The error under each genre label; movies without any count under the empty label."""
     per_movie = predictions.groupBy("movie_id").agg(
