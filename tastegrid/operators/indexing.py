@@ -90,7 +90,9 @@ class ShardedIndex:
 
     def with_ids(self, vectors: DataFrame, side: str) -> DataFrame:
         """Turn one side's (index, `features`) back into rows under the original ids."""
-        joined = vectors.toDF("dense_id", "features").join(self._shards[side], "dense_id")
+        ids = self._shards[side].select("id", F.col("dense_id").cast("bigint"))
+        indexed = vectors.toDF("dense_id", "features")
+        joined = hash_join(indexed, ids, self.n_shards[side], ["dense_id"])
         return joined.select(F.col("id").alias(f"{side}_id"), "features")
 
     def fingerprint(self) -> str:
