@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.columns import doc_id, text_digest, whole_text
+from tastegrid.llm.memory import use_small_batches
 from tastegrid.llm.sparse_joins import KeyFilter
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime.staging import materialize
@@ -27,6 +28,7 @@ def distinct_texts(docs: DataFrame, folder: str) -> DistinctTexts:
     A text is named after its lowest `doc_id`. If that is null or would name two texts, a hash of
     the text stands in for it.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(doc_id(), whole_text())
     n_bytes = F.octet_length("text").alias("n_bytes")
     rows = materialize(docs.select("doc_id", text_digest(), n_bytes), folder)

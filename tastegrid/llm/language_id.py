@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm import gru
 from tastegrid.llm.arrays import changes, flat_bytes, ranges, smaller_batches
 from tastegrid.llm.columns import doc_id, packed_row, unpacked, whole_text
-from tastegrid.llm.memory import map_texts, use_small_batches
+from tastegrid.llm.memory import map_texts, release_freed_memory, use_small_batches
 from tastegrid.operators.skew import lookup
 from tastegrid.runtime.staging import materialize, spread
 
@@ -82,6 +82,7 @@ def fit_languages(
     Rows with a null `lang` or without a letter teach nothing. If there are no others, the model
     finds every text undetermined.
     """
+    use_small_batches(docs.sparkSession)
     sample = _sample(docs, settings).collect()
     random = np.random.default_rng(settings.seed)
     languages = sorted({row.lang for row in sample}) or [UNDETERMINED]
@@ -102,6 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(texts: pa.Array) -> pa.Array:
         pooled = model.pooled(texts)
+        release_freed_memory()
         names = pa.array(model.languages).take(pooled.argmax(axis=1))
         is_known = (pooled.max(axis=1) > 0) & (model.languages != [UNDETERMINED])
         scores = pa.array(pooled.max(axis=1).round(5))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tastegrid.llm.arrays import bounds_of, flat_bytes, portions, ranges
+from tastegrid.llm.memory import release_freed_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -42,6 +43,10 @@ def open_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A model's cache of words outlives it, so a reused worker would keep one for every task.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    release_freed_memory()
     return tokenizer
 
 
@@ -60,21 +65,31 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive runs of the texts: which they are, their ids end to end, and bounds."""
+        runs = list(portions(np.diff(flat_bytes(texts)[1]), _BYTES_AT_ONCE))
+        # Cutting takes several times the room of the texts, so runs share only distinct pieces.
+        cut = [self._pieces(texts[rows]) for rows in runs]
+        release_freed_memory()
+        distinct = pa.chunked_array([pieces.dictionary for pieces, _ in cut], pa.large_string())
+        distinct = _numbered(distinct.combine_chunks())
+        release_freed_memory()
+
+        known_ids, starts, counts = self._encode_each(distinct.dictionary)
+        numbers = distinct.indices.to_numpy()
+        for rows, (pieces, firsts) in zip(runs, cut):
+            own, numbers = np.split(numbers, [len(pieces.dictionary)])
+            used = own.astype(np.intp).take(pieces.indices.to_numpy())
+            lengths = counts.take(used)
+            ids = known_ids.take(ranges(starts.take(used), lengths))
+            yield rows, ids, bounds_of(lengths)[firsts]
+        release_freed_memory()
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts end to end, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
         edges = self._piece_edges(data, bounds)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
-        pieces, first_piece = pieces.dictionary_encode(), edges.searchsorted(bounds)
-        del edges, buffers
-
-        known_ids, starts, counts = self._encode_each(pieces.dictionary)
-        numbers = pieces.indices.to_numpy()
-        for rows in portions(np.diff(bounds), _BYTES_AT_ONCE):
-            firsts = first_piece[rows.start : rows.stop + 1]
-            used = numbers[firsts[0] : firsts[-1]].astype(np.intp)
-            lengths = counts.take(used)
-            ids = known_ids.take(ranges(starts.take(used), lengths))
-            yield rows, ids, bounds_of(lengths)[firsts - firsts[0]]
+        return _numbered(pieces), edges.searchsorted(bounds)
 
     def _piece_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_edge = np.zeros(len(data) + 1, bool)
@@ -97,7 +112,7 @@ class BatchEncoder:
         is_word = is_word & self._is_byte_level
         ids, counts = array("I"), array("I")
         for chosen, encode in ((is_word, self._word_ids), (~is_word, self._text_ids)):
-            texts = pieces.filter(chosen)
+            texts = pc.filter(pieces, chosen, memory_pool=pa.system_memory_pool())
             for rows in portions(np.diff(flat_bytes(texts)[1]), _BYTES_PER_CALL):
                 found = encode(texts[rows])
                 counts.extend(map(len, found))
@@ -137,6 +152,11 @@ def is_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _numbered(pieces: pa.Array) -> pa.DictionaryArray:
+    """Give equal pieces one number. Unlike Arrow's own pool, this one frees room for NumPy."""
+    return pc.dictionary_encode(pieces, memory_pool=pa.system_memory_pool())
+
+
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     """For any two consecutive bytes, where the byte-level pattern cuts whatever surrounds them.
 
