recommend_from_shared_likes: score each user in one task

Symptom: The job shuffled 362 MB for 0.04 GB of input, over half of it to score and rank the requested users.
Evidence: Each like became a row per neighbour before two shuffles, 80 MB to sum scores and 68 MB to rank them; the sample for hot movies also ran the selection of requested likes a second time.
Fix: Store the requested likes, attach each movie's neighbours as one list, and expand it only after a single shuffle by user, in a number of tasks that follows the number of likes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 924 -> 544 s, shuffle 3.48 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.53 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 2318 -> 1867 s, shuffle 9.46 -> 6.49 GB, spill 0.33 -> 0.07 GB, read 4.85 -> 3.30 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 2461 -> 705 MB; with hot keys, at 1 GB of input CPU 788 -> 521 s, shuffle 2.80 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.47 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -14,12 +14,15 @@ from tastegrid.functions.columns import PAIR, is_liked
 from tastegrid.functions.vectors import at_decimals
 from tastegrid.operators.neighbours import SIMILARITY_DECIMALS
 from tastegrid.operators.recommend import LIST_LENGTH
-from tastegrid.operators.skew import lookup, top_per_group
+from tastegrid.operators.skew import lookup_by_user, top_per_group
 from tastegrid.runtime import limits
-from tastegrid.runtime.staging import materialize, shuffle_partitions
+from tastegrid.runtime.staging import materialize, shuffle_partitions, sized_partitions
 
 _PAIRS_AT_ONCE = 1 << 21
 
+# Likes that one task scores. Each becomes a row per neighbour, which the planner cannot foresee.
+_SCORED_LIKES = 100_000
+
 
 def likes_of(ratings: DataFrame) -> DataFrame:
     """Each user and movie once of which any rating is a like."""
@@ -46,8 +49,16 @@ def movie_neighbours(likes: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def recommend_by_neighbours(
     likes: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each user's k best movies by `score`: the summed similarity to `n_sources` liked movies."""
-    suggested = lookup(likes, neighbours.drop("position"), "movie_id")
+    """Each user's k best movies by `score`: the summed similarity to `n_sources` liked movies.
+
+    A like takes its neighbours along as one list, and a user is scored and ranked in one task. No
+    user has more likes or scores than there are movies. The likes should be a stored table.
+    """
+    nearest = F.collect_list(F.struct("neighbour_id", "similarity")).alias("nearest")
+    # Stored, because Spark does not split a skewed join that directly follows a grouping.
+    lists = materialize(neighbours.groupBy("movie_id").agg(nearest))
+    liked = lookup_by_user(likes, lists, "movie_id", tasks=sized_partitions(likes, _SCORED_LIKES))
+    suggested = liked.select("user_id", F.inline("nearest"))
     scored = suggested.groupBy("user_id", F.col("neighbour_id").alias("movie_id")).agg(
         F.sum("similarity").alias("score"), F.count("*").alias("n_sources")
     )

@@ -127,6 +127,18 @@ def lookup(
     return joined.drop(*salting.columns[1:])
 
 
+def lookup_by_user(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, tasks: int
+) -> DataFrame:
+    """A `lookup` that leaves each user's rows in one task, so grouping them needs no shuffle.
+
+    If the dimension passes the planner's size check, the facts are shuffled before it widens them.
+    """
+    if is_small(dimension):
+        return lookup(facts.repartition(tasks, "user_id"), F.broadcast(dimension), key, how)
+    return lookup(facts, dimension, key, how).repartition(tasks, "user_id")
+
+
 def hash_join(
     facts: DataFrame, dimension: DataFrame, n_rows: int, key: list[str], how: str = "inner"
 ) -> DataFrame:

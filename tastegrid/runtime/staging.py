@@ -76,6 +76,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return min(width, spark.sparkContext.defaultParallelism) if is_small(rows) else width
 
 
+def sized_partitions(rows: DataFrame, rows_per_task: int) -> int:
+    """The shuffle width for stored rows, raised if a task would get over `rows_per_task`."""
+    return max(shuffle_partitions(rows), -(-rows.count() // rows_per_task))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work. Large inputs stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
