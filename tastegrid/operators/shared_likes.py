recommend_from_shared_likes: pair likes from one list per user

Symptom: Finding the movies' neighbours still made up most of the job's 211 MB of shuffle on 0.04 GB.
Evidence: Likes were shuffled by user and movie (25 MB), by user and block (27 MB) and by user for a self-join (18 MB, read twice), and lone likes that form no pair were sent to the tiles.
Fix: Keep each user's likes together from the start and cut that list into blocks in place, so the self-join goes and only blocks that form a pair reach a tile.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 924 -> 544 s, shuffle 3.48 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.53 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 2318 -> 1867 s, shuffle 9.46 -> 6.49 GB, spill 0.33 -> 0.07 GB, read 4.85 -> 3.30 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 2461 -> 705 MB; with hot keys, at 1 GB of input CPU 788 -> 521 s, shuffle 2.80 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.47 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -7,10 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.columns import PAIR, is_liked
+from tastegrid.functions.columns import is_liked
 from tastegrid.functions.vectors import at_decimals
 from tastegrid.operators.neighbours import SIMILARITY_DECIMALS
 from tastegrid.operators.recommend import LIST_LENGTH
@@ -25,8 +25,12 @@ _SCORED_LIKES = 100_000
 
 
 def likes_of(ratings: DataFrame) -> DataFrame:
-    """Each user and movie once of which any rating is a like."""
-    return ratings.where(is_liked()).select(PAIR).distinct()
+    """Each user and movie once of which any rating is a like.
+
+    A user's likes come out side by side, so later shuffles by user combine and compress them.
+    """
+    users = ratings.where(is_liked()).groupBy("user_id")
+    return users.agg(F.explode(F.collect_set("movie_id")).alias("movie_id"))
 
 
 def movie_neighbours(likes: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -77,16 +81,30 @@ def _shared_likes(likes: DataFrame, n_movies: int) -> DataFrame:
     spark = likes.sparkSession
     n_blocks = math.ceil(max(n_movies, 1) / limits.BLOCK_MOVIES.get(spark))
     n_slices = likes.count() // (n_blocks * limits.BLOCK_RATINGS.get(spark)) + 1
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
-    lists = likes.groupBy("user_id", block).agg(F.collect_list("movie_id"))
-    left, right = (lists.toDF("user_id", f"{end}_block", end) for end in ("a", "b"))
     tile = F.struct("a_block", "b_block", F.pmod(F.xxhash64("user_id"), F.lit(n_slices)))
-    met = left.join(right, "user_id").where("a_block <= b_block")
+    met = _block_pairs(likes, n_blocks)
     tiles = met.select(tile.alias("tile"), "a", "b").repartition(shuffle_partitions(likes), "tile")
     counted = tiles.groupBy("tile").applyInArrow(_count_tile, "a bigint, b bigint, shared bigint")
     return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
+def _block_pairs(likes: DataFrame, n_blocks: int) -> DataFrame:
+    """A user's liked movies `a` of `a_block` and `b` of `b_block`, wherever they form a pair."""
+
+    def block_of(movie: Column) -> Column:
+        return F.pmod(F.xxhash64(movie), F.lit(n_blocks))
+
+    def with_movies(block: Column) -> Column:
+        return F.struct(block, F.filter("movies", lambda movie: block_of(movie) == block))
+
+    users = likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("movies"))
+    blocks = F.transform(F.array_distinct(F.transform("movies", block_of)), with_movies)
+    met = users.where(F.size("movies") > 1).select("user_id", blocks.alias("blocks"))
+    for end in ("a", "b"):
+        met = met.select("*", F.inline("blocks").alias(f"{end}_block", end))
+    return met.where("a_block < b_block OR (a_block = b_block AND size(a) > 1)").drop("blocks")
+
+
 def _count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a tile's pairs batch by batch, so that memory follows its movies and not its users."""
     a_ids = b_ids = np.empty(0, np.int64)

@@ -1,12 +1,14 @@
 """How often the summaries of ratings shuffle them, and that odd rows count as they should."""
 
 import re
+from itertools import chain, product
 
 import pytest
 
 from tastegrid.operators import shared_likes
 from tastegrid.plans import end_to_end, end_to_end_sql
 from tastegrid.runtime.staging import small_table
+from tastegrid.sources.tables import read_table
 from tests.support import AS_IF_LARGE, NAN, WIDE, assert_matches_sql, deliver, rows_of, stop_at_call
 
 # Made up for the tests: null and wide ids, copies, pairs rated again and unusable values.
@@ -65,3 +67,18 @@ def test_lists_from_dirty_likes_select_the_requested_users_once(spark, dirty_dir
     listed = end_to_end.recommend_from_shared_likes(spark, dirty_dir)
     assert_matches_sql(listed, end_to_end_sql.LISTS_FROM_SHARED_LIKES, dirty_dir)
     assert shuffle_keys(calls[0][0]) == []
+
+
+def test_likes_are_paired_after_one_shuffle_and_lone_ones_stay_behind(spark, dirty_dir):
+    likes = shared_likes.likes_of(read_table(spark, dirty_dir, "ratings"))
+    lone = [(3, 30), (5, 50), (WIDE, 20)]
+    assert rows_of(likes) == [(1, 10), (1, 20), (2, 10), (2, 40), (2, WIDE), *lone]
+    for n_blocks in (1, 2, 1000):
+        met = shared_likes._block_pairs(likes, n_blocks)
+        assert shuffle_keys(met) == [["user_id"]]
+        sent = [
+            {(row.user_id, *sorted((a, b))) for a, b in product(row.a, row.b) if a != b}
+            for row in met.collect()
+        ]
+        assert all(sent)
+        assert sorted(chain(*sent)) == [(1, 10, 20), (2, 10, 40), (2, 10, WIDE), (2, 40, WIDE)]
