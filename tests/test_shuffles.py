@@ -6,7 +6,7 @@ from itertools import chain, product
 import pytest
 
 from tastegrid.operators import shared_likes
-from tastegrid.plans import end_to_end, end_to_end_sql
+from tastegrid.plans import end_to_end, end_to_end_sql, preparation, preparation_sql
 from tastegrid.runtime.staging import small_table
 from tastegrid.sources.tables import read_table
 from tests.support import AS_IF_LARGE, NAN, WIDE, assert_matches_sql, deliver, rows_of, stop_at_call
@@ -39,6 +39,22 @@ def shuffle_keys(rows) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
 
+def shuffled_rows(rows, keys: list[str]) -> int:
+    """Run a plan, and count the rows that its hash shuffles on the given columns move."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    rows.collect()
+    nodes, total = [plan.executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            if re.findall(r"(\w+)#", node.outputPartitioning().toString()) == keys:
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 @pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "joined"])
 def test_users_are_scored_and_ranked_after_one_shuffle(spark, configure, broadcast):
     configure({} if broadcast else AS_IF_LARGE)
@@ -82,3 +98,33 @@ def test_likes_are_paired_after_one_shuffle_and_lone_ones_stay_behind(spark, dir
         ]
         assert all(sent)
         assert sorted(chain(*sent)) == [(1, 10, 20), (2, 10, 40), (2, 10, WIDE), (2, 40, WIDE)]
+
+
+def test_genre_profiles_shuffle_one_row_per_user_however_active(spark, tmp_path):
+    ratings = [(n if n < 50 else 1, 10 * (n % 4), 1.0 + n % 5, n) for n in range(5000)]
+    data_dir = deliver(tmp_path, ratings=ratings, movies=DIRTY_MOVIES)
+    found = preparation.user_genre_profiles(spark, data_dir)
+    assert shuffle_keys(found) == [["user_id"]]
+    assert shuffled_rows(found, ["user_id"]) == 50
+    assert_matches_sql(found, preparation_sql.GENRE_PROFILES, data_dir)
+
+
+@pytest.mark.parametrize("n_labels", [0, 32, 33, 200])
+def test_genre_profiles_keep_every_label_however_many(spark, tmp_path, n_labels):
+    movies = [(n, f"`Kind`.'{n}'|`kind`.'{n // 2}'") for n in range(n_labels)]
+    ratings = [(n % 3, n, 1.0 + n % 5, n) for n in range(250)]
+    data_dir = deliver(tmp_path, ratings=ratings, movies=[(n, "A", genre) for n, genre in movies])
+    found = preparation.user_genre_profiles(spark, data_dir)
+    assert found.select("label").distinct().count() == n_labels
+    assert_matches_sql(found, preparation_sql.GENRE_PROFILES, data_dir)
+
+
+def test_genre_profiles_of_dirty_ratings(spark, dirty_dir):
+    assert rows_of(preparation.user_genre_profiles(spark, dirty_dir)) == [
+        (1, "farce", 40, 5.0, 0.5),
+        (1, "heist", 80, 4.25, 1.0),
+        (2, "farce", 2, 4.25, 0.5),
+        (2, "heist", 2, 4.25, 0.5),
+        (3, "heist", 2, 0.0, 2 / 3),
+        (WIDE, "heist", 1, 5.0, 1.0),
+    ]
