validate_ratings: find both kinds of repeats in one shuffle

Symptom: The job shuffled 168 MB for 0.04 GB of input to report eight counts.
Evidence: Nearly every rating was shuffled twice, by the whole row (99 MB) and again by user and movie (68 MB); each grouping merged only about 1% of the rows.
Fix: Shuffle once by user and movie and read repeated rows and pairs off one sort. Pairs that a sample finds too large for a task keep the two groupings, and a catalog too large to broadcast is joined to sums per movie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 287 s, shuffle 1.68 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.64 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 1546 -> 869 s, shuffle 10.13 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 3.85 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 356 -> 335 s, shuffle 1.52 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.00 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -53,6 +53,15 @@ def _sample_hot_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame | No
     return None if hot.isEmpty() else hot
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys, if any. A null key counts as ordinary."""
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows, None
+    keys = F.broadcast(hot)
+    return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
+
+
 class Salting:
     """Splits each hot key of some rows into shards. Without any, its methods change nothing."""
 

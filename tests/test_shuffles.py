@@ -7,6 +7,7 @@ import pytest
 
 from tastegrid.operators import shared_likes
 from tastegrid.plans import end_to_end, end_to_end_sql, preparation, preparation_sql
+from tastegrid.runtime import limits
 from tastegrid.runtime.staging import small_table
 from tastegrid.sources.tables import read_table
 from tests.support import AS_IF_LARGE, NAN, WIDE, assert_matches_sql, deliver, rows_of, stop_at_call
@@ -15,7 +16,7 @@ from tests.support import AS_IF_LARGE, NAN, WIDE, assert_matches_sql, deliver, r
 DIRTY_RATINGS = [
     *[(1, 10, 5.0, 1)] * 40,
     *[(1, 20, 4.0 - ts % 2, ts) for ts in range(40)],
-    *[(None, None, None, None)] * 40,
+    *[(None, None, None, None)] * 30,
     *[(None, 10, 5.0, 1), (2, None, 5.0, 1), (2, 30, NAN, 1), (2, 30, None, None)] * 2,
     *[(2, 10, 4.0, 1), (2, 10, 4.5, 1), (2, 40, 5.0, 1), (2, WIDE, 9.0, 1)],
     *[(3, 20, 0.0, 1), (3, 20, -0.0, 1), (3, 30, 4.0, 1)],
@@ -128,3 +129,41 @@ def test_genre_profiles_of_dirty_ratings(spark, dirty_dir):
         (3, "heist", 2, 0.0, 2 / 3),
         (WIDE, "heist", 1, 5.0, 1.0),
     ]
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "joined"])
+def test_ratings_are_validated_after_one_shuffle(spark, configure, tmp_path, broadcast):
+    configure({} if broadcast else AS_IF_LARGE)
+    ratings = [(n // 3, 10 * (n % 2), 3.0, n) for n in range(3000)]
+    data_dir = deliver(tmp_path, ratings=ratings, movies=DIRTY_MOVIES)
+    report = preparation.validate_ratings(spark, data_dir)
+    assert [keys for keys in shuffle_keys(report) if "user_id" in keys] == [["user_id", "movie_id"]]
+    # A join moves the catalog, and the sums of two movies from each of two tasks.
+    assert shuffled_rows(report, ["movie_id"]) == (0 if broadcast else len(DIRTY_MOVIES) + 2 * 2)
+    assert_matches_sql(report, preparation_sql.RATING_FLAWS, data_dir)
+
+
+@pytest.mark.parametrize("pair", [(1, 10), (None, None)], ids=["both ids", "null ids"])
+def test_the_rows_of_a_hot_pair_do_not_meet_in_one_task(spark, configure, tmp_path, pair):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 4000, limits.HOT_KEY_ROWS.key: 100})
+    ratings = [(*pair, 3.0, n if n % 2 else 0) for n in range(5000)]
+    ratings += [(user, 20, 4.0, 1) for user in range(50)]
+    data_dir = deliver(tmp_path, ratings=ratings, movies=DIRTY_MOVIES)
+    report = preparation.validate_ratings(spark, data_dir)
+    assert 50 < shuffled_rows(report, ["user_id", "movie_id"]) < 60
+    assert_matches_sql(report, preparation_sql.RATING_FLAWS, data_dir)
+
+
+def test_flaws_of_dirty_ratings(spark, dirty_dir):
+    counts = {
+        "bad_time": 33,
+        "no_rating": 35,
+        "null_id": 34,
+        "out_of_range": 3,
+        "repeated_pair": 83,
+        "repeated_row": 73,
+        "uncatalogued": 2,
+        "wide_id": 2,
+    }
+    expected = [(flaw, n, n / len(DIRTY_RATINGS)) for flaw, n in counts.items()]
+    assert rows_of(preparation.validate_ratings(spark, dirty_dir)) == expected
